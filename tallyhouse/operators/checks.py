@@ -7,6 +7,7 @@ Only ``null_rows`` and ``not_null`` object to nulls.
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -37,11 +38,14 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def any_null(columns: Sequence[str]) -> Column:
+    return reduce(operator.or_, (F.col(name).isNull() for name in columns))
+
+
 def null_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each row once for every required column that is null in it, named in ``null_column``."""
-    lacking = rows.where(reduce(lambda left, right: left | right, (F.col(name).isNull() for name in required)))
     names = F.array_compact(F.array(*[F.when(F.col(name).isNull(), name) for name in required]))
-    return lacking.select(F.explode(names).alias("null_column"), "*")
+    return rows.where(any_null(required)).select(F.explode(names).alias("null_column"), "*")
 
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
