@@ -36,9 +36,14 @@ def delete_customer(table: Table, customer_id: int) -> Table:
     return table.delete_keys(table.spark.range(0, 1, numPartitions=1).select(F.lit(customer_id).alias(ID)))
 
 
+def run_log_rows(details: DataFrame, incremental: bool) -> DataFrame:
+    """One row per customer, holding the run's mode as the text 'True' or 'False'."""
+    return details.select(F.lit(str(incremental)).alias("is_incremental_check"))
+
+
 def append_run_log(log: Table, details: DataFrame, run_id: str | None = None) -> Table:
-    """Append one row per customer, holding 'False' if this run creates the log and 'True' if not."""
-    return log.append(details.select(F.lit(str(log.exists())).alias("is_incremental_check")), run_id=run_id)
+    """Add a run to the log. The run is incremental unless it creates the log."""
+    return log.append(run_log_rows(details, incremental=log.exists()), run_id=run_id)
 
 
 def customer_details(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

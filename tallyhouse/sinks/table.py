@@ -77,10 +77,20 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str, database: str, name: str):
         self.spark = spark
+        self.database = database
         self.name = name
         self.folder = Folder(spark, location)
         self.entry = CatalogEntry(spark, database, name)
 
+    def companion(self, purpose: str) -> Table:
+        """The table ``<name>_<purpose>`` of the same warehouse."""
+        return Table(self.spark, f"{self.folder.location}_{purpose}", self.database, f"{self.name}_{purpose}")
+
+    def stream_checkpoint(self) -> str:
+        """Where the stream that feeds this table keeps its progress. After a drop it starts afresh."""
+        drops = (load.number for load in self._loads() if load.kind == "drop" and self._finished(load))
+        return self.folder.path(f"stream-{next(drops, 0)}")
+
     def exists(self) -> bool:
         return bool(self._live_loads())
 
@@ -197,7 +207,8 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to expire with their run ids."""
         start = next((load for load in self._loads() if load.kind in ("full", "drop") and self._finished(load)), None)
-        return [self.folder.path(load.folder) for load in self._loads() if start and load.number < start.number]
+        older = [load for load in self._loads() if start and load.number < start.number and load.kind != "drop"]
+        return [self.folder.path(load.folder) for load in older]
 
     def publish(self) -> None:
         """Point the catalog name at the current rows: a table, or a view while changes are pending."""

@@ -1,0 +1,67 @@
+"""Building a table from stored history through its streaming job, one delivery at a time.
+
+The query ends after each delivery and is started again from its checkpoint for the next. The
+deliveries pass through a scratch folder, so no raw row is left beside the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tallyhouse.folders import Scratch
+from tallyhouse.sinks.table import Table
+from tallyhouse.sources.csv_files import write_uploads
+from tallyhouse.sources.tables import Source, read_source, stream_source
+
+DELIVERIES = 3
+
+
+def replay(
+    spark: SparkSession,
+    source: Source,
+    names: Sequence[str],
+    table: Table,
+    start: Callable[..., StreamingQuery],
+    deliveries: int = DELIVERIES,
+) -> DataFrame:
+    """Stream the named raw tables through ``start(table, *streams)``, and read the result."""
+    _require_new(table)
+    parts = {name: _deal(read_source(spark, source, name), deliveries) for name in names}
+    with Scratch(spark) as inbox:
+        for number in range(deliveries):
+            for name in names:
+                parts[name][number].write.mode("append").parquet(inbox.path(name))
+            start(table, *[stream_source(spark, inbox.path(name), name) for name in names]).awaitTermination()
+    return table.read()
+
+
+def replay_uploads(
+    lines: DataFrame,
+    schema: StructType,
+    table: Table,
+    start: Callable[[Table, str], StreamingQuery],
+    deliveries: int = DELIVERIES,
+) -> DataFrame:
+    """Unpack a table of CSV lines, whole files at a time, into the folder that ``start(table, folder)`` watches."""
+    _require_new(table)
+    with Scratch(table.spark) as inbox:
+        for files in _deal(lines, deliveries, by=["file_name"]):
+            write_uploads(files, inbox.location, schema)
+            start(table, inbox.location).awaitTermination()
+    return table.read()
+
+
+def _deal(rows: DataFrame, count: int, by: Sequence[str] = ()) -> list[DataFrame]:
+    """Split rows evenly by a hash of the columns ``by``, or of the whole row."""
+    delivery = F.pmod(F.xxhash64(*(by or rows.columns)), F.lit(count))
+    return [rows.where(delivery == number) for number in range(count)]
+
+
+def _require_new(table: Table) -> None:
+    if table.exists():
+        raise ValueError(f"{table.name} exists, and a replay would count its history twice; drop it first")
