@@ -18,6 +18,7 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._files.makeQualified(self._path(location)).toString()
+        self.name = self.location.rpartition("/")[2]
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -87,6 +88,15 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def make(self, name: str) -> str:
+        """Create an empty folder inside this one, and return its path."""
+        self._files.mkdirs(self._path(self.path(name)))
+        return self.path(name)
+
+    def move(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._path(self.path(name)), self._path(self.path(new_name))):
+            raise OSError(f"Could not move {name} to {new_name} in {self.location}")
+
     def __enter__(self) -> Scratch:
         return self
 

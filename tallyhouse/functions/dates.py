@@ -28,6 +28,11 @@ def whole_seconds(duration: Column) -> Column:
     return F.floor(duration.cast("decimal(20,6)")).cast("bigint")
 
 
+def months_apart(first: Column, last: Column) -> Column:
+    """How many calendar months the date ``last`` lies after the date ``first``."""
+    return (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+
+
 def completed_years(born: Column, on: Column) -> Column:
     """Age in whole years; null for someone not yet born."""
 

@@ -13,11 +13,13 @@ Policy = Callable[[Column], Column]
 def mask_characters(text: Column) -> Column:
     """Keep only the shape of a text: upper-case letters become X, other letters x, digits n.
 
-    Spark's own ``mask`` lets caseless scripts such as kana through, so Unicode classes are used.
+    Spark's own ``mask`` is fast but lets caseless scripts such as kana through, so it is used
+    for ASCII text only. Other text is matched against Unicode classes.
     """
-    text = F.regexp_replace(text, r"[\p{L}&&\P{Lu}]", "x")
-    text = F.regexp_replace(text, r"\p{Lu}", "X")
-    return F.regexp_replace(text, r"\p{Nd}", "n")
+    shape = F.regexp_replace(text, r"[\p{L}&&\P{Lu}]", "x")
+    shape = F.regexp_replace(shape, r"\p{Lu}", "X")
+    shape = F.regexp_replace(shape, r"\p{Nd}", "n")
+    return F.when(F.length(text) == F.octet_length(text), F.mask(text)).otherwise(shape)
 
 
 def salted_hash(salt: str) -> Policy:

@@ -1,7 +1,7 @@
 """Interest that is posted to the balance, where it earns interest and can change the band.
 
 Each period depends on the rounded result of the one before, so no window can compute it. With a
-small rate table, the rate becomes an expression and each account folds over its own spans, of
+small rate table, the rate becomes an expression and each account folds over its own movements, of
 which it has at most one per calendar day. A large rate table is joined once per period instead.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 from itertools import accumulate
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Scratch
+from tallyhouse.functions.dates import day, months_apart
 from tallyhouse.models.interest import earned, with_rates
-from tallyhouse.models.ledger import ACCOUNT, DATE, MONEY, in_time_order, split_by_day, split_by_month
+from tallyhouse.models.ledger import ACCOUNT, DATE, MONEY, intervals, split_by_day, split_by_month
 from tallyhouse.operators.bands import step_function
 
 MAX_INLINE_BANDS = 100
@@ -28,33 +30,34 @@ UNROUNDED = "decimal(38,6)"
 Rate = Callable[[Column], Column]
 
 
-def post_monthly(spans: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per account and month: the month's earnings, rounded once, and the balance after posting them."""
-    pieces = split_by_month(spans)
-    rate = _inline_rate(rates)
-    months = _post_by_fold(pieces, rate) if rate else _post_by_joins(pieces, rates)
-    posted_before = F.coalesce(F.lag("posted").over(in_time_order("period")), F.lit(0))
-    return months.select(
-        ACCOUNT,
-        F.col("period").alias("posting_month"),
-        (F.col("posted") - posted_before).cast(MONEY).alias("interest_posted"),
-        (F.col("deposited") + F.col("posted")).cast(MONEY).alias("closing_balance"),
-    )
-
+def post_monthly(days: DataFrame, rates: DataFrame, period_end: date) -> DataFrame:
+    """Per account and month: the month's earnings, rounded once, and the balance after posting them.
 
-def compound_daily(spans: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per account: its days, the interest rounded and posted on each of them, and its last balance."""
+    ``days`` are the ``account_days`` before ``period_end``.
+    """
     if rate := _inline_rate(rates):
-        accounts = _compound_by_fold(spans, rate)
+        months = _post_by_fold(days, rate, period_end)
     else:
-        days = _post_by_joins(split_by_day(spans), rates)
-        accounts = days.groupBy(ACCOUNT).agg(
+        months = _post_by_joins(split_by_month(intervals(days, day(period_end))), rates)
+    return months.select(ACCOUNT, F.col("period").alias("posting_month"), "interest_posted", "closing_balance")
+
+
+def compound_daily(days: DataFrame, rates: DataFrame, period_end: date) -> DataFrame:
+    """Per account: its days, the interest rounded and posted on each of them, and its last balance.
+
+    ``days`` are the ``account_days`` before ``period_end``.
+    """
+    if rate := _inline_rate(rates):
+        return _compound_by_fold(days, rate, period_end)
+    return (
+        _post_by_joins(split_by_day(intervals(days, day(period_end))), rates)
+        .groupBy(ACCOUNT)
+        .agg(
             F.count("*").alias("accrual_days"),
-            F.max_by("deposited", "period").alias("deposited"),
-            F.max_by(F.col("deposited") + F.col("posted"), "period").cast(MONEY).alias("closing_balance"),
+            F.sum("interest_posted").cast(MONEY).alias("interest_total"),
+            F.max_by("closing_balance", "period").alias("closing_balance"),
         )
-    interest = (F.col("closing_balance") - F.col("deposited")).cast(MONEY)
-    return accounts.select(ACCOUNT, "accrual_days", interest.alias("interest_total"), "closing_balance")
+    )
 
 
 def _inline_rate(rates: DataFrame) -> Rate | None:
@@ -73,65 +76,100 @@ def _inline_rate(rates: DataFrame) -> Rate | None:
     return lambda balance: step_function(balance, edges, summed_rates)
 
 
-def _compound_by_fold(spans: DataFrame, rate: Rate) -> DataFrame:
-    def after_day(balance: Column, _: Column) -> Column:
-        return (balance + F.round(balance * rate(balance), 2)).cast(MONEY)
+def _record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    def after_span(balance: Column, span: Column) -> Column:
-        days = F.sequence(F.lit(1), span["difference_days"])
-        return F.aggregate(days, (balance + span["day_amount"]).cast(MONEY), after_day)
 
-    accounts = spans.groupBy(ACCOUNT).agg(
-        F.sum("difference_days").alias("accrual_days"),
-        F.sum("day_amount").cast(MONEY).alias("deposited"),
-        F.sort_array(F.collect_list(F.struct(DATE, "day_amount", "difference_days"))).alias("spans"),
-    )
-    return accounts.withColumn("closing_balance", F.aggregate("spans", F.lit(0).cast(MONEY), after_span))
+def _movements() -> Column:
+    """Aggregate: an account's dated amounts."""
+    return F.collect_list(_record(date=F.col(DATE), amount=F.col("day_amount")))
+
 
+def _closing(on: Column) -> Column:
+    """An event without an amount. It sorts before the movement of its date."""
+    return _record(date=on, amount=F.lit(None).cast(MONEY))
 
-def _post_by_fold(pieces: DataFrame, rate: Rate) -> DataFrame:
-    """Per account and period: all amounts ``deposited`` and all interest ``posted`` by its end."""
 
-    def after_period(totals: Column, period: Column) -> Column:
-        posted = F.element_at(totals, -1)
+def _compound_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFrame:
+    nothing = F.lit(0).cast(MONEY)
 
-        def after_piece(accrued: Column, piece: Column) -> Column:
-            balance = (piece["running_total"] + posted).cast(MONEY)
-            return (accrued + balance * rate(balance) * piece["days"]).cast(UNROUNDED)
+    def after_day(balance: Column, _: Column) -> Column:
+        return (balance + F.round(balance * rate(balance), 2)).cast(MONEY)
 
-        accrued = F.aggregate(period["pieces"], F.lit(0).cast(UNROUNDED), after_piece)
-        return F.array_append(totals, (posted + F.round(accrued, 2)).cast(MONEY))
+    def after_event(account: Column, event: Column) -> Column:
+        elapsed = F.array_repeat(F.lit(0), F.datediff(event["date"], account["since"]))
+        balance = F.aggregate(elapsed, account["balance"], after_day) + F.coalesce(event["amount"], nothing)
+        return _record(since=event["date"], balance=balance.cast(MONEY))
 
-    periods = pieces.groupBy(ACCOUNT, "period").agg(
-        F.max_by("running_total", DATE).alias("deposited"),
-        F.collect_list(F.struct("running_total", "days")).alias("pieces"),
+    accounts = days.groupBy(ACCOUNT).agg(
+        F.min(DATE).alias("opened"), F.sum("day_amount").alias("deposited"), _movements().alias("movements")
     )
-    accounts = periods.groupBy(ACCOUNT).agg(
-        F.sort_array(F.collect_list(F.struct("period", "deposited", "pieces"))).alias("periods")
+    events = F.sort_array(F.array_append("movements", _closing(day(period_end))))
+    closed = F.aggregate(events, _record(since=F.col("opened"), balance=nothing), after_event)
+    return accounts.withColumn("closing_balance", closed["balance"]).select(
+        ACCOUNT,
+        F.datediff(day(period_end), "opened").cast("bigint").alias("accrual_days"),
+        (F.col("closing_balance") - F.col("deposited")).cast(MONEY).alias("interest_total"),
+        "closing_balance",
+    )
+
+
+def _post_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFrame:
+    """``interest_posted`` and ``closing_balance`` per account and month, which is named ``period``."""
+    nothing_accrued = F.lit(0).cast(UNROUNDED)
+
+    def after_event(account: Column, event: Column) -> Column:
+        since, balance, postings = account["since"], account["balance"], account["postings"]
+        accrued = (account["accrued"] + balance * rate(balance) * F.datediff(event["date"], since)).cast(UNROUNDED)
+        moved = (balance + event["amount"]).cast(MONEY)
+        interest = F.round(accrued, 2).cast(MONEY)
+        closed = (balance + interest).cast(MONEY)
+        posting = _record(period=F.trunc(since, "month"), interest_posted=interest, closing_balance=closed)
+        return F.when(
+            event["amount"].isNotNull(), _record(since=event["date"], balance=moved, accrued=accrued, postings=postings)
+        ).otherwise(
+            _record(
+                since=event["date"], balance=closed, accrued=nothing_accrued, postings=F.array_append(postings, posting)
+            )
+        )
+
+    accounts = days.groupBy(ACCOUNT).agg(F.min(DATE).alias("opened"), _movements().alias("movements"))
+    months = F.sequence(F.lit(0), months_apart(F.col("opened"), F.date_sub(day(period_end), 1)))
+    closings = F.transform(
+        months, lambda month: _closing(F.least(F.add_months(F.trunc("opened", "month"), month + 1), day(period_end)))
     )
-    totals = F.aggregate("periods", F.array(F.lit(0).cast(MONEY)), after_period)
-    history = accounts.select(
-        ACCOUNT, "periods.period", "periods.deposited", F.slice(totals, 2, F.size("periods")).alias("posted")
+    opened = _record(
+        since=F.col("opened"),
+        balance=F.lit(0).cast(MONEY),
+        accrued=nothing_accrued,
+        postings=F.array().cast(f"array<struct<period: date, interest_posted: {MONEY}, closing_balance: {MONEY}>>"),
     )
-    return history.select(ACCOUNT, F.inline(F.arrays_zip("period", "deposited", "posted")))
+    history = F.aggregate(F.sort_array(F.concat("movements", closings)), opened, after_event)
+    return accounts.select(ACCOUNT, F.inline(history["postings"]))
 
 
 def _post_by_joins(pieces: DataFrame, rates: DataFrame) -> DataFrame:
-    """``_post_by_fold`` for any number of bands, with one stored step per period."""
+    """Like ``_post_by_fold``, for intervals split by period and any number of bands: one stored step per period."""
     scratch = Scratch(pieces.sparkSession)
     pieces = scratch.store(pieces.select(ACCOUNT, DATE, "period", "running_total", "days"))
     nothing = F.lit(0).cast(MONEY)
-    steps = [pieces.limit(0).select(ACCOUNT, "period", nothing.alias("deposited"), nothing.alias("posted"))]
-    for (period,) in sorted(pieces.select("period").distinct().collect()):
-        before = steps[-1].select(F.col(ACCOUNT).alias("_account"), "posted")
-        due = (
-            pieces.where(F.col("period") == period)
-            .join(before, F.col(ACCOUNT).eqNullSafe(F.col("_account")), "left")
-            .withColumn("posted", F.coalesce("posted", nothing))
-            .withColumn("balance", F.col("running_total") + F.col("posted"))
+    interest = F.coalesce(F.round(earned("days", "balance"), 2).cast(MONEY), nothing)
+
+    def post(due: DataFrame, earlier: DataFrame) -> DataFrame:
+        earlier = earlier.select(F.col(ACCOUNT).alias("_account"), "posted")
+        due = due.join(earlier, F.col(ACCOUNT).eqNullSafe(F.col("_account")), "left")
+        due = due.withColumn("balance", F.col("running_total") + F.coalesce("posted", nothing))
+        return (
+            with_rates(due, rates, "left", "balance")
+            .groupBy(ACCOUNT, "period")
+            .agg(
+                interest.alias("interest_posted"),
+                (F.max_by("balance", DATE) + interest).cast(MONEY).alias("closing_balance"),
+                (F.coalesce(F.max("posted"), nothing) + interest).cast(MONEY).alias("posted"),
+            )
         )
-        posted = F.max("posted") + F.coalesce(F.round(earned("days", "balance"), 2), nothing)
-        step = with_rates(due, rates, "left", "balance").groupBy(ACCOUNT, "period")
-        step = step.agg(F.max_by("running_total", DATE).alias("deposited"), posted.cast(MONEY).alias("posted"))
-        steps.append(scratch.store(step))
+
+    steps = [post(pieces.limit(0), pieces.limit(0).withColumn("posted", nothing))]
+    for (period,) in sorted(pieces.select("period").distinct().collect()):
+        steps.append(scratch.store(post(pieces.where(F.col("period") == period), steps[-1])))
     return reduce(DataFrame.unionByName, steps)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.changes import change_time, merge_batch, newest_per_key, unpack, version
 from tallyhouse.operators.ordering import with_next_value, with_quantile_block
+from tallyhouse.operators.skew import hot_keys, lookup_join
 
 RAW_KEY = "c_customer_sk"
 RAW_ADDRESS_KEY = "ca_address_sk"
@@ -46,11 +48,10 @@ def as_dimension(customers: DataFrame) -> DataFrame:
     return customers.select(*CUSTOMER_NAMES).toDF(*CUSTOMER_NAMES.values())
 
 
-def with_address(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+def with_address(customers: DataFrame, addresses: DataFrame, hot_addresses: Sequence = ()) -> DataFrame:
     """Raw customer rows with the address they point at, if ``addresses``, one row per key, has it."""
-    joined = customers.withColumnsRenamed(CUSTOMER_NAMES).join(
-        addresses.withColumnsRenamed(ADDRESS_NAMES), F.col(ADDRESS_POINTER) == F.col(ADDRESS_KEY), "left"
-    )
+    places = addresses.withColumnsRenamed(ADDRESS_NAMES).withColumn(ADDRESS_POINTER, F.col(ADDRESS_KEY))
+    joined = lookup_join(customers.withColumnsRenamed(CUSTOMER_NAMES), places, ADDRESS_POINTER, hot_addresses, "left")
     groups = (CUSTOMER_COLUMNS, ADDRESS_COLUMNS, CUSTOMER_STAMPS, ADDRESS_STAMPS)
     return joined.select([name for names in groups for name in names.values()])
 
@@ -62,12 +63,14 @@ def dimension_batch(customers: DataFrame) -> DataFrame:
 
 def address_batch(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """What a run over these versions merges into the dimension with addresses."""
-    return with_address(merge_batch(customers, RAW_KEY), newest_per_key(addresses, RAW_ADDRESS_KEY))
+    newest_addresses = newest_per_key(addresses, RAW_ADDRESS_KEY)
+    return with_address(merge_batch(customers, RAW_KEY), newest_addresses, hot_keys(customers, ADDRESS_POINTER))
 
 
 def current_pairs(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """The newest version of each keyed customer with the newest version of their address."""
-    return with_address(newest_per_key(customers, RAW_KEY), newest_per_key(addresses, RAW_ADDRESS_KEY))
+    newest_addresses = newest_per_key(addresses, RAW_ADDRESS_KEY)
+    return with_address(newest_per_key(customers, RAW_KEY), newest_addresses, hot_keys(customers, ADDRESS_POINTER))
 
 
 def changed_on_either_side(pairs: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day
 from tallyhouse.models.ledger import ACCOUNT, DATE
+from tallyhouse.operators.sketches import decimal_percentiles
 
 MIN_TREND_POINTS = 3
 
-# A percentile's rank is off by at most the inverse of this.
-QUANTILE_ACCURACY = 2_000
-
 
 def balance_trend(balances: DataFrame, project_to: date) -> DataFrame:
     """The least squares line through each account's dated balances, and its value on ``project_to``.
@@ -48,15 +46,7 @@ def _determinant(*names: str) -> Column:
 
 
 def monthly_percentiles(balances: DataFrame, percent_points: Sequence[int]) -> DataFrame:
-    """Estimated percentiles of each month's balances, from a sketch instead of a sort."""
-    shares = [point / 100 for point in percent_points]
-    months = balances.groupBy(F.trunc(DATE, "month").alias("balance_month")).agg(
-        F.count("*").alias("balance_count"),
-        F.min("running_total").alias("least"),
-        F.max("running_total").alias("greatest"),
-        F.percentile_approx("running_total", shares, QUANTILE_ACCURACY).alias("estimates"),
-    )
-    points = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "estimates")).alias("percent_point", "estimate")
-    # The sketch holds doubles, which may round a very large balance out of its month's range.
-    estimate = F.least(F.greatest("estimate", "least"), "greatest").alias("balance_estimate")
-    return months.select("*", points).select("balance_month", "percent_point", "balance_count", estimate)
+    """Estimated percentiles of each month's balances."""
+    monthly = balances.withColumn("balance_month", F.trunc(DATE, "month"))
+    estimates = decimal_percentiles(monthly, "balance_month", "running_total", percent_points)
+    return estimates.withColumnsRenamed({"rows": "balance_count", "estimate": "balance_estimate"})

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day
+from tallyhouse.functions.dates import day, months_apart
 from tallyhouse.operators.calendar import days_spanned, each_day, with_each_day_spanned
 
 ACCOUNT = "customer_id"
@@ -90,8 +90,7 @@ def ledger_intervals(ledger: DataFrame, period_end: date) -> DataFrame:
 def split_by_month(spans: DataFrame) -> DataFrame:
     """Cut ``intervals`` of positive length at month ends: ``days`` of each fall in ``period``."""
     first_month = F.trunc(DATE, "month")
-    last_day = F.date_sub("next_transaction_date", 1)
-    later_months = (F.year(last_day) - F.year(DATE)) * 12 + F.month(last_day) - F.month(DATE)
+    later_months = months_apart(F.col(DATE), F.date_sub("next_transaction_date", 1))
     pieces = spans.withColumn("_month", F.explode(F.sequence(F.lit(0), later_months)))
     pieces = pieces.withColumn("period", F.add_months(first_month, F.col("_month"))).drop("_month")
     end = F.least("next_transaction_date", F.add_months("period", 1))

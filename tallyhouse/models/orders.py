@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.operators.skew import hot_keys, lookup_join
 
 # The warehouse's names for the raw order and order line columns.
 ORDER_COLUMNS = {
@@ -44,19 +45,13 @@ def stage_lines(raw_lines: DataFrame) -> DataFrame:
 
 
 def items(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line with the customer and date of its order. Lines without an order drop out."""
-    return lines.join(orders, "order_key").select(
-        "order_item_key", "part_key", "line_number", "extended_price", "order_key", "customer_key", "order_date"
-    )
-
-
-def item_summary(order_items: DataFrame) -> DataFrame:
-    """Gross sales per order of the joined ``items``.
+    """Each line with the customer and date of its order. Lines without an order drop out.
 
-    Grouping on a computed copy of the key gives the sum a small shuffle of its own. If it reused
-    the join's partitions, adaptive execution could not split those of a very large order.
+    The line key is hashed after the join: carried through it, it would triple the shuffle.
     """
-    return line_totals(order_items.withColumn("order_key", F.col("order_key") + 0))
+    columns = ("part_key", "line_number", "extended_price", "order_key", "customer_key", "order_date")
+    joined = lookup_join(lines, orders, "order_key", hot_keys(lines, "order_key"))
+    return joined.select(surrogate_key(LINE_KEY).alias("order_item_key"), *columns)
 
 
 def line_totals(lines: DataFrame, *measures: Column) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import checkpoint
 from tallyhouse.models.ledger import CREDIT, DATE, DEBIT, TRANSACTION_TYPES
 
 DAYS_OF_MONTH = range(1, 32)
@@ -16,6 +17,7 @@ SIZE_STEP = 0.25
 # Above this natural logarithm of the amount, size tells nothing more about the type.
 MAX_SIZE = 9.0
 REGULARIZATION = 0.001
+NEWTON_STEPS = 8
 
 
 def is_labelled() -> Column:
@@ -31,15 +33,18 @@ def fit(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:
     label = (F.col("transaction_type") == CREDIT).cast("double")
     cells = _with_features(labelled).groupBy("size", "is_round", "day_of_month", label.alias("label")).count()
     indicators = [(F.col("day_of_month") == number).cast("double") for number in DAYS_OF_MONTH]
-    training = cells.select(array_to_vector(F.array(*_numeric_terms(), *indicators)).alias("features"), "label", "count")
+    terms = [*_numeric_terms(), *indicators]
     # One featureless row of each type keeps the fit defined when a type, or any row, is missing.
     prior = labelled.sparkSession.range(0, 2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), len(_numeric_terms()) + len(indicators))),
-        F.col("id").cast("double"),
-        F.lit(1),
+        F.array_repeat(F.lit(0.0), len(terms)), F.col("id").cast("double"), F.lit(1)
     )
-    learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
-    model = learner.fit(training.union(prior))
+    # A fixed order of the counts makes the fitted weights the same to the last bit on every run.
+    training = cells.select(F.array(*terms).alias("features"), "label", "count").union(prior)
+    training = training.repartition(1).sortWithinPartitions("features", "label")
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=REGULARIZATION, maxIter=NEWTON_STEPS
+    )
+    model = learner.fit(checkpoint(training.withColumn("features", array_to_vector(F.col("features")))))
     weights = model.coefficients.toArray().tolist()
 
     def predict(transactions: DataFrame) -> DataFrame:

@@ -89,12 +89,16 @@ def unpack(struct: str, columns: Sequence[str]) -> list[str]:
 def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
     """The newest version of each non-null key; works on batches and on streams.
 
-    Each task reduces its own rows before the shuffle, so a hot key costs one row per task. The
-    key is read back from the winning row: a later join on it then gets a shuffle of its own,
-    which adaptive execution needs on both sides before it splits a skewed partition.
+    Each task reduces its own rows before the shuffle, so a hot key costs one row per task.
     """
     newest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(version(rows)).alias("newest"))
-    return newest.select(unpack("newest", rows.columns))
+    return newest.select([name if name == key else f"newest.{name}" for name in rows.columns])
+
+
+def newer_than_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The newest version of each non-null key, unless ``stored``, one row per key, has one as new."""
+    compared = newest_per_key(rows, key).join(stored.select(key, version(stored).alias("_stored")), key, "left")
+    return compared.where(F.col("_stored").isNull() | (version(rows) > F.col("_stored"))).select(rows.columns)
 
 
 def merge_batch(rows: DataFrame, key: str) -> DataFrame:

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Scratch
 from tallyhouse.operators.calendar import days_spanned, each_day
 
 # 2**14 registers: a standard error of 0.8% from 16 KB per sketch.
 SKETCH_BITS = 14
 
+# A percentile's rank is off by at most the inverse of this.
+QUANTILE_ACCURACY = 2_000
+
+# The number of decimal digits that survive being held in a double.
+DOUBLE_DIGITS = 15
+
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values. Hashing makes empty text count too."""
@@ -58,3 +65,33 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     summary = counts.agg(F.collect_list(F.struct(key, "rows")).alias("counts"), F.sum("rows").alias("total_rows"))
     heavy = F.col(key).isNotNull() & (F.col("rows") / F.col("total_rows") >= share)
     return summary.select(F.inline("counts"), "total_rows").where(heavy)
+
+
+def decimal_percentiles(rows: DataFrame, group: str, value: str, percent_points: Sequence[int]) -> DataFrame:
+    """Per non-null group and ``percent_point``: its ``rows``, and as ``estimate`` a value near that rank.
+
+    The sketch holds doubles. Only if an estimate has more digits than those keep is there a second
+    pass, which picks by rank among the true values that round to it.
+    """
+    shares = [point / 100 for point in percent_points]
+    groups = rows.groupBy(group).agg(
+        F.count(value).alias("rows"), F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("estimates")
+    )
+    points = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "estimates")).alias("percent_point", "estimate")
+    keys = [group, "percent_point", "rows"]
+    estimates = Scratch(rows.sparkSession).store(groups.select(group, "rows", points).select(*keys, "estimate"))
+    is_rounded = F.abs("estimate") >= 10 ** (DOUBLE_DIGITS - rows.schema[value].dataType.scale)
+    if estimates.where(is_rounded).isEmpty():
+        return estimates
+
+    rounded, estimate = F.col(value).cast("double"), F.col("estimate").cast("double")
+    candidates = (
+        rows.join(estimates.where(is_rounded), group)
+        .where(rounded <= estimate)
+        .groupBy(*keys, F.when(rounded == estimate, F.col(value)).alias("candidate"))
+        .count()
+        .withColumn("rank", F.sum("count").over(Window.partitionBy(*keys).orderBy("candidate")))
+    )
+    high_enough = F.col("rank") * 100 >= F.col("percent_point") * F.col("rows")
+    chosen = F.coalesce(F.min(F.when(high_enough, F.col("candidate"))), F.max("candidate"))
+    return estimates.where(~is_rounded).unionByName(candidates.groupBy(*keys).agg(chosen.alias("estimate")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tallyhouse.models.customers import dimension_batch
 from tallyhouse.models.ledger import PERIOD_END
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans import customers, governance, interest, orders, publishing
-from tallyhouse.plans.customers import DIMENSION, DIMENSION_WITH_ADDRESSES, ChangeWindow
+from tallyhouse.plans.customers import DIMENSION, DIMENSION_WITH_ADDRESSES, RUN_DAY, ChangeWindow
 from tallyhouse.sinks.warehouse import Target, Warehouse, open_target
 from tallyhouse.sources.tables import Source, read_source, read_sources
 
@@ -49,28 +49,38 @@ def warehouse_full_build(
     built = {name: rows for branch in running for name, rows in branch.result().items()}
     is_table = F.col("relation_name").isin([table.name for table in warehouse.tables()])
     kind = F.when(is_table, "table").otherwise("view")
-    return row_counts(built).select("relation_name", kind.alias("kind"), "row_count")
+    return _row_counts(built).select("relation_name", kind.alias("kind"), "row_count")
 
 
-def run_incremental(warehouse: Warehouse, source: Source, run_id: str, day: date, window: ChangeWindow) -> Relations:
-    """Run the three incremental tables in turn. One that is missing is loaded from its whole source.
+def warehouse_incremental_run(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    day: date = RUN_DAY,
+    window: ChangeWindow | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Run the three incremental tables for a day and report their sizes. A missing one is loaded whole.
 
-    Each table records ``run_id`` together with its rows. After a failure, calling this again with
-    the same id runs only the tables that had not finished.
+    The window runs by default from the day's start through the next midnight, and the run id is
+    by default the day. Each table records that id together with its rows, so starting a failed
+    run again touches only the tables that it had not finished.
     """
-    spark = warehouse.spark
-    details, changes, addresses = read_sources(spark, source, "customer_detail", "customer_data", "customer_address_data")
-    if (published := warehouse.table("customer_details")).exists():
-        details = published.read()
+    warehouse, midnight = open_target(spark, target), datetime.combine(day, time())
+    window, run_id = window or (midnight, midnight + timedelta(days=1)), run_id or day.isoformat()
+    changes, addresses = read_sources(spark, source, "customer_data", "customer_address_data")
+    published = warehouse.table("customer_details")
+    details = published.read() if published.exists() else read_source(spark, source, "customer_detail")
     tables = [
         publishing.append_run_log(warehouse.table(RUN_LOG), details, run_id),
         customers.load_day(warehouse.table(DIMENSION), changes, day, run_id),
         customers.load_window(warehouse.table(DIMENSION_WITH_ADDRESSES), changes, addresses, window, run_id),
     ]
-    return {table.name: table.read() for table in tables}
+    return _row_counts({table.name: table.read() for table in tables})
 
 
-def row_counts(relations: Relations) -> DataFrame:
+def _row_counts(relations: Relations) -> DataFrame:
     return stack("relation_name", {name: rows.agg(F.count("*").alias("row_count")) for name, rows in relations.items()})
 
 

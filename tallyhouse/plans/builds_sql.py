@@ -1,4 +1,4 @@
-"""What a full build reports, stated in DuckDB SQL over the raw tables."""
+"""What the builds of a new warehouse report, stated in DuckDB SQL over the raw tables."""
 
 from tallyhouse.plans import customers_sql, interest_sql, orders_sql
 
@@ -30,3 +30,8 @@ WAREHOUSE_FULL_BUILD_SQL = " UNION ALL ".join(
     for kind, relations in _RELATIONS.items()
     for name, rows in relations.items()
 )
+
+WAREHOUSE_INCREMENTAL_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS relation_name, count(*) AS row_count FROM ({_RELATIONS['table'][name]})"
+    for name in ("customer_run_log", "customer_daily_load", "customer_address_load")
+)

@@ -65,11 +65,13 @@ def load_days(table: Table, customers: DataFrame, first_day: date, last_day: dat
     while last_day >= first_day and not table.has_run(last_day.isoformat()):
         due.insert(0, last_day)
         last_day -= timedelta(days=1)
-    if due:
-        with Scratch(table.spark) as scratch:
-            changes = scratch.store(changed_on(customers, due[0], due[-1]))
-            for day in due:
-                load_day(table, changes, day, run_id=day.isoformat())
+    if not due:
+        table.publish()
+        return table
+    with Scratch(table.spark) as scratch:
+        changes = scratch.store(changed_on(customers, due[0], due[-1]))
+        for day in due:
+            load_day(table, changes, day, run_id=day.isoformat())
     return table
 
 

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import Scratch
 from tallyhouse.functions.masking import Policy, keep_last_digits, salted_hash, withhold
 from tallyhouse.models.ledger import ACCOUNT, PERIOD_END
 from tallyhouse.operators.ordering import cluster
@@ -135,10 +134,10 @@ def masked_interest_share(
     """Write each customer's region and total interest, with their contact details masked."""
     contacts = read_source(spark, source, "raw_customer").select("customerid", "customer_region", *CONTACT_TAGS)
     accounts = interest_rows(spark, source, period_end).groupBy(F.col(ACCOUNT).alias("customerid"))
-    with Scratch(spark) as scratch:
-        totals = scratch.store(accounts.agg(F.sum("interest_earned").alias("total_interest")))
-        share = mask_tagged(with_tags(contacts.join(totals, "customerid", "left"), CONTACT_TAGS))
-        return open_target(spark, target).table("masked_interest_share").replace(share).read()
+    totals = accounts.agg(F.sum("interest_earned").alias("total_interest"))
+    share = lookup_join(contacts, totals, "customerid", hot_keys(contacts, "customerid"), "left")
+    table = open_target(spark, target).table("masked_interest_share")
+    return table.replace(mask_tagged(with_tags(share, CONTACT_TAGS))).read()
 
 
 def _details_and_tags(spark: SparkSession, source: Source) -> tuple[DataFrame, Tags | None]:

@@ -80,17 +80,18 @@ def signed_interest(spark: SparkSession, source: Source, *, period_end: date = P
 
 def monthly_statements(spark: SparkSession, source: Source, *, period_end: date = PERIOD_END) -> DataFrame:
     """Close every month of the period for each account: balances, movement and accrued interest."""
-    return interest.statements(*_spans_and_rates(spark, source, period_end, within_period=True))
+    days, rates = _period_days_and_rates(spark, source, period_end)
+    return interest.statements(ledger.intervals(days, day(period_end)), rates)
 
 
 def interest_monthly_posting(spark: SparkSession, source: Source, *, period_end: date = PERIOD_END) -> DataFrame:
     """Post interest at each month's end, so that it earns interest in later months."""
-    return compounding.post_monthly(*_spans_and_rates(spark, source, period_end, within_period=True))
+    return compounding.post_monthly(*_period_days_and_rates(spark, source, period_end), period_end)
 
 
 def interest_daily_compounding(spark: SparkSession, source: Source, *, period_end: date = PERIOD_END) -> DataFrame:
     """Compound interest day by day, choosing each day's band by a balance that includes it."""
-    return compounding.compound_daily(*_spans_and_rates(spark, source, period_end, within_period=True))
+    return compounding.compound_daily(*_period_days_and_rates(spark, source, period_end), period_end)
 
 
 def restate_interest(
@@ -142,15 +143,16 @@ def _ledger_and_rates(spark: SparkSession, source: Source) -> list[DataFrame]:
     return read_sources(spark, source, "transaction_data", "interest_rates")
 
 
-def _spans_and_rates(
-    spark: SparkSession, source: Source, period_end: date, within_period: bool = False
-) -> tuple[DataFrame, DataFrame]:
+def _spans_and_rates(spark: SparkSession, source: Source, period_end: date) -> tuple[DataFrame, DataFrame]:
     transactions, rates = _ledger_and_rates(spark, source)
-    if within_period:
-        transactions = ledger.dated_before(transactions, period_end)
     return ledger.ledger_intervals(transactions, period_end), rates
 
 
+def _period_days_and_rates(spark: SparkSession, source: Source, period_end: date) -> tuple[DataFrame, DataFrame]:
+    transactions, rates = _ledger_and_rates(spark, source)
+    return ledger.account_days(ledger.dated_before(transactions, period_end)), rates
+
+
 def _with_interest(spark: SparkSession, source: Source, target: Target) -> Warehouse:
     warehouse = open_target(spark, target)
     if not warehouse.table("account_interest").exists():

@@ -19,11 +19,11 @@ def account_summary_sql(transactions: str) -> str:
     """
 
 
-_COMPUTED = f"""
+COMPUTED_INTEREST_SQL = f"""
 SELECT customer_id, interest_earned FROM ({account_summary_sql(COUNTED_SQL)}) WHERE interest_earned IS NOT NULL
 """
 
-ACCOUNT_INTEREST_SQL = f"{_COMPUTED} UNION ALL SELECT customer_id, amount::DOUBLE FROM upstream_amounts"
+ACCOUNT_INTEREST_SQL = f"{COMPUTED_INTEREST_SQL} UNION ALL SELECT customer_id, amount::DOUBLE FROM upstream_amounts"
 
 INTEREST_EVEN_SQL = f"SELECT * FROM ({ACCOUNT_INTEREST_SQL}) WHERE (customer_id & 1) = 0"
 
@@ -51,7 +51,7 @@ SELECT coalesce(c.customer_id, u.customer_id) AS customer_id, interest_earned AS
        coalesce(booked_rows, 0) AS upstream_rows, booked::DECIMAL(28,2) AS upstream_amount,
        CASE WHEN booked_rows IS NULL THEN 'computed' WHEN interest_earned IS NULL THEN 'upstream'
             ELSE 'both' END AS origin
-FROM ({_COMPUTED}) AS c
+FROM ({COMPUTED_INTEREST_SQL}) AS c
 FULL JOIN (SELECT customer_id, count(*) AS booked_rows, sum(amount) AS booked FROM upstream_amounts GROUP BY 1) AS u
     ON c.customer_id IS NOT DISTINCT FROM u.customer_id
 """
@@ -100,5 +100,5 @@ SELECT late.*, earlier.interest_earned AS interest_before, restated.interest_ear
 FROM (SELECT customer_id, count(*) AS backdated_rows FROM flagged WHERE backdated GROUP BY 1) AS late
 LEFT JOIN ({account_summary_sql("SELECT * FROM flagged WHERE NOT backdated")}) AS earlier
     ON earlier.customer_id IS NOT DISTINCT FROM late.customer_id
-LEFT JOIN ({_COMPUTED}) AS restated ON restated.customer_id IS NOT DISTINCT FROM late.customer_id
+LEFT JOIN ({COMPUTED_INTEREST_SQL}) AS restated ON restated.customer_id IS NOT DISTINCT FROM late.customer_id
 """

@@ -21,7 +21,7 @@ def publish_order_views(warehouse: Warehouse, raw_orders: DataFrame, raw_lines:
     orders = warehouse.publish_view("staged_orders", model.stage_orders(raw_orders))
     lines = warehouse.publish_view("staged_line_items", model.stage_lines(raw_lines))
     items = warehouse.publish_view("order_items", model.items(orders, lines))
-    summary = warehouse.publish_view("order_item_summary", model.item_summary(items))
+    summary = warehouse.publish_view("order_item_summary", model.line_totals(items))
     return {"staged_orders": orders, "staged_line_items": lines, "order_items": items, "order_item_summary": summary}
 
 

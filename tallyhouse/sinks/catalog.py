@@ -51,9 +51,13 @@ class CatalogEntry:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {sql_text(description)} AS {query}")
 
     def drop(self) -> None:
-        """Free the name. A managed table is refused, because dropping it would delete its files."""
+        """Free the name."""
+        if kind := self.require_replaceable():
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
+
+    def require_replaceable(self) -> str | None:
+        """The entry's ``kind``. A managed table is refused, because dropping it would delete its files."""
         kind = self.kind()
         if kind == "MANAGED":
             raise ValueError(f"{self.name} is a managed table that belongs to someone else")
-        if kind:
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
+        return kind

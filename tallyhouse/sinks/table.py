@@ -38,7 +38,7 @@ COMPACT_AFTER_LOADS = 10
 COMPACT_AFTER_SHARE = 0.5
 MAX_PENDING_LOADS = 200
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|merge|delete|drop)(?:-([\w.-]+))?", re.ASCII)
+_FOLDER_NAME = re.compile(r"(\d{8})-(full|empty|append|merge|delete|drop)(?:-([\w.-]+))?", re.ASCII)
 _LOAD_NUMBER = "CAST(left(substring_index(_metadata.file_path, '/', -2), 8) AS INT) AS _load"
 _DEFINITION_FILE = "_definition.json"
 
@@ -71,25 +71,20 @@ class Load:
     kind: str
     run_id: str | None
 
+    @property
+    def is_keyed(self) -> bool:
+        """Whether the load overrides earlier rows with its keys."""
+        return self.kind in ("merge", "delete")
+
 
 class Table:
     """A table of a ``Warehouse``. Given a ``run_id``, a write that has already happened is skipped."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str, name: str):
+    def __init__(self, spark: SparkSession, location: str, entry: CatalogEntry | None = None):
         self.spark = spark
-        self.database = database
-        self.name = name
         self.folder = Folder(spark, location)
-        self.entry = CatalogEntry(spark, database, name)
-
-    def companion(self, purpose: str) -> Table:
-        """The table ``<name>_<purpose>`` of the same warehouse."""
-        return Table(self.spark, f"{self.folder.location}_{purpose}", self.database, f"{self.name}_{purpose}")
-
-    def stream_checkpoint(self) -> str:
-        """Where the stream that feeds this table keeps its progress. After a drop it starts afresh."""
-        drops = (load.number for load in self._loads() if load.kind == "drop" and self._finished(load))
-        return self.folder.path(f"stream-{next(drops, 0)}")
+        self.name = self.folder.name
+        self.entry = entry
 
     def exists(self) -> bool:
         return bool(self._live_loads())
@@ -110,22 +105,35 @@ class Table:
         loads = self._live_loads()
         definition = self._definition(loads)
 
-        def scan(*kinds: str) -> DataFrame:
-            paths = [self.folder.path(load.folder) for load in loads if load.kind in kinds]
-            return self.spark.read.schema(definition.schema).parquet(*paths)
-
-        if not _has_keyed_changes(loads):
-            return scan("full", "append")
-        keys = map(quoted, definition.key)
-        changes = scan("merge", "delete").selectExpr(*keys, _LOAD_NUMBER).alias("changes")
-        untouched = scan("full").alias("stored").join(changes, F.expr(_same_key(definition)), "left_anti")
-        later = scan("append", "merge").selectExpr("*", _LOAD_NUMBER).alias("stored")
-        return untouched.union(later.join(changes, F.expr(_superseded(definition)), "left_anti").drop("_load"))
+        def scan(some: list[Load]) -> DataFrame:
+            return self.spark.read.schema(definition.schema).parquet(*[self.folder.path(load.folder) for load in some])
+
+        def surviving(older: list[Load], condition: str) -> DataFrame:
+            later = scan([load for load in keyed if load.number > older[0].number])
+            changes = later.selectExpr(*map(quoted, definition.key), _LOAD_NUMBER).alias("changes")
+            stored = scan(older).selectExpr("*", _LOAD_NUMBER).alias("stored")
+            return stored.join(changes, F.expr(condition), "left_anti").drop("_load")
+
+        keyed = [load for load in loads if load.is_keyed]
+        if not keyed:
+            return scan(loads)
+        full, *added = [load for load in loads if load.kind != "delete"]
+        rows = surviving([full], _same_key(definition))
+        if earlier := [load for load in added if load.number < keyed[-1].number]:
+            rows = rows.union(surviving(earlier, _superseded(definition)))
+        if final := added[len(earlier) :]:
+            rows = rows.union(scan(final))
+        return rows
+
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows that one finished run wrote."""
+        *_, load = (load for load in self._loads() if load.run_id == run_id and self._finished(load))
+        return self.spark.read.schema(self._definition([load]).schema).parquet(self.folder.path(load.folder))
 
     def create_if_missing(self, schema: StructType, description: str = "") -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._write("full", None, Definition(schema, description))
+            self._write("empty", None, Definition(schema, description))
 
     def replace(
         self,
@@ -141,7 +149,7 @@ class Table:
         With ``cluster_by``, files are sorted and hold separate ranges of those columns, so that
         a filter on them skips most files.
         """
-        if not self.has_run(run_id):
+        if not self._resumes(run_id):
             if cluster_by and not already_clustered:
                 rows = cluster(rows, cluster_by)
             self._write("full", rows, Definition(rows.schema, description, cluster_by), run_id)
@@ -149,12 +157,7 @@ class Table:
 
     def append(self, rows: DataFrame, *, run_id: str | None = None) -> Table:
         """Add rows, creating the table if it is missing."""
-        if not self.exists():
-            return self.replace(rows, run_id=run_id)
-        if not self.has_run(run_id):
-            definition = self.definition()
-            self._write("append", conform(rows, definition.schema), definition, run_id)
-        return self
+        return self._add("append", rows, run_id)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], *, nulls_match: bool = False, run_id: str | None = None
@@ -163,12 +166,7 @@ class Table:
 
         A null key matches nothing, so its row is always added, unless ``nulls_match`` is set.
         """
-        if not self.exists():
-            return self.replace(rows, run_id=run_id)
-        if not self.has_run(run_id):
-            definition = self._keyed_by(key, nulls_match)
-            self._write("merge", conform(rows, definition.schema), definition, run_id)
-        return self
+        return self._add("merge", rows, run_id, key, nulls_match)
 
     def delete_keys(self, keys: DataFrame, *, nulls_match: bool = False) -> Table:
         """Delete the rows that agree with a row of ``keys`` in its columns.
@@ -177,7 +175,8 @@ class Table:
         """
         definition = self._keyed_by(keys.columns, nulls_match)
         key_schema = StructType([definition.schema[name] for name in keys.columns])
-        self._write("delete", conform(keys, key_schema), definition)
+        if not _is_empty(self._live_loads()):
+            self._write("delete", conform(keys, key_schema), definition)
         return self
 
     def delete_where(self, condition: Column) -> Table:
@@ -189,7 +188,7 @@ class Table:
 
     def truncate(self) -> Table:
         """Delete every row and keep the definition."""
-        self._write("full", None, self.definition())
+        self._write("empty", None, self.definition())
         return self
 
     def drop(self) -> None:
@@ -206,12 +205,24 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to expire with their run ids."""
-        start = next((load for load in self._loads() if load.kind in ("full", "drop") and self._finished(load)), None)
-        older = [load for load in self._loads() if start and load.number < start.number and load.kind != "drop"]
-        return [self.folder.path(load.folder) for load in older]
+        live = self._live_loads()
+        start = live[0].number if live else self._last_drop()
+        return [self.folder.path(load.folder) for load in self._loads() if load.number < start and load.kind != "drop"]
+
+    def stream_checkpoint(self) -> str:
+        """Where the stream that feeds this table keeps its progress. After a drop it starts afresh."""
+        return self.folder.path(f"stream-{self._last_drop()}")
+
+    def stream_memory(self, name: str, schema: StructType) -> Table:
+        """An unpublished table in which that stream remembers what it has seen."""
+        memory = Table(self.spark, f"{self.stream_checkpoint()}-{name}")
+        memory.create_if_missing(schema)
+        return memory
 
     def publish(self) -> None:
         """Point the catalog name at the current rows: a table, or a view while changes are pending."""
+        if self.entry is None:
+            return
         loads = self._live_loads()
         if not loads:
             self.entry.drop()
@@ -230,18 +241,41 @@ class Table:
             return "parquet." + quoted(self.folder.path("{" + folders + "}"))
 
         stored = files("full", "append", "merge")
-        if not _has_keyed_changes(loads):
+        if not any(load.is_keyed for load in loads):
             return f"SELECT * FROM {stored}"
         return f"""
             SELECT * EXCEPT (_load) FROM (SELECT *, {_LOAD_NUMBER} FROM {stored}) AS stored
             ANTI JOIN (SELECT *, {_LOAD_NUMBER} FROM {files("merge", "delete")}) AS changes
             ON {_superseded(definition)}"""
 
+    def _resumes(self, run_id: str | None) -> bool:
+        """Whether this run has already written. It may have stopped before publishing, so that is repeated."""
+        if written := self.has_run(run_id):
+            self.publish()
+        return written
+
+    def _add(
+        self, kind: str, rows: DataFrame, run_id: str | None, key: Sequence[str] = (), nulls_match: bool = False
+    ) -> Table:
+        loads = self._live_loads()
+        if not loads:
+            return self.replace(rows, run_id=run_id)
+        if not self._resumes(run_id):
+            definition = self._keyed_by(key, nulls_match) if kind == "merge" else self._definition(loads)
+            rows = conform(rows, definition.schema)
+            if _is_empty(loads):
+                self._rewrite(rows, run_id)
+            else:
+                self._write(kind, rows, definition, run_id)
+        return self
+
     def _write(self, kind: str, rows: DataFrame | None, definition: Definition, run_id: str | None = None) -> None:
         number = max((load.number for load in self._loads()), default=0) + 1
         folder = f"{number:08d}-{kind}" + ("" if run_id is None else f"-{run_id}")
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"Run id {run_id!r} may hold only letters, digits, '.', '-' and '_'")
+        if self.entry:
+            self.entry.require_replaceable()
         self.folder.create_text(f"{folder}/{_DEFINITION_FILE}", definition.to_json())
         if rows is None:
             self.folder.create_text(f"{folder}/_SUCCESS", "")
@@ -272,7 +306,7 @@ class Table:
         if not key or not set(key) <= set(stored.schema.names):
             raise ValueError(f"{list(key)} is not a key of {self.name}, whose columns are {stored.schema.names}")
         wanted = dataclasses.replace(stored, key=list(key), nulls_match=nulls_match)
-        if wanted != stored and _has_keyed_changes(loads):
+        if wanted != stored and any(load.is_keyed for load in loads):
             self.compact()
         return wanted
 
@@ -290,20 +324,23 @@ class Table:
     def _finished(self, load: Load) -> bool:
         return self.folder.has(f"{load.folder}/_SUCCESS")
 
+    def _last_drop(self) -> int:
+        return next((load.number for load in self._loads() if load.kind == "drop" and self._finished(load)), 0)
+
     def _live_loads(self) -> list[Load]:
-        """The last finished full load and the finished ones after it, oldest first."""
+        """The last finished full or empty load and the finished ones after it, oldest first."""
         live = []
         for load in filter(self._finished, self._loads()):
             if load.kind == "drop":
                 break
             live.append(load)
-            if load.kind == "full":
+            if load.kind in ("full", "empty"):
                 break
         return live[::-1]
 
 
-def _has_keyed_changes(loads: list[Load]) -> bool:
-    return any(load.kind in ("merge", "delete") for load in loads)
+def _is_empty(loads: list[Load]) -> bool:
+    return loads[-1].kind == "empty"
 
 
 def _same_key(definition: Definition) -> str:

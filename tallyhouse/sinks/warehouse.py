@@ -9,30 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.folders import Folder, shared_folder
 from tallyhouse.functions.keys import quoted
-from tallyhouse.sinks.catalog import sql_text
+from tallyhouse.sinks.catalog import CatalogEntry, sql_text
 from tallyhouse.sinks.table import Table
 
 _RELATION_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
 class Warehouse:
-    """Tables under ``location``, named ``database.table`` in SQL.
+    """Tables under ``location``, named ``database.table`` in SQL. The database defaults to the folder's name.
 
     The folder is all that has to last: a later session finds the tables there without a metastore.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str = "tallyhouse"):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(self.folder.location)}")
+        self.database = database or re.sub(r"[^0-9A-Za-z]", "_", self.folder.name)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_text(self.folder.location)}")
 
     def table(self, name: str) -> Table:
         """A handle on a table, which need not exist yet. Names ignore case."""
         name = name.lower()
         if not _RELATION_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a name of letters, digits and underscores")
-        return Table(self.spark, self.folder.path(name), self.database, name)
+        return Table(self.spark, self.folder.path(name), CatalogEntry(self.spark, self.database, name))
 
     def tables(self) -> list[Table]:
         """The tables that exist, by name."""
@@ -63,7 +63,4 @@ def open_target(spark: SparkSession, target: Target) -> Warehouse:
     """The warehouse that ``target`` stands for. A trial warehouse lies in the shared folder."""
     if isinstance(target, Warehouse):
         return target
-    if target is not None:
-        return Warehouse(spark, target)
-    name = f"trial_{uuid.uuid4().hex}"
-    return Warehouse(spark, f"{shared_folder(spark)}/{name}", name)
+    return Warehouse(spark, target or f"{shared_folder(spark)}/trial_{uuid.uuid4().hex}")

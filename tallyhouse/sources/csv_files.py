@@ -10,6 +10,8 @@ Uploads are therefore read as text and checked line by line with built-in expres
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -31,19 +33,28 @@ def read_seed(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"', mode="FAILFAST")
 
 
-def write_uploads(lines: DataFrame, folder: str, schema: StructType, lines_per_part: int = LINES_PER_PART) -> None:
+def write_uploads(
+    lines: DataFrame,
+    folder: str,
+    schema: StructType,
+    *,
+    partition_by: Sequence[str] = (),
+    lines_per_part: int = LINES_PER_PART,
+) -> None:
     """Add the files held as ``file_name``, ``line_no`` and ``line_text`` rows to ``folder``.
 
     A long file is cut into parts that different tasks write, each under a header of its own.
     """
     part_no = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part)
-    parts = lines.select(F.concat_ws("-", part_no, F.url_encode("file_name")).alias("upload"), "line_no", "line_text")
+    part = [*partition_by, "upload"]
+    parts = lines.withColumn("upload", F.concat_ws("-", part_no, F.url_encode("file_name")))
     is_header = F.col("line_no") == 1
     header = F.coalesce(F.max(F.when(is_header, F.col("line_text"))), F.lit(",".join(schema.names)))
-    headers = parts.groupBy("upload").agg(header.alias("line_text"))
-    files = parts.where(~is_header).distinct().unionByName(headers, allowMissingColumns=True)
-    ordered = files.repartition("upload").sortWithinPartitions("upload", F.col("line_no").asc_nulls_first())
-    ordered.drop("line_no").write.mode("append").partitionBy("upload").text(folder)
+    headers = parts.groupBy(*part).agg(header.alias("line_text"))
+    records = parts.where(~is_header).select(*part, "line_no", "line_text").distinct()
+    files = records.unionByName(headers, allowMissingColumns=True).repartition(*part)
+    ordered = files.sortWithinPartitions(*part, F.col("line_no").asc_nulls_first()).drop("line_no")
+    ordered.write.mode("append").partitionBy(*part).text(folder)
 
 
 def scan_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

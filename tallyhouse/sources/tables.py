@@ -58,5 +58,5 @@ def read_sources(spark: SparkSession, source: Source, *names: str) -> list[DataF
 
 
 def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream of the named table's rows."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+    """The Parquet files that arrive in or below ``folder``, as a stream of the named table's rows."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.folders import Scratch
 from tallyhouse.models.customers import ADDRESS_POINTER, KEY, RAW_ADDRESS_KEY, RAW_KEY, as_dimension, with_address
-from tallyhouse.operators.changes import newest_per_key, unpack, upsert, version
+from tallyhouse.operators.changes import newer_than_stored, newest_per_key, upsert
 from tallyhouse.operators.tags import Tags, mask_tagged, with_tags
 from tallyhouse.plans.governance import PII_TAG
 from tallyhouse.sinks.table import Table
@@ -23,6 +22,7 @@ PERSONAL_TAGS = dict.fromkeys(("first_name", "last_name", "email_address"), PII_
 def keep_customers(table: Table, customers: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep the newest version of each customer. State decides the winner, so the table is never read."""
     newest = as_dimension(newest_per_key(customers, RAW_KEY))
+    table.create_if_missing(newest.schema)
     return run_into(
         table, newest, lambda batch, run_id: table.merge(batch, [KEY], run_id=run_id), mode="update", every=every
     )
@@ -34,30 +34,27 @@ def keep_customers_with_addresses(
     """Keep each customer's newest version with the newest version of their address.
 
     A stream-to-stream join would need a limit on lateness. Instead each side's newest rows are
-    kept in a companion table, and a batch rewrites the customers who changed or whose address did.
+    kept as the table's memory, and a batch rewrites the customers who changed or whose address did.
     """
-    known_customers, known_addresses = table.companion("customers"), table.companion("addresses")
-    either = customers.select(F.col(RAW_KEY).alias("key"), version(customers).alias("customer")).unionByName(
-        addresses.select(F.col(RAW_ADDRESS_KEY).alias("key"), version(addresses).alias("address")),
-        allowMissingColumns=True,
-    )
-    newest = (
-        either.where(F.col("key").isNotNull())
-        .groupBy("key", F.col("customer").isNotNull().alias("is_customer"))
-        .agg(F.max("customer").alias("customer"), F.max("address").alias("address"))
+    known_customers = table.stream_memory("customers", customers.schema)
+    known_addresses = table.stream_memory("addresses", addresses.schema)
+    table.create_if_missing(with_address(known_customers.read(), known_addresses.read()).schema)
+    either = customers.select(F.struct("*").alias("customer")).unionByName(
+        addresses.select(F.struct("*").alias("address")), allowMissingColumns=True
     )
 
     def write(batch: DataFrame, run_id: str) -> None:
-        with Scratch(table.spark) as scratch:
-            batch = scratch.store(batch)
-            new_customers = batch.where("is_customer").select(unpack("customer", customers.columns))
-            new_addresses = batch.where("NOT is_customer").select(unpack("address", addresses.columns))
-            all_customers = known_customers.merge(new_customers, [RAW_KEY], run_id=run_id).read()
-            all_addresses = known_addresses.merge(new_addresses, [RAW_ADDRESS_KEY], run_id=run_id).read()
-            moved = all_customers.join(new_addresses, F.col(ADDRESS_POINTER) == F.col(RAW_ADDRESS_KEY), "left_semi")
-            table.merge(with_address(upsert(moved, new_customers, [RAW_KEY]), all_addresses), [KEY], run_id=run_id)
-
-    return run_into(table, newest, write, mode="update", every=every)
+        def remember(known: Table, side: str, key: str) -> DataFrame:
+            arrived = batch.select(f"{side}.*")
+            return known.merge(newer_than_stored(arrived, known.read(), key), [key], run_id=run_id).read_run(run_id)
+
+        new_customers = remember(known_customers, "customer", RAW_KEY)
+        new_addresses = remember(known_addresses, "address", RAW_ADDRESS_KEY)
+        moved = known_customers.read().join(new_addresses, F.col(ADDRESS_POINTER) == F.col(RAW_ADDRESS_KEY), "left_semi")
+        affected = upsert(moved, new_customers, [RAW_KEY])
+        table.merge(with_address(affected, known_addresses.read()), [KEY], run_id=run_id)
+
+    return run_into(table, either, write, every=every)
 
 
 def keep_masked_changes(

@@ -30,11 +30,13 @@ def keep_outages(
     State is the first and last load of each time slot, so it grows with time and not with rows.
     The gaps are derived from it anew for each batch, which lets a late row split or close one.
     """
+    slots = load_slots(loads, rule)
+    table.create_if_missing(outages(slots, rule).schema)
 
-    def write(slots: DataFrame, run_id: str) -> None:
-        table.replace(outages(slots, rule), run_id=run_id)
+    def write(all_slots: DataFrame, run_id: str) -> None:
+        table.replace(outages(all_slots, rule), run_id=run_id)
 
-    return run_into(table, load_slots(loads, rule), write, mode="complete", every=every)
+    return run_into(table, slots, write, mode="complete", every=every)
 
 
 def stream_freshness_outages(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tallyhouse.folders import Scratch
 from tallyhouse.functions.dates import day
 from tallyhouse.models import interest, ledger
 from tallyhouse.models.ledger import ACCOUNT, PERIOD_END
@@ -20,6 +20,8 @@ from tallyhouse.sources.tables import Source, read_source
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runner import run_into
 
+SUMMARY_COLUMNS = "customer_id bigint, transaction_count bigint, final_balance decimal(28,2), interest_earned double"
+
 STREAM_ACCOUNT_INTEREST_SQL = account_summary_sql(COUNTED_SQL)
 
 
@@ -29,16 +31,16 @@ def keep_account_interest(
     """Keep each account's transaction count, balance and interest.
 
     A backdated transaction changes every later balance, so a running figure is not enough. Each
-    batch adds its sums per account and day to a companion table, and its accounts are recomputed.
+    batch adds its sums per account and day to the table's memory, and its accounts are recomputed.
     """
-    history = table.companion("days")
+    table.create_if_missing(StructType.fromDDL(SUMMARY_COLUMNS))
+    history = table.stream_memory("days", ledger.account_days(transactions).schema)
 
     def write(batch: DataFrame, run_id: str) -> None:
-        with Scratch(table.spark) as scratch:
-            new_days = scratch.store(ledger.account_days(batch))
-            days = ledger.combine_days(ledger.of_accounts(history.append(new_days, run_id=run_id).read(), new_days))
-            accounts = interest.account_summary(ledger.intervals(days, day(period_end)), rates)
-            table.merge(accounts, [ACCOUNT], nulls_match=True, run_id=run_id)
+        new_days = history.append(ledger.account_days(batch), run_id=run_id).read_run(run_id)
+        days = ledger.of_accounts(history.read(), new_days.select(ACCOUNT).distinct())
+        accounts = interest.account_summary(ledger.intervals(ledger.combine_days(days), day(period_end)), rates)
+        table.merge(accounts, [ACCOUNT], nulls_match=True, run_id=run_id)
 
     return run_into(table, transactions, write, every=every)
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.folders import Scratch
 from tallyhouse.models.ledger import ACCOUNT, DATE, TRANSACTION_TYPES
@@ -19,9 +20,10 @@ from tallyhouse.streaming.replay import replay, replay_uploads
 from tallyhouse.streaming.runner import run_into
 
 
-def keep_uploaded_ledger(table: Table, folder: str, *, every: str | None = None) -> StreamingQuery:
-    """Append the good lines of each CSV file that appears in ``folder``; bad ones go to a companion table."""
-    schema, quarantine = ledger_schema(), table.companion("bad_lines")
+def keep_uploaded_ledger(table: Table, folder: str, *, quarantine: Table, every: str | None = None) -> StreamingQuery:
+    """Append the good lines of each CSV file that appears in ``folder``, and quarantine the bad ones."""
+    schema = ledger_schema()
+    table.create_if_missing(StructType([StructField("file_name", StringType()), *schema]))
 
     def write(batch: DataFrame, run_id: str) -> None:
         with Scratch(table.spark) as scratch:
@@ -36,17 +38,18 @@ def keep_distinct_ledger(table: Table, transactions: DataFrame, *, every: str |
     """Append each distinct transaction once, however late its repeats come.
 
     The table is its own memory, where stream state would have to be a second copy of the ledger.
-    Ids rise with arrival, so restricting the look-up to the batch's id range skips older files.
+    Ids rise with arrival, so the batch's id range skips older files, and of the rest only the rows
+    with one of the batch's ids are compared.
     """
+    table.create_if_missing(transactions.schema)
     transaction_id = F.col("transaction_id")
+    lookup_id = F.coalesce(transaction_id, F.lit(0))
 
     def write(batch: DataFrame, run_id: str) -> None:
-        if not table.exists():
-            table.append(batch.distinct(), run_id=run_id)
-            return
         lowest, highest = batch.agg(F.min(transaction_id), F.max(transaction_id)).first()
         nearby = table.read().where(transaction_id.between(lowest, highest) | transaction_id.isNull())
-        both = nearby.withColumn("seen", F.lit(True)).unionByName(batch.withColumn("seen", F.lit(False)))
+        suspects = nearby.join(batch.select(lookup_id.alias("new_id")), lookup_id == F.col("new_id"), "left_semi")
+        both = suspects.withColumn("seen", F.lit(True)).unionByName(batch.withColumn("seen", F.lit(False)))
         unseen = both.groupBy(*batch.columns).agg(F.max("seen").alias("seen")).where("NOT seen").drop("seen")
         table.append(unseen, run_id=run_id)
 
@@ -56,12 +59,11 @@ def keep_distinct_ledger(table: Table, transactions: DataFrame, *, every: str |
 def keep_ledger_checks(
     table: Table, transactions: DataFrame, *, customers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep counts of null, value and relationship failures for each transaction day."""
+    """Keep counts of null, value and relationship failures. The table has one row per transaction day."""
+    table.create_if_missing(_failure_counts(transactions, customers).schema)
 
     def write(batch: DataFrame, run_id: str) -> None:
-        counts = _failure_counts(batch, customers)
-        if table.exists():
-            counts = table.read().unionByName(counts)
+        counts = table.read().unionByName(_failure_counts(batch, customers))
         totals = counts.groupBy(DATE).agg(*[F.sum(name).alias(name) for name in counts.columns if name != DATE])
         table.replace(totals, run_id=run_id)
 
@@ -83,8 +85,10 @@ def _failure_counts(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
 def stream_ledger_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Build the uploaded ledger by streaming the branches' CSV files."""
-    table = open_target(spark, target).table("uploaded_ledger")
-    return replay_uploads(read_source(spark, source, "ledger_csv_lines"), ledger_schema(), table, keep_uploaded_ledger)
+    warehouse = open_target(spark, target)
+    start = partial(keep_uploaded_ledger, quarantine=warehouse.table("uploaded_ledger_bad_lines"))
+    lines = read_source(spark, source, "ledger_csv_lines")
+    return replay_uploads(lines, ledger_schema(), warehouse.table("uploaded_ledger"), start)
 
 
 def stream_ledger_dedup(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

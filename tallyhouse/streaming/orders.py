@@ -8,21 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models import orders as model
+from tallyhouse.plans.orders_sql import ORDER_FACTS_SQL
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runner import run_into
 
+STREAM_ORDER_FACTS_SQL = ORDER_FACTS_SQL
+
 
 def keep_order_facts(
     table: Table, raw_lines: DataFrame, *, raw_orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the fact table. State holds each order's total, and a batch writes only those it changed."""
-    facts = model.facts(model.stage_orders(raw_orders), model.stage_lines(raw_lines))
-    return run_into(
-        table, facts, lambda batch, run_id: table.merge(batch, ["order_key"], run_id=run_id), mode="update", every=every
-    )
+    """Keep the fact table: each batch adds its lines to the stored totals of their orders.
+
+    The table already holds every total, so the stream keeps no state of its own.
+    """
+    orders, lines = model.stage_orders(raw_orders), model.stage_lines(raw_lines).select("order_key", "extended_price")
+    table.create_if_missing(model.facts(orders, lines).schema)
+
+    def write(new_lines: DataFrame, run_id: str) -> None:
+        table.merge(model.facts_with_new_lines(table.read(), orders, new_lines), ["order_key"], run_id=run_id)
+
+    return run_into(table, lines, write, every=every)
 
 
 def stream_order_facts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -29,14 +29,14 @@ def replay(
     start: Callable[..., StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Stream the named raw tables through ``start(table, *streams)``, and read the result."""
+    """Deal the named raw tables' rows out in turn, stream them through ``start(table, *streams)``, and read it."""
     _require_new(table)
-    parts = {name: _deal(read_source(spark, source, name), deliveries) for name in names}
-    with Scratch(spark) as inbox:
-        for number in range(deliveries):
-            for name in names:
-                parts[name][number].write.mode("append").parquet(inbox.path(name))
-            start(table, *[stream_source(spark, inbox.path(name), name) for name in names]).awaitTermination()
+    with Scratch(spark) as scratch:
+        for name in names:
+            dealt = read_source(spark, source, name).withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+            dealt.write.partitionBy("delivery").parquet(scratch.path(f"waiting/{name}"))
+        streams = [stream_source(spark, scratch.make(name), name) for name in names]
+        _deliver(scratch, names, deliveries, lambda: start(table, *streams))
     return table.read()
 
 
@@ -49,17 +49,20 @@ def replay_uploads(
 ) -> DataFrame:
     """Unpack a table of CSV lines, whole files at a time, into the folder that ``start(table, folder)`` watches."""
     _require_new(table)
-    with Scratch(table.spark) as inbox:
-        for files in _deal(lines, deliveries, by=["file_name"]):
-            write_uploads(files, inbox.location, schema)
-            start(table, inbox.location).awaitTermination()
+    with Scratch(table.spark) as scratch:
+        dealt = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
+        write_uploads(dealt, scratch.path("waiting/uploads"), schema, partition_by=["delivery"])
+        inbox = scratch.make("uploads")
+        _deliver(scratch, ["uploads"], deliveries, lambda: start(table, inbox))
     return table.read()
 
 
-def _deal(rows: DataFrame, count: int, by: Sequence[str] = ()) -> list[DataFrame]:
-    """Split rows evenly by a hash of the columns ``by``, or of the whole row."""
-    delivery = F.pmod(F.xxhash64(*(by or rows.columns)), F.lit(count))
-    return [rows.where(delivery == number) for number in range(count)]
+def _deliver(scratch: Scratch, names: Sequence[str], deliveries: int, start: Callable[[], StreamingQuery]) -> None:
+    for number in range(deliveries):
+        for name in names:
+            if scratch.has(f"waiting/{name}/delivery={number}"):
+                scratch.move(f"waiting/{name}/delivery={number}", f"{name}/{number}")
+        start().awaitTermination()
 
 
 def _require_new(table: Table) -> None:

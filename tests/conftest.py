@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import Warehouse, build_session
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any result that depends on the session's time zone.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    settings["spark.ui.showConsoleProgress"] = "false"
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -34,3 +36,18 @@ def sample_tables(data_root):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["small_tables", "odd_tables", "empty_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)

@@ -6,10 +6,25 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyhouse.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def arrow_table(rows, columns):
+    """Tuples as an Arrow table. ``columns`` is a schema in DDL, or the name of a raw table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(columns, columns)))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark, rows, columns):
+    return spark.createDataFrame(arrow_table(rows, columns), SCHEMAS.get(columns, columns))
+
+
 def bag(rows):
     """The rows of a DataFrame or list as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))
@@ -67,3 +82,16 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def crash_once(monkeypatch, owner, method, when):
+    """Make a method raise in place of its first call on an object for which ``when`` holds."""
+    original, crashed = getattr(owner, method), []
+
+    def crashing(self, *args, **kwargs):
+        if not crashed and when(self):
+            crashed.append(True)
+            raise RuntimeError("made-up crash")
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(owner, method, crashing)
