@@ -80,9 +80,18 @@ def _record(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
-def _movements() -> Column:
-    """Aggregate: an account's dated amounts."""
-    return F.collect_list(_record(date=F.col(DATE), amount=F.col("day_amount")))
+def _accounts(days: DataFrame) -> DataFrame:
+    """One row per account, with its dated ``movements``. Lists do not shrink, so they are built after the shuffle."""
+    movement = _record(date=F.col(DATE), amount=F.col("day_amount"))
+    return (
+        days.repartition(ACCOUNT)
+        .groupBy(ACCOUNT)
+        .agg(
+            F.min(DATE).alias("opened"),
+            F.sum("day_amount").alias("deposited"),
+            F.collect_list(movement).alias("movements"),
+        )
+    )
 
 
 def _closing(on: Column) -> Column:
@@ -101,12 +110,10 @@ def _compound_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFram
         balance = F.aggregate(elapsed, account["balance"], after_day) + F.coalesce(event["amount"], nothing)
         return _record(since=event["date"], balance=balance.cast(MONEY))
 
-    accounts = days.groupBy(ACCOUNT).agg(
-        F.min(DATE).alias("opened"), F.sum("day_amount").alias("deposited"), _movements().alias("movements")
-    )
     events = F.sort_array(F.array_append("movements", _closing(day(period_end))))
     closed = F.aggregate(events, _record(since=F.col("opened"), balance=nothing), after_event)
-    return accounts.withColumn("closing_balance", closed["balance"]).select(
+    accounts = _accounts(days).withColumn("closing_balance", closed["balance"])
+    return accounts.select(
         ACCOUNT,
         F.datediff(day(period_end), "opened").cast("bigint").alias("accrual_days"),
         (F.col("closing_balance") - F.col("deposited")).cast(MONEY).alias("interest_total"),
@@ -133,7 +140,6 @@ def _post_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFrame:
             )
         )
 
-    accounts = days.groupBy(ACCOUNT).agg(F.min(DATE).alias("opened"), _movements().alias("movements"))
     months = F.sequence(F.lit(0), months_apart(F.col("opened"), F.date_sub(day(period_end), 1)))
     closings = F.transform(
         months, lambda month: _closing(F.least(F.add_months(F.trunc("opened", "month"), month + 1), day(period_end)))
@@ -145,7 +151,7 @@ def _post_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFrame:
         postings=F.array().cast(f"array<struct<period: date, interest_posted: {MONEY}, closing_balance: {MONEY}>>"),
     )
     history = F.aggregate(F.sort_array(F.concat("movements", closings)), opened, after_event)
-    return accounts.select(ACCOUNT, F.inline(history["postings"]))
+    return _accounts(days).select(ACCOUNT, F.inline(history["postings"]))
 
 
 def _post_by_joins(pieces: DataFrame, rates: DataFrame) -> DataFrame:

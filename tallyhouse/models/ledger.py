@@ -12,12 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import checkpoint
 from tallyhouse.functions.dates import day, months_apart
 from tallyhouse.operators.calendar import days_spanned, each_day, with_each_day_spanned
 
 ACCOUNT = "customer_id"
 DATE = "transaction_date"
 MONEY = "decimal(28,2)"
+MAX_BROADCAST_DAYS = 100_000
 
 # The transaction types that the ledger accepts.
 CREDIT, DEBIT = TRANSACTION_TYPES = ("credit", "debit")
@@ -131,21 +133,19 @@ def without_latest_day(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col(DATE) < ledger.agg(F.max(DATE)).scalar())
 
 
-def overtaking_ids(ledger: DataFrame) -> DataFrame:
-    """Per date, the smallest transaction id of any later date.
+def with_backdated(ledger: DataFrame) -> DataFrame:
+    """The counted transactions, flagged if they arrived after one with a later date.
 
-    Ids rise in order of arrival, so a transaction with a greater id than this was backdated. The
-    window runs over one row per calendar day, and the ledger itself is never sorted.
+    Ids rise in order of arrival, so it is enough to know for each date the smallest id of any
+    later date. That window runs over one row per calendar day; the ledger itself is never sorted.
     """
     first_ids = counted(ledger).groupBy(DATE).agg(F.min("transaction_id").alias("first_id"))
     later_days = Window.orderBy(F.col(DATE).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return first_ids.select(DATE, F.min("first_id").over(later_days).alias("overtaking_id"))
-
-
-def with_backdated(ledger: DataFrame, overtaking: DataFrame) -> DataFrame:
-    """Flag the transactions that arrived after one with a later date, given ``overtaking_ids``."""
+    overtaking = checkpoint(first_ids.select(DATE, F.min("first_id").over(later_days).alias("overtaking_id")))
+    if overtaking.count() <= MAX_BROADCAST_DAYS:
+        overtaking = F.broadcast(overtaking)
     backdated = F.coalesce(F.col("transaction_id") > F.col("overtaking_id"), F.lit(False))
-    return ledger.join(overtaking, DATE).withColumn("backdated", backdated).drop("overtaking_id")
+    return counted(ledger).join(overtaking, DATE).withColumn("backdated", backdated).drop("overtaking_id")
 
 
 def _running_total() -> Column:

@@ -77,7 +77,8 @@ def facts_with_new_lines(stored_facts: DataFrame, orders: DataFrame, new_lines:
     """The facts of the orders in ``new_lines``. Old lines are not read: the stored total stands for them."""
     stored = stored_facts.select("order_key", F.col(GROSS_SALES).alias("stored_sales"))
     total = F.coalesce(F.col(GROSS_SALES) + F.col("stored_sales"), GROSS_SALES, "stored_sales")
-    return facts(orders, new_lines).join(stored, "order_key", "left").withColumn(GROSS_SALES, total).drop("stored_sales")
+    joined = facts(orders, new_lines).join(stored, "order_key", "left")
+    return joined.withColumn(GROSS_SALES, total).drop("stored_sales")
 
 
 def shared_line_keys(lines: DataFrame) -> DataFrame:

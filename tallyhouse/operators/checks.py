@@ -60,6 +60,25 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
     return _value_counts(outside, column).withColumnRenamed("value", "bad_value")
 
 
+def disagreements(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
+    """Keys and columns for which two tables both hold values, but not the same set of them.
+
+    The tables have the same columns, of one type apart from the key. Only the numbers of differing
+    values are returned, so the report holds no personal data.
+    """
+    sides = first.withColumn("is_first", F.lit(True)).unionByName(second.withColumn("is_first", F.lit(False)))
+    cells = sides.unpivot([key, "is_first"], None, "column_name", "value").dropna()
+    values = cells.groupBy(key, "column_name", "value").agg(
+        F.some("is_first").alias("in_first"), F.some(~F.col("is_first")).alias("in_second")
+    )
+    columns = values.groupBy(key, "column_name").agg(
+        F.count_if(~F.col("in_second")).alias("only_first"),
+        F.count_if(~F.col("in_first")).alias("only_second"),
+        (F.some("in_first") & F.some("in_second")).alias("in_both"),
+    )
+    return columns.where("in_both AND only_first + only_second > 0").drop("in_both")
+
+
 def unique(name: str, rows: DataFrame, column: str, severity: str = ERROR) -> DataFrame:
     """A verdict that counts the values held more than once."""
     repeated = F.count(F.when(F.col("occurrences") > 1, F.col("value")))

@@ -71,7 +71,7 @@ def decimal_percentiles(rows: DataFrame, group: str, value: str, percent_points:
     """Per non-null group and ``percent_point``: its ``rows``, and as ``estimate`` a value near that rank.
 
     The sketch holds doubles. Only if an estimate has more digits than those keep is there a second
-    pass, which picks by rank among the true values that round to it.
+    pass, which picks by rank among the true values behind that double.
     """
     shares = [point / 100 for point in percent_points]
     groups = rows.groupBy(group).agg(

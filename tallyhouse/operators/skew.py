@@ -19,9 +19,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     rows take through ``lookup_join``, so a wrong one costs time and never rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key).sample(PROBE_FRACTION, seed=0).rollup(key).agg(
-        F.count("*").alias("hits"), F.grouping(key).alias("is_total")
-    )
+    probe = rows.select(key).sample(PROBE_FRACTION, seed=0)
+    counts = probe.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
     frequent = counts.where(F.col("hits") >= MIN_PROBE_HITS).orderBy(F.desc("is_total"), F.desc("hits"))
     top = frequent.limit(MAX_HOT_KEYS + 1).collect()
     return [row[key] for row in top[1:] if row.hits * partitions > top[0].hits]

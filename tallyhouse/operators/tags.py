@@ -62,6 +62,19 @@ def mask_tagged(rows: DataFrame, policies: Mapping[str, Policy] | None = None) -
     return rows.select([masked(field) for field in rows.schema])
 
 
+def describe_tags(rows: DataFrame) -> DataFrame:
+    """One row per column, with its tag and its number of non-null values."""
+    columns = [
+        F.struct(
+            F.lit(field.name.lower()).alias("column_name"),
+            *[F.lit(field.metadata.get(key)).cast("string").alias(key) for key in (TAG_NAME, TAG_VALUE)],
+            F.count(field.name).alias("filled_rows"),
+        )
+        for field in rows.schema
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def column_tags(catalog: DataFrame, relation: str) -> DataFrame:
     """The tagged columns of ``database.schema.table``, each with its first tag and its number of tags."""
     return (
@@ -82,6 +95,16 @@ def catalog_tags(catalog: DataFrame, relation: str, columns: Sequence[str]) -> d
     return {column: tag for column, tag in found if column is not None} if found else None
 
 
+def coverage(rows: DataFrame, catalog: DataFrame, relation: str) -> DataFrame:
+    """Each column as 'tagged', 'untagged' or 'stale' (tagged but gone), with its number of values."""
+    tagged = _entries(catalog, relation).groupBy(F.lower("column_name").alias("column_name")).count()
+    columns = describe_tags(rows).join(tagged, "column_name", "full")
+    status = (
+        F.when(F.col("filled_rows").isNull(), "stale").when(F.col("count").isNull(), "untagged").otherwise("tagged")
+    )
+    return columns.select("column_name", status.alias("status"), "filled_rows")
+
+
 def conflicting_tags(catalog: DataFrame) -> DataFrame:
     """The catalog's columns that carry several different tags, with those tags in order."""
     columns = catalog.where(F.col("column_name").isNotNull()).groupBy(*RELATION, "column_name")

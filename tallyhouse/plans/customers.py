@@ -111,7 +111,9 @@ def load_with_lookback(table: Table, customers: DataFrame, addresses: DataFrame,
     return table.merge(model.address_batch(customers, addresses), [KEY])
 
 
-def customer_daily_load(spark: SparkSession, source: Source, target: Target = None, *, day: date = RUN_DAY) -> DataFrame:
+def customer_daily_load(
+    spark: SparkSession, source: Source, target: Target = None, *, day: date = RUN_DAY
+) -> DataFrame:
     """Merge one day's changes into the customer dimension, first loading earlier rows if it is missing."""
     table, customers = open_target(spark, target).table(DIMENSION), _customers(spark, source)
     if not table.exists():

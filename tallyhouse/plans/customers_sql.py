@@ -28,7 +28,9 @@ def _newest(table: str, key: str, ties: str, condition: str) -> str:
 
 def dimension_sql(raw_rows: str) -> str:
     """Raw customer rows in the dimension's columns."""
-    return f"SELECT * FROM (SELECT {_RAW_PERSON}, load_dt, update_dt FROM ({raw_rows})) AS t({_PERSON}, {_PERSON_STAMPS})"
+    return f"""
+    SELECT * FROM (SELECT {_RAW_PERSON}, load_dt, update_dt FROM ({raw_rows})) AS t({_PERSON}, {_PERSON_STAMPS})
+    """
 
 
 def customers_sql(condition: str) -> str:
@@ -61,7 +63,9 @@ def _mark(side: str, table: str) -> str:
     return f"(SELECT ifnull(max(ifnull({side}_update_dt, {side}_load_dt)), TIMESTAMP '1900-01-01') FROM ({table}))"
 
 
-CUSTOMER_DAILY_LOAD_SQL = _merged(customers_sql(_before("2024-03-31")), customers_sql(f"{_CHANGED}::DATE = '2024-03-31'"))
+CUSTOMER_DAILY_LOAD_SQL = _merged(
+    customers_sql(_before("2024-03-31")), customers_sql(f"{_CHANGED}::DATE = '2024-03-31'")
+)
 
 _BACKFILL_DAYS = ["2024-03-27", "2024-03-28", "2024-03-29", "2024-03-30", "2024-03-31", "2024-04-01", "2024-04-02"]
 _BACKFILL_RUNS = [customers_sql(_before(_BACKFILL_DAYS[0]))]

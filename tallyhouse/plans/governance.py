@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.masking import Policy, keep_last_digits, salted_hash, withhold
 from tallyhouse.models.ledger import ACCOUNT, PERIOD_END
 from tallyhouse.operators.ordering import cluster
+from tallyhouse.operators.skew import hot_keys, lookup_join
 from tallyhouse.operators.stacking import stack
 from tallyhouse.operators.tags import (
-    TAG_NAME,
-    TAG_VALUE,
     Tags,
     catalog_tags,
     column_tags,
     conflicting_tags,
+    coverage,
+    describe_tags,
     mask_tagged,
     with_tags,
 )
@@ -85,17 +86,12 @@ def tags_survive_rebuild(spark: SparkSession, source: Source) -> DataFrame:
     return stack("build_no", {number: describe_tags(stored) for number, stored in builds.items()})
 
 
-def describe_tags(rows: DataFrame) -> DataFrame:
-    """One row per column, with its tag and its number of non-null values."""
-    columns = [
-        F.struct(
-            F.lit(field.name.lower()).alias("column_name"),
-            *[F.lit(field.metadata.get(key)).cast("string").alias(key) for key in (TAG_NAME, TAG_VALUE)],
-            F.count(field.name).alias("filled_rows"),
-        )
-        for field in rows.schema
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+def tag_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the tag catalog with the published customer tables' real columns, before anything is shared."""
+    catalog = read_source(spark, source, "tag_references")
+    relations = {CONTACTS_RELATION: "raw_customer", DETAILS_RELATION: "customer_detail"}
+    reports = {name: coverage(read_source(spark, source, raw), catalog, name) for name, raw in relations.items()}
+    return stack("relation_name", reports)
 
 
 def column_tags_lookup(spark: SparkSession, source: Source, *, relation: str = DETAILS_RELATION) -> DataFrame:

@@ -37,6 +37,21 @@ TAGS_SURVIVE_REBUILD_SQL = " UNION ALL ".join(
     for column in _CONTACT_COLUMNS
 )
 
+TAG_COVERAGE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT 'analytics.prod.{name}' AS relation_name, column_name,
+           CASE WHEN filled_rows IS NULL THEN 'stale' WHEN is_tagged THEN 'tagged' ELSE 'untagged' END AS status,
+           filled_rows
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {raw}) ON COLUMNS(*) INTO NAME column_name VALUE filled_rows)
+    FULL JOIN (
+        SELECT DISTINCT lower(column_name) AS column_name, true AS is_tagged FROM tag_references
+        WHERE [object_database, object_schema, object_name] = ['ANALYTICS', 'PROD', upper('{name}')]
+          AND column_name IS NOT NULL
+    ) USING (column_name)
+    """
+    for name, raw in (("customer_contacts", "raw_customer"), ("customer_details", "customer_detail"))
+)
+
 COLUMN_TAGS_LOOKUP_SQL = f"""
 SELECT column_name, min(tag_name) AS tag_name, count(DISTINCT tag_name) AS tag_count {_DETAIL_TAGS} GROUP BY column_name
 """

@@ -131,8 +131,7 @@ def interest_restatement(
     table, report = warehouse.table("computed_interest"), warehouse.table("interest_restatement")
     transactions, rates = _ledger_and_rates(spark, source)
     with Scratch(spark) as scratch:
-        flagged = ledger.with_backdated(transactions, scratch.store(ledger.overtaking_ids(transactions)))
-        days = scratch.store(ledger.account_days(flagged, "backdated"))
+        days = scratch.store(ledger.account_days(ledger.with_backdated(transactions), "backdated"))
         on_time, late = days.where(~F.col("backdated")), days.where("backdated")
         table.replace(interest.per_account(ledger.intervals(on_time, day(period_end)), rates))
         restate_interest(table, on_time, late, rates, report, period_end)

@@ -79,7 +79,9 @@ balances AS (
         ON counted.customer_id IS NOT DISTINCT FROM days.customer_id AND transaction_date = today
     GROUP BY days.customer_id, today
 ),
-rated AS (SELECT *, (SELECT sum(interest_rate)::DECIMAL(10,4) FROM interest_rates WHERE {_IN_BAND}) AS rate FROM balances)
+rated AS (
+    SELECT *, (SELECT sum(interest_rate)::DECIMAL(10,4) FROM interest_rates WHERE {_IN_BAND}) AS rate FROM balances
+)
 SELECT customer_id, date_trunc('month', today)::DATE AS statement_month,
        (arg_max(running_total, today) - sum(moved))::DECIMAL(28,2) AS opening_balance,
        sum(moved)::DECIMAL(28,2) AS net_amount, arg_max(running_total, today) AS closing_balance,

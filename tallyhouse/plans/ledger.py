@@ -11,14 +11,15 @@ from pyspark.sql.types import StructType
 from tallyhouse.folders import Scratch
 from tallyhouse.models import ledger as model
 from tallyhouse.models.ledger import ACCOUNT, DATE, MONEY, PERIOD_END
+from tallyhouse.operators.skew import hot_keys, lookup_join
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, Warehouse, open_target
 from tallyhouse.sources import csv_files
-from tallyhouse.sources.tables import SCHEMAS, Source, read_source
+from tallyhouse.sources.tables import Source, declared_schema, read_source
 
 
 def ledger_schema() -> StructType:
-    return StructType.fromDDL(SCHEMAS["transaction_data"])
+    return declared_schema("transaction_data")
 
 
 def load_ledger_files(warehouse: Warehouse, folder: str) -> Table:
@@ -55,11 +56,17 @@ def ledger_seed_file_gate(spark: SparkSession, source: Source, target: Target =
             F.coalesce(F.when(loaded, F.sum("amount")), F.lit(0)).cast(MONEY).alias("loaded_amount"),
         )
         report = warehouse.table("ledger_file_report").replace(verdicts).read()
-        accepted = checked.join(report.where(~F.col("loaded")), "file_name", "left_anti")
+        accepted = lookup_join(checked, report.where("loaded"), "file_name", hot_keys(checked, "file_name"))
         warehouse.table("ledger").replace(accepted.select(schema.names))
     return report
 
 
+def ledger_upload_rejects(spark: SparkSession, source: Source) -> DataFrame:
+    """List every bad uploaded line with its number and its first problem, for its branch to correct."""
+    lines = read_source(spark, source, "ledger_csv_lines")
+    return csv_files.bad_lines(csv_files.check_lines(lines, ledger_schema())).distinct()
+
+
 def ledger_clustered(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store the ledger clustered by account and date, so that reading an account opens few files."""
     table = open_target(spark, target).table("ledger_clustered")

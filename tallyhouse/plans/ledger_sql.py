@@ -82,7 +82,9 @@ SELECT file_name, line_no, line_text,
 FROM fields
 """
 
-LEDGER_SEED_LOAD_SQL = f"SELECT * EXCLUDE (file_name, line_no, line_text, good) FROM ({UPLOADED_RECORDS_SQL}) WHERE good"
+LEDGER_SEED_LOAD_SQL = f"""
+SELECT * EXCLUDE (file_name, line_no, line_text, good) FROM ({UPLOADED_RECORDS_SQL}) WHERE good
+"""
 
 LEDGER_SEED_FILE_GATE_SQL = f"""
 SELECT file_name, count(*) FILTER (good) AS good_lines, count(*) FILTER (NOT good) AS bad_lines,
@@ -91,3 +93,21 @@ SELECT file_name, count(*) FILTER (good) AS good_lines, count(*) FILTER (NOT goo
 FROM (SELECT DISTINCT file_name FROM ledger_csv_lines) LEFT JOIN ({UPLOADED_RECORDS_SQL}) USING (file_name)
 GROUP BY file_name
 """
+
+_ANY_FIVE_FIELDS = ",".join(['([^",]*|"(?:[^"]|"")*")'] * 5)
+_BAD_FIELDS = [
+    f"NOT regexp_full_match(regexp_extract(line_text, '^{_ANY_FIVE_FIELDS}$', {place}), '({form})?|\"({form})?\"')"
+    for place, form in enumerate(_FORMS, start=1)
+]
+
+LEDGER_UPLOAD_REJECTS_SQL = f"""
+SELECT file_name, line_no, line_text,
+       CASE WHEN NOT regexp_full_match(line_text, '{_ANY_FIVE_FIELDS}') THEN 'not 5 fields'
+            WHEN {_BAD_FIELDS[0]} THEN 'bad transaction_id'
+            WHEN {_BAD_FIELDS[1]} THEN 'bad customer_id'
+            WHEN {_BAD_FIELDS[2]} OR (trim(split_part(line_text, ',', 3), '"') <> ''
+                AND coalesce(transaction_date < DATE '0001-01-01', true)) THEN 'bad transaction_date'
+            ELSE 'bad amount' END AS problem
+FROM ({UPLOADED_RECORDS_SQL})
+WHERE NOT good
+"""

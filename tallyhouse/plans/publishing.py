@@ -98,11 +98,12 @@ def customers_numbered(
     """
     warehouse = open_target(spark, target)
     details, table = warehouse.table("customers_numbered_details"), warehouse.table("customers_numbered")
+    contacts = conform(read_source(spark, source, "raw_customer"), CONTACT_CONTRACT)
     if not details.exists():
         details.replace(read_source(spark, source, "customer_detail"))
 
     delete_customer(details, delete_before)
-    numbered = conform(number_rows(read_source(spark, source, "raw_customer"), [ID], "rn"), NUMBERED_CONTRACT)
+    numbered = conform(number_rows(contacts, [ID], "rn"), NUMBERED_CONTRACT)
     rebuild_tagged(table, numbered, CONTACT_TAGS, cluster_by=[ID], already_clustered=True)
     delete_customer(details, delete_after)
     return table.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.folders import Scratch
 from tallyhouse.models.ledger import TRANSACTION_TYPES
 from tallyhouse.models.orders import STATUS_CODES
+from tallyhouse.models.validation import judge_transactions
 from tallyhouse.operators import checks
 from tallyhouse.operators.changes import LOADED
 from tallyhouse.operators.freshness import FreshnessRule, change_range, daily_freshness, freshness
@@ -66,6 +67,14 @@ def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     return stack("column_name", outside)
 
 
+def customer_source_disagreements(spark: SparkSession, source: Source) -> DataFrame:
+    """List the customers and columns on which the contact and the detail source contradict each other."""
+    contacts, details = read_sources(spark, source, "raw_customer", "customer_detail")
+    details = details.withColumnRenamed("region", "customer_region").select(contacts.columns)
+    found = checks.disagreements(contacts, details, "customerid")
+    return found.withColumnsRenamed({"only_first": "only_in_contacts", "only_second": "only_in_details"})
+
+
 def source_check_report(spark: SparkSession, source: Source) -> DataFrame:
     """Give one verdict for each test of the raw ledger and customers."""
     ledger, customers = read_sources(spark, source, "transaction_data", "raw_customer")
@@ -85,27 +94,12 @@ def source_check_report(spark: SparkSession, source: Source) -> DataFrame:
 def ledger_validated_publish(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish each valid transaction once, and quarantine every other with the first test that it fails.
 
-    The ledger is joined only to the offending ids and accounts. These are normally few enough to
-    broadcast, in which case its whole rows are shuffled just once, to count their copies.
+    Both tables also keep each row's number of ``copies`` and its ``outcome``.
     """
     warehouse = open_target(spark, target)
     ledger, customers = read_sources(spark, source, "transaction_data", "raw_customer")
-    outcome = (
-        F.when(checks.any_null(ledger.columns), "missing_value")
-        .when(~F.col("transaction_type").isin(*TRANSACTION_TYPES), "bad_type")
-        .when(F.col("missing_key").isNotNull(), "unknown_customer")
-        .when(F.col("shared_id").isNotNull(), "conflicting_id")
-        .otherwise("accepted")
-    )
     with Scratch(spark) as scratch:
-        rows = scratch.store(ledger.groupBy(*ledger.columns).agg(F.count("*").alias("copies")))
-        unknown = checks.missing_parents(rows, "customer_id", customers, "customerid").select("missing_key")
-        shared = rows.groupBy(F.col("transaction_id").alias("shared_id")).count().where("count > 1").drop("count")
-        judged = (
-            rows.join(scratch.store(unknown), F.col("customer_id") == F.col("missing_key"), "left")
-            .join(scratch.store(shared), F.col("transaction_id") == F.col("shared_id"), "left")
-            .select(*rows.columns, outcome.alias("outcome"))
-        )
+        judged = judge_transactions(ledger, customers, scratch)
         accepted = F.col("outcome") == "accepted"
         quarantine = warehouse.table("ledger_quarantine").replace(judged.where(~accepted))
         published = warehouse.table("ledger_validated").replace(judged.where(accepted))

@@ -57,6 +57,19 @@ CHECK_ACCEPTED_VALUES_SQL = " UNION ALL ".join(
     )
 )
 
+CUSTOMER_SOURCE_DISAGREEMENTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT customerid, '{column}' AS column_name,
+           len(ours) - len(list_intersect(ours, theirs)) AS only_in_contacts,
+           len(theirs) - len(list_intersect(ours, theirs)) AS only_in_details
+    FROM (SELECT customerid, list_distinct(list({column})) AS ours FROM raw_customer GROUP BY 1)
+    JOIN (SELECT customerid, list_distinct(list({column.removeprefix("customer_")})) AS theirs
+          FROM customer_detail GROUP BY 1) USING (customerid)
+    WHERE len(ours) > 0 AND len(theirs) > 0 AND list_sort(ours) <> list_sort(theirs)
+    """
+    for column in ("customername", "contactnumber", "email", "address", "customer_region")
+)
+
 SOURCE_CHECK_REPORT_SQL = f"""
 WITH repeats AS ({CHECK_UNIQUE_KEYS_SQL}),
 results(check_name, rows_checked, failures) AS (

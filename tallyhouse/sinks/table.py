@@ -1,36 +1,24 @@
-"""A Parquet table that can be replaced, appended to, merged into and deleted from.
+"""Replacing, appending to, merging into and deleting from a plain Parquet table.
 
-Parquet files cannot be changed in place, so every write goes to a new numbered folder::
-
-    customers/00000001-full/
-    customers/00000002-merge-2024-03-27/
-    customers/00000003-merge-2024-03-28/
-
-A folder counts once Spark has put ``_SUCCESS`` in it. A failed write therefore changes nothing,
-and the run id in a folder's name is recorded in the same instant as its rows. The table is its
-last full load plus the later ones, less the rows whose key a later merge or delete holds. A merge
-thus costs as much as its batch; the whole table is rewritten only when changes have piled up.
-
-Each table takes one writer at a time. Folders are never removed here: see ``superseded_folders``.
+A table's rows are those of its last full load and of the later ones, anti-joined with the keys of
+later merges and deletes. A merge thus writes only its batch, and the whole table is rewritten
+only once changes have piled up. Each table takes one writer at a time, and no file is ever removed.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import json
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.folders import Folder
 from tallyhouse.functions.keys import quoted
 from tallyhouse.operators.contracts import conform
 from tallyhouse.operators.ordering import cluster
 from tallyhouse.sinks.catalog import CatalogEntry
+from tallyhouse.sinks.loads import APPEND, DELETE, DROP, EMPTY, FULL, LOAD_NUMBER, MERGE, Definition, Load, LoadFolders
 
 # Changes are folded into a new full load once there are this many and they are this large a
 # share of the last one, or at the latest when there are too many folders to list quickly.
@@ -38,102 +26,59 @@ COMPACT_AFTER_LOADS = 10
 COMPACT_AFTER_SHARE = 0.5
 MAX_PENDING_LOADS = 200
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|empty|append|merge|delete|drop)(?:-([\w.-]+))?", re.ASCII)
-_LOAD_NUMBER = "CAST(left(substring_index(_metadata.file_path, '/', -2), 8) AS INT) AS _load"
-_DEFINITION_FILE = "_definition.json"
-
-
-@dataclass(frozen=True)
-class Definition:
-    """What is recorded with a table. Column tags are part of the schema."""
-
-    schema: StructType
-    description: str = ""
-    cluster_by: Sequence[str] = ()
-    key: Sequence[str] = ()
-    nulls_match: bool = False
-
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.toNullable().jsonValue()})
-
-    @classmethod
-    def from_json(cls, text: str) -> Definition:
-        values = json.loads(text)
-        return cls(**{**values, "schema": StructType.fromJson(values["schema"])})
-
-
-@dataclass(frozen=True)
-class Load:
-    """One write to a table."""
-
-    folder: str
-    number: int
-    kind: str
-    run_id: str | None
-
-    @property
-    def is_keyed(self) -> bool:
-        """Whether the load overrides earlier rows with its keys."""
-        return self.kind in ("merge", "delete")
-
 
 class Table:
     """A table of a ``Warehouse``. Given a ``run_id``, a write that has already happened is skipped."""
 
     def __init__(self, spark: SparkSession, location: str, entry: CatalogEntry | None = None):
         self.spark = spark
-        self.folder = Folder(spark, location)
-        self.name = self.folder.name
+        self.loads = LoadFolders(spark, location)
+        self.name = self.loads.name
         self.entry = entry
 
     def exists(self) -> bool:
-        return bool(self._live_loads())
+        return bool(self.loads.current())
 
-    def has_run(self, run_id: str | None) -> bool:
+    def has_run(self, run_id: str) -> bool:
         """Whether a write with this id has finished since the table was last dropped."""
-        if run_id is not None:
-            for load in self._loads():
-                if (load.kind == "drop" or load.run_id == run_id) and self._finished(load):
-                    return load.kind != "drop"
-        return False
+        return self.loads.of_run(run_id) is not None
 
     def definition(self) -> Definition:
-        return self._definition(self._live_loads())
+        return self._state()[1]
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        loads = self._live_loads()
-        definition = self._definition(loads)
-
-        def scan(some: list[Load]) -> DataFrame:
-            return self.spark.read.schema(definition.schema).parquet(*[self.folder.path(load.folder) for load in some])
+        loads, definition = self._state()
+        keyed = [load for load in loads if load.is_keyed]
+        if not keyed:
+            return self._scan(loads, definition)
 
         def surviving(older: list[Load], condition: str) -> DataFrame:
-            later = scan([load for load in keyed if load.number > older[0].number])
-            changes = later.selectExpr(*map(quoted, definition.key), _LOAD_NUMBER).alias("changes")
-            stored = scan(older).selectExpr("*", _LOAD_NUMBER).alias("stored")
+            later = self._scan([load for load in keyed if load.number > older[0].number], definition)
+            changes = later.selectExpr(*map(quoted, definition.key), f"{LOAD_NUMBER} AS _load").alias("changes")
+            stored = self._scan(older, definition).selectExpr("*", f"{LOAD_NUMBER} AS _load").alias("stored")
             return stored.join(changes, F.expr(condition), "left_anti").drop("_load")
 
-        keyed = [load for load in loads if load.is_keyed]
-        if not keyed:
-            return scan(loads)
-        full, *added = [load for load in loads if load.kind != "delete"]
+        full, *added = [load for load in loads if load.kind != DELETE]
         rows = surviving([full], _same_key(definition))
         if earlier := [load for load in added if load.number < keyed[-1].number]:
             rows = rows.union(surviving(earlier, _superseded(definition)))
         if final := added[len(earlier) :]:
-            rows = rows.union(scan(final))
+            rows = rows.union(self._scan(final, definition))
         return rows
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows that one finished run wrote."""
-        *_, load = (load for load in self._loads() if load.run_id == run_id and self._finished(load))
-        return self.spark.read.schema(self._definition([load]).schema).parquet(self.folder.path(load.folder))
+        load = self.loads.of_run(run_id)
+        if load is None:
+            raise KeyError(f"{self.name} has no finished run {run_id}")
+        return self._scan([load], self.loads.definition(load))
 
-    def create_if_missing(self, schema: StructType, description: str = "") -> None:
+    def create_if_missing(self, schema: StructType, description: str = "") -> Table:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._write("empty", None, Definition(schema, description))
+            self._write(EMPTY, None, Definition(schema, description))
+        return self
 
     def replace(
         self,
@@ -152,12 +97,12 @@ class Table:
         if not self._resumes(run_id):
             if cluster_by and not already_clustered:
                 rows = cluster(rows, cluster_by)
-            self._write("full", rows, Definition(rows.schema, description, cluster_by), run_id)
+            self._write(FULL, rows, Definition(rows.schema, description, cluster_by), run_id)
         return self
 
     def append(self, rows: DataFrame, *, run_id: str | None = None) -> Table:
         """Add rows, creating the table if it is missing."""
-        return self._add("append", rows, run_id)
+        return self._add(APPEND, rows, run_id)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], *, nulls_match: bool = False, run_id: str | None = None
@@ -166,7 +111,7 @@ class Table:
 
         A null key matches nothing, so its row is always added, unless ``nulls_match`` is set.
         """
-        return self._add("merge", rows, run_id, key, nulls_match)
+        return self._add(MERGE, rows, run_id, key, nulls_match)
 
     def delete_keys(self, keys: DataFrame, *, nulls_match: bool = False) -> Table:
         """Delete the rows that agree with a row of ``keys`` in its columns.
@@ -174,9 +119,9 @@ class Table:
         Only the keys are written. The rows leave the table's current files at the next ``compact``.
         """
         definition = self._keyed_by(keys.columns, nulls_match)
-        key_schema = StructType([definition.schema[name] for name in keys.columns])
-        if not _is_empty(self._live_loads()):
-            self._write("delete", conform(keys, key_schema), definition)
+        if self.loads.current()[-1].kind != EMPTY:
+            key_schema = StructType([definition.schema[name] for name in keys.columns])
+            self._write(DELETE, conform(keys, key_schema), definition)
         return self
 
     def delete_where(self, condition: Column) -> Table:
@@ -188,121 +133,94 @@ class Table:
 
     def truncate(self) -> Table:
         """Delete every row and keep the definition."""
-        self._write("empty", None, self.definition())
+        self._write(EMPTY, None, self.definition())
         return self
 
     def drop(self) -> None:
         """End the table: the next write starts without its rows, tags and run ids."""
         if self.exists():
-            self._write("drop", None, self.definition())
+            self._write(DROP, None, self.definition())
 
     def compact(self) -> Table:
         """Fold all pending changes into one full load."""
-        loads = self._live_loads()
+        loads = self.loads.current()
         if len(loads) > 1:
             self._rewrite(self.read(), loads[-1].run_id)
         return self
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to expire with their run ids."""
-        live = self._live_loads()
-        start = live[0].number if live else self._last_drop()
-        return [self.folder.path(load.folder) for load in self._loads() if load.number < start and load.kind != "drop"]
+        loads = self.loads.current()
+        start = loads[0].number if loads else self.loads.last_drop()
+        older = [load for load in self.loads.begun() if load.number < start and load.kind != DROP]
+        return [self.loads.path(load.folder) for load in older]
 
     def stream_checkpoint(self) -> str:
         """Where the stream that feeds this table keeps its progress. After a drop it starts afresh."""
-        return self.folder.path(f"stream-{self._last_drop()}")
-
-    def stream_memory(self, name: str, schema: StructType) -> Table:
-        """An unpublished table in which that stream remembers what it has seen."""
-        memory = Table(self.spark, f"{self.stream_checkpoint()}-{name}")
-        memory.create_if_missing(schema)
-        return memory
+        return self.loads.path(f"stream-{self.loads.last_drop()}")
 
     def publish(self) -> None:
         """Point the catalog name at the current rows: a table, or a view while changes are pending."""
         if self.entry is None:
             return
-        loads = self._live_loads()
-        if not loads:
+        if not self.exists():
             self.entry.drop()
             return
+        loads, definition = self._state()
         self.spark.catalog.dropTempView(self.name)
-        definition = self._definition(loads)
         if len(loads) == 1:
-            path = self.folder.path(loads[0].folder)
+            path = self.loads.path(loads[0].folder)
             self.entry.point_at_folder(path, definition.schema, definition.description, definition.cluster_by)
         else:
             self.entry.point_at_query(self._view_query(loads, definition), definition.description)
 
+    def _state(self) -> tuple[list[Load], Definition]:
+        loads = self.loads.current()
+        if not loads:
+            raise FileNotFoundError(f"There is no table at {self.loads.location}")
+        return loads, self.loads.definition(loads[-1])
+
+    def _scan(self, loads: list[Load], definition: Definition) -> DataFrame:
+        return self.spark.read.schema(definition.schema).parquet(*[self.loads.path(load.folder) for load in loads])
+
     def _view_query(self, loads: list[Load], definition: Definition) -> str:
         def files(*kinds: str) -> str:
             folders = ",".join(load.folder for load in loads if load.kind in kinds)
-            return "parquet." + quoted(self.folder.path("{" + folders + "}"))
+            return "parquet." + quoted(self.loads.path("{" + folders + "}"))
 
-        stored = files("full", "append", "merge")
         if not any(load.is_keyed for load in loads):
-            return f"SELECT * FROM {stored}"
+            return f"SELECT * FROM {files(FULL, APPEND)}"
         return f"""
-            SELECT * EXCEPT (_load) FROM (SELECT *, {_LOAD_NUMBER} FROM {stored}) AS stored
-            ANTI JOIN (SELECT *, {_LOAD_NUMBER} FROM {files("merge", "delete")}) AS changes
+            SELECT * EXCEPT (_load)
+            FROM (SELECT *, {LOAD_NUMBER} AS _load FROM {files(FULL, APPEND, MERGE)}) AS stored
+            ANTI JOIN (SELECT *, {LOAD_NUMBER} AS _load FROM {files(MERGE, DELETE)}) AS changes
             ON {_superseded(definition)}"""
 
     def _resumes(self, run_id: str | None) -> bool:
         """Whether this run has already written. It may have stopped before publishing, so that is repeated."""
-        if written := self.has_run(run_id):
-            self.publish()
-        return written
+        if run_id is None or not self.has_run(run_id):
+            return False
+        self.publish()
+        return True
 
     def _add(
         self, kind: str, rows: DataFrame, run_id: str | None, key: Sequence[str] = (), nulls_match: bool = False
     ) -> Table:
-        loads = self._live_loads()
+        loads = self.loads.current()
         if not loads:
             return self.replace(rows, run_id=run_id)
         if not self._resumes(run_id):
-            definition = self._keyed_by(key, nulls_match) if kind == "merge" else self._definition(loads)
+            definition = self._keyed_by(key, nulls_match) if kind == MERGE else self.definition()
             rows = conform(rows, definition.schema)
-            if _is_empty(loads):
+            if loads[-1].kind == EMPTY:
                 self._rewrite(rows, run_id)
             else:
                 self._write(kind, rows, definition, run_id)
         return self
 
-    def _write(self, kind: str, rows: DataFrame | None, definition: Definition, run_id: str | None = None) -> None:
-        number = max((load.number for load in self._loads()), default=0) + 1
-        folder = f"{number:08d}-{kind}" + ("" if run_id is None else f"-{run_id}")
-        if not _FOLDER_NAME.fullmatch(folder):
-            raise ValueError(f"Run id {run_id!r} may hold only letters, digits, '.', '-' and '_'")
-        if self.entry:
-            self.entry.require_replaceable()
-        self.folder.create_text(f"{folder}/{_DEFINITION_FILE}", definition.to_json())
-        if rows is None:
-            self.folder.create_text(f"{folder}/_SUCCESS", "")
-        else:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("append").parquet(self.folder.path(folder))
-        self.publish()
-        if kind in ("append", "merge", "delete") and self._compaction_is_due():
-            self.compact()
-
-    def _rewrite(self, rows: DataFrame, run_id: str | None = None) -> None:
-        definition = self.definition()
-        if definition.cluster_by:
-            rows = cluster(rows, definition.cluster_by)
-        self._write("full", rows, definition, run_id)
-
-    def _compaction_is_due(self) -> bool:
-        full, *pending = self._live_loads()
-        if len(pending) < COMPACT_AFTER_LOADS:
-            return False
-        pending_bytes = sum(self.folder.size(load.folder) for load in pending)
-        return len(pending) >= MAX_PENDING_LOADS or pending_bytes >= COMPACT_AFTER_SHARE * self.folder.size(full.folder)
-
     def _keyed_by(self, key: Sequence[str], nulls_match: bool) -> Definition:
         """The definition for a change by ``key``. Pending changes by another key are folded in first."""
-        loads = self._live_loads()
-        stored = self._definition(loads)
+        loads, stored = self._state()
         if not key or not set(key) <= set(stored.schema.names):
             raise ValueError(f"{list(key)} is not a key of {self.name}, whose columns are {stored.schema.names}")
         wanted = dataclasses.replace(stored, key=list(key), nulls_match=nulls_match)
@@ -310,37 +228,24 @@ class Table:
             self.compact()
         return wanted
 
-    def _definition(self, loads: list[Load]) -> Definition:
-        if not loads:
-            raise FileNotFoundError(f"There is no table at {self.folder.location}")
-        return Definition.from_json(self.folder.read_text(f"{loads[-1].folder}/{_DEFINITION_FILE}"))
-
-    def _loads(self) -> Iterator[Load]:
-        """Every write that was begun, newest first."""
-        for name in reversed(self.folder.names()):
-            if match := _FOLDER_NAME.fullmatch(name):
-                yield Load(name, int(match[1]), match[2], match[3])
-
-    def _finished(self, load: Load) -> bool:
-        return self.folder.has(f"{load.folder}/_SUCCESS")
-
-    def _last_drop(self) -> int:
-        return next((load.number for load in self._loads() if load.kind == "drop" and self._finished(load)), 0)
-
-    def _live_loads(self) -> list[Load]:
-        """The last finished full or empty load and the finished ones after it, oldest first."""
-        live = []
-        for load in filter(self._finished, self._loads()):
-            if load.kind == "drop":
-                break
-            live.append(load)
-            if load.kind in ("full", "empty"):
-                break
-        return live[::-1]
-
-
-def _is_empty(loads: list[Load]) -> bool:
-    return loads[-1].kind == "empty"
+    def _rewrite(self, rows: DataFrame, run_id: str | None = None) -> None:
+        definition = self.definition()
+        self._write(FULL, cluster(rows, definition.cluster_by) if definition.cluster_by else rows, definition, run_id)
+
+    def _write(self, kind: str, rows: DataFrame | None, definition: Definition, run_id: str | None = None) -> None:
+        if self.entry:
+            self.entry.require_replaceable()
+        self.loads.write(kind, rows, definition, run_id)
+        self.publish()
+        if kind in (APPEND, MERGE, DELETE) and self._compaction_is_due():
+            self.compact()
+
+    def _compaction_is_due(self) -> bool:
+        full, *pending = self.loads.current()
+        if len(pending) < COMPACT_AFTER_LOADS:
+            return False
+        pending_bytes = sum(self.loads.size(load.folder) for load in pending)
+        return len(pending) >= MAX_PENDING_LOADS or pending_bytes >= COMPACT_AFTER_SHARE * self.loads.size(full.folder)
 
 
 def _same_key(definition: Definition) -> str:

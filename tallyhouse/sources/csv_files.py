@@ -1,6 +1,6 @@
 """CSV files with a header, read strictly against a declared schema.
 
-Spark's CSV reader trims, rounds and repairs what it can, and cannot say on which line it did.
+Spark's CSV reader trims, coerces and repairs what it can, and cannot say on which line it did.
 Uploads are therefore read as text and checked line by line with built-in expressions:
 
 * A record is one line. The first line of a file and empty lines are skipped.
@@ -29,8 +29,9 @@ _PART_FOLDER = r"/upload=\d+-([^/]*)/[^/]+$"
 
 
 def read_seed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A trusted CSV file as a table, with inferred types unless declared. A bad line fails the read."""
-    return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"', mode="FAILFAST")
+    """A trusted CSV file as a table, with inferred types unless declared. A bad line or header fails the read."""
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    return reader.csv(path, schema, inferSchema=schema is None)
 
 
 def write_uploads(

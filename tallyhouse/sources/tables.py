@@ -5,9 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-# Where a job finds raw tables: a folder of ``<name>.parquet``, or DataFrames by table name.
+from tallyhouse.folders import Folder
+from tallyhouse.operators.contracts import conform
+from tallyhouse.sources.csv_files import read_seed
+
+# Where a job finds raw tables: a folder of ``<name>.parquet``, a database of the Spark catalog
+# written ``catalog:<database>``, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
+CATALOG_PREFIX = "catalog:"
+
+# The tables that a folder may hold as ``<name>.csv`` instead.
+SEEDS = ("transaction_data", "interest_rates")
 
 SCHEMAS = {
     "orders": """
@@ -45,10 +55,19 @@ SCHEMAS = {
 }
 
 
+def declared_schema(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])
+
+
 def read_source(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One raw table. Declaring its schema saves Spark a job to infer it."""
+    """One raw table, in its declared columns. Declaring them saves Spark a job to infer them."""
     if isinstance(source, Mapping):
-        return source[name]
+        return _declared_columns(source[name], name)
+    source = str(source)
+    if source.startswith(CATALOG_PREFIX):
+        return _declared_columns(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+    if name in SEEDS and not Folder(spark, source).has(f"{name}.parquet"):
+        return read_seed(spark, f"{source}/{name}.csv", SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
@@ -60,3 +79,8 @@ def read_sources(spark: SparkSession, source: Source, *names: str) -> list[DataF
 def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that arrive in or below ``folder``, as a stream of the named table's rows."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
+
+
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    schema = declared_schema(name)
+    return conform(rows.select(schema.names), schema)

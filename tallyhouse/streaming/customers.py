@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models.customers import ADDRESS_POINTER, KEY, RAW_ADDRESS_KEY, RAW_KEY, as_dimension, with_address
 from tallyhouse.operators.changes import newer_than_stored, newest_per_key, upsert
+from tallyhouse.operators.skew import hot_keys, lookup_join
 from tallyhouse.operators.tags import Tags, mask_tagged, with_tags
 from tallyhouse.plans.governance import PII_TAG
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source
 from tallyhouse.streaming.replay import replay
-from tallyhouse.streaming.runner import run_into
+from tallyhouse.streaming.runner import memory_of, run_into
 
 PERSONAL_TAGS = dict.fromkeys(("first_name", "last_name", "email_address"), PII_TAG)
 
@@ -36,9 +37,9 @@ def keep_customers_with_addresses(
     A stream-to-stream join would need a limit on lateness. Instead each side's newest rows are
     kept as the table's memory, and a batch rewrites the customers who changed or whose address did.
     """
-    known_customers = table.stream_memory("customers", customers.schema)
-    known_addresses = table.stream_memory("addresses", addresses.schema)
-    table.create_if_missing(with_address(known_customers.read(), known_addresses.read()).schema)
+    known_customers = memory_of(table, "customers", customers.schema)
+    known_addresses = memory_of(table, "addresses", addresses.schema)
+    table.create_if_missing(with_address(known_customers.read(), known_addresses.read(), hot_addresses=[]).schema)
     either = customers.select(F.struct("*").alias("customer")).unionByName(
         addresses.select(F.struct("*").alias("address")), allowMissingColumns=True
     )
@@ -50,9 +51,11 @@ def keep_customers_with_addresses(
 
         new_customers = remember(known_customers, "customer", RAW_KEY)
         new_addresses = remember(known_addresses, "address", RAW_ADDRESS_KEY)
-        moved = known_customers.read().join(new_addresses, F.col(ADDRESS_POINTER) == F.col(RAW_ADDRESS_KEY), "left_semi")
-        affected = upsert(moved, new_customers, [RAW_KEY])
-        table.merge(with_address(affected, known_addresses.read()), [KEY], run_id=run_id)
+        everyone = known_customers.read()
+        crowded = hot_keys(everyone, ADDRESS_POINTER)
+        pointers = new_addresses.select(F.col(RAW_ADDRESS_KEY).alias(ADDRESS_POINTER))
+        affected = upsert(lookup_join(everyone, pointers, ADDRESS_POINTER, crowded), new_customers, [RAW_KEY])
+        table.merge(with_address(affected, known_addresses.read(), crowded), [KEY], run_id=run_id)
 
     return run_into(table, either, write, every=every)
 

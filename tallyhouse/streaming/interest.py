@@ -18,7 +18,7 @@ from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source
 from tallyhouse.streaming.replay import replay
-from tallyhouse.streaming.runner import run_into
+from tallyhouse.streaming.runner import memory_of, run_into
 
 SUMMARY_COLUMNS = "customer_id bigint, transaction_count bigint, final_balance decimal(28,2), interest_earned double"
 
@@ -34,7 +34,7 @@ def keep_account_interest(
     batch adds its sums per account and day to the table's memory, and its accounts are recomputed.
     """
     table.create_if_missing(StructType.fromDDL(SUMMARY_COLUMNS))
-    history = table.stream_memory("days", ledger.account_days(transactions).schema)
+    history = memory_of(table, "days", ledger.account_days(transactions).schema)
 
     def write(batch: DataFrame, run_id: str) -> None:
         new_days = history.append(ledger.account_days(batch), run_id=run_id).read_run(run_id)

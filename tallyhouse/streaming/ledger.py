@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.folders import Scratch
-from tallyhouse.models.ledger import ACCOUNT, DATE, TRANSACTION_TYPES
+from tallyhouse.models.ledger import DATE
+from tallyhouse.models.validation import failure_counts
 from tallyhouse.plans.ledger import ledger_schema
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
@@ -60,29 +61,16 @@ def keep_ledger_checks(
     table: Table, transactions: DataFrame, *, customers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep counts of null, value and relationship failures. The table has one row per transaction day."""
-    table.create_if_missing(_failure_counts(transactions, customers).schema)
+    table.create_if_missing(failure_counts(transactions, customers).schema)
 
     def write(batch: DataFrame, run_id: str) -> None:
-        counts = table.read().unionByName(_failure_counts(batch, customers))
+        counts = table.read().unionByName(failure_counts(batch, customers))
         totals = counts.groupBy(DATE).agg(*[F.sum(name).alias(name) for name in counts.columns if name != DATE])
         table.replace(totals, run_id=run_id)
 
     return run_into(table, transactions, write, every=every)
 
 
-def _failure_counts(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Counts per day and account. A busy account is a row per day by the time it is looked up."""
-    counts = transactions.groupBy(DATE, ACCOUNT).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col(ACCOUNT).isNull()).alias("null_customers"),
-        F.count_if(F.col("amount").isNull()).alias("null_amounts"),
-        F.count_if(~F.col("transaction_type").isin(*TRANSACTION_TYPES)).alias("bad_types"),
-    )
-    looked_up = counts.join(customers.select("customerid").distinct(), F.col(ACCOUNT) == F.col("customerid"), "left")
-    orphan_rows = F.when(F.col(ACCOUNT).isNotNull() & F.col("customerid").isNull(), F.col("row_count")).otherwise(0)
-    return looked_up.withColumn("orphan_rows", orphan_rows).drop(ACCOUNT, "customerid")
-
-
 def stream_ledger_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Build the uploaded ledger by streaming the branches' CSV files."""
     warehouse = open_target(spark, target)

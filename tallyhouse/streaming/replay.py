@@ -31,9 +31,10 @@ def replay(
 ) -> DataFrame:
     """Deal the named raw tables' rows out in turn, stream them through ``start(table, *streams)``, and read it."""
     _require_new(table)
+    in_turn = F.monotonically_increasing_id() % deliveries
     with Scratch(spark) as scratch:
         for name in names:
-            dealt = read_source(spark, source, name).withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+            dealt = read_source(spark, source, name).withColumn("delivery", in_turn)
             dealt.write.partitionBy("delivery").parquet(scratch.path(f"waiting/{name}"))
         streams = [stream_source(spark, scratch.make(name), name) for name in names]
         _deliver(scratch, names, deliveries, lambda: start(table, *streams))

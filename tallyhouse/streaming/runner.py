@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.sinks.table import Table
 
@@ -41,6 +42,7 @@ def run_into(
         if table.has_run(run_id):
             # The rows are stored, but Spark only saves the batch's state once they have been read.
             batch.write.format("noop").mode("append").save()
+            table.publish()
         else:
             write(batch, run_id)
 
@@ -50,6 +52,11 @@ def run_into(
         return writer.option("checkpointLocation", table.stream_checkpoint()).start()
 
 
+def memory_of(table: Table, name: str, schema: StructType) -> Table:
+    """An unpublished table, beside the checkpoint, in which a table's stream remembers what it has seen."""
+    return Table(table.spark, f"{table.stream_checkpoint()}-{name}").create_if_missing(schema)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the ``STATE_SETTINGS`` that the session leaves open, for a query that starts meanwhile."""

@@ -103,13 +103,14 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         texts = [*GOOD_LINES, "", *GOOD_LINES, *(BAD_LINES if number % 2 else [])]
         lines += [(name, 3 + 2 * place, text) for place, text in enumerate(chance.sample(texts, len(texts)))]
     few = TEXTS[:4]
-    customers = draw(200, [*ids, *range(50, 90)], few, [None, 1], [None, 1], ids, few, TEXTS, TEXTS, few, TEXTS, stamps, stamps)
+    keys = [*ids, *range(50, 90)]
+    customers = draw(200, keys, few, [None, 1], [None, 1], ids, few, TEXTS, TEXTS, few, TEXTS, stamps, stamps)
     tied = [None, midnights[10]]
     customers += draw(40, [91, 92], [None], [1], [1], [7], [""], TEXTS, TEXTS, few, few, tied, tied)
 
     return {
         "orders": [(key, *order) for key, order in enumerate(orders)],
-        "lineitem": draw(60, [-1, *[5] * 10, *range(3, 35)], ids, [None, 1, 2], prices, prices, prices, prices, shipped),
+        "lineitem": draw(60, [-1, *[5] * 10, *range(3, 35)], ids, [None, 1, 2], *[prices] * 4, shipped),
         "transaction_data": ledger,
         "ledger_csv_lines": lines + chance.choices(lines, k=30),
         "interest_rates": RATES,

@@ -75,7 +75,8 @@ def test_heavy_hitters_finds_a_key_spread_thinly_over_all_partitions(spark):
 def test_trend_of_a_huge_and_nearly_constant_balance(spark):
     amounts = [HUGE, Decimal("0.01"), Decimal("0.01")]
     rows = [(1, 1, date(2024, 3, 1 + day), amount, None) for day, amount in enumerate(amounts)]
-    (trend,) = estimates.balance_trend_forecast(spark, {"transaction_data": frame(spark, rows, "transaction_data")}).collect()
+    source = {"transaction_data": frame(spark, rows, "transaction_data")}
+    (trend,) = estimates.balance_trend_forecast(spark, source).collect()
     assert trend.slope_per_day == pytest.approx(0.01, rel=1e-12)
 
 

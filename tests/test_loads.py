@@ -37,7 +37,8 @@ def address(key, street, loaded, updated=None):
 def test_window_edges_for_first_versions_and_updates(spark, select, expected):
     moments = {"before": START - TICK, "start": START, "inside": END - TICK, "end": END, "after": END + TICK}
     versions = [row for name, moment in moments.items() for row in [(name, moment, None), (name, END - TICK, moment)]]
-    rows = frame(spark, [*versions, ("never", None, None)], "name string, load_dt timestamp_ntz, update_dt timestamp_ntz")
+    versions.append(("never", None, None))
+    rows = frame(spark, versions, "name string, load_dt timestamp_ntz, update_dt timestamp_ntz")
     assert bag(select(rows).select("name")) == {(name,): 2 for name in expected}
 
 
@@ -49,9 +50,9 @@ def test_window_edges_for_first_versions_and_updates(spark, select, expected):
     ],
 )
 def test_only_the_affected_load_keeps_addresses_right(spark, job, expected):
-    long_ago = datetime(2024, 1, 1)
-    people = [customer(1, "named", 1, long_ago), customer(1, "renamed", 1, END, END), customer(2, "moved", 2, long_ago)]
-    places = [address(1, "same street", long_ago), address(2, "old street", long_ago), address(2, "new street", END, END)]
+    early = datetime(2024, 1, 1)
+    people = [customer(1, "named", 1, early), customer(1, "renamed", 1, END, END), customer(2, "moved", 2, early)]
+    places = [address(1, "same street", early), address(2, "old street", early), address(2, "new street", END, END)]
     tables = {"customer_data": people, "customer_address_data": places}
     source = {name: frame(spark, rows, name) for name, rows in tables.items()}
     assert bag(job(spark, source, window=(START, END)).select("first_name", "street_name")) == bag(expected)
@@ -132,4 +133,5 @@ def test_a_pandas_model_overwrites_the_model_table(spark, odd_tables, warehouse)
 
     publishing.python_model_table(spark, odd_tables, warehouse)
     table = publishing.python_model_table(spark, odd_tables, warehouse, model=name_lengths)
-    assert_matches_sql(table, odd_tables, "SELECT length(customername)::INT AS length, 2024 AS year FROM customer_detail")
+    expected = "SELECT length(customername)::INT AS length, 2024 AS year FROM customer_detail"
+    assert_matches_sql(table, odd_tables, expected)
