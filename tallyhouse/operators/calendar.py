@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 
 def days_spanned(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Every day from the earliest to the latest date in ``column``; no rows if there is no date."""
@@ -15,8 +17,10 @@ def days_spanned(rows: DataFrame, column: str, name: str) -> DataFrame:
 def with_each_day_spanned(keys: DataFrame, dated: DataFrame, column: str, name: str) -> DataFrame:
     """Repeat each row of ``keys`` for every day that ``dated`` spans.
 
-    Only the two end dates travel to the tasks, which generate the days themselves.
+    Only the two end dates travel to the tasks, which generate the days themselves. The keys are
+    spread out first, because Spark would size their partitions without knowing how they will grow.
     """
+    keys = keys.repartition(shuffle_partitions(keys.sparkSession), *keys.columns)
     span = dated.agg(F.struct(F.min(column).alias("first"), F.max(column).alias("last"))).scalar()
     return keys.withColumn("_span", span).select(*keys.columns, each_day("_span.first", "_span.last").alias(name))
 

@@ -10,6 +10,7 @@ import logging
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ class ChecksFailed(Exception):
         self.report = report
 
 
+class Rule(NamedTuple):
+    """A test of a column. ``failures`` aggregates its ``value``s and their ``occurrences``."""
+
+    failures: Column
+    severity: str
+    per_value: bool = True
+    parent_keys: DataFrame | None = None
+
+
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """Keys held more than once, with their number of rows and of different rows."""
     copies = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
@@ -50,7 +60,7 @@ def null_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Values of ``column`` that no parent row holds, with their number of rows."""
-    values = _parent_coverage(child, column, parent, parent_key).where(_is_orphan())
+    values = _parent_coverage(child, column, parent.select(parent_key)).where(_is_orphan())
     return values.select(F.col("value").alias("missing_key"), F.col("occurrences").alias("child_rows"))
 
 
@@ -79,31 +89,48 @@ def disagreements(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
     return columns.where("in_both AND only_first + only_second > 0").drop("in_both")
 
 
-def unique(name: str, rows: DataFrame, column: str, severity: str = ERROR) -> DataFrame:
-    """A verdict that counts the values held more than once."""
-    repeated = F.count(F.when(F.col("occurrences") > 1, F.col("value")))
-    return _verdict(name, _value_counts(rows, column), F.sum("occurrences"), repeated, severity)
+def unique(severity: str = ERROR) -> Rule:
+    """Counts the values held more than once."""
+    return Rule(F.count(F.when(F.col("occurrences") > 1, F.col("value"))), severity)
+
+
+def not_null(severity: str = ERROR) -> Rule:
+    """Counts the rows with a null."""
+    return Rule(F.sum(F.when(F.col("value").isNull(), F.col("occurrences"))), severity, per_value=False)
 
 
-def not_null(name: str, rows: DataFrame, column: str, severity: str = ERROR) -> DataFrame:
-    """A verdict that counts the rows with a null."""
-    return _verdict(name, rows, F.count("*"), F.count_if(F.col(column).isNull()), severity)
+def accepted_values(accepted: Sequence[str], severity: str = ERROR) -> Rule:
+    """Counts the different values outside ``accepted``."""
+    return Rule(F.count_if((F.col("occurrences") > 0) & ~F.col("value").isin(*accepted)), severity)
 
 
-def accepted_values(
-    name: str, rows: DataFrame, column: str, accepted: Sequence[str], severity: str = ERROR
-) -> DataFrame:
-    """A verdict that counts the different values outside ``accepted``."""
-    outside = F.count_if(~F.col("value").isin(*accepted))
-    return _verdict(name, _value_counts(rows, column), F.sum("occurrences"), outside, severity)
+def relationship(parent: DataFrame, parent_key: str, severity: str = ERROR) -> Rule:
+    """Counts the rows whose key no parent row holds."""
+    return Rule(F.sum(F.when(_is_orphan(), F.col("occurrences"))), severity, parent_keys=parent.select(parent_key))
 
 
-def relationship(
-    name: str, child: DataFrame, column: str, parent: DataFrame, parent_key: str, severity: str = ERROR
-) -> DataFrame:
-    """A verdict that counts the rows whose key no parent row holds."""
-    values = _parent_coverage(child, column, parent, parent_key)
-    return _verdict(name, values, F.sum("occurrences"), F.sum(F.when(_is_orphan(), F.col("occurrences"))), severity)
+def check_column(rows: DataFrame, column: str, /, **rules: Rule) -> DataFrame:
+    """One verdict for each named rule, all from a single pass over the column."""
+    parents = [rule.parent_keys for rule in rules.values() if rule.parent_keys is not None]
+    if len(parents) > 1:
+        raise ValueError(f"Check each relationship of {column} in a call of its own")
+    if parents:
+        values = _parent_coverage(rows, column, *parents)
+    elif any(rule.per_value for rule in rules.values()):
+        values = _value_counts(rows, column)
+    else:
+        values = rows.select(F.col(column).alias("value"), F.lit(1).alias("occurrences"))
+
+    def verdict(name: str, rule: Rule) -> Column:
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            F.coalesce(F.sum("occurrences"), F.lit(0)).alias("rows_checked"),
+            F.coalesce(rule.failures, F.lit(0)).alias("failures"),
+            F.when(rule.failures > 0, rule.severity).otherwise(PASS).alias("status"),
+        )
+
+    verdicts = F.array(*[verdict(name, rule) for name, rule in rules.items()])
+    return values.agg(verdicts.alias("verdicts")).select(F.inline("verdicts"))
 
 
 def report(verdicts: Iterable[DataFrame]) -> DataFrame:
@@ -132,10 +159,10 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("occurrences"))
 
 
-def _parent_coverage(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def _parent_coverage(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     # One grouping of both sides: cheaper than a join, and safe from a hot key on either side.
     children = child.select(F.col(column).alias("value"), F.lit(False).alias("is_parent"))
-    parents = parent.select(F.col(parent_key).alias("value"), F.lit(True).alias("is_parent"))
+    parents = parent_keys.toDF("value").withColumn("is_parent", F.lit(True))
     return (
         children.unionByName(parents)
         .groupBy("value")
@@ -145,11 +172,3 @@ def _parent_coverage(child: DataFrame, column: str, parent: DataFrame, parent_ke
 
 def _is_orphan() -> Column:
     return F.col("value").isNotNull() & ~F.col("has_parent")
-
-
-def _verdict(name: str, rows: DataFrame, checked: Column, failures: Column, severity: str) -> DataFrame:
-    totals = rows.agg(
-        F.coalesce(checked, F.lit(0)).alias("rows_checked"), F.coalesce(failures, F.lit(0)).alias("failures")
-    )
-    status = F.when(F.col("failures") == 0, PASS).otherwise(severity)
-    return totals.select(F.lit(name).alias("check_name"), "rows_checked", "failures", status.alias("status"))

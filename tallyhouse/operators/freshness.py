@@ -63,7 +63,7 @@ def change_range(rows: DataFrame) -> DataFrame:
 
 
 def load_slots(rows: DataFrame, rule: FreshnessRule) -> DataFrame:
-    """The first and last load of each slot of time too short to hold an outage; works on streams."""
+    """The first and last load of each slot of time too short to hold an outage."""
     slot = F.floor(whole_seconds(F.col(LOADED) - timestamp(EMPTY_MARK)) / int(rule.warn_after.total_seconds()))
     return (
         rows.where(F.col(LOADED).isNotNull())
@@ -72,6 +72,11 @@ def load_slots(rows: DataFrame, rule: FreshnessRule) -> DataFrame:
     )
 
 
+def combine_slots(slots: DataFrame) -> DataFrame:
+    """Merge the ``load_slots`` of several deliveries."""
+    return slots.groupBy("slot").agg(F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+
+
 def outages(slots: DataFrame, rule: FreshnessRule) -> DataFrame:
     """The gaps between ``load_slots`` that break the rule. The window sees a few slots per day."""
     gaps = slots.select(

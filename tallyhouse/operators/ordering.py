@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import checkpoint
+from tallyhouse.session import shuffle_partitions
 
 MAX_BROADCAST_FILES = 200_000
 
@@ -70,7 +71,7 @@ def with_quantile_block(rows: DataFrame, value: Column, name: str) -> DataFrame:
 
     There is one block per shuffle partition. Estimating the cuts costs one pass over ``value``.
     """
-    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = shuffle_partitions(rows.sparkSession)
     rows = rows.withColumn("_value", value.cast("double"))
     cuts = rows.approxQuantile("_value", [step / blocks for step in range(blocks)], 0.25 / blocks)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 PROBE_FRACTION = 0.001
 MIN_PROBE_HITS = 10
 MAX_HOT_KEYS = 1_000
@@ -18,7 +20,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     They are estimated from a thin probe of one column. The estimate only picks the route that
     rows take through ``lookup_join``, so a wrong one costs time and never rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     probe = rows.select(key).sample(PROBE_FRACTION, seed=0)
     counts = probe.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
     frequent = counts.where(F.col("hits") >= MIN_PROBE_HITS).orderBy(F.desc("is_total"), F.desc("hits"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models import orders as model
 from tallyhouse.operators import checks
 from tallyhouse.operators.changes import split_at
+from tallyhouse.operators.checks import accepted_values, check_column, not_null, relationship, unique
 from tallyhouse.operators.ordering import number_stored_rows
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, Warehouse, open_target
@@ -49,19 +50,22 @@ def load_order_lines(table: Table, raw_orders: DataFrame, new_lines: DataFrame,
 def source_verdicts(raw_orders: DataFrame, raw_lines: DataFrame) -> list[DataFrame]:
     """The declared tests of the raw orders and lines."""
     return [
-        checks.unique("orders_key_unique", raw_orders, "o_orderkey"),
-        checks.not_null("orders_key_not_null", raw_orders, "o_orderkey"),
-        checks.relationship("lineitem_order_exists", raw_lines, "l_orderkey", raw_orders, "o_orderkey"),
+        check_column(raw_orders, "o_orderkey", orders_key_unique=unique(), orders_key_not_null=not_null()),
+        check_column(raw_lines, "l_orderkey", lineitem_order_exists=relationship(raw_orders, "o_orderkey")),
     ]
 
 
 def fact_verdicts(facts: DataFrame, orders: DataFrame) -> list[DataFrame]:
     """The declared tests of the fact table, given the staged orders."""
     return [
-        checks.unique("facts_key_unique", facts, "order_key"),
-        checks.not_null("facts_key_not_null", facts, "order_key"),
-        checks.relationship("facts_order_exists", facts, "order_key", orders, "order_key", checks.WARN),
-        checks.accepted_values("facts_status_accepted", facts, "status_code", model.STATUS_CODES),
+        check_column(
+            facts,
+            "order_key",
+            facts_key_unique=unique(),
+            facts_key_not_null=not_null(),
+            facts_order_exists=relationship(orders, "order_key", checks.WARN),
+        ),
+        check_column(facts, "status_code", facts_status_accepted=accepted_values(model.STATUS_CODES)),
     ]
 
 

@@ -13,6 +13,7 @@ from tallyhouse.models.orders import STATUS_CODES
 from tallyhouse.models.validation import judge_transactions
 from tallyhouse.operators import checks
 from tallyhouse.operators.changes import LOADED
+from tallyhouse.operators.checks import accepted_values, check_column, not_null, relationship, unique
 from tallyhouse.operators.freshness import FreshnessRule, change_range, daily_freshness, freshness
 from tallyhouse.operators.stacking import stack
 from tallyhouse.sinks.warehouse import Target, open_target
@@ -78,15 +79,15 @@ def customer_source_disagreements(spark: SparkSession, source: Source) -> DataFr
 def source_check_report(spark: SparkSession, source: Source) -> DataFrame:
     """Give one verdict for each test of the raw ledger and customers."""
     ledger, customers = read_sources(spark, source, "transaction_data", "raw_customer")
+    known_customer = relationship(customers, "customerid", checks.WARN)
     return checks.report(
         [
-            checks.unique("ledger_id_unique", ledger, "transaction_id"),
-            checks.not_null("ledger_date_not_null", ledger, "transaction_date"),
-            checks.not_null("ledger_amount_not_null", ledger, "amount"),
-            checks.accepted_values("ledger_type_accepted", ledger, "transaction_type", TRANSACTION_TYPES),
-            checks.relationship("ledger_customer_exists", ledger, "customer_id", customers, "customerid", checks.WARN),
-            checks.unique("customer_id_unique", customers, "customerid"),
-            checks.not_null("customer_id_not_null", customers, "customerid"),
+            check_column(ledger, "transaction_id", ledger_id_unique=unique()),
+            check_column(ledger, "transaction_date", ledger_date_not_null=not_null()),
+            check_column(ledger, "amount", ledger_amount_not_null=not_null()),
+            check_column(ledger, "transaction_type", ledger_type_accepted=accepted_values(TRANSACTION_TYPES)),
+            check_column(ledger, "customer_id", ledger_customer_exists=known_customer),
+            check_column(customers, "customerid", customer_id_unique=unique(), customer_id_not_null=not_null()),
         ]
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from tallyhouse.sinks.table import Table
 
 _RELATION_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
+# All warehouses of a session share its view names, so jobs in parallel threads must take turns.
+_SESSION_VIEWS = threading.Lock()
+
 
 class Warehouse:
     """Tables under ``location``, named ``database.table`` in SQL. The database defaults to the folder's name.
@@ -51,8 +55,9 @@ class Warehouse:
         if isinstance(query, str):
             table.entry.point_at_query(query)
             return self.spark.table(table.entry.name)
-        query.createOrReplaceTempView(table.name)
-        return self.spark.table(table.name)
+        with _SESSION_VIEWS:
+            query.createOrReplaceTempView(table.name)
+            return self.spark.table(table.name)
 
 
 # Where a job publishes: a warehouse, its location, or None for a new trial warehouse.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.freshness import FreshnessRule, load_slots, outages
+from tallyhouse.operators.changes import LOADED
+from tallyhouse.operators.freshness import FreshnessRule, combine_slots, load_slots, outages
 from tallyhouse.plans.quality import FRESHNESS_RULE
 from tallyhouse.plans.quality_sql import status_sql
 from tallyhouse.sinks.table import Table
@@ -27,16 +28,17 @@ def keep_outages(
 ) -> StreamingQuery:
     """Keep the list of gaps between loads that break the rule.
 
-    State is the first and last load of each time slot, so it grows with time and not with rows.
-    The gaps are derived from it anew for each batch, which lets a late row split or close one.
+    The table's memory is the first and last load of each time slot, so it grows with time and not
+    with rows. The gaps are derived from it anew for each batch, so a late row can split or close one.
     """
-    slots = load_slots(loads, rule)
-    table.create_if_missing(outages(slots, rule).schema)
+    memory = memory_of(table, "slots", load_slots(loads, rule).schema)
+    table.create_if_missing(outages(memory.read(), rule).schema)
 
-    def write(all_slots: DataFrame, run_id: str) -> None:
-        table.replace(outages(all_slots, rule), run_id=run_id)
+    def write(batch: DataFrame, run_id: str) -> None:
+        slots = combine_slots(memory.read().unionByName(load_slots(batch, rule)))
+        table.replace(outages(memory.replace(slots, run_id=run_id).read(), rule), run_id=run_id)
 
-    return run_into(table, slots, write, mode="complete", every=every)
+    return run_into(table, loads.select(LOADED), write, every=every)
 
 
 def stream_freshness_outages(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,8 +17,15 @@ def stated_sql(job):
 
 
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if stated_sql(job)])
-def test_job_matches_its_sql(spark, any_tables, job):
-    assert_matches_sql(job(spark, any_tables), any_tables, stated_sql(job))
+def test_job_matches_its_sql(spark, small_tables, odd_tables, empty_tables, job):
+    def check(folder):
+        assert_matches_sql(job(spark, folder), folder, stated_sql(job))
+
+    with ThreadPoolExecutor() as pool:
+        ordinary, odd, empty = (pool.submit(check, folder) for folder in (small_tables, odd_tables, empty_tables))
+    ordinary.result()
+    odd.result()
+    empty.result()
 
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():

@@ -20,14 +20,19 @@ def test_each_kind_of_test_counts_its_own_failures(spark):
     rows = frame(spark, [(value,) for value in ["a", "a", "a", "A", "A", "b", None, None]], "code string")
     parents = frame(spark, [("b",), ("b",), ("c",), (None,)], "key string")
     verdicts = [
-        checks.unique("unique", rows, "code"),
-        checks.not_null("filled", rows, "code"),
-        checks.accepted_values("accepted", rows, "code", ["a", "b"]),
-        checks.relationship("related", rows, "code", parents, "key", checks.WARN),
-        checks.relationship("itself", rows, "code", rows, "code"),
+        checks.check_column(
+            rows,
+            "code",
+            unique=checks.unique(),
+            filled=checks.not_null(),
+            accepted=checks.accepted_values(["a", "b"]),
+            related=checks.relationship(parents, "key", checks.WARN),
+        ),
+        checks.check_column(rows, "code", filled_alone=checks.not_null()),
+        checks.check_column(rows, "code", itself=checks.relationship(rows, "code")),
     ]
     expected = {"unique": (2, "error"), "filled": (2, "error"), "accepted": (1, "error"), "related": (5, "warn")}
-    expected["itself"] = (0, "pass")
+    expected |= {"filled_alone": (2, "error"), "itself": (0, "pass")}
     assert bag(checks.report(verdicts)) == bag((name, 8, *verdict) for name, verdict in expected.items())
 
 
