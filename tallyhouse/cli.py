@@ -75,10 +75,12 @@ def _run(job: Callable, target: str | None, options: dict) -> DataFrame:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("source", help="folder that holds the raw tables as <name>.parquet")
+    command.add_argument("source", help="folder of raw tables as <name>.parquet, or catalog:<database>")
     command.add_argument("--target", help="warehouse folder to publish to; leave it out for a trial run")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in OPTION_FORMS:
             option, form = f"--{name.replace('_', '-')}", OPTION_FORMS[parameter.annotation]
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **form)
+            values = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
+            note = f"default: {', '.join(map(str, values))}"
+            command.add_argument(option, default=parameter.default, help=note, **form)

@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What each digit adds to the Luhn sum in a doubled position.
-DIGITS = "0123456789"
-DOUBLED_DIGITS = "0246813579"
-
 
 def passes_luhn(card_number: Column) -> Column:
     """Whether a text, less spaces and hyphens, is ASCII digits with a valid checksum; null for null."""
     digits = F.translate(card_number, " -", "")
-    from_right = F.reverse(digits)
-    plain = F.regexp_replace(from_right, "(.).?", "$1")
-    doubled = F.translate(F.regexp_replace(from_right, ".(.?)", "$1"), DIGITS, DOUBLED_DIGITS)
-    total = F.aggregate(
-        F.split(F.concat(plain, doubled), ""),
-        F.lit(0).cast("bigint"),
-        lambda so_far, digit: so_far + F.ascii(digit) - ord("0"),
+    from_right = F.split(F.reverse(digits), "")
+    products = F.transform(from_right, lambda digit, place: (F.ascii(digit) - ord("0")) * (1 + place % 2))
+    checksum = F.aggregate(
+        products, F.lit(0), lambda total, product: (total + F.when(product > 9, product - 9).otherwise(product)) % 10
     )
-    return digits.rlike(r"\A[0-9]+\z") & (total % 10 == 0)
+    return digits.rlike(r"\A[0-9]+\z") & (checksum == 0)

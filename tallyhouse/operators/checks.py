@@ -143,7 +143,8 @@ def log_failures(verdicts: DataFrame) -> list[str]:
     failed = []
     for verdict in verdicts.collect():
         if verdict.status != PASS:
-            log.log(logging.ERROR if verdict.status == ERROR else logging.WARNING, "%s", verdict.asDict())
+            details = ", ".join(f"{name}={value}" for name, value in verdict.asDict().items())
+            log.log(logging.ERROR if verdict.status == ERROR else logging.WARNING, "%s", details)
         if verdict.status == ERROR:
             failed.append(verdict[0])
     return failed

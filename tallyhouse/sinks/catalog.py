@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import quoted
+from tallyhouse.sinks.loads import DELETE, MERGE, Definition, Load
 
 
 def sql_text(value: str) -> str:
@@ -21,43 +22,72 @@ class CatalogEntry:
     def __init__(self, spark: SparkSession, database: str, name: str):
         self.spark = spark
         self.name = f"{quoted(database)}.{quoted(name)}"
+        self._loads_name = f"{quoted(database)}.{quoted(f'{name}__loads')}"
 
     def kind(self) -> str | None:
-        """EXTERNAL, MANAGED or VIEW; None if the name is free."""
-        catalog = self.spark.catalog
-        return catalog.getTable(self.name).tableType if catalog.tableExists(self.name) else None
+        """EXTERNAL or VIEW; None if the name is free."""
+        return self._kind(self.name)
 
-    def point_at_folder(self, path: str, schema: StructType, description: str, cluster_by: Sequence[str]) -> None:
-        """Make the name a Parquet table over ``path``.
+    def require_not_managed(self) -> None:
+        """Raise if a managed table is in the way, so that a write can be refused before it starts."""
+        for name in (self.name, self._loads_name):
+            self._kind(name)
 
-        A table with the same columns only changes its location, so it never goes missing for
-        readers and keeps whatever the metastore has granted on it.
-        """
-        if self.kind() == "EXTERNAL" and self.spark.table(self.name).schema == schema:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(path)}")
-            self.spark.sql(f"COMMENT ON TABLE {self.name} IS {sql_text(description)}")
-            if not cluster_by:
-                self.spark.sql(f"ALTER TABLE {self.name} CLUSTER BY NONE")
-        else:
-            self.drop()
-            self.spark.catalog.createTable(self.name, path, "parquet", schema, description)
-        if cluster_by:
-            self.spark.sql(f"ALTER TABLE {self.name} CLUSTER BY ({', '.join(map(quoted, cluster_by))})")
+    def point_at_loads(self, loads: list[Load], definition: Definition) -> None:
+        """Make the name a table over a single load, or a view that reconciles several."""
+        if len(loads) == 1:
+            self._point_at_folder(loads[0].path, definition)
+            self._drop(self._loads_name)
+            return
+        self._register_loads(loads, definition)
+        query = f"SELECT * EXCEPT (_load, _kind) FROM {self._loads_name} AS stored"
+        if any(load.is_keyed for load in loads):
+            changes = f"SELECT * FROM {self._loads_name} WHERE _kind IN ('{MERGE}', '{DELETE}')"
+            query += f" ANTI JOIN ({changes}) AS changes ON {definition.superseded()} WHERE _kind <> '{DELETE}'"
+        self.point_at_query(query, definition.description)
 
     def point_at_query(self, query: str, description: str = "") -> None:
         """Make the name a lasting view."""
         if self.kind() != "VIEW":
-            self.drop()
+            self._drop(self.name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {sql_text(description)} AS {query}")
 
     def drop(self) -> None:
-        """Free the name."""
-        if kind := self.require_replaceable():
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
+        self._drop(self.name)
+        self._drop(self._loads_name)
 
-    def require_replaceable(self) -> str | None:
-        """The entry's ``kind``. A managed table is refused, because dropping it would delete its files."""
-        kind = self.kind()
+    def _point_at_folder(self, path: str, definition: Definition) -> None:
+        # A table with the same columns only changes its location, so it never goes missing for
+        # readers and keeps whatever the metastore has granted on it.
+        if self.kind() == "EXTERNAL" and self.spark.table(self.name).schema == definition.schema:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(path)}")
+            self.spark.sql(f"COMMENT ON TABLE {self.name} IS {sql_text(definition.description)}")
+        else:
+            self._drop(self.name)
+            self.spark.catalog.createTable(self.name, path, "parquet", definition.schema, definition.description)
+        keys = f"({', '.join(map(quoted, definition.cluster_by))})" if definition.cluster_by else "NONE"
+        self.spark.sql(f"ALTER TABLE {self.name} CLUSTER BY {keys}")
+
+    def _register_loads(self, loads: list[Load], definition: Definition) -> None:
+        """Keep a table with one partition per load. Its comment says which full load it starts from."""
+        name, since = self._loads_name, f"Loads since {loads[0].path}"
+        if not self._kind(name) or self.spark.catalog.getTable(name).description != since:
+            self._drop(name)
+            no_rows = self.spark.read.schema(definition.schema).parquet(loads[0].path).limit(0)
+            writer = no_rows.withColumns({"_load": F.lit(0), "_kind": F.lit("")}).write.partitionBy("_load", "_kind")
+            writer.saveAsTable(name, "parquet", path=f"{loads[0].path}/_catalog/{uuid.uuid4().hex}")
+            self.spark.sql(f"COMMENT ON TABLE {name} IS {sql_text(since)}")
+        partitions = [
+            f"PARTITION (_load = {load.number}, _kind = '{load.kind}') LOCATION {sql_text(load.path)}" for load in loads
+        ]
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+    def _kind(self, name: str) -> str | None:
+        kind = self.spark.catalog.getTable(name).tableType if self.spark.catalog.tableExists(name) else None
         if kind == "MANAGED":
-            raise ValueError(f"{self.name} is a managed table that belongs to someone else")
+            raise ValueError(f"{name} is someone else's managed table, and replacing it would delete its files")
         return kind
+
+    def _drop(self, name: str) -> None:
+        if kind := self._kind(name):
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")

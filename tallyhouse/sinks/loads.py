@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder
+from tallyhouse.functions.keys import quoted
 
 FULL, EMPTY, APPEND, MERGE, DELETE, DROP = KINDS = ("full", "empty", "append", "merge", "delete", "drop")
 
@@ -40,10 +41,20 @@ class Definition:
     key: Sequence[str] = ()
     nulls_match: bool = False
 
+    def same_key(self) -> str:
+        """In SQL: a row of ``stored`` has the key of a row of ``changes``."""
+        equals = "<=>" if self.nulls_match else "="
+        return " AND ".join(f"stored.{name} {equals} changes.{name}" for name in map(quoted, self.key))
+
+    def superseded(self) -> str:
+        """In SQL: ``same_key``, and the change is from a later ``_load``."""
+        return f"{self.same_key()} AND stored._load < changes._load"
+
 
 @dataclass(frozen=True)
 class Load:
     folder: str
+    path: str
     number: int
     kind: str
     run_id: str | None
@@ -60,7 +71,7 @@ class LoadFolders(Folder):
     def begun(self) -> list[Load]:
         """All loads, finished or not, newest first."""
         matches = filter(None, map(_FOLDER_NAME.fullmatch, reversed(self.names())))
-        return [Load(match[0], int(match[1]), match[2], match[3]) for match in matches]
+        return [Load(match[0], self.path(match[0]), int(match[1]), match[2], match[3]) for match in matches]
 
     def current(self) -> list[Load]:
         """The last finished full or empty load and the finished ones after it, oldest first."""

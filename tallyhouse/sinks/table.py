@@ -60,9 +60,9 @@ class Table:
             return stored.join(changes, F.expr(condition), "left_anti").drop("_load")
 
         full, *added = [load for load in loads if load.kind != DELETE]
-        rows = surviving([full], _same_key(definition))
+        rows = surviving([full], definition.same_key())
         if earlier := [load for load in added if load.number < keyed[-1].number]:
-            rows = rows.union(surviving(earlier, _superseded(definition)))
+            rows = rows.union(surviving(earlier, definition.superseded()))
         if final := added[len(earlier) :]:
             rows = rows.union(self._scan(final, definition))
         return rows
@@ -153,7 +153,7 @@ class Table:
         loads = self.loads.current()
         start = loads[0].number if loads else self.loads.last_drop()
         older = [load for load in self.loads.begun() if load.number < start and load.kind != DROP]
-        return [self.loads.path(load.folder) for load in older]
+        return [load.path for load in older]
 
     def stream_checkpoint(self) -> str:
         """Where the stream that feeds this table keeps its progress. After a drop it starts afresh."""
@@ -161,18 +161,12 @@ class Table:
 
     def publish(self) -> None:
         """Point the catalog name at the current rows: a table, or a view while changes are pending."""
-        if self.entry is None:
-            return
-        if not self.exists():
+        if self.exists():
+            self.spark.catalog.dropTempView(self.name)
+            if self.entry:
+                self.entry.point_at_loads(*self._state())
+        elif self.entry:
             self.entry.drop()
-            return
-        loads, definition = self._state()
-        self.spark.catalog.dropTempView(self.name)
-        if len(loads) == 1:
-            path = self.loads.path(loads[0].folder)
-            self.entry.point_at_folder(path, definition.schema, definition.description, definition.cluster_by)
-        else:
-            self.entry.point_at_query(self._view_query(loads, definition), definition.description)
 
     def _state(self) -> tuple[list[Load], Definition]:
         loads = self.loads.current()
@@ -181,20 +175,7 @@ class Table:
         return loads, self.loads.definition(loads[-1])
 
     def _scan(self, loads: list[Load], definition: Definition) -> DataFrame:
-        return self.spark.read.schema(definition.schema).parquet(*[self.loads.path(load.folder) for load in loads])
-
-    def _view_query(self, loads: list[Load], definition: Definition) -> str:
-        def files(*kinds: str) -> str:
-            folders = ",".join(load.folder for load in loads if load.kind in kinds)
-            return "parquet." + quoted(self.loads.path("{" + folders + "}"))
-
-        if not any(load.is_keyed for load in loads):
-            return f"SELECT * FROM {files(FULL, APPEND)}"
-        return f"""
-            SELECT * EXCEPT (_load)
-            FROM (SELECT *, {LOAD_NUMBER} AS _load FROM {files(FULL, APPEND, MERGE)}) AS stored
-            ANTI JOIN (SELECT *, {LOAD_NUMBER} AS _load FROM {files(MERGE, DELETE)}) AS changes
-            ON {_superseded(definition)}"""
+        return self.spark.read.schema(definition.schema).parquet(*[load.path for load in loads])
 
     def _resumes(self, run_id: str | None) -> bool:
         """Whether this run has already written. It may have stopped before publishing, so that is repeated."""
@@ -234,7 +215,7 @@ class Table:
 
     def _write(self, kind: str, rows: DataFrame | None, definition: Definition, run_id: str | None = None) -> None:
         if self.entry:
-            self.entry.require_replaceable()
+            self.entry.require_not_managed()
         self.loads.write(kind, rows, definition, run_id)
         self.publish()
         if kind in (APPEND, MERGE, DELETE) and self._compaction_is_due():
@@ -246,12 +227,3 @@ class Table:
             return False
         pending_bytes = sum(self.loads.size(load.folder) for load in pending)
         return len(pending) >= MAX_PENDING_LOADS or pending_bytes >= COMPACT_AFTER_SHARE * self.loads.size(full.folder)
-
-
-def _same_key(definition: Definition) -> str:
-    equals = "<=>" if definition.nulls_match else "="
-    return " AND ".join(f"stored.{name} {equals} changes.{name}" for name in map(quoted, definition.key))
-
-
-def _superseded(definition: Definition) -> str:
-    return f"{_same_key(definition)} AND stored._load < changes._load"

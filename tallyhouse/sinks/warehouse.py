@@ -20,7 +20,7 @@ _SESSION_VIEWS = threading.Lock()
 
 
 class Warehouse:
-    """Tables under ``location``, named ``database.table`` in SQL. The database defaults to the folder's name.
+    """Tables under ``location``. Given a ``database``, SQL users find them as ``database.table``.
 
     The folder is all that has to last: a later session finds the tables there without a metastore.
     """
@@ -28,15 +28,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.database = database or re.sub(r"[^0-9A-Za-z]", "_", self.folder.name)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_text(self.folder.location)}")
+        self.database = database
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(self.folder.location)}")
 
     def table(self, name: str) -> Table:
         """A handle on a table, which need not exist yet. Names ignore case."""
         name = name.lower()
         if not _RELATION_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a name of letters, digits and underscores")
-        return Table(self.spark, self.folder.path(name), CatalogEntry(self.spark, self.database, name))
+        entry = CatalogEntry(self.spark, self.database, name) if self.database else None
+        return Table(self.spark, self.folder.path(name), entry)
 
     def tables(self) -> list[Table]:
         """The tables that exist, by name."""
@@ -50,9 +52,11 @@ class Warehouse:
         database. An earlier view is replaced, but never a table.
         """
         table = self.table(name)
-        if table.exists() or table.entry.kind() not in (None, "VIEW"):
+        if table.exists() or (table.entry and table.entry.kind() == "EXTERNAL"):
             raise ValueError(f"{name} is a table; drop it before publishing a view of that name")
         if isinstance(query, str):
+            if not table.entry:
+                raise ValueError("A lasting view needs a warehouse with a database")
             table.entry.point_at_query(query)
             return self.spark.table(table.entry.name)
         with _SESSION_VIEWS:
@@ -65,7 +69,13 @@ Target = Warehouse | str | None
 
 
 def open_target(spark: SparkSession, target: Target) -> Warehouse:
-    """The warehouse that ``target`` stands for. A trial warehouse lies in the shared folder."""
+    """The warehouse that ``target`` stands for.
+
+    A location gets a database named after its folder. A trial warehouse lies in the shared folder
+    and has no database, so it leaves nothing behind in the metastore.
+    """
     if isinstance(target, Warehouse):
         return target
-    return Warehouse(spark, target or f"{shared_folder(spark)}/trial_{uuid.uuid4().hex}")
+    if target is None:
+        return Warehouse(spark, f"{shared_folder(spark)}/trial-{uuid.uuid4().hex}")
+    return Warehouse(spark, target, re.sub(r"[^0-9A-Za-z]", "_", Folder(spark, target).name))
