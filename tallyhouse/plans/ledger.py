@@ -31,40 +31,52 @@ def load_ledger_files(warehouse: Warehouse, folder: str) -> Table:
         return warehouse.table("ledger").replace(csv_files.good_lines(checked).select(schema.names))
 
 
-def ledger_seed_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Unpack the uploaded lines into CSV files and load them, quarantining what does not fit."""
-    with Scratch(spark) as uploads:
-        csv_files.write_uploads(read_source(spark, source, "ledger_csv_lines"), uploads.location, ledger_schema())
-        return load_ledger_files(open_target(spark, target), uploads.location).read()
-
-
-def ledger_seed_file_gate(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Load only the uploads without any bad line, and store a report on every one of them."""
+def ledger_seed_load(
+    spark: SparkSession, source: Source, target: Target = None, *, folder: str | None = None
+) -> DataFrame:
+    """Load a folder of ledger CSV files, quarantining the lines that do not fit.
+
+    Without ``folder``, the source's uploaded lines are unpacked into one.
+    """
+    with Scratch(spark) as unpacked:
+        if folder is None:
+            csv_files.write_uploads(_uploaded_lines(spark, source), unpacked.location, ledger_schema())
+        return load_ledger_files(open_target(spark, target), folder or unpacked.location).read()
+
+
+def ledger_seed_file_gate(
+    spark: SparkSession, source: Source, target: Target = None, *, folder: str | None = None
+) -> DataFrame:
+    """Load only the ledger files without any bad line, and store a report on every file.
+
+    Without ``folder``, the source's uploaded lines are checked where they are.
+    """
     warehouse, schema = open_target(spark, target), ledger_schema()
-    lines = read_source(spark, source, "ledger_csv_lines")
-    is_bad = F.col("problem").isNotNull()
+    is_bad = ~F.col("is_good")
     loaded = F.count_if(is_bad) == 0
+    amount = F.sum(F.when(F.col("is_good"), F.col("amount")))
     with Scratch(spark) as scratch:
-        checked = scratch.store(csv_files.check_lines(lines.distinct(), schema))
-        # Bare names are added so that a file without any record is reported too.
-        files = checked.unionByName(lines.select("file_name"), allowMissingColumns=True).groupBy("file_name")
-        verdicts = files.agg(
-            (F.count("line_no") - F.count_if(is_bad)).alias("good_lines"),
+        if folder is None:
+            checked = scratch.store(csv_files.check_lines(_uploaded_lines(spark, source).distinct(), schema))
+        else:
+            checked = csv_files.check_uploads(csv_files.scan_uploads(spark.read, folder), schema, scratch)
+        verdicts = checked.groupBy("file_name").agg(
+            F.count_if("is_good").alias("good_lines"),
             F.count_if(is_bad).alias("bad_lines"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
             loaded.alias("loaded"),
-            F.coalesce(F.when(loaded, F.sum("amount")), F.lit(0)).cast(MONEY).alias("loaded_amount"),
+            F.coalesce(F.when(loaded, amount), F.lit(0)).cast(MONEY).alias("loaded_amount"),
         )
         report = warehouse.table("ledger_file_report").replace(verdicts).read()
-        accepted = lookup_join(checked, report.where("loaded"), "file_name", hot_keys(checked, "file_name"))
+        rows = csv_files.good_lines(checked)
+        accepted = lookup_join(rows, report.where("loaded"), "file_name", hot_keys(rows, "file_name"))
         warehouse.table("ledger").replace(accepted.select(schema.names))
     return report
 
 
 def ledger_upload_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """List every bad uploaded line with its number and its first problem, for its branch to correct."""
-    lines = read_source(spark, source, "ledger_csv_lines")
-    return csv_files.bad_lines(csv_files.check_lines(lines, ledger_schema())).distinct()
+    return csv_files.bad_lines(csv_files.check_lines(_uploaded_lines(spark, source), ledger_schema())).distinct()
 
 
 def ledger_clustered(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -106,3 +118,7 @@ def customer_day_grid(spark: SparkSession, source: Source) -> DataFrame:
 
 def _ledger(spark: SparkSession, source: Source) -> DataFrame:
     return read_source(spark, source, "transaction_data")
+
+
+def _uploaded_lines(spark: SparkSession, source: Source) -> DataFrame:
+    return read_source(spark, source, "ledger_csv_lines")

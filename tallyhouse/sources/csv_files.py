@@ -77,28 +77,28 @@ def check_uploads(scanned: DataFrame, schema: StructType, scratch: Scratch) -> D
     offsets = block_offsets(parsed, "_block", "_position", within=["_path"])
     blocks = scratch.store(offsets.withColumn("file_name", _upload_name(F.col("_path"))))
     numbered = parsed.join(blocks, ["_path", "_block"]).withColumn("line_no", F.col("_position") + F.col("_offset"))
-    return _records(numbered, schema)
+    return _judged(numbered, schema)
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per record: its file, line number and typed fields, and a ``problem`` if it is bad.
+    """Each line with its typed fields and ``is_good``, which is null for a skipped line.
 
-    ``line_text`` is kept for bad lines only.
+    Only bad lines keep their ``line_text``, beside their first ``problem``.
     """
-    return _records(_parse(lines, schema), schema)
+    return _judged(_parse(lines, schema), schema)
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("problem").isNull()).drop("line_text", "problem")
+    return checked.where("is_good").drop("is_good", "line_text", "problem")
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line_text", "problem")
+    return checked.where("NOT is_good").select("file_name", "line_no", "line_text", "problem")
 
 
-def _records(parsed: DataFrame, schema: StructType) -> DataFrame:
-    records = parsed.where((F.col("line_no") != 1) & ~F.col("_empty"))
-    return records.select("file_name", "line_no", *schema.names, "problem", "line_text")
+def _judged(parsed: DataFrame, schema: StructType) -> DataFrame:
+    is_good = F.when((F.col("line_no") != 1) & ~F.col("_empty"), F.col("problem").isNull())
+    return parsed.select("file_name", "line_no", *schema.names, is_good.alias("is_good"), "problem", "line_text")
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:

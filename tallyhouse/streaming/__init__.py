@@ -2,5 +2,8 @@
 
 Each ``keep_*`` function takes streaming DataFrames and returns the started query. None uses a
 watermark, because no row may be dropped for being late; results depend on neither batch
-boundaries, arrival order nor restarts. Each ``stream_*`` job replays stored history through one.
+boundaries, arrival order nor restarts.
+
+Each ``stream_*`` job runs one of them over the files that are new in its ``inbox`` and returns the
+table. Without an inbox, it builds a new table by replaying the source's history.
 """

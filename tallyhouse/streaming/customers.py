@@ -14,7 +14,7 @@ from tallyhouse.plans.governance import PII_TAG
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.feeding import feed
 from tallyhouse.streaming.runner import memory_of, run_into
 
 PERSONAL_TAGS = dict.fromkeys(("first_name", "last_name", "email_address"), PII_TAG)
@@ -69,19 +69,25 @@ def keep_masked_changes(
     return run_into(table, masked, lambda batch, run_id: table.append(batch, run_id=run_id), every=every)
 
 
-def stream_customer_upsert(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build the customer dimension by streaming its change history."""
+def stream_customer_upsert(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream customer changes into the dimension, keeping the newest version of each."""
     table = open_target(spark, target).table("current_customers")
-    return replay(spark, source, ["customer_data"], table, keep_customers)
+    return feed(source, ["customer_data"], table, keep_customers, inbox)
 
 
-def stream_customer_addresses(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build the dimension with addresses by streaming both change histories."""
+def stream_customer_addresses(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream customer and address changes into the dimension with addresses."""
     table = open_target(spark, target).table("current_customer_addresses")
-    return replay(spark, source, ["customer_data", "customer_address_data"], table, keep_customers_with_addresses)
+    return feed(source, ["customer_data", "customer_address_data"], table, keep_customers_with_addresses, inbox)
 
 
-def stream_masked_publish(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build the shareable table of masked changes by streaming the change history."""
+def stream_masked_publish(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream customer changes into a shareable table, with their personal columns masked."""
     table = open_target(spark, target).table("masked_customer_changes")
-    return replay(spark, source, ["customer_data"], table, keep_masked_changes)
+    return feed(source, ["customer_data"], table, keep_masked_changes, inbox)

@@ -1,14 +1,14 @@
-"""Building a table from stored history through its streaming job, one delivery at a time.
+"""Feeding a streaming job: from an inbox folder, or by replaying stored history.
 
-The query ends after each delivery and is started again from its checkpoint for the next. The
-deliveries pass through a scratch folder, so no raw row is left beside the table.
+A replay hands over one delivery at a time. The query ends after each and is started again from
+its checkpoint for the next. Deliveries pass through scratch, so no raw row is left beside the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -21,8 +21,17 @@ from tallyhouse.sources.tables import Source, read_source, stream_source
 DELIVERIES = 3
 
 
+def feed(
+    source: Source, names: Sequence[str], table: Table, start: Callable[..., StreamingQuery], inbox: str | None
+) -> DataFrame:
+    """Stream the files that are new in ``inbox/<name>``, or without an inbox ``replay`` the source."""
+    if inbox is None:
+        return replay(source, names, table, start)
+    start(table, *[stream_source(table.spark, f"{inbox}/{name}", name) for name in names]).awaitTermination()
+    return table.read()
+
+
 def replay(
-    spark: SparkSession,
     source: Source,
     names: Sequence[str],
     table: Table,
@@ -31,7 +40,7 @@ def replay(
 ) -> DataFrame:
     """Deal the named raw tables' rows out in turn, stream them through ``start(table, *streams)``, and read it."""
     _require_new(table)
-    in_turn = F.monotonically_increasing_id() % deliveries
+    spark, in_turn = table.spark, F.monotonically_increasing_id() % deliveries
     with Scratch(spark) as scratch:
         for name in names:
             dealt = read_source(spark, source, name).withColumn("delivery", in_turn)

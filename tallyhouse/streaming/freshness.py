@@ -12,7 +12,7 @@ from tallyhouse.plans.quality_sql import status_sql
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.feeding import feed
 from tallyhouse.streaming.runner import memory_of, run_into
 
 STREAM_FRESHNESS_OUTAGES_SQL = f"""
@@ -41,6 +41,8 @@ def keep_outages(
     return run_into(table, loads.select(LOADED), write, every=every)
 
 
-def stream_freshness_outages(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build the list of the product source's outages by streaming its rows."""
-    return replay(spark, source, ["dim_product"], open_target(spark, target).table("product_outages"), keep_outages)
+def stream_freshness_outages(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream the product source's load times into a list of its outages."""
+    return feed(source, ["dim_product"], open_target(spark, target).table("product_outages"), keep_outages, inbox)

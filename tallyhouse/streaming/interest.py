@@ -17,7 +17,7 @@ from tallyhouse.plans.ledger_sql import COUNTED_SQL
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.feeding import feed
 from tallyhouse.streaming.runner import memory_of, run_into
 
 SUMMARY_COLUMNS = "customer_id bigint, transaction_count bigint, final_balance decimal(28,2), interest_earned double"
@@ -45,8 +45,10 @@ def keep_account_interest(
     return run_into(table, transactions, write, every=every)
 
 
-def stream_account_interest(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build the table of balances and interest by streaming the ledger."""
+def stream_account_interest(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream transactions into a table of each account's balance and interest."""
     table = open_target(spark, target).table("current_interest")
     start = partial(keep_account_interest, rates=read_source(spark, source, "interest_rates"))
-    return replay(spark, source, ["transaction_data"], table, start)
+    return feed(source, ["transaction_data"], table, start, inbox)

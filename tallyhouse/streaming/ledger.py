@@ -17,7 +17,7 @@ from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.tables import Source, read_source
-from tallyhouse.streaming.replay import replay, replay_uploads
+from tallyhouse.streaming.feeding import feed, replay_uploads
 from tallyhouse.streaming.runner import run_into
 
 
@@ -40,16 +40,17 @@ def keep_distinct_ledger(table: Table, transactions: DataFrame, *, every: str |
 
     The table is its own memory, where stream state would have to be a second copy of the ledger.
     Ids rise with arrival, so the batch's id range skips older files, and of the rest only the rows
-    with one of the batch's ids are compared.
+    that share a hash with the batch are compared in full.
     """
     table.create_if_missing(transactions.schema)
     transaction_id = F.col("transaction_id")
-    lookup_id = F.coalesce(transaction_id, F.lit(0))
+    row_hash = F.xxhash64(*transactions.columns)
 
     def write(batch: DataFrame, run_id: str) -> None:
         lowest, highest = batch.agg(F.min(transaction_id), F.max(transaction_id)).first()
         nearby = table.read().where(transaction_id.between(lowest, highest) | transaction_id.isNull())
-        suspects = nearby.join(batch.select(lookup_id.alias("new_id")), lookup_id == F.col("new_id"), "left_semi")
+        hashes = batch.select(row_hash.alias("new_hash")).distinct()
+        suspects = nearby.join(hashes, row_hash == F.col("new_hash"), "left_semi")
         both = suspects.withColumn("seen", F.lit(True)).unionByName(batch.withColumn("seen", F.lit(False)))
         unseen = both.groupBy(*batch.columns).agg(F.max("seen").alias("seen")).where("NOT seen").drop("seen")
         table.append(unseen, run_id=run_id)
@@ -71,22 +72,31 @@ def keep_ledger_checks(
     return run_into(table, transactions, write, every=every)
 
 
-def stream_ledger_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build the uploaded ledger by streaming the branches' CSV files."""
+def stream_ledger_files(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream the CSV files that are new in ``inbox``, or else the source's uploads, into a ledger table."""
     warehouse = open_target(spark, target)
+    table = warehouse.table("uploaded_ledger")
     start = partial(keep_uploaded_ledger, quarantine=warehouse.table("uploaded_ledger_bad_lines"))
-    lines = read_source(spark, source, "ledger_csv_lines")
-    return replay_uploads(lines, ledger_schema(), warehouse.table("uploaded_ledger"), start)
+    if inbox is None:
+        return replay_uploads(read_source(spark, source, "ledger_csv_lines"), ledger_schema(), table, start)
+    start(table, inbox).awaitTermination()
+    return table.read()
 
 
-def stream_ledger_dedup(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build a ledger without repeated deliveries by streaming the raw one."""
+def stream_ledger_dedup(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream transactions into a ledger without repeated deliveries."""
     table = open_target(spark, target).table("distinct_ledger")
-    return replay(spark, source, ["transaction_data"], table, keep_distinct_ledger)
+    return feed(source, ["transaction_data"], table, keep_distinct_ledger, inbox)
 
 
-def stream_ledger_checks(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build the daily failure counts by streaming the ledger."""
+def stream_ledger_checks(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream transactions into daily counts of the tests that they fail."""
     table = open_target(spark, target).table("ledger_checks")
     start = partial(keep_ledger_checks, customers=read_source(spark, source, "raw_customer"))
-    return replay(spark, source, ["transaction_data"], table, start)
+    return feed(source, ["transaction_data"], table, start, inbox)

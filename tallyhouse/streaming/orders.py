@@ -12,7 +12,7 @@ from tallyhouse.plans.orders_sql import ORDER_FACTS_SQL
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.feeding import feed
 from tallyhouse.streaming.runner import run_into
 
 STREAM_ORDER_FACTS_SQL = ORDER_FACTS_SQL
@@ -34,8 +34,10 @@ def keep_order_facts(
     return run_into(table, lines, write, every=every)
 
 
-def stream_order_facts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Build the fact table by streaming the order lines."""
+def stream_order_facts(
+    spark: SparkSession, source: Source, target: Target = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream order lines into the fact table."""
     table = open_target(spark, target).table("current_order_facts")
     start = partial(keep_order_facts, raw_orders=read_source(spark, source, "orders"))
-    return replay(spark, source, ["lineitem"], table, start)
+    return feed(source, ["lineitem"], table, start, inbox)

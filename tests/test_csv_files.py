@@ -67,6 +67,16 @@ def test_the_gate_stores_all_rows_of_clean_files_and_none_of_others(spark, odd_t
     assert bag(warehouse.table("ledger").read()) == bag(query(odd_tables, clean)) != bag([])
 
 
+def test_the_gate_reports_on_real_files(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, records in {"clean": "1,,,2.5,\n\n2,,,1,", "broken": "3,,,9,\nbad\nbad", "bare": ""}.items():
+        (inbox / name).write_text(f"0,,,100,header\n{records}")
+    assert bag(ledger_seed_file_gate(spark, {}, warehouse, folder=str(inbox))) == bag(
+        [("clean", 2, 0, None, True, 3.5), ("broken", 1, 2, 3, False, 0), ("bare", 0, 0, None, True, 0)]
+    )
+    assert bag(warehouse.table("ledger").read().select("transaction_id")) == bag([(1,), (2,)])
+
+
 def test_a_seed_infers_its_types_or_fails_on_a_line_that_breaks_declared_ones(spark, tmp_path):
     (seed := tmp_path / "seed.csv").write_text('id,day,note\n1,2024-03-01,"say ""hi"""\n')
     assert bag(csv_files.read_seed(spark, str(seed))) == bag([(1, date(2024, 3, 1), 'say "hi"')])

@@ -12,7 +12,7 @@ from tallyhouse.plans.ledger_sql import UPLOADED_RECORDS_SQL
 from tallyhouse.sinks.table import Table
 from tallyhouse.sources.tables import read_source, stream_source
 from tallyhouse.streaming import customers, customers_sql, freshness, interest, ledger, ledger_sql, orders
-from tallyhouse.streaming.replay import replay, replay_uploads
+from tallyhouse.streaming.feeding import replay, replay_uploads
 from tests.support import assert_matches_sql, bag, crash_once, frame, query
 
 # Each stream, with its streamed tables, its static inputs by parameter, and the table it must end with.
@@ -72,7 +72,7 @@ def with_crashes(monkeypatch, table):
 @pytest.mark.parametrize(("keep", "names", "static", "sql"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
 def test_crashes_neither_lose_nor_repeat_rows(spark, odd_tables, table, with_crashes, keep, names, static, sql):
     start = partial(keep, **{parameter: read_source(spark, odd_tables, name) for parameter, name in static.items()})
-    assert_matches_sql(replay(spark, odd_tables, names, table, with_crashes(start), deliveries=4), odd_tables, sql)
+    assert_matches_sql(replay(odd_tables, names, table, with_crashes(start), deliveries=4), odd_tables, sql)
 
 
 def test_crashes_neither_lose_nor_repeat_files(spark, odd_tables, warehouse, table, with_crashes):
@@ -105,14 +105,21 @@ def test_late_loads_split_and_close_an_outage_in_a_running_stream(spark, table,
 def test_a_live_stream_carries_on_from_a_replay(spark, odd_tables, warehouse, tmp_path):
     before = customers.stream_customer_upsert(spark, odd_tables, warehouse)
     stale, fresh = [(key, *[None] * 9, datetime(year, 1, 1), None) for key, year in ((7, 2000), (1, 2030))]
-    frame(spark, [stale, fresh], "customer_data").write.parquet(inbox := str(tmp_path / "inbox"))
-    table = warehouse.table("current_customers")
-    customers.keep_customers(table, stream_source(spark, inbox, "customer_data")).awaitTermination()
-    assert bag(table.read().exceptAll(before).select("customer_sk", "customer_load_dt")) == bag([(1, fresh[-2])])
+    frame(spark, [stale, fresh], "customer_data").write.parquet(str(tmp_path / "inbox" / "customer_data"))
+    after = customers.stream_customer_upsert(spark, odd_tables, warehouse, inbox=str(tmp_path / "inbox"))
+    assert bag(after.exceptAll(before).select("customer_sk", "customer_load_dt")) == bag([(1, fresh[-2])])
     with pytest.raises(ValueError, match="twice"):
         customers.stream_customer_upsert(spark, odd_tables, warehouse)
 
 
+def test_each_file_in_an_inbox_is_loaded_once(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name in ("first.csv", "second.csv"):
+        (inbox / name).write_text("header\n1,2,,3,credit\n")
+        loaded = ledger.stream_ledger_files(spark, {}, warehouse, inbox=str(inbox))
+    assert bag(loaded.select("file_name")) == bag([("first.csv",), ("second.csv",)])
+
+
 def test_every_masked_file_carries_the_tags(spark, odd_tables):
     for path in customers.stream_masked_publish(spark, odd_tables).inputFiles():
         assert tags_of(spark.read.parquet(path).schema) == customers.PERSONAL_TAGS
