@@ -48,10 +48,10 @@ def as_dimension(customers: DataFrame) -> DataFrame:
     return customers.select(*CUSTOMER_NAMES).toDF(*CUSTOMER_NAMES.values())
 
 
-def with_address(customers: DataFrame, addresses: DataFrame, hot_addresses: Sequence) -> DataFrame:
+def with_address(customers: DataFrame, addresses: DataFrame, hot_addresses: Sequence, how: str = "left") -> DataFrame:
     """Raw customer rows with the address they point at, if ``addresses``, one row per key, has it."""
     places = addresses.withColumnsRenamed(ADDRESS_NAMES).withColumn(ADDRESS_POINTER, F.col(ADDRESS_KEY))
-    joined = lookup_join(customers.withColumnsRenamed(CUSTOMER_NAMES), places, ADDRESS_POINTER, hot_addresses, "left")
+    joined = lookup_join(customers.withColumnsRenamed(CUSTOMER_NAMES), places, ADDRESS_POINTER, hot_addresses, how)
     groups = (CUSTOMER_COLUMNS, ADDRESS_COLUMNS, CUSTOMER_STAMPS, ADDRESS_STAMPS)
     return joined.select([name for names in groups for name in names.values()])
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.operators.changes import touched_by
 from tallyhouse.operators.skew import hot_keys, lookup_join
 
 # The warehouse's names for the raw order and order line columns.
@@ -75,10 +76,9 @@ def facts(orders: DataFrame, lines: DataFrame, *measures: Column) -> DataFrame:
 
 def facts_with_new_lines(stored_facts: DataFrame, orders: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The facts of the orders in ``new_lines``. Old lines are not read: the stored total stands for them."""
-    stored = stored_facts.select("order_key", F.col(GROSS_SALES).alias("stored_sales"))
-    total = F.coalesce(F.col(GROSS_SALES) + F.col("stored_sales"), GROSS_SALES, "stored_sales")
-    joined = facts(orders, new_lines).join(stored, "order_key", "left")
-    return joined.withColumn(GROSS_SALES, total).drop("stored_sales")
+    old_totals = touched_by(stored_facts, new_lines, "order_key").select("order_key", GROSS_SALES)
+    amounts = new_lines.select("order_key", "extended_price").union(old_totals)
+    return facts(touched_by(orders, new_lines, "order_key"), amounts)
 
 
 def shared_line_keys(lines: DataFrame) -> DataFrame:

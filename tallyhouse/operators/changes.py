@@ -95,9 +95,19 @@ def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
     return newest.select([name if name == key else f"newest.{name}" for name in rows.columns])
 
 
+def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in the batch.
+
+    An outer join from the batch would always shuffle the stored table. Here Spark can broadcast
+    a small batch's keys instead, and the stored table is only scanned.
+    """
+    return stored.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def newer_than_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The newest version of each non-null key, unless ``stored``, one row per key, has one as new."""
-    compared = newest_per_key(rows, key).join(stored.select(key, version(stored).alias("_stored")), key, "left")
+    rivals = touched_by(stored.select(key, version(stored).alias("_stored")), rows, key)
+    compared = newest_per_key(rows, key).join(rivals, key, "left")
     return compared.where(F.col("_stored").isNull() | (version(rows) > F.col("_stored"))).select(rows.columns)
 
 

@@ -106,7 +106,9 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     # line can hold. Any other line stays in one piece.
     record = r"\A" + ",".join([_FIELD] * len(schema)) + r"\z"
     separated = "".join(f"${2 * index + 1}${2 * index + 2}\n" for index in range(len(schema)))
-    split = lines.withColumn("_fields", F.split(F.regexp_replace("line_text", record, separated), "\n"))
+    fields = F.split(F.regexp_replace("line_text", record, separated), "\n")
+    # Exploding one element keeps later filters from each repeating the match.
+    split = lines.withColumn("_fields", F.explode(F.array(fields)))
 
     values = {}
     problem = F.when(F.size("_fields") == 1, f"not {len(schema)} fields")

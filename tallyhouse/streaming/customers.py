@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models.customers import ADDRESS_POINTER, KEY, RAW_ADDRESS_KEY, RAW_KEY, as_dimension, with_address
-from tallyhouse.operators.changes import newer_than_stored, newest_per_key, upsert
-from tallyhouse.operators.skew import hot_keys, lookup_join
+from tallyhouse.operators.changes import newer_than_stored, newest_per_key, touched_by
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.operators.tags import Tags, mask_tagged, with_tags
 from tallyhouse.plans.governance import PII_TAG
 from tallyhouse.sinks.table import Table
@@ -51,11 +51,12 @@ def keep_customers_with_addresses(
 
         new_customers = remember(known_customers, "customer", RAW_KEY)
         new_addresses = remember(known_addresses, "address", RAW_ADDRESS_KEY)
-        everyone = known_customers.read()
-        crowded = hot_keys(everyone, ADDRESS_POINTER)
-        pointers = new_addresses.select(F.col(RAW_ADDRESS_KEY).alias(ADDRESS_POINTER))
-        affected = upsert(lookup_join(everyone, pointers, ADDRESS_POINTER, crowded), new_customers, [RAW_KEY])
-        table.merge(with_address(affected, known_addresses.read(), crowded), [KEY], run_id=run_id)
+        crowded = hot_keys(known_customers.read(), ADDRESS_POINTER)
+        pointers = new_customers.select(F.col(ADDRESS_POINTER).alias(RAW_ADDRESS_KEY))
+        changed = with_address(new_customers, touched_by(known_addresses.read(), pointers, RAW_ADDRESS_KEY), crowded)
+        unchanged = known_customers.read().join(new_customers, RAW_KEY, "left_anti")
+        readdressed = with_address(unchanged, new_addresses, crowded, "inner")
+        table.merge(changed.unionByName(readdressed), [KEY], run_id=run_id)
 
     return run_into(table, either, write, every=every)
 

@@ -92,6 +92,16 @@ def test_reading_a_merged_table_splits_its_null_keys(spark, warehouse, final_pla
     assert "skew=true" in final_plan(table.read())
 
 
+def test_a_small_batch_shuffles_neither_the_orders_nor_the_stored_facts(spark, sample_tables, warehouse, capsys):
+    raw_orders, raw_lines = read_sources(spark, sample_tables, "orders", "lineitem")
+    staged_orders, lines = orders.stage_orders(raw_orders), orders.stage_lines(raw_lines)
+    stored = warehouse.table("facts").replace(orders.facts(staged_orders, lines)).read()
+    batch = warehouse.table("batch").replace(lines.limit(10)).read()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        orders.facts_with_new_lines(stored, staged_orders, batch).explain()
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)) == 2
+
+
 def test_order_facts_read_two_line_columns_and_join_once(spark, small_tables, final_plan):
     raw_orders, raw_lines = read_sources(spark, small_tables, "orders", "lineitem")
     plan = final_plan(orders.facts(orders.stage_orders(raw_orders), orders.stage_lines(raw_lines)))
