@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
+from tallyhouse.operators.skew import rebalanced
 
 LOADED = "load_dt"
 UPDATED = "update_dt"
@@ -113,7 +114,7 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame
 
 def merge_batch(rows: DataFrame, key: str) -> DataFrame:
     """What one run merges: the newest version of each key, and every row without a key."""
-    return newest_per_key(rows, key).unionByName(rows.where(F.col(key).isNull()))
+    return newest_per_key(rows, key).unionByName(rebalanced(rows.where(F.col(key).isNull())))
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A many-to-one join in which no task receives all the rows of a hot key."""
+"""Keeping tasks even: joins in which no task receives a whole hot key, and writes of sparse rows."""
 
 from __future__ import annotations
 
@@ -40,3 +40,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     is_hot = F.col(key).isNull() | F.col(key).isin(values)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(F.col(key).isin(values))), key, how)
     return rows.where(~is_hot).join(lookup, key, how).unionByName(in_place)
+
+
+def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
+    """Gather the few rows that a filter leaves into well-sized partitions, not a tiny file per scan task."""
+    return rows.hint("rebalance", *by)

@@ -19,6 +19,7 @@ from tallyhouse.models import customers as model
 from tallyhouse.models import load_audits
 from tallyhouse.models.customers import KEY
 from tallyhouse.operators.changes import (
+    change_time,
     changed_after,
     changed_between,
     changed_on,
@@ -27,6 +28,7 @@ from tallyhouse.operators.changes import (
     loaded_before,
     upsert,
 )
+from tallyhouse.operators.skew import rebalanced
 from tallyhouse.operators.stacking import stack
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
@@ -57,7 +59,7 @@ def load_days(table: Table, customers: DataFrame, first_day: date, last_day: dat
     """Merge a range of days in order, starting after the last of them that has already been merged.
 
     A missing table is first loaded with the rows that arrived before ``first_day``. The source is
-    scanned once for all the days.
+    scanned once for all the days, into files from which each day reads only its own.
     """
     if not table.exists():
         table.replace(model.dimension_batch(loaded_before(customers, first_day)))
@@ -69,9 +71,10 @@ def load_days(table: Table, customers: DataFrame, first_day: date, last_day: dat
         table.publish()
         return table
     with Scratch(table.spark) as scratch:
-        changes = scratch.store(changed_on(customers, due[0], due[-1]))
+        changes = changed_on(customers, due[0], due[-1]).withColumn("day", change_time().cast("date"))
+        changes = scratch.store(rebalanced(changes, "day"))
         for day in due:
-            load_day(table, changes, day, run_id=day.isoformat())
+            load_day(table, changes.where(F.col("day") == day).drop("day"), day, run_id=day.isoformat())
     return table
 
 

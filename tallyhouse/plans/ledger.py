@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.folders import Scratch
 from tallyhouse.models import ledger as model
 from tallyhouse.models.ledger import ACCOUNT, DATE, MONEY, PERIOD_END
-from tallyhouse.operators.skew import hot_keys, lookup_join
+from tallyhouse.operators.skew import hot_keys, lookup_join, rebalanced
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, Warehouse, open_target
 from tallyhouse.sources import csv_files
@@ -27,7 +27,7 @@ def load_ledger_files(warehouse: Warehouse, folder: str) -> Table:
     schema = ledger_schema()
     with Scratch(warehouse.spark) as scratch:
         checked = csv_files.check_uploads(csv_files.scan_uploads(warehouse.spark.read, folder), schema, scratch)
-        warehouse.table("ledger_bad_lines").replace(csv_files.bad_lines(checked))
+        warehouse.table("ledger_bad_lines").replace(rebalanced(csv_files.bad_lines(checked)))
         return warehouse.table("ledger").replace(csv_files.good_lines(checked).select(schema.names))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tallyhouse.models.customer_profile import age_and_card_check
 from tallyhouse.operators.contracts import conform
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.tags import with_tags
 from tallyhouse.plans.governance import CONTACT_TAGS
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.tagged import rebuild_tagged
@@ -69,10 +70,7 @@ def customer_detail_delete(
     customer_ids: Sequence[int] = (DELETED_BEFORE, DELETED_AFTER),
 ) -> DataFrame:
     """Delete customers from the detail table one by one, then rewrite its files once without them."""
-    warehouse = open_target(spark, target)
-    table = warehouse.table("customer_details")
-    if not table.exists():
-        customer_details(spark, source, warehouse)
+    table = _stored_details(open_target(spark, target).table("customer_details"), source)
     for customer_id in customer_ids:
         delete_customer(table, customer_id)
     return table.compact().read()
@@ -97,10 +95,9 @@ def customers_numbered(
     Around the build, two customers are deleted from the job's own copy of the details.
     """
     warehouse = open_target(spark, target)
-    details, table = warehouse.table("customers_numbered_details"), warehouse.table("customers_numbered")
+    table = warehouse.table("customers_numbered")
     contacts = conform(read_source(spark, source, "raw_customer"), CONTACT_CONTRACT)
-    if not details.exists():
-        details.replace(read_source(spark, source, "customer_detail"))
+    details = _stored_details(warehouse.table("customers_numbered_details"), source)
 
     delete_customer(details, delete_before)
     numbered = conform(number_rows(contacts, [ID], "rn"), NUMBERED_CONTRACT)
@@ -125,3 +122,10 @@ def python_model_table(
     """
     result = read_source(spark, source, "customer_detail").transform(model, as_of)
     return open_target(spark, target).table(name).replace(result).read()
+
+
+def _stored_details(table: Table, source: Source) -> Table:
+    """A detail table to delete from, first loaded with its contact columns tagged if it is missing."""
+    if not table.exists():
+        table.replace(with_tags(read_source(table.spark, source, "customer_detail"), CONTACT_TAGS))
+    return table

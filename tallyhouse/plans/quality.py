@@ -15,6 +15,7 @@ from tallyhouse.operators import checks
 from tallyhouse.operators.changes import LOADED
 from tallyhouse.operators.checks import accepted_values, check_column, not_null, relationship, unique
 from tallyhouse.operators.freshness import FreshnessRule, change_range, daily_freshness, freshness
+from tallyhouse.operators.skew import rebalanced
 from tallyhouse.operators.stacking import stack
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source, read_sources
@@ -102,7 +103,7 @@ def ledger_validated_publish(spark: SparkSession, source: Source, target: Target
     with Scratch(spark) as scratch:
         judged = judge_transactions(ledger, customers, scratch)
         accepted = F.col("outcome") == "accepted"
-        quarantine = warehouse.table("ledger_quarantine").replace(judged.where(~accepted))
+        quarantine = warehouse.table("ledger_quarantine").replace(rebalanced(judged.where(~accepted)))
         published = warehouse.table("ledger_validated").replace(judged.where(accepted))
     return published.read().unionByName(quarantine.read())
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.operators.changes import EMPTY_MARK, LOADED, latest_stamp
+from tallyhouse.operators.skew import rebalanced
 from tallyhouse.sinks.table import Table
 
 MAX_LENGTH = "max_length"
@@ -29,7 +30,7 @@ def load_stage(stage: Table, quarantine: Table, rows: DataFrame, schema: StructT
     """Append the rows that fit the stage, creating it if it is missing; the rest go to ``quarantine`` uncut."""
     stage.create_if_missing(schema)
     too_long = _has_overlong_value(stage.definition().schema)
-    quarantine.append(rows.where(too_long), run_id=run_id)
+    quarantine.append(rebalanced(rows.where(too_long)), run_id=run_id)
     stage.append(rows.where(~too_long), run_id=run_id)
 
 

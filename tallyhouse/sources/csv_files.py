@@ -20,9 +20,13 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, Str
 
 from tallyhouse.folders import Scratch
 from tallyhouse.operators.ordering import block_offsets
+from tallyhouse.session import shuffle_partitions
 
 LINES_PER_PART = 2_000_000
 
+# Unpacked files are spread over this many subfolders, which Spark lists with a task each.
+SHARDS = 64
+
 # One field: its quoted or its bare text. Possessive, so that a long bad line is not searched twice.
 _FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 _PART_FOLDER = r"/upload=\d+-([^/]*)/[^/]+$"
@@ -47,15 +51,22 @@ def write_uploads(
     A long file is cut into parts that different tasks write, each under a header of its own.
     """
     part_no = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part)
-    part = [*partition_by, "upload"]
+    part = [*partition_by, "shard", "upload"]
     parts = lines.withColumn("upload", F.concat_ws("-", part_no, F.url_encode("file_name")))
+    parts = parts.withColumn("shard", F.pmod(F.xxhash64("upload"), F.lit(SHARDS)))
     is_header = F.col("line_no") == 1
     header = F.coalesce(F.max(F.when(is_header, F.col("line_text"))), F.lit(",".join(schema.names)))
     headers = parts.groupBy(*part).agg(header.alias("line_text"))
     records = parts.where(~is_header).select(*part, "line_no", "line_text").distinct()
-    files = records.unionByName(headers, allowMissingColumns=True).repartition(*part)
-    ordered = files.sortWithinPartitions(*part, F.col("line_no").asc_nulls_first()).drop("line_no")
-    ordered.write.mode("append").partitionBy(*part).text(folder)
+    files = (
+        records.unionByName(headers, allowMissingColumns=True)
+        .repartition(shuffle_partitions(lines.sparkSession), *part)
+        .sortWithinPartitions(*part, F.col("line_no").asc_nulls_first())
+        .drop("line_no")
+    )
+    # Tasks move their many files into place themselves. A retried task writes the very same files.
+    writer = files.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.mode("append").partitionBy(*part).text(folder)
 
 
 def scan_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Scratch
 from tallyhouse.sinks.table import Table
-from tallyhouse.sources.csv_files import write_uploads
+from tallyhouse.sources.csv_files import scan_uploads, write_uploads
 from tallyhouse.sources.tables import Source, read_source, stream_source
 
 DELIVERIES = 3
@@ -54,16 +54,16 @@ def replay_uploads(
     lines: DataFrame,
     schema: StructType,
     table: Table,
-    start: Callable[[Table, str], StreamingQuery],
+    start: Callable[[Table, DataFrame], StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Unpack a table of CSV lines, whole files at a time, into the folder that ``start(table, folder)`` watches."""
+    """Unpack a table of CSV lines into files, and stream whole files through ``start(table, uploads)``."""
     _require_new(table)
     with Scratch(table.spark) as scratch:
         dealt = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
         write_uploads(dealt, scratch.path("waiting/uploads"), schema, partition_by=["delivery"])
-        inbox = scratch.make("uploads")
-        _deliver(scratch, ["uploads"], deliveries, lambda: start(table, inbox))
+        uploads = scan_uploads(table.spark.readStream, scratch.make("uploads"))
+        _deliver(scratch, ["uploads"], deliveries, lambda: start(table, uploads))
     return table.read()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.folders import Scratch
 from tallyhouse.models.ledger import DATE
 from tallyhouse.models.validation import failure_counts
+from tallyhouse.operators.skew import rebalanced
 from tallyhouse.plans.ledger import ledger_schema
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
@@ -21,18 +22,20 @@ from tallyhouse.streaming.feeding import feed, replay_uploads
 from tallyhouse.streaming.runner import run_into
 
 
-def keep_uploaded_ledger(table: Table, folder: str, *, quarantine: Table, every: str | None = None) -> StreamingQuery:
-    """Append the good lines of each CSV file that appears in ``folder``, and quarantine the bad ones."""
+def keep_uploaded_ledger(
+    table: Table, uploads: DataFrame, *, quarantine: Table, every: str | None = None
+) -> StreamingQuery:
+    """Append the good lines of each CSV file that ``scan_uploads`` streams, and quarantine the bad ones."""
     schema = ledger_schema()
     table.create_if_missing(StructType([StructField("file_name", StringType()), *schema]))
 
     def write(batch: DataFrame, run_id: str) -> None:
         with Scratch(table.spark) as scratch:
             checked = csv_files.check_uploads(batch, schema, scratch)
-            quarantine.append(csv_files.bad_lines(checked), run_id=run_id)
+            quarantine.append(rebalanced(csv_files.bad_lines(checked)), run_id=run_id)
             table.append(csv_files.good_lines(checked).drop("line_no"), run_id=run_id)
 
-    return run_into(table, csv_files.scan_uploads(table.spark.readStream, folder), write, every=every)
+    return run_into(table, uploads, write, every=every)
 
 
 def keep_distinct_ledger(table: Table, transactions: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -81,7 +84,7 @@ def stream_ledger_files(
     start = partial(keep_uploaded_ledger, quarantine=warehouse.table("uploaded_ledger_bad_lines"))
     if inbox is None:
         return replay_uploads(read_source(spark, source, "ledger_csv_lines"), ledger_schema(), table, start)
-    start(table, inbox).awaitTermination()
+    start(table, csv_files.scan_uploads(spark.readStream, inbox)).awaitTermination()
     return table.read()
 
 

@@ -1,7 +1,9 @@
 """Strict CSV loading. The broken lines are made up for these tests."""
 
 import gzip
+import random
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import StructType
@@ -17,6 +19,66 @@ def numbered(spark, texts):
     return frame(spark, [("a.csv", number, text) for number, text in enumerate(texts, start=1)], "ledger_csv_lines")
 
 
+def split_by_hand(line):
+    """A line's fields, found by counting quotes; raises ValueError if they are misplaced."""
+    fields = [""]
+    for character in line:
+        if character == "," and fields[-1].count('"') % 2 == 0:
+            fields.append("")
+        else:
+            fields[-1] += character
+    for field in fields:
+        if '"' not in field:
+            yield field
+        elif len(field) > 1 and field[0] == field[-1] == '"' and '"' not in field[1:-1].replace('""', ""):
+            yield field[1:-1].replace('""', '"')
+        else:
+            raise ValueError(field)
+
+
+def parse_by_hand(line):
+    """A line's typed values, or None if it is bad."""
+
+    def digits(text, fewest, most):
+        if not (text.isascii() and text.isdigit() and fewest <= len(text) <= most):
+            raise ValueError(text)
+        return int(text)
+
+    def integer(text):
+        digits(text.removeprefix("-"), 1, 18)
+        return int(text)
+
+    def day(text):
+        return date(*(digits(part, size, size) for part, size in zip(text.split("-"), (4, 2, 2), strict=True)))
+
+    def amount(text):
+        whole, point, cents = text.removeprefix("-").partition(".")
+        digits(whole, 1, 16)
+        digits(cents if point else "0", 1, 2)
+        return Decimal(text)
+
+    try:
+        fields = zip((integer, integer, day, amount, str), split_by_hand(line), strict=True)
+        return tuple(parse(text) if text else None for parse, text in fields)
+    except ValueError:
+        return None
+
+
+def test_randomly_damaged_lines_are_judged_as_by_hand(spark):
+    chance, lines = random.Random(1), []
+    while len(lines) < 20_000:
+        line = chance.choice([line for line in GOOD_LINES if len(line) < 100])
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(line) + 1)
+            inserted = chance.choice([*'0139-.,"" x\t\0\\\x85٣', '""', ""])
+            line = line[:place] + inserted + line[place + chance.randint(0, 1) :]
+        lines.append(line)
+    expected = [(number, *row) for number, row in enumerate(map(parse_by_hand, lines), start=2) if row]
+    checked = csv_files.check_lines(numbered(spark, [HEADER, *lines]), ledger_schema())
+    assert 1_000 < len(expected) < 19_000
+    assert bag(csv_files.good_lines(checked).drop("file_name")) == bag(expected)
+
+
 def test_each_line_is_typed_or_given_its_problem(spark):
     checked = csv_files.check_lines(numbered(spark, [HEADER, *GOOD_LINES, "", *BAD_LINES]), ledger_schema())
     assert bag(csv_files.good_lines(checked).select(ledger_schema().names)) == bag(GOOD_LINES.values())
@@ -47,7 +109,8 @@ def test_real_files_keep_their_line_numbers_when_read_in_many_blocks(spark, ware
 def test_a_long_upload_is_written_in_parts_and_loads_whole(spark, warehouse, tmp_path):
     lines = numbered(spark, [HEADER, *(f"{number},1,,2,x" for number in range(95))])
     csv_files.write_uploads(lines, str(tmp_path / "inbox"), ledger_schema(), lines_per_part=10)
-    parts = [path.read_text().splitlines() for path in sorted((tmp_path / "inbox").glob("*/part-*"))]
+    paths = sorted((tmp_path / "inbox").rglob("part-*"), key=lambda path: path.parent.name)
+    parts = [path.read_text().splitlines() for path in paths]
     assert len(parts) == 10 and all(part[0] == HEADER for part in parts)
     assert [line for part in parts for line in part[1:]] == [f"{number},1,,2,x" for number in range(95)]
     assert load_ledger_files(warehouse, str(tmp_path / "inbox")).read().count() == 95
