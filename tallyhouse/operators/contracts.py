@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType, StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tallyhouse.functions.keys import quoted
 
@@ -20,7 +29,7 @@ class ContractViolation(ValueError):
 
 
 def conform(rows: DataFrame, contract: StructType) -> DataFrame:
-    """``rows`` with the contract's column names, order, types and metadata.
+    """``rows`` with the contract's column names, order and types, and its metadata added to theirs.
 
     The case and order of names do not matter, and types need only be of the same family. Any
     other difference raises ``ContractViolation`` before a row is read.
@@ -47,12 +56,11 @@ def conform(rows: DataFrame, contract: StructType) -> DataFrame:
 
     if _described(rows.schema) == _described(contract):
         return rows
-    return rows.select(
-        *[
-            F.col(quoted(field.name)).cast(wanted.dataType).alias(wanted.name, metadata=wanted.metadata)
-            for field, wanted in columns
-        ]
-    )
+    return rows.select([_converted(field, wanted) for field, wanted in columns])
+
+
+def _converted(field: StructField, wanted: StructField) -> Column:
+    return F.col(quoted(field.name)).cast(wanted.dataType).alias(wanted.name, metadata=field.metadata | wanted.metadata)
 
 
 def _fits(offered: DataType, wanted: DataType) -> bool:

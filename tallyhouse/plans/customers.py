@@ -9,6 +9,7 @@ The jobs around them first bring a missing table to where it stood at ``first_lo
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source, read_sources
 
+log = logging.getLogger(__name__)
+
 DIMENSION = "customer_daily_load"
 DIMENSION_WITH_ADDRESSES = "customer_address_load"
 
@@ -63,10 +66,11 @@ def load_days(table: Table, customers: DataFrame, first_day: date, last_day: dat
     """
     if not table.exists():
         table.replace(model.dimension_batch(loaded_before(customers, first_day)))
-    due = []
-    while last_day >= first_day and not table.has_run(last_day.isoformat()):
-        due.insert(0, last_day)
-        last_day -= timedelta(days=1)
+    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+    merged = {day for day in days if table.has_run(day.isoformat())}
+    due = [day for day in days if day > max(merged, default=date.min)]
+    if overtaken := [str(day) for day in days if day not in merged and day not in due]:
+        log.warning("Not merging %s, which would overwrite later days; a full refresh covers them", overtaken)
     if not due:
         table.publish()
         return table

@@ -96,7 +96,7 @@ def customers_numbered(
     """
     warehouse = open_target(spark, target)
     table = warehouse.table("customers_numbered")
-    contacts = conform(read_source(spark, source, "raw_customer"), CONTACT_CONTRACT)
+    contacts = read_source(spark, source, "raw_customer")
     details = _stored_details(warehouse.table("customers_numbered_details"), source)
 
     delete_customer(details, delete_before)

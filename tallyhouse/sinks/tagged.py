@@ -30,10 +30,12 @@ def rebuild_tagged(
     The columns are frozen at the first build, because a new one could be personal data that no
     tag covers. Other columns raise ``ContractViolation`` unless ``full_refresh`` is set.
     """
-    stored = table.definition().schema if table.exists() else None
-    tags = cataloged if cataloged is not None else (stored and tags_of(stored)) or configured
-    if stored and not full_refresh:
-        rows = conform(rows, stored)
-    rows = with_tags(rows, tags)
+    tags = configured
+    if table.exists():
+        stored = table.definition().schema
+        tags = tags_of(stored) or configured
+        if not full_refresh:
+            rows = conform(rows, stored)
+    rows = with_tags(rows, tags if cataloged is None else cataloged)
     table.create_if_missing(rows.schema, description)
     return table.replace(rows, description=description, cluster_by=cluster_by, already_clustered=already_clustered)

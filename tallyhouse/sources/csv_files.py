@@ -22,14 +22,18 @@ from tallyhouse.folders import Scratch
 from tallyhouse.operators.ordering import block_offsets
 from tallyhouse.session import shuffle_partitions
 
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 100_000
 
 # Unpacked files are spread over this many subfolders, which Spark lists with a task each.
 SHARDS = 64
 
 # One field: its quoted or its bare text. Possessive, so that a long bad line is not searched twice.
 _FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
-_PART_FOLDER = r"/upload=\d+-([^/]*)/[^/]+$"
+
+# An unpacked part's folders spell its file's name in path-safe Base64. What does not fit the inner
+# folder's name goes in the outer one's.
+_PART_PATH = r"^.*/shard=\d+-([^/]*)/upload=\d+-([^/]*)/[^/]+$"
+_NAME_WIDTH = 200
 
 
 def read_seed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -48,12 +52,18 @@ def write_uploads(
 ) -> None:
     """Add the files held as ``file_name``, ``line_no`` and ``line_text`` rows to ``folder``.
 
-    A long file is cut into parts that different tasks write, each under a header of its own.
+    A long file is cut into parts that different tasks write, each with a header and line numbers of its own.
     """
     part_no = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part)
     part = [*partition_by, "shard", "upload"]
-    parts = lines.withColumn("upload", F.concat_ws("-", part_no, F.url_encode("file_name")))
-    parts = parts.withColumn("shard", F.pmod(F.xxhash64("upload"), F.lit(SHARDS)))
+    name = F.translate(F.base64("file_name"), "+/=\r\n", "-_")
+    shard_no = F.pmod(F.xxhash64("file_name", part_no), F.lit(SHARDS))
+    parts = lines.withColumns(
+        {
+            "shard": F.concat_ws("-", shard_no, F.substr(name, F.lit(_NAME_WIDTH + 1))),
+            "upload": F.concat_ws("-", part_no, F.left(name, F.lit(_NAME_WIDTH))),
+        }
+    )
     is_header = F.col("line_no") == 1
     header = F.coalesce(F.max(F.when(is_header, F.col("line_text"))), F.lit(",".join(schema.names)))
     headers = parts.groupBy(*part).agg(header.alias("line_text"))
@@ -151,6 +161,5 @@ def _typed(text: Column, kind: DataType) -> Column:
 def _upload_name(path: Column) -> Column:
     """A file's own name or, for a part made by ``write_uploads``, the name of its whole file."""
     own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    # A part's folder is escaped three times: as a URI, as a partition value and by write_uploads.
-    whole_name = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, _PART_FOLDER, 1))))
-    return F.when(path.rlike(_PART_FOLDER), whole_name).otherwise(own_name)
+    whole_name = F.unbase64(F.translate(F.regexp_replace(path, _PART_PATH, "$2$1"), "-_", "+/")).cast("string")
+    return F.when(path.rlike(_PART_PATH), whole_name).otherwise(own_name)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder
-from tallyhouse.operators.contracts import conform
+from tallyhouse.operators.contracts import ContractViolation, conform
 from tallyhouse.sources.csv_files import read_seed
 
 # Where a job finds raw tables: a folder of ``<name>.parquet``, a database of the Spark catalog
@@ -60,7 +61,7 @@ def declared_schema(name: str) -> StructType:
 
 
 def read_source(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One raw table, in its declared columns. Declaring them saves Spark a job to infer them."""
+    """One raw table, in its declared columns. A source that lacks one raises ``ContractViolation``."""
     if isinstance(source, Mapping):
         return _declared_columns(source[name], name)
     source = str(source)
@@ -68,6 +69,7 @@ def read_source(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return _declared_columns(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
     if name in SEEDS and not Folder(spark, source).has(f"{name}.parquet"):
         return read_seed(spark, f"{source}/{name}.csv", SCHEMAS[name])
+    _require_columns(spark, f"{source}/{name}.parquet", name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
@@ -83,4 +85,13 @@ def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
     schema = declared_schema(name)
-    return conform(rows.select(schema.names), schema)
+    return conform(rows.drop(*[column for column in rows.columns if column.lower() not in schema.names]), schema)
+
+
+@lru_cache
+def _require_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Look at the files once per session, because Spark would read a missing column as nulls."""
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    for column in declared_schema(name).names:
+        if column not in stored:
+            raise ContractViolation(column, f"is missing from {path}")

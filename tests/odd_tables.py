@@ -58,7 +58,7 @@ BAD_LINES = {
     '1,2,2024-01-01,"1,000",credit': "bad amount",
     "1,2,2024-01-01,10000000000000000,credit": "bad amount",
 }
-FILE_NAMES = ["plain.csv", "001", "", "_hidden.csv", ".dot", "a b+c%20=:*[x]{y}?.csv.gz", "dépôt カナ.csv"]
+FILE_NAMES = ["plain.csv", "001", "", "_hidden.csv", ".dot", "a b+c%20=:*[x]{y}?.csv.gz", "dépôt " + "カナ" * 40]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -93,6 +93,13 @@ def test_a_backfill_that_crashes_just_after_a_merge_does_not_repeat_it(spark, od
     assert_matches_sql(resumed, odd_tables, CUSTOMER_DAILY_BACKFILL_SQL)
 
 
+def test_a_backfill_never_merges_a_day_over_a_later_one(spark, odd_tables, warehouse, caplog):
+    table, versions = warehouse.table("dimension"), read_source(spark, odd_tables, "customer_data")
+    before = bag(customers.load_days(table, versions, date(2024, 3, 28), date(2024, 3, 28)).read())
+    assert bag(customers.load_days(table, versions, date(2024, 3, 27), date(2024, 3, 28)).read()) == before
+    assert "2024-03-27" in caplog.text
+
+
 def test_a_restarted_run_finishes_only_the_unfinished_tables(spark, odd_tables, warehouse, tmp_path, monkeypatch):
     def run(target, run_id):
         return bag(builds.warehouse_incremental_run(spark, odd_tables, target, run_id=run_id))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.contracts import ContractViolation
+from tallyhouse.operators.tags import tags_of, with_tags
 from tallyhouse.plans.interest import account_interest
 from tallyhouse.plans.interest_sql import ACCOUNT_INTEREST_SQL
 from tallyhouse.sources.tables import SEEDS, read_source
@@ -35,3 +36,15 @@ def test_a_source_with_a_mistyped_column_is_refused(spark):
     rows = spark.range(1).selectExpr("id AS customer_id", "double(id) AS amount")
     with pytest.raises(ContractViolation, match="amount"):
         read_source(spark, {"upstream_amounts": rows}, "upstream_amounts")
+
+
+def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
+    spark.range(1).toDF("customer_id").write.parquet(str(tmp_path / "upstream_amounts.parquet"))
+    with pytest.raises(ContractViolation, match="amount is missing"):
+        read_source(spark, str(tmp_path), "upstream_amounts")
+
+
+def test_a_source_keeps_its_tags(spark):
+    rows = with_tags(spark.range(1).selectExpr("1 AS CUSTOMER_ID", "2.5 AS amount"), {"customer_id": "secret"})
+    declared = read_source(spark, {"upstream_amounts": rows}, "upstream_amounts")
+    assert tags_of(declared.schema) == {"customer_id": "secret"}
