@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.quoting import quoted, sql_text
+
 # How a surrogate key spells a null part and what stands between its parts.
 NULL_TOKEN = "_surrogate_key_null_"
 SEPARATOR = "-"
@@ -14,8 +16,13 @@ SEPARATOR = "-"
 
 def surrogate_key(columns: Sequence[str], null_token: str = NULL_TOKEN) -> Column:
     """Hex MD5 of the columns as text. Nulls are spelled out, so (1, null) differs from (null, 1)."""
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(null_token)) for name in columns]
-    return F.md5(F.concat_ws(SEPARATOR, *parts))
+    return F.expr(surrogate_key_text(columns, null_token))
+
+
+def surrogate_key_text(columns: Sequence[str], null_token: str = NULL_TOKEN) -> str:
+    """``surrogate_key`` in Spark SQL, for view definitions."""
+    parts = [f"coalesce(CAST({quoted(name)} AS STRING), {sql_text(null_token)})" for name in columns]
+    return f"md5(concat_ws({sql_text(SEPARATOR)}, {', '.join(parts)}))"
 
 
 def is_even(column: str) -> Column:
@@ -26,8 +33,3 @@ def is_even(column: str) -> Column:
 def is_odd(column: str) -> Column:
     """True for odd numbers, negative ones included; null for null."""
     return ~is_even(column)
-
-
-def quoted(name: str) -> str:
-    """A name as a Spark identifier, safe for dots, spaces and keywords."""
-    return "`" + name.replace("`", "``") + "`"

@@ -31,6 +31,7 @@ LINE_COLUMNS = {
 STATUS_CODES = ("P", "O", "F")
 
 LINE_KEY = ("order_key", "line_number")
+ITEM_COLUMNS = ("part_key", "line_number", "extended_price", "order_key", "customer_key", "order_date")
 GROSS_SALES = "gross_item_sales_amount"
 
 
@@ -50,9 +51,8 @@ def items(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     The line key is hashed after the join: carried through it, it would triple the shuffle.
     """
-    columns = ("part_key", "line_number", "extended_price", "order_key", "customer_key", "order_date")
     joined = lookup_join(lines, orders, "order_key", hot_keys(lines, "order_key"))
-    return joined.select(surrogate_key(LINE_KEY).alias("order_item_key"), *columns)
+    return joined.select(surrogate_key(LINE_KEY).alias("order_item_key"), *ITEM_COLUMNS)
 
 
 def line_totals(lines: DataFrame, *measures: Column) -> DataFrame:

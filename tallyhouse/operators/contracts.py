@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tallyhouse.functions.keys import quoted
+from tallyhouse.functions.quoting import quoted
 
 TYPE_FAMILIES = (IntegralType, (FloatType, DoubleType), StringType)
 

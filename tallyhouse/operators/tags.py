@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.keys import quoted
 from tallyhouse.functions.masking import Policy, mask_characters, withhold
+from tallyhouse.functions.quoting import quoted
 
 TAG_NAME, TAG_VALUE = "tag_name", "tag_value"
 

@@ -38,7 +38,7 @@ def warehouse_full_build(
     """
     warehouse = open_target(spark, target)
     branches = [
-        lambda: orders.build_order_mart(warehouse, *read_sources(spark, source, "orders", "lineitem")),
+        lambda: orders.build_order_mart(warehouse, source),
         lambda: _build_interest(warehouse, source, period_end),
         lambda: _build_details(warehouse, source, as_of),
         lambda: _build_contacts(warehouse, source),

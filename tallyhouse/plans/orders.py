@@ -12,23 +12,15 @@ from tallyhouse.operators import checks
 from tallyhouse.operators.changes import split_at
 from tallyhouse.operators.checks import accepted_values, check_column, not_null, relationship, unique
 from tallyhouse.operators.ordering import number_stored_rows
+from tallyhouse.plans.order_views import publish_order_views, publish_staged_lines, publish_staged_orders
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, Warehouse, open_target
 from tallyhouse.sources.tables import Source, read_source, read_sources
 
 
-def publish_order_views(warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFrame) -> dict[str, DataFrame]:
-    """Publish the two staging views and the two intermediate views over them, and return them by name."""
-    orders = warehouse.publish_view("staged_orders", model.stage_orders(raw_orders))
-    lines = warehouse.publish_view("staged_line_items", model.stage_lines(raw_lines))
-    items = warehouse.publish_view("order_items", model.items(orders, lines))
-    summary = warehouse.publish_view("order_item_summary", model.line_totals(items))
-    return {"staged_orders": orders, "staged_line_items": lines, "order_items": items, "order_item_summary": summary}
-
-
-def build_order_mart(warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFrame) -> dict[str, DataFrame]:
+def build_order_mart(warehouse: Warehouse, source: Source) -> dict[str, DataFrame]:
     """Publish the views, replace the fact table sorted by order date, and return all five by name."""
-    mart = publish_order_views(warehouse, raw_orders, raw_lines)
+    mart = publish_order_views(warehouse, source)
     table = warehouse.table("order_facts").replace(
         model.facts(mart["staged_orders"], mart["staged_line_items"]),
         cluster_by=["order_date"],
@@ -71,29 +63,27 @@ def fact_verdicts(facts: DataFrame, orders: DataFrame) -> list[DataFrame]:
 
 def staged_orders(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the raw orders as a view under the warehouse's column names."""
-    orders = model.stage_orders(read_source(spark, source, "orders"))
-    return open_target(spark, target).publish_view("staged_orders", orders)
+    return publish_staged_orders(open_target(spark, target), source)
 
 
 def staged_line_items(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the raw order lines as a view with a hashed line key."""
-    lines = model.stage_lines(read_source(spark, source, "lineitem"))
-    return open_target(spark, target).publish_view("staged_line_items", lines)
+    return publish_staged_lines(open_target(spark, target), source)
 
 
 def order_items(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish a view of each line with the customer and date of its order."""
-    return publish_order_views(open_target(spark, target), *_raw(spark, source))["order_items"]
+    return publish_order_views(open_target(spark, target), source)["order_items"]
 
 
 def order_item_summary(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish a view of each order's gross item sales."""
-    return publish_order_views(open_target(spark, target), *_raw(spark, source))["order_item_summary"]
+    return publish_order_views(open_target(spark, target), source)["order_item_summary"]
 
 
 def order_facts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Build the order mart and test its fact table. A failed test is logged and removes no rows."""
-    mart = build_order_mart(open_target(spark, target), *_raw(spark, source))
+    mart = build_order_mart(open_target(spark, target), source)
     checks.log_failures(checks.report(fact_verdicts(mart["order_facts"], mart["staged_orders"])))
     return mart["order_facts"]
 

@@ -7,15 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import quoted
+from tallyhouse.functions.quoting import quoted, sql_text
 from tallyhouse.sinks.loads import DELETE, MERGE, Definition, Load
 
 
-def sql_text(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class CatalogEntry:
     """One name in a database. Its tables are external, so changing the entry never touches data."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder
-from tallyhouse.functions.keys import quoted
+from tallyhouse.functions.quoting import quoted
 
 FULL, EMPTY, APPEND, MERGE, DELETE, DROP = KINDS = ("full", "empty", "append", "merge", "delete", "drop")
 

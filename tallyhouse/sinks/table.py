@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.keys import quoted
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.contracts import conform
 from tallyhouse.operators.ordering import cluster
 from tallyhouse.sinks.catalog import CatalogEntry

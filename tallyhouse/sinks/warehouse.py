@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.folders import Folder, shared_folder
-from tallyhouse.functions.keys import quoted
-from tallyhouse.sinks.catalog import CatalogEntry, sql_text
+from tallyhouse.functions.quoting import quoted, sql_text
+from tallyhouse.sinks.catalog import CatalogEntry
 from tallyhouse.sinks.table import Table
 
 _RELATION_NAME = re.compile(r"[a-z][a-z0-9_]*")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.contracts import ContractViolation, conform
 from tallyhouse.sources.csv_files import read_seed
 
@@ -66,7 +67,7 @@ def read_source(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return _declared_columns(source[name], name)
     source = str(source)
     if source.startswith(CATALOG_PREFIX):
-        return _declared_columns(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+        return _declared_columns(spark.table(relation_name(spark, source, name)), name)
     if name in SEEDS and not Folder(spark, source).has(f"{name}.parquet"):
         return read_seed(spark, f"{source}/{name}.csv", SCHEMAS[name])
     _require_columns(spark, f"{source}/{name}.parquet", name)
@@ -78,6 +79,16 @@ def read_sources(spark: SparkSession, source: Source, *names: str) -> list[DataF
     return [read_source(spark, source, name) for name in names]
 
 
+def relation_name(spark: SparkSession, source: Source, name: str) -> str | None:
+    """How SQL in any session can name a raw Parquet or catalog table; None for a DataFrame."""
+    if isinstance(source, Mapping):
+        return None
+    source = str(source)
+    if source.startswith(CATALOG_PREFIX):
+        return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
+    return "parquet." + quoted(Folder(spark, source).path(f"{name}.parquet"))
+
+
 def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that arrive in or below ``folder``, as a stream of the named table's rows."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)

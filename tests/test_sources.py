@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.contracts import ContractViolation
 from tallyhouse.operators.tags import tags_of, with_tags
+from tallyhouse.plans import orders_sql
 from tallyhouse.plans.interest import account_interest
 from tallyhouse.plans.interest_sql import ACCOUNT_INTEREST_SQL
+from tallyhouse.plans.order_views import publish_order_views
 from tallyhouse.sources.tables import SEEDS, read_source
 from tests.support import assert_matches_sql, connect
 
@@ -48,3 +50,15 @@ def test_a_source_keeps_its_tags(spark):
     rows = with_tags(spark.range(1).selectExpr("1 AS CUSTOMER_ID", "2.5 AS amount"), {"customer_id": "secret"})
     declared = read_source(spark, {"upstream_amounts": rows}, "upstream_amounts")
     assert tags_of(declared.schema) == {"customer_id": "secret"}
+
+
+@pytest.mark.parametrize("from_catalog", [False, True])
+def test_order_views_outlast_their_session(spark, odd_tables, warehouse, from_catalog):
+    for name in ("orders", "lineitem"):
+        warehouse.table(name).replace(read_source(spark, odd_tables, name))
+    views = publish_order_views(warehouse, f"catalog:{warehouse.database}" if from_catalog else odd_tables)
+    later = spark.newSession()
+    for name in views:
+        assert not later.catalog.tableExists(name)
+        lasting = later.table(f"{warehouse.database}.{name}")
+        assert_matches_sql(lasting, odd_tables, getattr(orders_sql, f"{name.upper()}_SQL"))
