@@ -13,6 +13,7 @@ from tallyhouse.folders import checkpoint
 from tallyhouse.session import shuffle_partitions
 
 MAX_BROADCAST_FILES = 200_000
+MAX_QUANTILE_BLOCKS = 4_000
 
 
 def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,9 +70,9 @@ def _add_offsets(placed: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
 def with_quantile_block(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Cut the range of a non-null number into ascending blocks of about equally many rows.
 
-    There is one block per shuffle partition. Estimating the cuts costs one pass over ``value``.
+    There is up to one block per shuffle partition. Estimating the cuts costs one pass over ``value``.
     """
-    blocks = shuffle_partitions(rows.sparkSession)
+    blocks = min(shuffle_partitions(rows.sparkSession), MAX_QUANTILE_BLOCKS)
     rows = rows.withColumn("_value", value.cast("double"))
     cuts = rows.approxQuantile("_value", [step / blocks for step in range(blocks)], 0.25 / blocks)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]

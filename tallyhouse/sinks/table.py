@@ -149,11 +149,18 @@ class Table:
         return self
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention job to expire with their run ids."""
+        """Folders that neither the table nor its stream reads any more, for a retention job to expire.
+
+        A run id is forgotten with its folder.
+        """
         loads = self.loads.current()
         start = loads[0].number if loads else self.loads.last_drop()
-        older = [load for load in self.loads.begun() if load.number < start and load.kind != DROP]
-        return [load.path for load in older]
+        folders = [load.path for load in self.loads.begun() if load.number < start and load.kind != DROP]
+        memory_prefix = f"{self.stream_checkpoint()}-"
+        for path in map(self.loads.path, self.loads.names()):
+            if path.startswith(memory_prefix):
+                folders += Table(self.spark, path).superseded_folders()
+        return folders
 
     def stream_checkpoint(self) -> str:
         """Where the stream that feeds this table keeps its progress. After a drop it starts afresh."""

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.operators.tags import tags_of
 from tallyhouse.plans.ledger import ledger_schema
 from tallyhouse.plans.ledger_sql import UPLOADED_RECORDS_SQL
+from tallyhouse.sinks.loads import LoadFolders
 from tallyhouse.sinks.table import Table
 from tallyhouse.sources.tables import read_source, stream_source
 from tallyhouse.streaming import customers, customers_sql, freshness, interest, ledger, ledger_sql, orders
@@ -120,6 +121,22 @@ def test_each_file_in_an_inbox_is_loaded_once(spark, warehouse, tmp_path):
     assert bag(loaded.select("file_name")) == bag([("first.csv",), ("second.csv",)])
 
 
+@pytest.mark.parametrize("stream", [STREAMS[2], STREAMS[5], STREAMS[7]], ids=lambda stream: stream[0].__name__)
+def test_streams_never_read_a_superseded_folder(spark, odd_tables, table, monkeypatch, stream):
+    keep, names, static, sql = stream
+    inputs = {parameter: read_source(spark, odd_tables, name) for parameter, name in static.items()}
+    monkeypatch.setattr("tallyhouse.sinks.table.COMPACT_AFTER_LOADS", 1)
+    expired, listing = set(), LoadFolders.begun
+    monkeypatch.setattr(LoadFolders, "begun", lambda self: [load for load in listing(self) if load.path not in expired])
+
+    def expire_and_start(*arguments):
+        expired.update(table.superseded_folders())
+        return keep(*arguments, **inputs)
+
+    assert_matches_sql(replay(odd_tables, names, table, expire_and_start), odd_tables, sql)
+    assert any(path.startswith(table.stream_checkpoint()) for path in expired)
+
+
 def test_every_masked_file_carries_the_tags(spark, odd_tables):
     for path in customers.stream_masked_publish(spark, odd_tables).inputFiles():
         assert tags_of(spark.read.parquet(path).schema) == customers.PERSONAL_TAGS
