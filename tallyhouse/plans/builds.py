@@ -30,9 +30,11 @@ def warehouse_full_build(
     *,
     period_end: date = PERIOD_END,
     as_of: date | None = None,
+    day: date | None = None,
 ) -> DataFrame:
-    """Build every model afresh, each after its inputs, and report its kind and number of rows.
+    """Build every model, each after its inputs, and report its kind and number of rows.
 
+    The three incremental tables are rebuilt like the rest or, given a ``day``, run for that day.
     Models that do not depend on each other are submitted together, so that the last tasks of one
     do not leave the cluster idle.
     """
@@ -40,9 +42,9 @@ def warehouse_full_build(
     branches = [
         lambda: orders.build_order_mart(warehouse, source),
         lambda: _build_interest(warehouse, source, period_end),
-        lambda: _build_details(warehouse, source, as_of),
         lambda: _build_contacts(warehouse, source),
-        lambda: _build_dimensions(warehouse, source),
+        lambda: _build_customers(warehouse, source, day),
+        lambda: _build_run_date(warehouse, as_of),
     ]
     with ThreadPoolExecutor(len(branches)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
@@ -67,17 +69,24 @@ def warehouse_incremental_run(
     by default the day. Each table records that id together with its rows, so starting a failed
     run again touches only the tables that it had not finished.
     """
-    warehouse, midnight = open_target(spark, target), datetime.combine(day, time())
-    window, run_id = window or (midnight, midnight + timedelta(days=1)), run_id or day.isoformat()
-    changes, addresses = read_sources(spark, source, "customer_data", "customer_address_data")
+    return _row_counts(_run_incremental(open_target(spark, target), source, day, window, run_id))
+
+
+def _run_incremental(
+    warehouse: Warehouse, source: Source, day: date, window: ChangeWindow | None = None, run_id: str | None = None
+) -> Relations:
+    midnight = datetime.combine(day, time())
+    window = window or (midnight, midnight + timedelta(days=1))
+    run_id = run_id or day.isoformat()
+    changes, addresses = read_sources(warehouse.spark, source, "customer_data", "customer_address_data")
     published = warehouse.table("customer_details")
-    details = published.read() if published.exists() else read_source(spark, source, "customer_detail")
+    details = published.read() if published.exists() else read_source(warehouse.spark, source, "customer_detail")
     tables = [
         publishing.append_run_log(warehouse.table(RUN_LOG), details, run_id),
         customers.load_day(warehouse.table(DIMENSION), changes, day, run_id),
         customers.load_window(warehouse.table(DIMENSION_WITH_ADDRESSES), changes, addresses, window, run_id),
     ]
-    return _row_counts({table.name: table.read() for table in tables})
+    return {table.name: table.read() for table in tables}
 
 
 def _row_counts(relations: Relations) -> DataFrame:
@@ -95,17 +104,6 @@ def _build_interest(warehouse: Warehouse, source: Source, period_end: date) -> R
     return built | {name: interest.publish_share(warehouse, name) for name in interest.SHARES}
 
 
-def _build_details(warehouse: Warehouse, source: Source, as_of: date | None) -> Relations:
-    details = publishing.customer_details(warehouse.spark, source, warehouse)
-    log = warehouse.table(RUN_LOG).replace(publishing.run_log_rows(details, incremental=False))
-    today = warehouse.spark.range(0, 1, numPartitions=1).select(run_date(as_of).alias("now"))
-    return {
-        "customer_details": details,
-        RUN_LOG: log.read(),
-        "run_date": warehouse.table("run_date").replace(today).read(),
-    }
-
-
 def _build_contacts(warehouse: Warehouse, source: Source) -> Relations:
     return {
         "customers_numbered": publishing.customers_numbered(warehouse.spark, source, warehouse),
@@ -114,10 +112,20 @@ def _build_contacts(warehouse: Warehouse, source: Source) -> Relations:
     }
 
 
-def _build_dimensions(warehouse: Warehouse, source: Source) -> Relations:
+def _build_customers(warehouse: Warehouse, source: Source, day: date | None) -> Relations:
     spark = warehouse.spark
-    dimension = warehouse.table(DIMENSION).replace(dimension_batch(read_source(spark, source, "customer_data")))
+    details = publishing.customer_details(spark, source, warehouse)
+    if day:
+        return {"customer_details": details} | _run_incremental(warehouse, source, day)
+    dimension = dimension_batch(read_source(spark, source, "customer_data"))
     return {
-        DIMENSION: dimension.read(),
+        "customer_details": details,
+        RUN_LOG: warehouse.table(RUN_LOG).replace(publishing.run_log_rows(details, incremental=False)).read(),
+        DIMENSION: warehouse.table(DIMENSION).replace(dimension).read(),
         DIMENSION_WITH_ADDRESSES: customers.customer_address_full_refresh(spark, source, warehouse),
     }
+
+
+def _build_run_date(warehouse: Warehouse, as_of: date | None) -> Relations:
+    today = warehouse.spark.range(0, 1, numPartitions=1).select(run_date(as_of).alias("now"))
+    return {"run_date": warehouse.table("run_date").replace(today).read()}

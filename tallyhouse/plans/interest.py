@@ -39,20 +39,27 @@ def account_interest(
     return table.replace(rows, description=f"Interest per account for the period before {period_end}").read()
 
 
-def publish_share(warehouse: Warehouse, name: str) -> DataFrame:
-    """Replace one of the ``SHARES`` from the stored interest table. Rows without an account go to neither."""
+def publish_share(warehouse: Warehouse, name: str, downstream: Target = None) -> DataFrame:
+    """Replace one of the ``SHARES`` from the stored interest table, beside it or in ``downstream``.
+
+    Rows without an account go to neither share.
+    """
     rows = warehouse.table("account_interest").read().where(SHARES[name](ACCOUNT))
-    return warehouse.table(name).replace(rows).read()
+    return open_target(warehouse.spark, downstream or warehouse).table(name).replace(rows).read()
 
 
-def interest_even(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def interest_even(
+    spark: SparkSession, source: Source, target: Target = None, *, downstream: str | None = None
+) -> DataFrame:
     """Hand over the interest rows of even account ids, building the interest table if it is missing."""
-    return publish_share(_with_interest(spark, source, target), "interest_even")
+    return publish_share(_with_interest(spark, source, target), "interest_even", downstream)
 
 
-def interest_odd(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def interest_odd(
+    spark: SparkSession, source: Source, target: Target = None, *, downstream: str | None = None
+) -> DataFrame:
     """Hand over the interest rows of odd account ids, building the interest table if it is missing."""
-    return publish_share(_with_interest(spark, source, target), "interest_odd")
+    return publish_share(_with_interest(spark, source, target), "interest_odd", downstream)
 
 
 def interest_by_tier(spark: SparkSession, source: Source, *, period_end: date = PERIOD_END) -> DataFrame:

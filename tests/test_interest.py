@@ -131,8 +131,9 @@ def test_restated_table_equals_one_computed_from_everything(spark, odd_tables, w
     assert_matches_sql(warehouse.table("computed_interest").read(), odd_tables, COMPUTED_INTEREST_SQL)
 
 
-def test_shares_are_cut_from_the_stored_interest_table(spark, warehouse):
+def test_shares_are_cut_from_the_stored_interest_table(spark, warehouse, tmp_path):
     stored = [(account, 1.0) for account in (-3, -2, 0, 1, 1, None)]
     warehouse.table("account_interest").replace(frame(spark, stored, "customer_id bigint, interest_earned double"))
     assert bag(interest.interest_even(spark, {}, warehouse)) == bag([(-2, 1.0), (0, 1.0)])
-    assert bag(interest.interest_odd(spark, {}, warehouse)) == bag([(-3, 1.0), (1, 1.0), (1, 1.0)])
+    interest.interest_odd(spark, {}, warehouse, downstream=str(tmp_path / "partner"))
+    assert bag(spark.table("partner.interest_odd")) == bag([(-3, 1.0), (1, 1.0), (1, 1.0)])

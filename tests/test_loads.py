@@ -122,6 +122,15 @@ def test_a_full_build_starts_over_after_incremental_runs(spark, odd_tables, ware
     assert bag(spark.sql(f"SELECT now FROM {warehouse.database}.run_date")) == bag([(date(2024, 4, 2),)])
 
 
+def test_a_nightly_build_adds_each_day_once_to_the_incremental_tables(spark, odd_tables, warehouse):
+    days = [date(2024, 3, 30), date(2024, 3, 31), date(2024, 3, 31)]
+    reports = [builds.warehouse_full_build(spark, odd_tables, warehouse, day=day) for day in days]
+    first, second, repeated = ({row.relation_name: row.row_count for row in report.collect()} for report in reports)
+    assert second == repeated
+    assert second["customer_run_log"] == 2 * first["customer_run_log"] == 2 * second["customer_details"]
+    assert warehouse.table(customers.DIMENSION).has_run("2024-03-31")
+
+
 def test_stage_and_quarantine_together_are_every_load_of_the_feed(spark, odd_tables, warehouse):
     staging.stage_customer_load(spark, odd_tables, warehouse)
     staged = bag(staging.stage_customer_load(spark, odd_tables, warehouse))
