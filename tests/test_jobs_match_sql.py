@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.operators import skew
 from tests.support import assert_matches_sql
 
 
@@ -28,6 +29,28 @@ def test_job_matches_its_sql(spark, small_tables, odd_tables, empty_tables, job)
     empty.result()
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_address_affected_load",
+        "customer_address_drift",
+        "customer_address_load",
+        "ledger_seed_file_gate",
+        "ledger_validated_publish",
+        "masked_interest_share",
+        "order_item_summary",
+        "order_items",
+        "stream_customer_addresses",
+    ],
+)
+def test_job_matches_its_sql_when_keys_are_routed_as_hot(spark, odd_tables, monkeypatch, name):
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_PROBE_HITS", 2)
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda spark: 30)
+    job = all_jobs()[name]
+    assert_matches_sql(job(spark, odd_tables), odd_tables, stated_sql(job))
+
+
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     assert {name for name, job in all_jobs().items() if not stated_sql(job)} == {
         "approx_active_accounts",
