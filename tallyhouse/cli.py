@@ -43,6 +43,7 @@ OPTION_FORMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)

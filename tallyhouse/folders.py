@@ -94,6 +94,7 @@ class Scratch(Folder):
         return self.path(name)
 
     def move(self, name: str, new_name: str) -> None:
+        """Rename something within this scratch folder."""
         if not self._files.rename(self._path(self.path(name)), self._path(self.path(new_name))):
             raise OSError(f"Could not move {name} to {new_name} in {self.location}")
 

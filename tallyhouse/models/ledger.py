@@ -34,6 +34,7 @@ def counted(ledger: DataFrame) -> DataFrame:
 
 
 def dated_before(ledger: DataFrame, end: date) -> DataFrame:
+    """The transactions of the period that ends on the eve of ``end``."""
     return ledger.where(F.col(DATE) < day(end))
 
 
@@ -66,6 +67,7 @@ def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def in_time_order(column: str = DATE) -> WindowSpec:
+    """A window per account, for rows that are already reduced to one per day or month."""
     return Window.partitionBy(ACCOUNT).orderBy(column)
 
 

@@ -21,6 +21,7 @@ NEWTON_STEPS = 8
 
 
 def is_labelled() -> Column:
+    """Whether a transaction's type is exactly credit or debit; never null."""
     return F.coalesce(F.col("transaction_type").isin(*TRANSACTION_TYPES), F.lit(False))
 
 

@@ -22,6 +22,7 @@ EMPTY_MARK = datetime(1900, 1, 1)
 
 
 def change_time() -> Column:
+    """When a row last changed; null if it has neither stamp."""
     return F.coalesce(UPDATED, LOADED)
 
 

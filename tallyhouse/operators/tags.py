@@ -29,6 +29,7 @@ Tags = Mapping[str, str]
 
 
 def tags_of(schema: StructType) -> dict[str, str]:
+    """The tag names in a schema, by column."""
     return {field.name: field.metadata[TAG_NAME] for field in schema if TAG_NAME in field.metadata}
 
 

@@ -19,6 +19,7 @@ from tallyhouse.sources.tables import Source, declared_schema, read_source
 
 
 def ledger_schema() -> StructType:
+    """The fields of a ledger CSV file, which are the ledger's own columns."""
     return declared_schema("transaction_data")
 
 

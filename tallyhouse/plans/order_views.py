@@ -18,6 +18,7 @@ from tallyhouse.sources.tables import Source, read_source, relation_name
 
 
 def publish_staged_orders(warehouse: Warehouse, source: Source) -> DataFrame:
+    """Publish ``staged_orders``, and read it."""
     orders = model.stage_orders(read_source(warehouse.spark, source, "orders"))
     if raw := _lasting_name(warehouse, source, "orders"):
         warehouse.publish_view("staged_orders", _renaming(raw, model.ORDER_COLUMNS))
@@ -25,6 +26,7 @@ def publish_staged_orders(warehouse: Warehouse, source: Source) -> DataFrame:
 
 
 def publish_staged_lines(warehouse: Warehouse, source: Source) -> DataFrame:
+    """Publish ``staged_line_items``, and read it."""
     lines = model.stage_lines(read_source(warehouse.spark, source, "lineitem"))
     if raw := _lasting_name(warehouse, source, "lineitem"):
         key, renamed = surrogate_key_text(model.LINE_KEY), _renaming(raw, model.LINE_COLUMNS)

@@ -32,7 +32,8 @@ def build_order_mart(warehouse: Warehouse, source: Source) -> dict[str, DataFram
 def load_order_lines(table: Table, raw_orders: DataFrame, new_lines: DataFrame, run_no: int) -> None:
     """Add a delivery of lines to the fact table, writing only the rows of their orders.
 
-    A run number is applied once, so repeating a run does not count its lines again.
+    A run number is applied once, so repeating a run does not count its lines again. Lines
+    that arrive before their order are dropped, and only a full build recovers them.
     """
     orders, lines = model.stage_orders(raw_orders), model.stage_lines(new_lines)
     facts = model.facts_with_new_lines(table.read(), orders, lines) if table.exists() else model.facts(orders, lines)

@@ -27,4 +27,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The width that the session gives a shuffle, which jobs take as the measure of the cluster."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

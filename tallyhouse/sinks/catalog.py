@@ -48,6 +48,7 @@ class CatalogEntry:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {sql_text(description)} AS {query}")
 
     def drop(self) -> None:
+        """Free the name, and that of its table of loads."""
         self._drop(self.name)
         self._drop(self._loads_name)
 

@@ -53,6 +53,8 @@ class Definition:
 
 @dataclass(frozen=True)
 class Load:
+    """One write to a table, as its folder's name describes it."""
+
     folder: str
     path: str
     number: int
@@ -93,6 +95,7 @@ class LoadFolders(Folder):
         return next((load for load in loads if load.number > self.last_drop()), None)
 
     def definition(self, load: Load) -> Definition:
+        """The table's definition as of a load."""
         values = json.loads(self.read_text(f"{load.folder}/_definition.json"))
         return Definition(**values | {"schema": StructType.fromJson(values["schema"])})
 

@@ -17,6 +17,8 @@ MAX_LENGTH = "max_length"
 
 
 class Drained(NamedTuple):
+    """What a stage held just before it was emptied."""
+
     max_load_dt: datetime
     rows_removed: int
 

@@ -44,6 +44,7 @@ class Table:
         return self.loads.of_run(run_id) is not None
 
     def definition(self) -> Definition:
+        """The table's schema, tags, description and keys, without reading any row."""
         return self._state()[1]
 
     def read(self) -> DataFrame:

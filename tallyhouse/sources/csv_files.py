@@ -110,10 +110,12 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
+    """Of checked lines, the typed records with their file name and line number."""
     return checked.where("is_good").drop("is_good", "line_text", "problem")
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
+    """Of checked lines, those for the quarantine."""
     return checked.where("NOT is_good").select("file_name", "line_no", "line_text", "problem")
 
 

@@ -23,7 +23,8 @@ def keep_order_facts(
 ) -> StreamingQuery:
     """Keep the fact table: each batch adds its lines to the stored totals of their orders.
 
-    The table already holds every total, so the stream keeps no state of its own.
+    The table already holds every total, so the stream keeps no state of its own. Prices are
+    doubles, so the batching of an order's lines can change the last bits of its total.
     """
     orders, lines = model.stage_orders(raw_orders), model.stage_lines(raw_lines).select("order_key", "extended_price")
     table.create_if_missing(model.facts(orders, lines).schema)
