@@ -90,8 +90,7 @@ def catalog_tags(catalog: DataFrame, relation: str, columns: Sequence[str]) -> d
 
     Entries on other columns fold into one row, so at most one row more than ``columns`` is fetched.
     """
-    name = F.lower("column_name")
-    known = F.when(name.isin([column.lower() for column in columns]), name)
+    known = F.coalesce(*[F.when(F.col("column_name").rlike(rf"(?iu)\A\Q{name}\E\z"), name) for name in columns])
     found = _entries(catalog, relation).groupBy(known).agg(F.min(TAG_NAME)).collect()
     return {column: tag for column, tag in found if column is not None} if found else None
 

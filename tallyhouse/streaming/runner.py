@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sinks.table import Table
 
 # State holds a row per key for good, so it is kept on disk and only its changes are uploaded.
@@ -20,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so queries in parallel threads take turns.
+_STARTING = threading.Lock()
+
 
 def run_into(
     table: Table,
@@ -48,7 +53,7 @@ def run_into(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _stream_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", table.stream_checkpoint()).start()
 
 
@@ -58,11 +63,13 @@ def memory_of(table: Table, name: str, schema: StructType) -> Table:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the ``STATE_SETTINGS`` that the session leaves open, for a query that starts meanwhile."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for a query that starts meanwhile."""
+    # Left to itself, Spark would start a task for every file of every batch just to look it up.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    unset = {name: value for name, value in (STATE_SETTINGS | listing).items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -137,6 +137,18 @@ def test_streams_never_read_a_superseded_folder(spark, odd_tables, table, monkey
     assert any(path.startswith(table.stream_checkpoint()) for path in expired)
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_tables, table):
+    before, queries = spark.conf.getAll, []
+
+    def start(*arguments):
+        queries.append(customers.keep_customers(*arguments))
+        return queries[-1]
+
+    replay(odd_tables, ["customer_data"], table, start, deliveries=1)
+    assert "rocksdb" in str(queries[0].lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.getAll == before
+
+
 def test_every_masked_file_carries_the_tags(spark, odd_tables):
     for path in customers.stream_masked_publish(spark, odd_tables).inputFiles():
         assert tags_of(spark.read.parquet(path).schema) == customers.PERSONAL_TAGS
