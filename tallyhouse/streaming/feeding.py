@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Scratch
+from tallyhouse.session import session_defaults, shuffle_partitions
 from tallyhouse.sinks.table import Table
 from tallyhouse.sources.csv_files import scan_uploads, write_uploads
 from tallyhouse.sources.tables import Source, read_source, stream_source
@@ -59,7 +60,9 @@ def replay_uploads(
 ) -> DataFrame:
     """Unpack a table of CSV lines into files, and stream whole files through ``start(table, uploads)``."""
     _require_new(table)
-    with Scratch(table.spark) as scratch:
+    # Left to itself, Spark would start a task for every file of every batch just to look it up.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(table.spark))}
+    with Scratch(table.spark) as scratch, session_defaults(table.spark, listing):
         dealt = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
         write_uploads(dealt, scratch.path("waiting/uploads"), schema, partition_by=["delivery"])
         uploads = scan_uploads(table.spark.readStream, scratch.make("uploads"))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import session_defaults
 from tallyhouse.sinks.table import Table
 
 # State holds a row per key for good, so it is kept on disk and only its changes are uploaded.
@@ -53,25 +52,10 @@ def run_into(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _STARTING, _stream_defaults(stream.sparkSession):
+    with _STARTING, session_defaults(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", table.stream_checkpoint()).start()
 
 
 def memory_of(table: Table, name: str, schema: StructType) -> Table:
     """An unpublished table, beside the checkpoint, in which a table's stream remembers what it has seen."""
     return Table(table.spark, f"{table.stream_checkpoint()}-{name}").create_if_missing(schema)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for a query that starts meanwhile."""
-    # Left to itself, Spark would start a task for every file of every batch just to look it up.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
-    unset = {name: value for name, value in (STATE_SETTINGS | listing).items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
