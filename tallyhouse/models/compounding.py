@@ -125,33 +125,44 @@ def _post_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFrame:
     """``interest_posted`` and ``closing_balance`` per account and month, which is named ``period``."""
     nothing_accrued = F.lit(0).cast(UNROUNDED)
 
+    # Spark copies the fold's state at every step, a list element by element but text in one go.
+    # Postings are therefore gathered as text, one "interest balance" per line, which is exact.
     def after_event(account: Column, event: Column) -> Column:
-        since, balance, postings = account["since"], account["balance"], account["postings"]
-        accrued = (account["accrued"] + balance * rate(balance) * F.datediff(event["date"], since)).cast(UNROUNDED)
+        balance, postings = account["balance"], account["postings"]
+        elapsed = F.datediff(event["date"], account["since"])
+        accrued = (account["accrued"] + balance * rate(balance) * elapsed).cast(UNROUNDED)
         moved = (balance + event["amount"]).cast(MONEY)
+        after_movement = _record(since=event["date"], balance=moved, accrued=accrued, postings=postings)
         interest = F.round(accrued, 2).cast(MONEY)
-        closed = (balance + interest).cast(MONEY)
-        posting = _record(period=F.trunc(since, "month"), interest_posted=interest, closing_balance=closed)
-        return F.when(
-            event["amount"].isNotNull(), _record(since=event["date"], balance=moved, accrued=accrued, postings=postings)
-        ).otherwise(
-            _record(
-                since=event["date"], balance=closed, accrued=nothing_accrued, postings=F.array_append(postings, posting)
-            )
-        )
+        credited = (balance + interest).cast(MONEY)
+        extended = F.concat_ws("\n", postings, F.concat_ws(" ", interest, credited))
+        after_closing = _record(since=event["date"], balance=credited, accrued=nothing_accrued, postings=extended)
+        return F.when(event["amount"].isNull(), after_closing).otherwise(after_movement)
+
+    def month_start(number: Column) -> Column:
+        return F.add_months(F.trunc("opened", "month"), number)
 
     months = F.sequence(F.lit(0), months_apart(F.col("opened"), F.date_sub(day(period_end), 1)))
-    closings = F.transform(
-        months, lambda month: _closing(F.least(F.add_months(F.trunc("opened", "month"), month + 1), day(period_end)))
-    )
+    closings = F.transform(months, lambda month: _closing(F.least(month_start(month + 1), day(period_end))))
     opened = _record(
         since=F.col("opened"),
         balance=F.lit(0).cast(MONEY),
         accrued=nothing_accrued,
-        postings=F.array().cast(f"array<struct<period: date, interest_posted: {MONEY}, closing_balance: {MONEY}>>"),
+        postings=F.lit(None).cast("string"),
     )
     history = F.aggregate(F.sort_array(F.concat("movements", closings)), opened, after_event)
-    return _accounts(days).select(ACCOUNT, F.inline(history["postings"]))
+    postings = F.posexplode(F.split(history["postings"], "\n")).alias("month", "posting")
+    amounts = F.split("posting", " ").cast(f"array<{MONEY}>")
+    return (
+        _accounts(days)
+        .select(ACCOUNT, "opened", postings)
+        .select(
+            ACCOUNT,
+            month_start(F.col("month")).alias("period"),
+            amounts[0].alias("interest_posted"),
+            amounts[1].alias("closing_balance"),
+        )
+    )
 
 
 def _post_by_joins(pieces: DataFrame, rates: DataFrame) -> DataFrame:

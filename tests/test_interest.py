@@ -113,6 +113,12 @@ def test_compounding_without_any_band(spark, job, expected):
     assert bag(job(spark, tables)) == bag(expected(tables["transaction_data"].collect(), [], date(2024, 4, 1)))
 
 
+@pytest.mark.parametrize(("job", "expected"), COMPOUNDING)
+def test_compounding_from_a_placeholder_date(spark, job, expected):
+    tables = source(spark, [(1, date(1900, 1, 1), "950"), (1, march(5), "-3")], RATES)
+    assert bag(job(spark, tables)) == bag(expected(tables["transaction_data"].collect(), RATES, date(2024, 4, 1)))
+
+
 @pytest.mark.parametrize("band_count", [5, MAX_BROADCAST_BANDS + 1])
 def test_band_join_finds_every_match(spark, band_count):
     chance = random.Random(3)
