@@ -8,8 +8,13 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import session_defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing can need the shuffle files behind it again.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """A folder on any file system that Spark can reach: local, HDFS or an object store."""
@@ -85,7 +90,8 @@ class Scratch(Folder):
         threshold, and otherwise shuffles them and can split the join's skewed partitions.
         """
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        with session_defaults(rows.sparkSession, FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def make(self, name: str) -> str:
@@ -98,8 +104,21 @@ class Scratch(Folder):
         if not self._files.rename(self._path(self.path(name)), self._path(self.path(new_name))):
             raise OSError(f"Could not move {name} to {new_name} in {self.location}")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        self._files.deleteOnExit(self._path(self.location))
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
         self._files.delete(self._path(self.location), True)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they stay until the Spark application ends."""
+    scratch = Scratch(rows.sparkSession)
+    try:
+        return scratch.store(rows)
+    finally:
+        scratch.remove_at_exit()

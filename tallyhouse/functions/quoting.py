@@ -1,5 +1,7 @@
 """Putting names and values into Spark SQL text."""
 
+from pyspark.sql import DataFrame
+
 
 def quoted(name: str) -> str:
     """A name as an identifier, safe for dots, spaces and keywords."""
@@ -9,3 +11,11 @@ def quoted(name: str) -> str:
 def sql_text(value: str) -> str:
     """A string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any letter case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

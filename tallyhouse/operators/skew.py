@@ -7,21 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.quoting import quoted, unused_name
 from tallyhouse.session import shuffle_partitions
 
 PROBE_FRACTION = 0.001
 MIN_PROBE_HITS = 10
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys, null included, that would each more than fill an average shuffle partition.
 
     They are estimated from a thin probe of one column. The estimate only picks the route that
-    rows take through ``lookup_join``, so a wrong one costs time and never rows.
+    rows take through a join, so a wrong one costs time and never rows.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    probe = rows.select(key).sample(PROBE_FRACTION, seed=0)
+    probe = rows.select(key).sample(fraction=PROBE_FRACTION, seed=0)
     counts = probe.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
     frequent = counts.where(F.col("hits") >= MIN_PROBE_HITS).orderBy(F.desc("is_total"), F.desc("hits"))
     top = frequent.limit(MAX_HOT_KEYS + 1).collect()
@@ -32,7 +34,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     """An inner or left join to ``lookup``, which holds at most one row per key.
 
     Rows of the ``hot`` keys are not shuffled: their lookup rows, one per key, are broadcast to
-    them. All other rows take an ordinary join.
+    them. All other rows take an ordinary join. Both inputs are read twice, so this suits plain
+    scans; for computed inputs use ``salted_join``.
     """
     if not hot:
         return rows.join(lookup, key, how)
@@ -42,6 +45,38 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     return rows.where(~is_hot).join(lookup, key, how).unionByName(in_place)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+    """An inner or left join that computes each input once and deals the ``hot`` keys over all tasks.
+
+    The salt is a hash of the row, so a task that is run again deals its rows as it did before.
+    """
+    if not hot:
+        return rows.join(lookup, key, how)
+    salts, salt = shuffle_partitions(rows.sparkSession), unused_name("salt", rows, lookup)
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    row_hash = F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "map<" not in kind])
+    dealt = rows.withColumn(salt, F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, salts)).otherwise(0))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return dealt.join(copies, [key, salt], how).drop(salt)
+
+
+def is_few(stored: DataFrame) -> bool:
+    """Whether a stored table of short rows has few enough of them to be broadcast."""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcast if a count allows it."""
+    return F.broadcast(stored) if is_few(stored) else stored
+
+
+def sized_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a stored table of short rows: by broadcast if they are few, else with the hot keys salted."""
+    if is_few(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, hot_keys(rows, key), how)
+
+
 def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
     """Gather the few rows that a filter leaves into well-sized partitions, not a tiny file per scan task."""
     return rows.hint("rebalance", *by)
