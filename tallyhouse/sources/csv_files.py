@@ -30,9 +30,9 @@ SHARDS = 64
 # One field: its quoted or its bare text. Possessive, so that a long bad line is not searched twice.
 _FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 
-# An unpacked part's folders spell its file's name in path-safe Base64. What does not fit the inner
-# folder's name goes in the outer one's.
-_PART_PATH = r"^.*/shard=\d+-([^/]*)/upload=\d+-([^/]*)/[^/]+$"
+# An unpacked part's folders hold the number of its first line, and spell its file's name in
+# path-safe Base64. What does not fit the inner folder's name goes in the outer one's.
+_PART_PATH = r"^.*/shard=\d+-([^/]*)/upload=(\d+)-([^/]*)/[^/]+$"
 _NAME_WIDTH = 200
 
 
@@ -52,7 +52,7 @@ def write_uploads(
 ) -> None:
     """Add the files held as ``file_name``, ``line_no`` and ``line_text`` rows to ``folder``.
 
-    A long file is cut into parts that different tasks write, each with a header and line numbers of its own.
+    A long file is cut into parts that different tasks write, each with a header of its own.
     """
     part_no = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part)
     part = [*partition_by, "shard", "upload"]
@@ -61,7 +61,7 @@ def write_uploads(
     parts = lines.withColumns(
         {
             "shard": F.concat_ws("-", shard_no, F.substr(name, F.lit(_NAME_WIDTH + 1))),
-            "upload": F.concat_ws("-", part_no, F.left(name, F.lit(_NAME_WIDTH))),
+            "upload": F.concat_ws("-", part_no * lines_per_part + 1, F.left(name, F.lit(_NAME_WIDTH))),
         }
     )
     is_header = F.col("line_no") == 1
@@ -96,9 +96,10 @@ def check_uploads(scanned: DataFrame, schema: StructType, scratch: Scratch) -> D
     """
     parsed = scratch.store(_parse(scanned.withColumn("_position", F.monotonically_increasing_id()), schema))
     offsets = block_offsets(parsed, "_block", "_position", within=["_path"])
-    blocks = scratch.store(offsets.withColumn("file_name", _upload_name(F.col("_path"))))
+    path = F.col("_path")
+    blocks = scratch.store(offsets.withColumns({"file_name": _upload_name(path), "_skipped": _lines_skipped(path)}))
     numbered = parsed.join(blocks, ["_path", "_block"]).withColumn("line_no", F.col("_position") + F.col("_offset"))
-    return _judged(numbered, schema)
+    return _judged(numbered, schema, F.col("_skipped"))
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -119,9 +120,10 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return checked.where("NOT is_good").select("file_name", "line_no", "line_text", "problem")
 
 
-def _judged(parsed: DataFrame, schema: StructType) -> DataFrame:
+def _judged(parsed: DataFrame, schema: StructType, lines_skipped: Column | int = 0) -> DataFrame:
     is_good = F.when((F.col("line_no") != 1) & ~F.col("_empty"), F.col("problem").isNull())
-    return parsed.select("file_name", "line_no", *schema.names, is_good.alias("is_good"), "problem", "line_text")
+    line_no = (F.col("line_no") + lines_skipped).alias("line_no")
+    return parsed.select("file_name", line_no, *schema.names, is_good.alias("is_good"), "problem", "line_text")
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -160,8 +162,14 @@ def _typed(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(kind))
 
 
+def _lines_skipped(path: Column) -> Column:
+    """How many lines of the whole file lie between a part's header and its first record."""
+    first_line = F.regexp_extract(path, _PART_PATH, 2).try_cast("bigint")
+    return F.greatest(first_line - 2, F.lit(0))
+
+
 def _upload_name(path: Column) -> Column:
     """A file's own name or, for a part made by ``write_uploads``, the name of its whole file."""
     own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    whole_name = F.unbase64(F.translate(F.regexp_replace(path, _PART_PATH, "$2$1"), "-_", "+/")).cast("string")
+    whole_name = F.unbase64(F.translate(F.regexp_replace(path, _PART_PATH, "$3$1"), "-_", "+/")).cast("string")
     return F.when(path.rlike(_PART_PATH), whole_name).otherwise(own_name)

@@ -6,11 +6,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.plans.ledger import ledger_schema, ledger_seed_file_gate, ledger_seed_load, load_ledger_files
 from tallyhouse.plans.ledger_sql import UPLOADED_RECORDS_SQL
 from tallyhouse.sources import csv_files
+from tallyhouse.streaming.ledger import stream_ledger_files
 from tests.odd_tables import BAD_LINES, GOOD_LINES, HEADER
 from tests.support import bag, frame, query, settings
 
@@ -116,6 +118,15 @@ def test_a_long_upload_is_written_in_parts_and_loads_whole(spark, warehouse, tmp
     assert load_ledger_files(warehouse, str(tmp_path / "inbox")).read().count() == 95
 
 
+def test_bad_lines_keep_their_numbers_in_every_part_of_a_long_upload(spark, warehouse):
+    bad = [2, 100_000, 100_001, 100_005, 200_001]
+    text = F.when(F.col("id").isin(bad), "broken").otherwise("1,1,,2,x").alias("line_text")
+    lines = spark.range(1, 200_003).select(F.lit("a.csv").alias("file_name"), F.col("id").alias("line_no"), text)
+    for job, quarantine in [(ledger_seed_load, "ledger_bad_lines"), (stream_ledger_files, "uploaded_ledger_bad_lines")]:
+        assert job(spark, {"ledger_csv_lines": lines}, warehouse).count() == 200_001 - len(bad)
+        assert bag(warehouse.table(quarantine).read().select("line_no")) == bag([number] for number in bad)
+
+
 def test_loading_twice_quarantines_each_bad_line_once(spark, odd_tables, warehouse):
     first = bag(ledger_seed_load(spark, odd_tables, warehouse))
     assert bag(ledger_seed_load(spark, odd_tables, warehouse)) == first
