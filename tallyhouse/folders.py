@@ -51,6 +51,17 @@ class Folder:
             stream.write(text.encode())
 
 
+class OwnFolder(Folder):
+    """A folder that this run of the library has made. No other folder is ever removed."""
+
+    def remove(self) -> None:
+        self._files.delete(self._path(self.location), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        self._files.deleteOnExit(self._path(self.location))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -68,12 +79,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Fix the partitions of ``rows``, and the order within them, in the shared folder."""
+    """Fix the partitions of ``rows``, and the order within them, in the shared folder until the application ends."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    fixed = rows.checkpoint()
+    OwnFolder(rows.sparkSession, fixed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()).remove_at_exit()
+    return fixed
 
 
-class Scratch(Folder):
+class Scratch(OwnFolder):
     """A new folder inside the shared one, for intermediate results that outlive a lost executor.
 
     In a ``with`` block, the folder is removed at the end.
@@ -104,15 +117,11 @@ class Scratch(Folder):
         if not self._files.rename(self._path(self.path(name)), self._path(self.path(new_name))):
             raise OSError(f"Could not move {name} to {new_name} in {self.location}")
 
-    def remove_at_exit(self) -> None:
-        """Have the folder removed when the Spark application ends."""
-        self._files.deleteOnExit(self._path(self.location))
-
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.delete(self._path(self.location), True)
+        self.remove()
 
 
 def store(rows: DataFrame) -> DataFrame:

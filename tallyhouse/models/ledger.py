@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import checkpoint
+from tallyhouse.folders import store
 from tallyhouse.functions.dates import day, months_apart
 from tallyhouse.operators.calendar import days_spanned, each_day, with_each_day_spanned
 
@@ -143,7 +143,7 @@ def with_backdated(ledger: DataFrame) -> DataFrame:
     """
     first_ids = counted(ledger).groupBy(DATE).agg(F.min("transaction_id").alias("first_id"))
     later_days = Window.orderBy(F.col(DATE).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    overtaking = checkpoint(first_ids.select(DATE, F.min("first_id").over(later_days).alias("overtaking_id")))
+    overtaking = store(first_ids.select(DATE, F.min("first_id").over(later_days).alias("overtaking_id")))
     if overtaking.count() <= MAX_BROADCAST_DAYS:
         overtaking = F.broadcast(overtaking)
     backdated = F.coalesce(F.col("transaction_id") > F.col("overtaking_id"), F.lit(False))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import Scratch
+from tallyhouse.folders import store
 from tallyhouse.operators.calendar import days_spanned, each_day
 
 # 2**14 registers: a standard error of 0.8% from 16 KB per sketch.
@@ -79,7 +79,7 @@ def decimal_percentiles(rows: DataFrame, group: str, value: str, percent_points:
     )
     points = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "estimates")).alias("percent_point", "estimate")
     keys = [group, "percent_point", "rows"]
-    estimates = Scratch(rows.sparkSession).store(groups.select(group, "rows", points).select(*keys, "estimate"))
+    estimates = store(groups.select(group, "rows", points).select(*keys, "estimate"))
     is_rounded = F.abs("estimate") >= 10 ** (DOUBLE_DIGITS - rows.schema[value].dataType.scale)
     if estimates.where(is_rounded).isEmpty():
         return estimates
