@@ -1,30 +1,28 @@
 """Interest that is posted to the balance, where it earns interest and can change the band.
 
-Each period depends on the rounded result of the one before, so no window can compute it. With a
-small rate table, the rate becomes an expression and each account folds over its own movements, of
-which it has at most one per calendar day. A large rate table is joined once per period instead.
+Each period depends on the rounded result of the one before, so no window can compute it. Each
+account folds over its own movements instead, of which it has at most one per calendar day, and looks
+up its rate by bisection in the sorted steps that the bands add up to.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import Scratch
 from tallyhouse.functions.dates import day, months_apart
-from tallyhouse.models.interest import earned, with_rates
-from tallyhouse.models.ledger import ACCOUNT, DATE, MONEY, intervals, split_by_day, split_by_month
+from tallyhouse.models.ledger import ACCOUNT, DATE, MONEY
 from tallyhouse.operators.bands import step_function
 
-MAX_INLINE_BANDS = 100
+# The steps travel with every task, so their number is checked. A band makes two at most.
+MAX_RATE_STEPS = 200_000
 CENT = Decimal("0.01")
+SUMMED_RATE = "decimal(12,4)"
 UNROUNDED = "decimal(38,6)"
 
 Rate = Callable[[Column], Column]
@@ -35,11 +33,7 @@ def post_monthly(days: DataFrame, rates: DataFrame, period_end: date) -> DataFra
 
     ``days`` are the ``account_days`` before ``period_end``.
     """
-    if rate := _inline_rate(rates):
-        months = _post_by_fold(days, rate, period_end)
-    else:
-        months = _post_by_joins(split_by_month(intervals(days, day(period_end))), rates)
-    return months.select(ACCOUNT, F.col("period").alias("posting_month"), "interest_posted", "closing_balance")
+    return _post_by_fold(days, _summed_rate(rates), period_end)
 
 
 def compound_daily(days: DataFrame, rates: DataFrame, period_end: date) -> DataFrame:
@@ -47,33 +41,20 @@ def compound_daily(days: DataFrame, rates: DataFrame, period_end: date) -> DataF
 
     ``days`` are the ``account_days`` before ``period_end``.
     """
-    if rate := _inline_rate(rates):
-        return _compound_by_fold(days, rate, period_end)
-    return (
-        _post_by_joins(split_by_day(intervals(days, day(period_end))), rates)
-        .groupBy(ACCOUNT)
-        .agg(
-            F.count("*").alias("accrual_days"),
-            F.sum("interest_posted").cast(MONEY).alias("interest_total"),
-            F.max_by("closing_balance", "period").alias("closing_balance"),
-        )
-    )
+    return _compound_by_fold(days, _summed_rate(rates), period_end)
 
 
-def _inline_rate(rates: DataFrame) -> Rate | None:
-    """The summed rate of a balance's bands as an expression, or None if there are too many bands."""
-    bands = rates.limit(MAX_INLINE_BANDS + 1).collect()
-    if len(bands) > MAX_INLINE_BANDS:
-        return None
-    steps = Counter()
-    for band in bands:
-        if band.min_balance <= band.max_balance:
-            steps[Decimal(band.min_balance)] += band.interest_rate
-            steps[band.max_balance + CENT] -= band.interest_rate
-    edges = [F.lit(edge).cast(MONEY) for edge in sorted(steps)]
-    levels = accumulate((steps[edge] for edge in sorted(steps)), initial=Decimal(0))
-    summed_rates = [F.lit(level).cast("decimal(9,4)") for level in levels]
-    return lambda balance: step_function(balance, edges, summed_rates)
+def _summed_rate(rates: DataFrame) -> Rate:
+    """The summed rate of a balance's bands. It rises where a band starts and falls a cent after its end."""
+    rate = F.col("interest_rate")
+    rise = _record(edge=F.col("min_balance").cast(MONEY), change=rate)
+    fall = _record(edge=(F.col("max_balance") + CENT).cast(MONEY), change=-rate)
+    changes = rates.where("min_balance <= max_balance").select(F.inline(F.array(rise, fall)))
+    steps = changes.groupBy("edge").agg(F.sum("change").alias("change")).orderBy("edge").take(MAX_RATE_STEPS + 1)
+    if len(steps) > MAX_RATE_STEPS:
+        raise ValueError(f"The rate bands have more than {MAX_RATE_STEPS} distinct limits")
+    edges, levels = [step.edge for step in steps], list(accumulate((step.change for step in steps), initial=0))
+    return step_function(edges, MONEY, levels, SUMMED_RATE)
 
 
 def _record(**fields: Column) -> Column:
@@ -122,7 +103,6 @@ def _compound_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFram
 
 
 def _post_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFrame:
-    """``interest_posted`` and ``closing_balance`` per account and month, which is named ``period``."""
     nothing_accrued = F.lit(0).cast(UNROUNDED)
 
     # Spark copies the fold's state at every step, a list element by element but text in one go.
@@ -158,35 +138,8 @@ def _post_by_fold(days: DataFrame, rate: Rate, period_end: date) -> DataFrame:
         .select(ACCOUNT, "opened", postings)
         .select(
             ACCOUNT,
-            month_start(F.col("month")).alias("period"),
+            month_start(F.col("month")).alias("posting_month"),
             amounts[0].alias("interest_posted"),
             amounts[1].alias("closing_balance"),
         )
     )
-
-
-def _post_by_joins(pieces: DataFrame, rates: DataFrame) -> DataFrame:
-    """Like ``_post_by_fold``, for intervals split by period and any number of bands: one stored step per period."""
-    scratch = Scratch(pieces.sparkSession)
-    pieces = scratch.store(pieces.select(ACCOUNT, DATE, "period", "running_total", "days"))
-    nothing = F.lit(0).cast(MONEY)
-    interest = F.coalesce(F.round(earned("days", "balance"), 2).cast(MONEY), nothing)
-
-    def post(due: DataFrame, earlier: DataFrame) -> DataFrame:
-        earlier = earlier.select(F.col(ACCOUNT).alias("_account"), "posted")
-        due = due.join(earlier, F.col(ACCOUNT).eqNullSafe(F.col("_account")), "left")
-        due = due.withColumn("balance", F.col("running_total") + F.coalesce("posted", nothing))
-        return (
-            with_rates(due, rates, "left", "balance")
-            .groupBy(ACCOUNT, "period")
-            .agg(
-                interest.alias("interest_posted"),
-                (F.max_by("balance", DATE) + interest).cast(MONEY).alias("closing_balance"),
-                (F.coalesce(F.max("posted"), nothing) + interest).cast(MONEY).alias("posted"),
-            )
-        )
-
-    steps = [post(pieces.limit(0), pieces.limit(0).withColumn("posted", nothing))]
-    for (period,) in sorted(pieces.select("period").distinct().collect()):
-        steps.append(scratch.store(post(pieces.where(F.col("period") == period), steps[-1])))
-    return reduce(DataFrame.unionByName, steps)

@@ -13,14 +13,14 @@ from tallyhouse.models.ledger import ACCOUNT, DATE, MONEY, in_time_order, split_
 from tallyhouse.operators.bands import join_bands
 
 
-def with_rates(spans: DataFrame, rates: DataFrame, how: str = "inner", balance: str = "running_total") -> DataFrame:
+def with_rates(spans: DataFrame, rates: DataFrame, how: str = "inner") -> DataFrame:
     """Each span once for every band that its balance lies in."""
-    return join_bands(spans, rates, balance, "min_balance", "max_balance", how)
+    return join_bands(spans, rates, "running_total", "min_balance", "max_balance", how)
 
 
-def earned(days: str = "difference_days", balance: str = "running_total") -> Column:
+def earned(days: str = "difference_days") -> Column:
     """Aggregate: balance times days times rate; null if no row has a rate."""
-    return F.sum(F.col(balance) * F.col(days) * F.col("interest_rate"))
+    return F.sum(F.col("running_total") * F.col(days) * F.col("interest_rate"))
 
 
 def per_account(spans: DataFrame, rates: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import row_salt
+from tallyhouse.session import shuffle_partitions
+
 MAX_BROADCAST_BANDS = 500
+MAX_BAND_COPIES = 10_000_000
 
 
 def join_bands(rows: DataFrame, bands: DataFrame, value: str, low: str, high: str, how: str = "inner") -> DataFrame:
@@ -16,7 +20,8 @@ def join_bands(rows: DataFrame, bands: DataFrame, value: str, low: str, high: st
 
     A bare range condition would compare every row with every band. Instead the number line is cut
     into cells on a logarithmic scale and each band is listed under the cells it touches, which
-    makes this a hash join. The bands are counted first: a few are broadcast, more are shuffled.
+    makes this a hash join. The bands are counted first: a few are broadcast. More are shuffled, in
+    salted copies, so that a value that many rows share does not send them all to one task.
     """
     band_count = bands.count()
     resolution = max(1, math.isqrt(band_count))
@@ -26,17 +31,28 @@ def join_bands(rows: DataFrame, bands: DataFrame, value: str, low: str, high: st
         return F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution)
 
     cells = bands.withColumn("_cell", F.explode(F.sequence(cell(low), cell(high))))
-    if band_count <= MAX_BROADCAST_BANDS:
-        cells = F.broadcast(cells)
     matches = (cell(value) == F.col("_cell")) & F.col(value).between(F.col(low), F.col(high))
-    return rows.join(cells, matches, how).drop("_cell")
+    if band_count <= MAX_BROADCAST_BANDS:
+        return rows.join(F.broadcast(cells), matches, how).drop("_cell")
+    salts = max(1, min(shuffle_partitions(rows.sparkSession), MAX_BAND_COPIES // band_count))
+    copies = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.join(copies, matches & (row_salt(rows, salts) == F.col("_salt")), how).drop("_cell", "_salt")
+
+
+def step_function(edges: Sequence, edge_type: str, levels: Sequence, level_type: str) -> Callable[[Column], Column]:
+    """Maps a value to ``levels[i]``, where ``i`` counts the ascending ``edges`` at or below it, by bisection."""
+    edge_array, level_array = _constant_array(edges, edge_type), _constant_array(levels, level_type)
+    strides = _constant_array([2**bit for bit in reversed(range(len(edges).bit_length()))], "int")
+
+    def level(value: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at(edge_array, passed + stride) <= value, passed + stride).otherwise(passed)
+
+        return level_array[F.aggregate(strides, F.lit(0), advance)]
+
+    return level
 
 
-def step_function(value: Column, edges: Sequence[Column], levels: Sequence[Column]) -> Column:
-    """``levels[i]``, where ``i`` counts the ascending ``edges`` at or below ``value``, by bisection."""
-    if not edges:
-        return levels[0]
-    middle = len(edges) // 2
-    below = step_function(value, edges[:middle], levels[: middle + 1])
-    above = step_function(value, edges[middle + 1 :], levels[middle + 1 :])
-    return F.when(value < edges[middle], below).otherwise(above)
+def _constant_array(numbers: Sequence, kind: str) -> Column:
+    """One literal for all the numbers, so that the plan does not grow with them."""
+    return (F.split(F.lit(" ".join(map(str, numbers))), " ") if numbers else F.array()).cast(f"array<{kind}>")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.quoting import quoted, unused_name
@@ -45,21 +45,36 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     return rows.where(~is_hot).join(lookup, key, how).unionByName(in_place)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """An inner or left join that computes each input once and deals the ``hot`` keys over all tasks.
+def lookup_join_text(rows: str, lookup: str, key: str) -> str:
+    """An inner ``lookup_join`` of two relations in SQL, for views: it probes for hot keys whenever it is read."""
+    return f"""
+        WITH hot AS (
+            SELECT {key}, count(*) AS hits FROM {rows} TABLESAMPLE ({100 * PROBE_FRACTION} PERCENT) REPEATABLE (0)
+            GROUP BY {key} HAVING hits >= {MIN_PROBE_HITS} ORDER BY hits DESC, {key} LIMIT {MAX_HOT_KEYS}
+        ),
+        hot_lookup AS (SELECT /*+ BROADCAST(hot) */ * FROM {lookup} SEMI JOIN hot USING ({key})),
+        other_rows AS (SELECT /*+ BROADCAST(hot) */ * FROM {rows} ANTI JOIN hot USING ({key}))
+        SELECT * FROM other_rows JOIN {lookup} USING ({key})
+        UNION ALL
+        SELECT /*+ BROADCAST(hot_lookup) */ * FROM {rows} JOIN hot_lookup USING ({key})"""
 
-    The salt is a hash of the row, so a task that is run again deals its rows as it did before.
-    """
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+    """An inner or left join that computes each input once and deals the ``hot`` keys over all tasks."""
     if not hot:
         return rows.join(lookup, key, how)
     salts, salt = shuffle_partitions(rows.sparkSession), unused_name("salt", rows, lookup)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    row_hash = F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "map<" not in kind])
-    dealt = rows.withColumn(salt, F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, salts)).otherwise(0))
+    dealt = rows.withColumn(salt, F.when(is_hot | F.col(key).isNull(), row_salt(rows, salts)).otherwise(0))
     copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copies, [key, salt], how).drop(salt)
 
 
+def row_salt(rows: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` from a row's values, so that a task that is run again deals its rows as before."""
+    return F.pmod(F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "map<" not in kind]), salts)
+
+
 def is_few(stored: DataFrame) -> bool:
     """Whether a stored table of short rows has few enough of them to be broadcast."""
     return stored.count() <= MAX_BROADCAST_ROWS

@@ -1,8 +1,10 @@
 """Helpers for comparing DataFrames with expected rows and with DuckDB."""
 
+import io
 import math
+import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -84,6 +86,25 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def jobs_run_by(spark, action):
+    """How many Spark jobs a function starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def crash_once(monkeypatch, owner, method, when):
     """Make a method raise in place of its first call on an object for which ``when`` holds."""
     original, crashed = getattr(owner, method), []

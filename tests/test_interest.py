@@ -7,13 +7,12 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tallyhouse.models import compounding
 from tallyhouse.operators.bands import MAX_BROADCAST_BANDS, join_bands
 from tallyhouse.plans import interest
 from tallyhouse.plans.interest_sql import COMPUTED_INTEREST_SQL
 from tallyhouse.plans.ledger import balance_intervals, date_spine
 from tests.odd_tables import RATES
-from tests.support import assert_matches_sql, bag, frame, query
+from tests.support import assert_matches_sql, bag, frame, jobs_run_by, query
 
 BANDS = [(1, 0, 499, Decimal("0.01")), (2, 500, 999, Decimal("0.02")), (3, 1000, 5000, Decimal("0.05"))]
 
@@ -93,7 +92,7 @@ def test_compounding_matches_a_daily_walk(spark, any_tables, job, expected):
     assert bag(job(spark, any_tables)) == bag(expected(transactions, rates, date(2024, 4, 1)))
 
 
-@pytest.mark.parametrize("extra_bands", [0, compounding.MAX_INLINE_BANDS])
+@pytest.mark.parametrize("extra_bands", [0, 100, 1_000])
 @pytest.mark.parametrize(("job", "expected"), COMPOUNDING)
 def test_compounding_with_few_and_many_bands_ending_mid_month(spark, job, expected, extra_bands):
     rates = RATES + [(100 + step, step * 10, step * 10 + 14, Decimal("0.0007")) for step in range(extra_bands)]
@@ -107,6 +106,16 @@ def test_compounding_with_few_and_many_bands_ending_mid_month(spark, job, expect
     assert [kind for _, kind in result.dtypes[2:]] == ["decimal(28,2)"] * 2
 
 
+@pytest.mark.parametrize(("job", "expected"), COMPOUNDING)
+def test_the_number_of_bands_does_not_change_the_number_of_jobs(spark, job, expected):
+    def jobs_with(count):
+        rates = [(step, step * 10, step * 10 + 14, Decimal("0.0007")) for step in range(count)]
+        tables = source(spark, [(1, date(2024, 1, 1), "25")], rates)
+        return jobs_run_by(spark, lambda: job(spark, tables).collect())
+
+    assert jobs_with(6) == jobs_with(101) == jobs_with(1_000)
+
+
 @pytest.mark.parametrize(("job", "expected"), COMPOUNDING)
 def test_compounding_without_any_band(spark, job, expected):
     tables = source(spark, [(1, march(30), "5")], rates=[])
