@@ -11,15 +11,16 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import all_jobs
+from tallyhouse.jobs import all_jobs, all_trials
 from tallyhouse.operators.checks import ChecksFailed, require_pass
 from tallyhouse.plans.customers import ChangeWindow
+from tallyhouse.plans.quality import Watched
 from tallyhouse.session import build_session
 from tallyhouse.sinks.warehouse import open_target
 
-VERDICT_JOBS = ("order_mart_checks", "source_check_report", "check_freshness", "source_freshness")
+VERDICT_JOBS = ("order_mart_checks", "source_check_report", "source_freshness")
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _MOMENT = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"}
@@ -37,6 +38,8 @@ OPTION_FORMS = {
     datetime | None: _MOMENT,
     timedelta: {"type": lambda days: timedelta(days=float(days)), "metavar": "DAYS"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
+    Sequence[Watched]: {"type": Watched.parse, "nargs": "+", "metavar": "NAME[:COLUMN[:WARN_HOURS:ERROR_HOURS]]"},
     ChangeWindow: {**_MOMENT, "nargs": 2},
     ChangeWindow | None: {**_MOMENT, "nargs": 2},
 }
@@ -45,7 +48,7 @@ OPTION_FORMS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
-    jobs = all_jobs()
+    jobs = all_jobs() | {"rehearse": rehearse}
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
@@ -66,6 +69,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def rehearse(spark: SparkSession, source: str, *, name: str) -> DataFrame:
+    """Play a job through from nothing in a trial warehouse, with sample days and ids."""
+    return all_trials()[name](spark, source)
+
+
 def _run(job: Callable, target: str | None, options: dict) -> DataFrame:
     """Run a job. Given a target, one that publishes nothing itself has its result stored under its name."""
     spark = build_session()
@@ -76,12 +84,15 @@ def _run(job: Callable, target: str | None, options: dict) -> DataFrame:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("source", help="folder of raw tables as <name>.parquet, or catalog:<database>")
-    command.add_argument("--target", help="warehouse folder to publish to; leave it out for a trial run")
+    parameters = inspect.signature(job, eval_str=True).parameters
+    required = {name for name, parameter in parameters.items() if parameter.default is parameter.empty}
+    if "source" in parameters:
+        command.add_argument("source", help="folder of raw tables as <name>.parquet, or catalog:<database>")
+    command.add_argument("--target", required="target" in required, help="warehouse folder; without one, a trial run")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-    for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
+    for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in OPTION_FORMS:
             option, form = f"--{name.replace('_', '-')}", OPTION_FORMS[parameter.annotation]
             values = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
-            note = f"default: {', '.join(map(str, values))}"
-            command.add_argument(option, default=parameter.default, help=note, **form)
+            default = {"default": parameter.default, "help": f"default: {', '.join(map(str, values))}"}
+            command.add_argument(option, **form, **({"required": True} if name in required else default))

@@ -5,21 +5,33 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tallyhouse import plans, streaming
+from tallyhouse import plans, rehearsals, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that need only a session and a source."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if required == ["spark", "source"] and not name.startswith("_"):
-                    jobs[name] = function
-    return dict(sorted(jobs.items()))
+    """The public functions of ``plans`` and ``streaming`` that take a session and a source, a target or both."""
+    names = [
+        found.name
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return dict(sorted(job for name in names for job in _jobs_in(importlib.import_module(name))))
+
+
+def all_trials() -> dict[str, Callable[..., DataFrame]]:
+    """What runs from a source alone: the rehearsals, and the jobs that need none."""
+    return dict(sorted((all_jobs() | dict(_jobs_in(rehearsals))).items()))
+
+
+def _jobs_in(module: ModuleType) -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        positional = " ".join(parameter.name for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and positional in ("spark source", "spark target", "spark source target"):
+            yield name, function

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.changes import change_time, merge_batch, newest_per_key, unpack, version
 from tallyhouse.operators.ordering import with_next_value, with_quantile_block
-from tallyhouse.operators.skew import hot_keys, lookup_join
+from tallyhouse.operators.skew import hot_keys, salted_join
 
 RAW_KEY = "c_customer_sk"
 RAW_ADDRESS_KEY = "ca_address_sk"
@@ -51,7 +51,7 @@ def as_dimension(customers: DataFrame) -> DataFrame:
 def with_address(customers: DataFrame, addresses: DataFrame, hot_addresses: Sequence, how: str = "left") -> DataFrame:
     """Raw customer rows with the address they point at, if ``addresses``, one row per key, has it."""
     places = addresses.withColumnsRenamed(ADDRESS_NAMES).withColumn(ADDRESS_POINTER, F.col(ADDRESS_KEY))
-    joined = lookup_join(customers.withColumnsRenamed(CUSTOMER_NAMES), places, ADDRESS_POINTER, hot_addresses, how)
+    joined = salted_join(customers.withColumnsRenamed(CUSTOMER_NAMES), places, ADDRESS_POINTER, hot_addresses, how)
     groups = (CUSTOMER_COLUMNS, ADDRESS_COLUMNS, CUSTOMER_STAMPS, ADDRESS_STAMPS)
     return joined.select([name for names in groups for name in names.values()])
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.operators.changes import touched_by
-from tallyhouse.operators.skew import hot_keys, lookup_join
+from tallyhouse.functions.keys import surrogate_key, surrogate_key_text
+from tallyhouse.operators.skew import lookup_join_text
 
 # The warehouse's names for the raw order and order line columns.
 ORDER_COLUMNS = {
@@ -34,6 +33,15 @@ LINE_KEY = ("order_key", "line_number")
 ITEM_COLUMNS = ("part_key", "line_number", "extended_price", "order_key", "customer_key", "order_date")
 GROSS_SALES = "gross_item_sales_amount"
 
+# Prices are doubles, whose sum depends on their order. Whole numbers add up exactly, at a fraction of
+# a wide decimal's cost, so an order's total is the same however its lines are partitioned or batched.
+PRICE_PARTS = {
+    "units": "rint(extended_price)",
+    "billionths": "nanvl(rint((extended_price - rint(extended_price)) * 1e9), 0)",
+}
+_TOTAL = f"sum({{}}) + sum({{}}) / 1e9 AS {GROSS_SALES}"
+GROSS_SALES_TEXT = _TOTAL.format(*PRICE_PARTS.values())
+
 
 def stage_orders(raw_orders: DataFrame) -> DataFrame:
     """Raw orders under the warehouse's column names."""
@@ -47,17 +55,29 @@ def stage_lines(raw_lines: DataFrame) -> DataFrame:
 
 
 def items(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line with the customer and date of its order. Lines without an order drop out.
+    """Each line with the customer and date of its order. Lines without an order drop out."""
+    return orders.sparkSession.sql(items_text("{orders}", "{lines}"), orders=orders, lines=lines)
 
-    The line key is hashed after the join: carried through it, it would triple the shuffle.
-    """
-    joined = lookup_join(lines, orders, "order_key", hot_keys(lines, "order_key"))
-    return joined.select(surrogate_key(LINE_KEY).alias("order_item_key"), *ITEM_COLUMNS)
+
+def items_text(orders: str, lines: str) -> str:
+    """``items`` in SQL. The line key is hashed after the join: carried through it, it would triple the shuffle."""
+    columns = f"{surrogate_key_text(LINE_KEY)} AS order_item_key, {', '.join(ITEM_COLUMNS)}"
+    return f"SELECT {columns} FROM ({lookup_join_text(lines, orders, 'order_key')})"
 
 
 def line_totals(lines: DataFrame, *measures: Column) -> DataFrame:
     """Per order key, the prices before discount and tax (null if all are), and any other measures."""
-    return lines.groupBy("order_key").agg(F.sum("extended_price").alias(GROSS_SALES), *measures)
+    return lines.groupBy("order_key").agg(F.expr(GROSS_SALES_TEXT), *measures)
+
+
+def price_sums(lines: DataFrame) -> DataFrame:
+    """Per order key, the sums of the ``PRICE_PARTS``, which several deliveries can add up without rounding."""
+    return lines.groupBy("order_key").agg(*[F.expr(f"sum({part}) AS {name}") for name, part in PRICE_PARTS.items()])
+
+
+def totals_of_sums(sums: DataFrame) -> DataFrame:
+    """``line_totals`` from the ``price_sums`` of any number of deliveries."""
+    return sums.groupBy("order_key").agg(F.expr(_TOTAL.format(*PRICE_PARTS)))
 
 
 def discount_total() -> Column:
@@ -74,13 +94,6 @@ def facts(orders: DataFrame, lines: DataFrame, *measures: Column) -> DataFrame:
     return orders.join(line_totals(lines, *measures), "order_key")
 
 
-def facts_with_new_lines(stored_facts: DataFrame, orders: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """The facts of the orders in ``new_lines``. Old lines are not read: the stored total stands for them."""
-    old_totals = touched_by(stored_facts, new_lines, "order_key").select("order_key", GROSS_SALES)
-    amounts = new_lines.select("order_key", "extended_price").union(old_totals)
-    return facts(touched_by(orders, new_lines, "order_key"), amounts)
-
-
 def shared_line_keys(lines: DataFrame) -> DataFrame:
     """Line keys that several lines share. Only these few are hashed, after the shuffle."""
     shared = lines.groupBy(*LINE_KEY).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)

@@ -34,8 +34,8 @@ def judge_transactions(ledger: DataFrame, customers: DataFrame, scratch: Scratch
     return flagged.select(*rows.columns, outcome.alias("outcome"))
 
 
-def failure_counts(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Partial counts of rows and failures, to be summed per date.
+def failure_counts(transactions: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """Partial counts of rows and failures, to be summed per date. ``customer_ids`` is one column without repeats.
 
     Rows are counted per day and account first, so a busy account is looked up once per day.
     """
@@ -45,7 +45,7 @@ def failure_counts(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_if(F.col("amount").isNull()).alias("null_amounts"),
         F.count_if(_has_bad_type()).alias("bad_types"),
     )
-    looked_up = counts.join(customers.select("customerid").distinct(), F.col(ACCOUNT) == F.col("customerid"), "left")
+    looked_up = counts.join(customer_ids.toDF("customerid"), F.col(ACCOUNT) == F.col("customerid"), "left")
     orphan_rows = F.when(F.col(ACCOUNT).isNotNull() & F.col("customerid").isNull(), F.col("row_count")).otherwise(0)
     return looked_up.withColumn("orphan_rows", orphan_rows).drop(ACCOUNT, "customerid")
 

@@ -5,8 +5,10 @@ A row's change time is its ``update_dt`` or, in a first version, its ``load_dt``
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ UPDATED = "update_dt"
 # The high-water mark of a table without any stamped row.
 EMPTY_MARK = datetime(1900, 1, 1)
 
+# A batch's keys are described by at most about this many ranges.
+KEY_RANGE_CELLS = 64
+
 
 def change_time() -> Column:
     """When a row last changed; null if it has neither stamp."""
@@ -97,6 +102,29 @@ def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
     return newest.select([name if name == key else f"newest.{name}" for name in rows.columns])
 
 
+def key_ranges(batch: DataFrame, key: str) -> Callable[[str], Column]:
+    """A filter, for any column, that passes the batch's integer keys and little else.
+
+    It is a few ranges that reach the Parquet reader, which then skips most files of a table stored
+    in key order. A stray key gets a range of its own instead of widening another.
+    """
+    lowest, highest, nulls = batch.agg(F.min(key), F.max(key), F.count_if(F.col(key).isNull())).first()
+    ranges = [] if lowest is None else [[lowest, highest]]
+    if ranges and (width := (highest - lowest) // KEY_RANGE_CELLS):
+        cells = batch.dropna(subset=key).groupBy(F.floor(F.col(key) / width)).agg(F.min(key), F.max(key)).collect()
+        ranges = [[lowest, lowest]]
+        for _, low, high in sorted(cells):
+            if low - ranges[-1][1] > width:
+                ranges.append([low, high])
+            ranges[-1][1] = high
+
+    def covers(column: str) -> Column:
+        value = F.col(column)
+        return reduce(operator.or_, (value.between(*own) for own in ranges), value.isNull() & F.lit(nulls > 0))
+
+    return covers
+
+
 def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key occurs in the batch.
 

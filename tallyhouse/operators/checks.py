@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-PASS, WARN, ERROR = "pass", "warn", "error"
+PASS, WARN, ERROR, MISSING = "pass", "warn", "error", "missing"
 
 
 class ChecksFailed(Exception):
@@ -139,13 +139,13 @@ def report(verdicts: Iterable[DataFrame]) -> DataFrame:
 
 
 def log_failures(verdicts: DataFrame) -> list[str]:
-    """Log each test that did not pass, named by the first column, and return those in error."""
+    """Log each test that did not pass, named by the first column, and return those in error or missing."""
     failed = []
     for verdict in verdicts.collect():
         if verdict.status != PASS:
             details = ", ".join(f"{name}={value}" for name, value in verdict.asDict().items())
-            log.log(logging.ERROR if verdict.status == ERROR else logging.WARNING, "%s", details)
-        if verdict.status == ERROR:
+            log.log(logging.WARNING if verdict.status == WARN else logging.ERROR, "%s", details)
+        if verdict.status in (ERROR, MISSING):
             failed.append(verdict[0])
     return failed
 

@@ -26,10 +26,10 @@ class FreshnessRule:
         return F.when(age <= F.lit(self.warn_after), PASS).when(age <= F.lit(self.error_after), WARN).otherwise(ERROR)
 
 
-def freshness(rows: DataFrame, rule: FreshnessRule, as_of: datetime | None = None) -> DataFrame:
+def freshness(rows: DataFrame, rule: FreshnessRule, as_of: datetime | None = None, column: str = LOADED) -> DataFrame:
     """The newest load time, its age at ``as_of`` (by default the present), and the verdict."""
     age = (F.localtimestamp() if as_of is None else timestamp(as_of)) - F.col("max_load_dt")
-    newest = rows.agg(F.max(LOADED).alias("max_load_dt"))
+    newest = rows.agg(F.max(column).cast("timestamp_ntz").alias("max_load_dt"))
     return newest.withColumns({"age_seconds": whole_seconds(age), "status": rule.status(age)})
 
 

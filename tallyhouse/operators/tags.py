@@ -1,8 +1,9 @@
 """Tags that mark columns as personal data, and masking by tag.
 
 A tag lives in its column's metadata, which Parquet stores in every file and views pass on, so
-rows never exist without their tags. Tags and masks are no access control: they are for making
-copies that are safe to share.
+rows never exist without their tags. SQL can give a column no metadata but a comment, so a lasting
+view spells its tags there. Tags and masks are no access control: they are for making copies that
+are safe to share.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.masking import Policy, mask_characters, withhold
-from tallyhouse.functions.quoting import quoted
+from tallyhouse.functions.quoting import quoted, sql_text
 
 TAG_NAME, TAG_VALUE = "tag_name", "tag_value"
 
 # The value that every tag carries.
 PII = "PII"
+TAG_COMMENT = f"{PII} tag: "
 
 # How the tag catalog names a relation.
 RELATION = ("object_database", "object_schema", "object_name")
@@ -30,7 +32,14 @@ Tags = Mapping[str, str]
 
 def tags_of(schema: StructType) -> dict[str, str]:
     """The tag names in a schema, by column."""
-    return {field.name: field.metadata[TAG_NAME] for field in schema if TAG_NAME in field.metadata}
+    tags = {field.name: field.metadata.get(TAG_NAME, _commented_tag(field)) for field in schema}
+    return {column: tag for column, tag in tags.items() if tag is not None}
+
+
+def tag_comments(columns: Sequence[str], tags: Tags) -> str:
+    """The column list of a view definition that gives these columns their tags."""
+    comments = {column.lower(): f" COMMENT {sql_text(TAG_COMMENT + tag)}" for column, tag in tags.items()}
+    return f"({', '.join(quoted(name) + comments.get(name.lower(), '') for name in columns)})"
 
 
 def with_tags(rows: DataFrame, tags: Tags) -> DataFrame:
@@ -38,7 +47,8 @@ def with_tags(rows: DataFrame, tags: Tags) -> DataFrame:
     wanted = {column.lower(): tag for column, tag in tags.items()}
 
     def retagged(field: StructField) -> Column:
-        metadata = {key: value for key, value in field.metadata.items() if key not in (TAG_NAME, TAG_VALUE)}
+        stale = (TAG_NAME, TAG_VALUE, "comment") if _commented_tag(field) else (TAG_NAME, TAG_VALUE)
+        metadata = {key: value for key, value in field.metadata.items() if key not in stale}
         if field.name.lower() in wanted:
             metadata |= {TAG_NAME: wanted[field.name.lower()], TAG_VALUE: PII}
         return F.col(quoted(field.name)).alias(field.name, metadata=metadata)
@@ -51,25 +61,29 @@ def mask_tagged(rows: DataFrame, policies: Mapping[str, Policy] | None = None) -
 
     A tag without a policy is never left clear: text keeps only its shape, and other types become null.
     """
+    tags = tags_of(rows.schema)
 
     def masked(field: StructField) -> Column:
         column = F.col(quoted(field.name))
-        if TAG_NAME not in field.metadata:
+        if field.name not in tags:
             return column
         fallback = mask_characters if isinstance(field.dataType, StringType) else withhold
-        policy = (policies or {}).get(field.metadata[TAG_NAME], fallback)
+        policy = (policies or {}).get(tags[field.name], fallback)
         return policy(column).alias(field.name, metadata=field.metadata)
 
     return rows.select([masked(field) for field in rows.schema])
 
 
-def describe_tags(rows: DataFrame) -> DataFrame:
-    """One row per column, with its tag and its number of non-null values."""
+def describe_tags(rows: DataFrame, *measures: Column) -> DataFrame:
+    """One row per column, with its tag, any aggregates of the whole table, and its number of non-null values."""
+    tags = tags_of(rows.schema)
     columns = [
         F.struct(
             F.lit(field.name.lower()).alias("column_name"),
-            *[F.lit(field.metadata.get(key)).cast("string").alias(key) for key in (TAG_NAME, TAG_VALUE)],
-            F.count(field.name).alias("filled_rows"),
+            F.lit(tags.get(field.name)).cast("string").alias(TAG_NAME),
+            F.lit(PII if field.name in tags else None).cast("string").alias(TAG_VALUE),
+            *measures,
+            F.count(quoted(field.name)).alias("filled_rows"),
         )
         for field in rows.schema
     ]
@@ -113,6 +127,11 @@ def conflicting_tags(catalog: DataFrame) -> DataFrame:
     return counted.where(F.col("tag_count") > 1)
 
 
+def _commented_tag(field: StructField) -> str | None:
+    comment = field.metadata.get("comment", "")
+    return comment.removeprefix(TAG_COMMENT) if comment.startswith(TAG_COMMENT) else None
+
+
 def _entries(catalog: DataFrame, relation: str) -> DataFrame:
     entries = catalog.where(F.col("column_name").isNotNull())
     for column, name in zip(RELATION, relation.upper().split("."), strict=True):

@@ -1,5 +1,6 @@
 """Runnable jobs. Each takes a session and a source, and returns its result as a DataFrame.
 
-A job that publishes also takes a target; without one it writes to a new trial warehouse. Beside
-each module of jobs, a ``_sql`` module states their results in plain SQL, which the tests compare.
+A job that publishes also takes a target; without one it writes to a new trial warehouse. One that
+only looks after stored tables takes a target and no source. Beside each module of jobs, a ``_sql``
+module states in plain SQL what they or their ``rehearsals`` return. Only the tests use those.
 """

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import run_date
-from tallyhouse.models.customers import dimension_batch
 from tallyhouse.models.ledger import PERIOD_END
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans import customers, governance, interest, orders, publishing
-from tallyhouse.plans.customers import DIMENSION, DIMENSION_WITH_ADDRESSES, RUN_DAY, ChangeWindow
+from tallyhouse.plans.customers import DIMENSION, DIMENSION_WITH_ADDRESSES, ChangeWindow
 from tallyhouse.sinks.warehouse import Target, Warehouse, open_target
 from tallyhouse.sources.tables import Source, read_source, read_sources
 
@@ -59,7 +58,7 @@ def warehouse_incremental_run(
     source: Source,
     target: Target = None,
     *,
-    day: date = RUN_DAY,
+    day: date,
     window: ChangeWindow | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
@@ -117,11 +116,10 @@ def _build_customers(warehouse: Warehouse, source: Source, day: date | None) ->
     details = publishing.customer_details(spark, source, warehouse)
     if day:
         return {"customer_details": details} | _run_incremental(warehouse, source, day)
-    dimension = dimension_batch(read_source(spark, source, "customer_data"))
     return {
         "customer_details": details,
         RUN_LOG: warehouse.table(RUN_LOG).replace(publishing.run_log_rows(details, incremental=False)).read(),
-        DIMENSION: warehouse.table(DIMENSION).replace(dimension).read(),
+        DIMENSION: customers.customer_daily_full_refresh(spark, source, warehouse),
         DIMENSION_WITH_ADDRESSES: customers.customer_address_full_refresh(spark, source, warehouse),
     }
 

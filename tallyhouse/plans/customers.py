@@ -4,12 +4,12 @@ The ``load_*`` functions are single runs, to be called by a scheduler. A run tha
 loads everything it is given. Later runs merge by customer key: the batch's newest row replaces
 the stored one whole, even if that is newer, and rows without a key are always added.
 
-The jobs around them first bring a missing table to where it stood at ``first_load_before``.
+The jobs around them first bring a missing table to where it stood before the run.
 """
 
 from __future__ import annotations
 
-import logging
+import re
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from tallyhouse.operators.changes import (
     changed_with_lookback,
     high_water_mark,
     loaded_before,
+    touched_by,
     upsert,
 )
 from tallyhouse.operators.skew import rebalanced
@@ -35,19 +36,16 @@ from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source, read_sources
 
-log = logging.getLogger(__name__)
-
 DIMENSION = "customer_daily_load"
 DIMENSION_WITH_ADDRESSES = "customer_address_load"
 
 # A closed range of change times: both ends are included.
 ChangeWindow = tuple[datetime, datetime]
 
-# The run parameters that jobs use unless they are given others.
-RUN_DAY = date(2024, 3, 31)
+# The periods that the audits look at unless they are given others.
 WINDOW = (datetime(2024, 3, 25), datetime(2024, 4, 1))
-FIRST_LOAD_BEFORE = date(2024, 3, 25)
 BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY = date(2024, 3, 27), date(2024, 4, 2)
+
 LOOKBACK = timedelta(days=2)
 
 
@@ -55,30 +53,33 @@ def load_day(table: Table, customers: DataFrame, day: date, run_id: str | None =
     """Merge the customers changed on one calendar day, whenever they were loaded."""
     if table.exists():
         customers = changed_on(customers, day)
-    return table.merge(model.dimension_batch(customers), [KEY], run_id=run_id)
+    return table.merge(model.dimension_batch(customers), [KEY], unique=True, run_id=run_id)
 
 
 def load_days(table: Table, customers: DataFrame, first_day: date, last_day: date) -> Table:
-    """Merge a range of days in order, starting after the last of them that has already been merged.
+    """Merge, in order, those days of a range that have not been merged yet.
+
+    A day that fills a gap takes along what the merged days after it did to its customers, so the
+    table ends as if all days had come in order, wherever the job is stopped.
 
     A missing table is first loaded with the rows that arrived before ``first_day``. The source is
     scanned once for all the days, into files from which each day reads only its own.
     """
     if not table.exists():
         table.replace(model.dimension_batch(loaded_before(customers, first_day)))
-    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
-    merged = {day for day in days if table.has_run(day.isoformat())}
-    due = [day for day in days if day > max(merged, default=date.min)]
-    if overtaken := [str(day) for day in days if day not in merged and day not in due]:
-        log.warning("Not merging %s, which would overwrite later days; a full refresh covers them", overtaken)
+    merged = {date.fromisoformat(run_id) for run_id in table.run_ids() if re.fullmatch(r"\d{4}-\d\d-\d\d", run_id)}
+    due = sorted({first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)} - merged)
     if not due:
         table.publish()
         return table
     with Scratch(table.spark) as scratch:
-        changes = changed_on(customers, due[0], due[-1]).withColumn("day", change_time().cast("date"))
+        changes = changed_on(customers, due[0], max(merged.union(due))).withColumn("day", change_time().cast("date"))
         changes = scratch.store(rebalanced(changes, "day"))
         for day in due:
-            load_day(table, changes.where(F.col("day") == day).drop("day"), day, run_id=day.isoformat())
+            batch = changes.where(F.col("day") == day)
+            if later := sorted(other for other in merged if other > day):
+                batch = batch.unionByName(touched_by(changes.where(F.col("day").isin(later)), batch, model.RAW_KEY))
+            table.merge(model.dimension_batch(batch.drop("day")), [KEY], unique=True, run_id=day.isoformat())
     return table
 
 
@@ -86,7 +87,7 @@ def load_since_mark(table: Table, customers: DataFrame) -> Table:
     """Merge the customers changed after the table's latest change. Rows that arrive late are missed."""
     if table.exists():
         customers = changed_after(customers, high_water_mark(table.read(), "customer_update_dt", "customer_load_dt"))
-    return table.merge(model.dimension_batch(customers), [KEY])
+    return table.merge(model.dimension_batch(customers), [KEY], unique=True)
 
 
 def load_window(
@@ -99,7 +100,7 @@ def load_window(
     """
     if table.exists():
         customers, addresses = changed_between(customers, *window), changed_between(addresses, *window)
-    return table.merge(model.address_batch(customers, addresses), [KEY], run_id=run_id)
+    return table.merge(model.address_batch(customers, addresses), [KEY], unique=True, run_id=run_id)
 
 
 def load_affected(table: Table, customers: DataFrame, addresses: DataFrame, window: ChangeWindow, run_no: int) -> Table:
@@ -107,7 +108,7 @@ def load_affected(table: Table, customers: DataFrame, addresses: DataFrame, wind
     pairs = model.current_pairs(customers, addresses)
     if table.exists():
         pairs = model.changed_on_either_side(pairs, *window)
-    return table.merge(pairs.withColumn("last_run", F.lit(run_no)), [KEY])
+    return table.merge(pairs.withColumn("last_run", F.lit(run_no)), [KEY], unique=True)
 
 
 def load_with_lookback(table: Table, customers: DataFrame, addresses: DataFrame, lookback: timedelta) -> Table:
@@ -115,47 +116,46 @@ def load_with_lookback(table: Table, customers: DataFrame, addresses: DataFrame,
     if table.exists():
         mark = high_water_mark(table.read(), "address_update_dt", "address_load_dt")
         customers = changed_with_lookback(customers, mark, lookback)
-    return table.merge(model.address_batch(customers, addresses), [KEY])
+    return table.merge(model.address_batch(customers, addresses), [KEY], unique=True)
 
 
-def customer_daily_load(
-    spark: SparkSession, source: Source, target: Target = None, *, day: date = RUN_DAY
-) -> DataFrame:
-    """Merge one day's changes into the customer dimension, first loading earlier rows if it is missing."""
+def customer_daily_load(spark: SparkSession, source: Source, target: Target = None, *, day: date) -> DataFrame:
+    """Merge one day's changes into the customer dimension, first loading earlier rows if it is missing.
+
+    Replaying a day merges its keyed rows again, but does not add its rows without a key a second time.
+    """
     table, customers = open_target(spark, target).table(DIMENSION), _customers(spark, source)
     if not table.exists():
         load_day(table, loaded_before(customers, day), day)
-    return load_day(table, customers, day).read()
+    if table.has_run(day.isoformat()):
+        return load_day(table, customers.dropna(subset=model.RAW_KEY), day).read()
+    return load_day(table, customers, day, day.isoformat()).read()
 
 
 def customer_daily_backfill(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    *,
-    first_day: date = BACKFILL_FIRST_DAY,
-    last_day: date = BACKFILL_LAST_DAY,
-    pause_after: date = date(2024, 3, 29),
+    spark: SparkSession, source: Source, target: Target = None, *, first_day: date, last_day: date
 ) -> DataFrame:
-    """Catch the dimension up day by day, in two sittings that share nothing but the stored table."""
-    warehouse = open_target(spark, target)
-    for through in (min(pause_after, last_day), last_day):
-        load_days(warehouse.table(DIMENSION), _customers(spark, source), first_day, through)
-    return warehouse.table(DIMENSION).read()
+    """Catch the dimension up over a range of days, resuming at the first one that is not finished."""
+    return load_days(open_target(spark, target).table(DIMENSION), _customers(spark, source), first_day, last_day).read()
+
+
+def customer_daily_full_refresh(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Rebuild the dimension from its whole source, repairing what the daily merges missed or overwrote."""
+    return open_target(spark, target).table(DIMENSION).replace(model.dimension_batch(_customers(spark, source))).read()
 
 
 def customer_load_since_mark(
-    spark: SparkSession, source: Source, target: Target = None, *, first_load_before: date = FIRST_LOAD_BEFORE
+    spark: SparkSession, source: Source, target: Target = None, *, first_load_before: date | None = None
 ) -> DataFrame:
     """Merge whatever changed after the dimension's own high-water mark."""
     table, customers = open_target(spark, target).table(DIMENSION), _customers(spark, source)
-    if not table.exists():
+    if first_load_before and not table.exists():
         load_since_mark(table, loaded_before(customers, first_load_before))
     return load_since_mark(table, customers).read()
 
 
 def customer_address_load(
-    spark: SparkSession, source: Source, target: Target = None, *, window: ChangeWindow = WINDOW
+    spark: SparkSession, source: Source, target: Target = None, *, window: ChangeWindow
 ) -> DataFrame:
     """Merge the customers and addresses changed in a window, first loading earlier rows if need be."""
     table, both = open_target(spark, target).table(DIMENSION_WITH_ADDRESSES), _both(spark, source)
@@ -171,7 +171,7 @@ def customer_address_full_refresh(spark: SparkSession, source: Source, target: T
 
 
 def customer_address_affected_load(
-    spark: SparkSession, source: Source, target: Target = None, *, window: ChangeWindow = WINDOW, run_no: int = 2
+    spark: SparkSession, source: Source, target: Target = None, *, window: ChangeWindow, run_no: int
 ) -> DataFrame:
     """Merge the customers changed on either side, so that no address is blanked or left stale."""
     table, both = open_target(spark, target).table("customer_address_affected_load"), _both(spark, source)
@@ -185,12 +185,12 @@ def customer_load_with_lookback(
     source: Source,
     target: Target = None,
     *,
-    first_load_before: date = FIRST_LOAD_BEFORE,
+    first_load_before: date | None = None,
     lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Merge recent customer changes with their current address, looking back to catch late rows."""
     table, both = open_target(spark, target).table(DIMENSION_WITH_ADDRESSES), _both(spark, source)
-    if not table.exists():
+    if first_load_before and not table.exists():
         load_with_lookback(table, *_loaded_before(both, first_load_before), lookback)
     return load_with_lookback(table, *both, lookback).read()
 

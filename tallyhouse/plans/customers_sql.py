@@ -67,6 +67,8 @@ CUSTOMER_DAILY_LOAD_SQL = _merged(
     customers_sql(_before("2024-03-31")), customers_sql(f"{_CHANGED}::DATE = '2024-03-31'")
 )
 
+CUSTOMER_DAILY_FULL_REFRESH_SQL = customers_sql("true")
+
 _BACKFILL_DAYS = ["2024-03-27", "2024-03-28", "2024-03-29", "2024-03-30", "2024-03-31", "2024-04-01", "2024-04-02"]
 _BACKFILL_RUNS = [customers_sql(_before(_BACKFILL_DAYS[0]))]
 _BACKFILL_RUNS += [customers_sql(f"{_CHANGED}::DATE = '{day}'") for day in _BACKFILL_DAYS]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.masking import Policy, keep_last_digits, salted_hash, withhold
 from tallyhouse.models.ledger import ACCOUNT, PERIOD_END
-from tallyhouse.operators.ordering import cluster
-from tallyhouse.operators.skew import hot_keys, lookup_join
+from tallyhouse.operators.skew import hot_keys, salted_join
 from tallyhouse.operators.stacking import stack
 from tallyhouse.operators.tags import (
     Tags,
@@ -19,18 +19,23 @@ from tallyhouse.operators.tags import (
     column_tags,
     conflicting_tags,
     coverage,
-    describe_tags,
     mask_tagged,
     with_tags,
 )
 from tallyhouse.plans.interest import interest_rows
-from tallyhouse.sinks.tagged import rebuild_tagged
+from tallyhouse.sinks.tagged import publish_tagged_view, rebuild_tagged
 from tallyhouse.sinks.warehouse import Target, open_target
-from tallyhouse.sources.tables import Source, read_source, read_sources
+from tallyhouse.sources.tables import Source, read_as_stored, read_source, read_sources, relation_name
+
+log = logging.getLogger(__name__)
 
 # The names under which the tag catalog knows the published contacts and details.
 CONTACTS_RELATION = "analytics.prod.customer_contacts"
 DETAILS_RELATION = "analytics.prod.customer_details"
+PUBLISHED_FORMS = {
+    CONTACTS_RELATION: ("customers_tagged", "raw_customer"),
+    DETAILS_RELATION: ("customer_details", "customer_detail"),
+}
 
 # The configured tag, and the columns that get it where no tags exist yet.
 PII_TAG = "pii_policy_tag_prod"
@@ -67,30 +72,45 @@ def customers_tagged(
 
 
 def customer_tagged_view(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Publish the details as a view in id order, tagged as the catalog says or else as configured."""
+    """Publish the raw details as a view in id order, tagged as the catalog says or else as configured.
+
+    In a warehouse with a database, the view also outlasts the session. Ties are cut by a hash of
+    the row, which spreads a hot id over tasks and lets filters through.
+    """
+    warehouse, name = open_target(spark, target), "customer_tagged_view"
     details, cataloged = _details_and_tags(spark, source)
-    view = with_tags(cluster(details, ["customerid"]), CONTACT_TAGS if cataloged is None else cataloged)
-    return open_target(spark, target).publish_view("customer_tagged_view", view)
+    tags = CONTACT_TAGS if cataloged is None else cataloged
+    if warehouse.database and (relation := relation_name(spark, source, "customer_detail")):
+        publish_tagged_view(warehouse, name, relation, details.columns, tags)
+    ordered = details.orderBy(F.asc_nulls_last("customerid"), F.xxhash64(*details.columns))
+    return warehouse.publish_view(name, with_tags(ordered, tags))
+
+
+def lasting_tagged_view(
+    spark: SparkSession, source: Source, target: Target, *, view: str, table: str = "customer_details"
+) -> DataFrame:
+    """Publish in the target's database a tagged view that follows the current rows of a stored detail table."""
+    warehouse = open_target(spark, target)
+    stored = warehouse.table(table)
+    if not stored.entry:
+        raise ValueError("A lasting view needs a warehouse with a database")
+    columns = stored.definition().schema.names
+    tags = catalog_tags(read_source(spark, source, "tag_references"), DETAILS_RELATION, columns)
+    stored.publish()
+    return publish_tagged_view(warehouse, view, stored.entry.name, columns, CONTACT_TAGS if tags is None else tags)
 
 
-def tags_survive_rebuild(spark: SparkSession, source: Source) -> DataFrame:
-    """Rehearse moving a tag from email to phone in a trial warehouse, and report each build's tags.
+def tag_coverage(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Compare the tag catalog with the customer tables' real columns, before anything is shared.
 
-    The change of configuration has no effect on a rebuild, and takes effect after a drop.
+    Each table is taken as published in the target or, if it is not there, as stored in the source.
     """
-    contacts, table = read_source(spark, source, "raw_customer"), open_target(spark, None).table("customers_tagged")
-    builds = {1: rebuild_tagged(table, contacts, EMAIL_TAGS).read()}
-    builds[2] = rebuild_tagged(table, contacts, PHONE_TAGS).read()
-    table.drop()
-    builds[3] = rebuild_tagged(table, contacts, PHONE_TAGS).read()
-    return stack("build_no", {number: describe_tags(stored) for number, stored in builds.items()})
-
-
-def tag_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the tag catalog with the published customer tables' real columns, before anything is shared."""
-    catalog = read_source(spark, source, "tag_references")
-    relations = {CONTACTS_RELATION: "raw_customer", DETAILS_RELATION: "customer_detail"}
-    reports = {name: coverage(read_source(spark, source, raw), catalog, name) for name, raw in relations.items()}
+    warehouse, catalog = open_target(spark, target), read_source(spark, source, "tag_references")
+    reports = {}
+    for relation, (name, raw) in PUBLISHED_FORMS.items():
+        table = warehouse.table(name)
+        rows = table.read() if table.exists() else read_as_stored(spark, source, raw)
+        reports[relation] = coverage(rows, catalog, relation)
     return stack("relation_name", reports)
 
 
@@ -104,9 +124,20 @@ def tag_catalog_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     return conflicting_tags(read_source(spark, source, "tag_references"))
 
 
-def customer_details_masked(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Write a copy of the details in which every column that the catalog tags is hidden."""
+def customer_details_masked(
+    spark: SparkSession, source: Source, target: Target = None, *, strict: bool = False
+) -> DataFrame:
+    """Write a copy of the details in which every column that the catalog tags is hidden.
+
+    A catalog that lags may tag none, and the copy is then clear. That is logged as an error or,
+    with ``strict``, refused.
+    """
     details, cataloged = _details_and_tags(spark, source)
+    if not cataloged:
+        problem = f"The tag catalog marks no column of {DETAILS_RELATION}, so its masked copy hides nothing"
+        if strict:
+            raise ValueError(problem)
+        log.error("%s", problem)
     table = open_target(spark, target).table("customer_details_masked")
     return table.replace(mask_tagged(with_tags(details, cataloged or {}))).read()
 
@@ -131,7 +162,7 @@ def masked_interest_share(
     contacts = read_source(spark, source, "raw_customer").select("customerid", "customer_region", *CONTACT_TAGS)
     accounts = interest_rows(spark, source, period_end).groupBy(F.col(ACCOUNT).alias("customerid"))
     totals = accounts.agg(F.sum("interest_earned").alias("total_interest"))
-    share = lookup_join(contacts, totals, "customerid", hot_keys(contacts, "customerid"), "left")
+    share = salted_join(contacts, totals, "customerid", hot_keys(contacts, "customerid"), "left")
     table = open_target(spark, target).table("masked_interest_share")
     return table.replace(mask_tagged(with_tags(share, CONTACT_TAGS))).read()
 

@@ -26,6 +26,19 @@ CUSTOMERS_TAGGED_SQL = "SELECT * FROM raw_customer"
 
 CUSTOMER_TAGGED_VIEW_SQL = "SELECT * FROM customer_detail"
 
+LASTING_TAGGED_VIEW_SQL = f"""
+WITH remaining AS (SELECT * FROM customer_detail WHERE customerid IS NULL OR customerid NOT IN (1, 19)),
+tags AS (
+    SELECT lower(column_name) AS column_name, min(tag_name) AS tag_name {_DETAIL_TAGS} GROUP BY 1
+    UNION ALL
+    SELECT unnest(['email', 'contactnumber']), 'pii_policy_tag_prod' WHERE NOT EXISTS (SELECT 1 {_DETAIL_TAGS})
+)
+SELECT column_name, tag_name, if(tag_name IS NULL, NULL, 'PII') AS tag_value,
+       (SELECT count(*) FROM remaining) AS row_count, filled_rows
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM remaining) ON COLUMNS(*) INTO NAME column_name VALUE filled_rows)
+LEFT JOIN tags USING (column_name)
+"""
+
 TAGS_SURVIVE_REBUILD_SQL = " UNION ALL ".join(
     f"""
     SELECT {build_no} AS build_no, '{column}' AS column_name,

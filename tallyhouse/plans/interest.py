@@ -125,7 +125,7 @@ def restate_interest(
 
     earns = F.col("interest_after").isNotNull()
     restated = changes.where(earns).select(ACCOUNT, F.col("interest_after").alias("interest_earned"))
-    table.merge(restated, [ACCOUNT], nulls_match=True)
+    table.merge(restated, [ACCOUNT], nulls_match=True, unique=True)
     no_longer_earning = changes.where(~earns & F.col("interest_before").isNotNull()).select(ACCOUNT)
     table.delete_keys(no_longer_earning, nulls_match=True)
 

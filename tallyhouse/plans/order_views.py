@@ -38,12 +38,12 @@ def publish_order_views(warehouse: Warehouse, source: Source) -> dict[str, DataF
     """Publish the two staging views and the two intermediate views over them, and return them by name."""
     orders, lines = publish_staged_orders(warehouse, source), publish_staged_lines(warehouse, source)
     items = warehouse.publish_view("order_items", model.items(orders, lines))
-    summary = warehouse.publish_view("order_item_summary", model.line_totals(items))
+    summary = warehouse.publish_view("order_item_summary", model.line_totals(lines).join(orders, "order_key", "semi"))
     if _lasting_name(warehouse, source, "orders"):
-        database, columns = quoted(warehouse.database), ", ".join(model.ITEM_COLUMNS)
-        joined = f"{database}.staged_line_items JOIN {database}.staged_orders USING (order_key)"
-        warehouse.publish_view("order_items", f"SELECT order_item_key, {columns} FROM {joined}")
-        totals = f"SELECT order_key, sum(extended_price) AS {model.GROSS_SALES} FROM {database}.staged_line_items"
+        database = quoted(warehouse.database)
+        joined = model.items_text(f"{database}.staged_orders", f"{database}.staged_line_items")
+        warehouse.publish_view("order_items", joined)
+        totals = f"SELECT order_key, {model.GROSS_SALES_TEXT} FROM {database}.staged_line_items"
         warehouse.publish_view(
             "order_item_summary",
             f"SELECT * FROM ({totals} GROUP BY ALL) SEMI JOIN {database}.staged_orders USING (order_key)",

@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Scratch
 from tallyhouse.models import orders as model
 from tallyhouse.operators import checks
 from tallyhouse.operators.changes import split_at
 from tallyhouse.operators.checks import accepted_values, check_column, not_null, relationship, unique
 from tallyhouse.operators.ordering import number_stored_rows
+from tallyhouse.operators.skew import broadcast_if_few
 from tallyhouse.plans.order_views import publish_order_views, publish_staged_lines, publish_staged_orders
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, Warehouse, open_target
@@ -29,15 +31,22 @@ def build_order_mart(warehouse: Warehouse, source: Source) -> dict[str, DataFram
     return {**mart, "order_facts": table.read()}
 
 
-def load_order_lines(table: Table, raw_orders: DataFrame, new_lines: DataFrame, run_no: int) -> None:
-    """Add a delivery of lines to the fact table, writing only the rows of their orders.
+def load_delivery(table: Table, orders: DataFrame, lines: DataFrame, delivery: DataFrame, run_id: str) -> None:
+    """Merge the facts of the orders in ``delivery``, totalled over all their ``lines``, under the next run number.
 
-    A run number is applied once, so repeating a run does not count its lines again. Lines
-    that arrive before their order are dropped, and only a full build recovers them.
+    Totals are never added to, so deliveries may overlap or come in any order. One that is repeated
+    writes only the orders that have changed since.
     """
-    orders, lines = model.stage_orders(raw_orders), model.stage_lines(new_lines)
-    facts = model.facts_with_new_lines(table.read(), orders, lines) if table.exists() else model.facts(orders, lines)
-    table.merge(facts.withColumn("last_run", F.lit(run_no)), ["order_key"], run_id=f"run-{run_no}")
+    stored = table.read()
+    run_no = (stored.agg(F.max("last_run")).first()[0] or 1) + 1
+    with Scratch(table.spark) as scratch:
+        keys = broadcast_if_few(scratch.store(delivery.select("order_key").distinct()))
+        orders, lines, stored = (rows.join(keys, "order_key", "semi") for rows in (orders, lines, stored))
+        facts, repeated = model.facts(orders, lines), table.has_run(run_id)
+        if repeated:
+            facts = facts.subtract(stored.drop("last_run"))
+        facts = facts.withColumn("last_run", F.lit(run_no))
+        table.merge(facts, ["order_key"], unique=True, run_id=None if repeated else run_id)
 
 
 def source_verdicts(raw_orders: DataFrame, raw_lines: DataFrame) -> list[DataFrame]:
@@ -116,13 +125,23 @@ def order_discount_facts(spark: SparkSession, source: Source, target: Target = N
 
 
 def order_facts_incremental(
-    spark: SparkSession, source: Source, target: Target = None, *, shipped_from: date = date(2001, 7, 1)
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    shipped_from: date,
+    shipped_before: date | None = None,
 ) -> DataFrame:
-    """Build the facts from earlier lines, then merge in the orders with lines shipped from a date on."""
+    """Merge in the orders with lines shipped in a range of days, first building from earlier lines if need be."""
     raw_orders, raw_lines = _raw(spark, source)
-    table = open_target(spark, target).table("order_facts_incremental")
-    for run_no, lines in enumerate(split_at(raw_lines, shipped_from, "l_shipdate"), start=1):
-        load_order_lines(table, raw_orders, lines, run_no)
+    orders, table = model.stage_orders(raw_orders), open_target(spark, target).table("order_facts_incremental")
+    earlier, delivery = split_at(raw_lines, shipped_from, "l_shipdate")
+    if shipped_before:
+        delivery, _ = split_at(delivery, shipped_before, "l_shipdate")
+    if not table.exists():
+        table.replace(model.facts(orders, model.stage_lines(earlier)).withColumn("last_run", F.lit(1)))
+    run_id = f"shipped-{shipped_from}-{shipped_before or 'on'}"
+    load_delivery(table, orders, model.stage_lines(raw_lines), model.stage_lines(delivery), run_id)
     return table.read()
 
 

@@ -30,6 +30,7 @@ NUMBERED_CONTRACT = StructType([*CONTACT_CONTRACT, StructField("rn", LongType())
 
 # The customers whose details are deleted before and after the numbered table is built.
 DELETED_BEFORE, DELETED_AFTER = 1, 19
+NUMBERED_DETAILS = "customers_numbered_details"
 
 
 def delete_customer(table: Table, customer_id: int) -> Table:
@@ -53,21 +54,16 @@ def customer_details(spark: SparkSession, source: Source, target: Target = None)
     return table.replace(read_source(spark, source, "customer_detail"), description="Sensitive customer details").read()
 
 
-def customer_run_log(spark: SparkSession, source: Source, target: Target = None, *, runs: int = 3) -> DataFrame:
-    """Publish the details and append to the keyless run log ``runs`` times."""
+def customer_run_log(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Append one run to the keyless run log, first publishing the details if they are missing."""
     warehouse = open_target(spark, target)
-    details, log = customer_details(spark, source, warehouse), warehouse.table("customer_run_log")
-    for _ in range(runs):
-        append_run_log(log, details)
-    return log.read()
+    published = warehouse.table("customer_details")
+    details = published.read() if published.exists() else customer_details(spark, source, warehouse)
+    return append_run_log(warehouse.table("customer_run_log"), details).read()
 
 
 def customer_detail_delete(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    *,
-    customer_ids: Sequence[int] = (DELETED_BEFORE, DELETED_AFTER),
+    spark: SparkSession, source: Source, target: Target = None, *, customer_ids: Sequence[int]
 ) -> DataFrame:
     """Delete customers from the detail table one by one, then rewrite its files once without them."""
     table = _stored_details(open_target(spark, target).table("customer_details"), source)
@@ -97,7 +93,7 @@ def customers_numbered(
     warehouse = open_target(spark, target)
     table = warehouse.table("customers_numbered")
     contacts = read_source(spark, source, "raw_customer")
-    details = _stored_details(warehouse.table("customers_numbered_details"), source)
+    details = _stored_details(warehouse.table(NUMBERED_DETAILS), source)
 
     delete_customer(details, delete_before)
     numbered = conform(number_rows(contacts, [ID], "rn"), NUMBERED_CONTRACT)

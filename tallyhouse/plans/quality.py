@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tallyhouse.operators.freshness import FreshnessRule, change_range, daily_fr
 from tallyhouse.operators.skew import rebalanced
 from tallyhouse.operators.stacking import stack
 from tallyhouse.sinks.warehouse import Target, open_target
-from tallyhouse.sources.tables import Source, read_source, read_sources
+from tallyhouse.sources.tables import Source, has_source, read_as_stored, read_source, read_sources
 
 # The regions that a customer may be in.
 REGIONS = ("Central", "Coast", "Uplands", "Lakes", "Delta", "Islands", "Frontier")
@@ -40,6 +42,23 @@ STAMPED_SOURCES = ("dim_product", "customer_data", "customer_address_data", "sta
 FRESHNESS_RULE = FreshnessRule()
 
 
+class Watched(NamedTuple):
+    """A table whose freshness is checked, with its time column and its limits."""
+
+    name: str
+    column: str = LOADED
+    rule: FreshnessRule = FRESHNESS_RULE
+
+    @classmethod
+    def parse(cls, text: str) -> Watched:
+        """Read ``name``, ``name:column`` or ``name:column:warn hours:error hours``."""
+        name, column, *hours = text.split(":") if ":" in text else (text, LOADED)
+        return cls(name, column, FreshnessRule(*[timedelta(hours=float(limit)) for limit in hours]))
+
+    def __str__(self) -> str:
+        return self.name
+
+
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the key values that a source holds more than once. No rows means a pass."""
     repeats = {name: checks.duplicate_keys(read_source(spark, source, name), key) for name, key in UNIQUE_KEYS.items()}
@@ -108,16 +127,22 @@ def ledger_validated_publish(spark: SparkSession, source: Source, target: Target
     return published.read().unionByName(quarantine.read())
 
 
-def check_freshness(
-    spark: SparkSession, source: Source, *, as_of: datetime | None = None, rule: FreshnessRule = FRESHNESS_RULE
+def source_freshness(
+    spark: SparkSession,
+    source: Source,
+    *,
+    tables: Sequence[Watched] = tuple(map(Watched, STAMPED_SOURCES)),
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Judge the age of each source's newest load at ``as_of``, by default the present."""
-    return stack("source_name", {name: freshness(rows, rule, as_of) for name, rows in _stamped(spark, source).items()})
+    """Judge the age of each table's newest load at ``as_of``, by default the present. An absent one is 'missing'."""
 
+    def verdict(table: Watched) -> DataFrame:
+        if has_source(spark, source, table.name):
+            return freshness(read_as_stored(spark, source, table.name), table.rule, as_of, table.column)
+        no_loads = spark.range(0).select(F.lit(None).cast("timestamp_ntz").alias(LOADED))
+        return freshness(no_loads, table.rule, as_of).withColumn("status", F.lit(checks.MISSING))
 
-def source_freshness(spark: SparkSession, source: Source, *, as_of: datetime = datetime(2024, 4, 2, 12)) -> DataFrame:
-    """``check_freshness`` as of the period's closing check, so that its report can be reproduced."""
-    return check_freshness(spark, source, as_of=as_of)
+    return stack("source_name", {table.name: verdict(table) for table in tables})
 
 
 def freshness_history(spark: SparkSession, source: Source, *, rule: FreshnessRule = FRESHNESS_RULE) -> DataFrame:

@@ -8,11 +8,20 @@ _CHANGE_TIMES = {
 }
 
 
-def status_sql(since: str, until: str) -> str:
+def status_sql(since: str, until: str, warn_hours: int = 12, error_hours: int = 24) -> str:
     """The freshness verdict on the time between two timestamps."""
     return f"""
-    CASE WHEN {since} IS NULL OR {since} + INTERVAL 24 HOURS < {until} THEN 'error'
-         WHEN {since} + INTERVAL 12 HOURS < {until} THEN 'warn' ELSE 'pass' END
+    CASE WHEN {since} IS NULL OR {since} + INTERVAL {error_hours} HOURS < {until} THEN 'error'
+         WHEN {since} + INTERVAL {warn_hours} HOURS < {until} THEN 'warn' ELSE 'pass' END
+    """
+
+
+def _freshness(table: str, column: str = "load_dt", *hours: int) -> str:
+    return f"""
+    SELECT '{table}' AS source_name, max_load_dt,
+           floor((epoch_us(checked) - epoch_us(max_load_dt)) / 1e6)::BIGINT AS age_seconds,
+           {status_sql("max_load_dt", "checked", *hours)} AS status
+    FROM (SELECT max({column}) AS max_load_dt, TIMESTAMP '2024-04-02 12:00:00' AS checked FROM {table})
     """
 
 
@@ -101,15 +110,12 @@ SELECT *, CASE WHEN transaction_id IS NULL OR customer_id IS NULL OR transaction
 FROM (SELECT *, count(*) AS copies FROM transaction_data GROUP BY ALL)
 """
 
-SOURCE_FRESHNESS_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS source_name, max_load_dt,
-           floor((epoch_us(checked) - epoch_us(max_load_dt)) / 1e6)::BIGINT AS age_seconds,
-           {status_sql("max_load_dt", "checked")} AS status
-    FROM (SELECT max(load_dt) AS max_load_dt, TIMESTAMP '2024-04-02 12:00:00' AS checked FROM {table})
-    """
-    for table in _CHANGE_TIMES
-)
+SOURCE_FRESHNESS_SQL = " UNION ALL ".join(map(_freshness, _CHANGE_TIMES))
+
+NAMED_SOURCE_FRESHNESS_SQL = f"""
+{_freshness("dim_product")} UNION ALL {_freshness("stage_customer_feed", "load_dt", 48, 72)}
+UNION ALL {_freshness("events", "ts")} UNION ALL SELECT 'retired_feed', NULL, NULL, 'missing'
+"""
 
 FRESHNESS_HISTORY_SQL = " UNION ALL ".join(
     f"""

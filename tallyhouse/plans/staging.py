@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tallyhouse.functions.dates import timestamp
-from tallyhouse.operators.changes import LOADED, split_at
-from tallyhouse.operators.stacking import stack
+from tallyhouse.operators.changes import LOADED
 from tallyhouse.sinks.staging import bounded_text, drain_stage, load_stage
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
@@ -32,23 +29,16 @@ def stage_customer_load(spark: SparkSession, source: Source, target: Target = No
     return stage.read()
 
 
-def stage_customer_drain(
-    spark: SparkSession, source: Source, target: Target = None, *, second_load_from: date = date(2024, 3, 1)
-) -> DataFrame:
-    """Stage the feed in two loads, with a drain at the start, after each load and at the end."""
+def stage_drain_only(spark: SparkSession, target: Target) -> DataFrame:
+    """Drain the staging table once: report its latest load time and size, and empty it. The quarantine stays."""
     stage, quarantine = _tables(spark, target)
-    loads = split_at(read_source(spark, source, "stage_customer_feed"), second_load_from)
-    drains = {}
-    for drain_no, rows in enumerate([None, *loads, None], start=1):
-        if rows is not None:
-            load_stage(stage, quarantine, rows, STAGE_SCHEMA)
-        drained = drain_stage(stage, STAGE_SCHEMA)
-        drains[drain_no] = stage.read().select(
-            timestamp(drained.max_load_dt).alias("max_load_dt"),
-            F.lit(drained.rows_removed).cast("bigint").alias("rows_removed"),
-            F.count("*").alias("rows_left"),
-        )
-    return stack("drain_no", drains)
+    drained = drain_stage(stage, STAGE_SCHEMA)
+    return stage.read().select(
+        timestamp(drained.max_load_dt).alias("max_load_dt"),
+        F.lit(drained.rows_removed).cast("bigint").alias("rows_removed"),
+        F.count("*").alias("rows_left"),
+        F.lit(quarantine.read().count() if quarantine.exists() else 0).cast("bigint").alias("quarantine_rows"),
+    )
 
 
 def _tables(spark: SparkSession, target: Target) -> tuple[Table, Table]:

@@ -13,3 +13,9 @@ LEFT JOIN (SELECT if(load_dt >= '2024-03-01', 3, 2) AS drain_no, load_dt, true A
            FROM ({STAGE_CUSTOMER_LOAD_SQL})) USING (drain_no)
 GROUP BY drain_no
 """
+
+STAGE_DRAIN_ONLY_SQL = f"""
+SELECT ifnull(max(load_dt), TIMESTAMP '1900-01-01') AS max_load_dt, count(*) AS rows_removed, 0::BIGINT AS rows_left,
+       (SELECT count(*) FROM stage_customer_feed) - count(*) AS quarantine_rows
+FROM ({STAGE_CUSTOMER_LOAD_SQL})
+"""

@@ -41,11 +41,11 @@ class CatalogEntry:
             query += f" ANTI JOIN ({changes}) AS changes ON {definition.superseded()} WHERE _kind <> '{DELETE}'"
         self.point_at_query(query, definition.description)
 
-    def point_at_query(self, query: str, description: str = "") -> None:
-        """Make the name a lasting view."""
+    def point_at_query(self, query: str, description: str = "", columns: str = "") -> None:
+        """Make the name a lasting view, optionally with a column list in parentheses."""
         if self.kind() != "VIEW":
             self._drop(self.name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {sql_text(description)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {columns} COMMENT {sql_text(description)} AS {query}")
 
     def drop(self) -> None:
         """Free the name, and that of its table of loads."""
@@ -65,8 +65,9 @@ class CatalogEntry:
         self.spark.sql(f"ALTER TABLE {self.name} CLUSTER BY {keys}")
 
     def _register_loads(self, loads: list[Load], definition: Definition) -> None:
-        """Keep a table with one partition per load. Its comment says which full load it starts from."""
-        name, since = self._loads_name, f"Loads since {loads[0].path}"
+        """Keep a table with one partition per load. Its comment says which full load and folds it starts from."""
+        last_fold = max((load.number for load in loads if load.first < load.number), default=loads[0].number)
+        name, since = self._loads_name, f"Loads since {loads[0].path}, folded up to {last_fold}"
         if not self._kind(name) or self.spark.catalog.getTable(name).description != since:
             self._drop(name)
             no_rows = self.spark.read.schema(definition.schema).parquet(loads[0].path).limit(0)

@@ -5,22 +5,25 @@ Parquet files cannot be changed in place, so every write is a load with a new nu
     customers/00000001-full/
     customers/00000002-merge-2024-03-27/
     customers/00000003-merge-2024-03-28/
+    customers/00000004-merge_from_00000002/
 
 A load counts once Spark has put ``_SUCCESS`` in its folder. A failed write therefore changes
-nothing, and the run id in a folder's name is recorded in the same instant as its rows.
+nothing, and the run id in a folder's name is recorded in the same instant as its rows. A load
+named ``_from_`` is a fold: it stands for all loads from that number on.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.folders import Folder
+from tallyhouse.folders import Folder, OwnFolder
 from tallyhouse.functions.quoting import quoted
 
 FULL, EMPTY, APPEND, MERGE, DELETE, DROP = KINDS = ("full", "empty", "append", "merge", "delete", "drop")
@@ -28,7 +31,10 @@ FULL, EMPTY, APPEND, MERGE, DELETE, DROP = KINDS = ("full", "empty", "append", "
 # In SQL, the number of the load that a scanned row belongs to.
 LOAD_NUMBER = "CAST(left(substring_index(_metadata.file_path, '/', -2), 8) AS INT)"
 
-_FOLDER_NAME = re.compile(rf"(\d{{8}})-({'|'.join(KINDS)})(?:-([\w.-]+))?", re.ASCII)
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({'|'.join(KINDS)})(?:_from_(\d{{8}}))?(?:-([\w.-]+))?", re.ASCII)
+
+# The paths of the loads that this process has written, which are the only ones that it may remove.
+_OWN_LOADS: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -59,6 +65,7 @@ class Load:
     path: str
     number: int
     kind: str
+    first: int
     run_id: str | None
 
     @property
@@ -70,48 +77,119 @@ class Load:
 class LoadFolders(Folder):
     """The folder of one table."""
 
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._spark = spark
+        self._listing: list[Load] | None = None
+        # A finished load never changes, so what is known about it is not looked up again.
+        self._finished: set[str] = set()
+        self._sizes: dict[str, int] = {}
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the length of a block in which nobody else writes, list the folder only at the start."""
+        if self._listing is not None:
+            yield
+            return
+        self._listing = self.begun()
+        try:
+            yield
+        finally:
+            self._listing = None
+
     def begun(self) -> list[Load]:
         """All loads, finished or not, newest first."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, reversed(self.names())))
-        return [Load(match[0], self.path(match[0]), int(match[1]), match[2], match[3]) for match in matches]
+        if (listing := self._listing) is not None:
+            return listing
+        return [self._load(match) for match in map(_FOLDER_NAME.fullmatch, reversed(self.names())) if match]
 
     def current(self) -> list[Load]:
-        """The last finished full or empty load and the finished ones after it, oldest first."""
+        """The last finished full or empty load and the finished, unfolded ones after it, oldest first."""
         loads = []
-        for load in filter(self._is_finished, self.begun()):
+        for load in self.begun():
+            if (loads and load.number >= loads[0].first) or not self._is_finished(load):
+                continue
             if load.kind != DROP:
                 loads.insert(0, load)
             if load.kind in (FULL, EMPTY, DROP):
                 break
         return loads
 
+    def superseded(self) -> list[Load]:
+        """The loads with files that the table no longer reads. One that may still be running is not among them."""
+        begun, current = self.begun(), set(self.current())
+        newest = next((load.number for load in begun if self._is_finished(load)), 0)
+        return [load for load in begun if load.number < newest and load.kind != DROP and load not in current]
+
     def last_drop(self) -> int:
         """The number of the load that last dropped the table, or 0."""
         return next((load.number for load in self.begun() if load.kind == DROP and self._is_finished(load)), 0)
 
     def of_run(self, run_id: str) -> Load | None:
-        """The first load that a run has finished since the last drop."""
+        """The first load that a run has finished since the last drop, and that has not expired."""
         loads = [load for load in reversed(self.begun()) if load.run_id == run_id and self._is_finished(load)]
         return next((load for load in loads if load.number > self.last_drop()), None)
 
+    def has_run(self, run_id: str) -> bool:
+        return self.of_run(run_id) is not None or self._expired_runs().has(f"run-{run_id}")
+
+    def run_ids(self) -> set[str]:
+        """All runs that have finished since the last drop."""
+        return self._runs_of(self.begun()) | {name.removeprefix("run-") for name in self._expired_runs().names()}
+
     def definition(self, load: Load) -> Definition:
         """The table's definition as of a load."""
         values = json.loads(self.read_text(f"{load.folder}/_definition.json"))
         return Definition(**values | {"schema": StructType.fromJson(values["schema"])})
 
-    def write(self, kind: str, rows: DataFrame | None, definition: Definition, run_id: str | None) -> None:
-        """Add a load. One without rows needs no Spark job."""
+    def bytes_in(self, load: Load) -> int:
+        if load.folder not in self._sizes:
+            self._sizes[load.folder] = self.size(load.folder)
+        return self._sizes[load.folder]
+
+    def write(
+        self, kind: str, rows: DataFrame | None, definition: Definition, run_id: str | None, first: int | None = None
+    ) -> None:
+        """Add a load, or with ``first`` a fold of the loads from that number on. One without rows needs no job."""
         number = max((load.number for load in self.begun()), default=0) + 1
-        folder = f"{number:08d}-{kind}" + ("" if run_id is None else f"-{run_id}")
-        if not _FOLDER_NAME.fullmatch(folder):
+        folder = f"{number:08d}-{kind}" + (f"_from_{first:08d}" if first else "")
+        folder += "" if run_id is None else f"-{run_id}"
+        if not (match := _FOLDER_NAME.fullmatch(folder)):
             raise ValueError(f"Run id {run_id!r} may hold only letters, digits, '.', '-' and '_'")
         values = vars(definition) | {"schema": definition.schema.toNullable().jsonValue()}
         self.create_text(f"{folder}/_definition.json", json.dumps(values))
+        _OWN_LOADS.add(self.path(folder))
+        if self._listing is not None:
+            self._listing = [self._load(match), *self._listing]
         if rows is None:
             self.create_text(f"{folder}/_SUCCESS", "")
         else:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.mode("append").parquet(self.path(folder))
 
+    def expire(self) -> list[Load]:
+        """Record the runs of all superseded loads apart, remove those that this process wrote, and return the rest."""
+        superseded, records = self.superseded(), self._expired_runs()
+        for name in {f"run-{run_id}" for run_id in self._runs_of(superseded)}.difference(records.names()):
+            records.create_text(name, "")
+        for load in superseded:
+            if load.path in _OWN_LOADS:
+                OwnFolder(self._spark, load.path).remove()
+                _OWN_LOADS.discard(load.path)
+        return self.superseded()
+
+    def _load(self, match: re.Match) -> Load:
+        return Load(match[0], self.path(match[0]), int(match[1]), match[2], int(match[3] or match[1]), match[4])
+
+    def _runs_of(self, loads: list[Load]) -> set[str]:
+        dropped = self.last_drop()
+        return {load.run_id for load in loads if load.run_id and load.number > dropped and self._is_finished(load)}
+
+    def _expired_runs(self) -> Folder:
+        """An empty file for each finished run whose load may be gone."""
+        return Folder(self._spark, self.path(f"_runs-{self.last_drop()}"))
+
     def _is_finished(self, load: Load) -> bool:
-        return self.has(f"{load.folder}/_SUCCESS")
+        if load.folder not in self._finished and self.has(f"{load.folder}/_SUCCESS"):
+            self._finished.add(load.folder)
+        return load.folder in self._finished

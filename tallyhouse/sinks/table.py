@@ -2,13 +2,16 @@
 
 A table's rows are those of its last full load and of the later ones, anti-joined with the keys of
 later merges and deletes. A merge thus writes only its batch, and the whole table is rewritten
-only once changes have piled up. Each table takes one writer at a time, and no file is ever removed.
+only once the changes are half as large as it is. Each table takes one writer at a time, and files
+are removed only by ``expire``.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +24,26 @@ from tallyhouse.sinks.catalog import CatalogEntry
 from tallyhouse.sinks.loads import APPEND, DELETE, DROP, EMPTY, FULL, LOAD_NUMBER, MERGE, Definition, Load, LoadFolders
 
 # Changes are folded into a new full load once there are this many and they are this large a
-# share of the last one, or at the latest when there are too many folders to list quickly.
+# share of the last one.
 COMPACT_AFTER_LOADS = 10
 COMPACT_AFTER_SHARE = 0.5
-MAX_PENDING_LOADS = 200
+
+# Until then, 2 ** FOLD_BITS like changes in a row are folded into one, and as many such folds into
+# one again. A table of n small loads is thus read from about log n folders.
+FOLD_BITS = 4
+
+
+class RepeatedKey(ValueError):
+    """A batch holds a key more than once, so it is not clear which row should be stored."""
+
+
+def _listing_once(method: Callable) -> Callable:
+    @functools.wraps(method)
+    def listed(table: Table, *arguments, **options):
+        with table.loads.listed_once():
+            return method(table, *arguments, **options)
+
+    return listed
 
 
 class Table:
@@ -41,7 +60,11 @@ class Table:
 
     def has_run(self, run_id: str) -> bool:
         """Whether a write with this id has finished since the table was last dropped."""
-        return self.loads.of_run(run_id) is not None
+        return self.loads.has_run(run_id)
+
+    def run_ids(self) -> set[str]:
+        """The ids for which ``has_run`` holds."""
+        return self.loads.run_ids()
 
     def definition(self) -> Definition:
         """The table's schema, tags, description and keys, without reading any row."""
@@ -53,17 +76,10 @@ class Table:
         keyed = [load for load in loads if load.is_keyed]
         if not keyed:
             return self._scan(loads, definition)
-
-        def surviving(older: list[Load], condition: str) -> DataFrame:
-            later = self._scan([load for load in keyed if load.number > older[0].number], definition)
-            changes = later.selectExpr(*map(quoted, definition.key), f"{LOAD_NUMBER} AS _load").alias("changes")
-            stored = self._scan(older, definition).selectExpr("*", f"{LOAD_NUMBER} AS _load").alias("stored")
-            return stored.join(changes, F.expr(condition), "left_anti").drop("_load")
-
         full, *added = [load for load in loads if load.kind != DELETE]
-        rows = surviving([full], definition.same_key())
+        rows = self._surviving([full], keyed, definition)
         if earlier := [load for load in added if load.number < keyed[-1].number]:
-            rows = rows.union(surviving(earlier, definition.superseded()))
+            rows = rows.union(self._surviving(earlier, keyed, definition))
         if final := added[len(earlier) :]:
             rows = rows.union(self._scan(final, definition))
         return rows
@@ -75,12 +91,18 @@ class Table:
             raise KeyError(f"{self.name} has no finished run {run_id}")
         return self._scan([load], self.loads.definition(load))
 
-    def create_if_missing(self, schema: StructType, description: str = "") -> Table:
+    def read_files(self) -> DataFrame:
+        """The rows in all of the table's data files, superseded ones included."""
+        return self._scan(self.loads.begun(), self.definition())
+
+    @_listing_once
+    def create_if_missing(self, schema: StructType, description: str = "", cluster_by: Sequence[str] = ()) -> Table:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._write(EMPTY, None, Definition(schema, description))
+            self._write(EMPTY, None, Definition(schema, description, cluster_by))
         return self
 
+    @_listing_once
     def replace(
         self,
         rows: DataFrame,
@@ -106,18 +128,32 @@ class Table:
         return self._add(APPEND, rows, run_id)
 
     def merge(
-        self, rows: DataFrame, key: Sequence[str], *, nulls_match: bool = False, run_id: str | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        *,
+        nulls_match: bool = False,
+        unique: bool = False,
+        run_id: str | None = None,
     ) -> Table:
         """Replace the stored rows of the batch's keys and add the rest, creating a missing table.
 
-        A null key matches nothing, so its row is always added, unless ``nulls_match`` is set.
+        A null key matches nothing, so its row is always added, unless ``nulls_match`` is set. A batch
+        that repeats a key raises ``RepeatedKey``. That check costs a pass over the batch, which a
+        caller can skip by vouching that the keys are ``unique``.
         """
+        self._require_columns(key, rows.columns)
+        if not unique:
+            keyed = rows if nulls_match else rows.dropna(subset=list(map(quoted, key)))
+            if repeated := keyed.groupBy(F.struct(*map(quoted, key))).count().where("count > 1").first():
+                raise RepeatedKey(f"The batch for {self.name} holds {repeated[0].asDict()} {repeated[1]} times")
         return self._add(MERGE, rows, run_id, key, nulls_match)
 
+    @_listing_once
     def delete_keys(self, keys: DataFrame, *, nulls_match: bool = False) -> Table:
         """Delete the rows that agree with a row of ``keys`` in its columns.
 
-        Only the keys are written. The rows leave the table's current files at the next ``compact``.
+        Only the keys are written. The rows leave the current files at ``compact``, and storage at ``expire``.
         """
         definition = self._keyed_by(keys.columns, nulls_match)
         if self.loads.current()[-1].kind != EMPTY:
@@ -125,6 +161,7 @@ class Table:
             self._write(DELETE, conform(keys, key_schema), definition)
         return self
 
+    @_listing_once
     def delete_where(self, condition: Column) -> Table:
         """Rewrite the table without the rows for which ``condition`` is true; null is not true."""
         stored = self.read()
@@ -132,16 +169,19 @@ class Table:
             self._rewrite(stored.where(~F.coalesce(condition, F.lit(False))))
         return self
 
+    @_listing_once
     def truncate(self) -> Table:
         """Delete every row and keep the definition."""
         self._write(EMPTY, None, self.definition())
         return self
 
+    @_listing_once
     def drop(self) -> None:
         """End the table: the next write starts without its rows, tags and run ids."""
         if self.exists():
             self._write(DROP, None, self.definition())
 
+    @_listing_once
     def compact(self) -> Table:
         """Fold all pending changes into one full load."""
         loads = self.loads.current()
@@ -149,19 +189,17 @@ class Table:
             self._rewrite(self.read(), loads[-1].run_id)
         return self
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither the table nor its stream reads any more, for a retention job to expire.
+    def expire(self) -> list[str]:
+        """Free the storage that neither the table nor its stream reads any more, keeping all run ids.
 
-        A run id is forgotten with its folder.
+        Only folders that this process wrote are removed. Those of earlier processes are returned,
+        and can then be deleted by other means. DataFrames read before the last write become invalid.
         """
-        loads = self.loads.current()
-        start = loads[0].number if loads else self.loads.last_drop()
-        folders = [load.path for load in self.loads.begun() if load.number < start and load.kind != DROP]
         memory_prefix = f"{self.stream_checkpoint()}-"
-        for path in map(self.loads.path, self.loads.names()):
-            if path.startswith(memory_prefix):
-                folders += Table(self.spark, path).superseded_folders()
-        return folders
+        memories = [path for path in map(self.loads.path, self.loads.names()) if path.startswith(memory_prefix)]
+        folders = [self.loads, *(LoadFolders(self.spark, path) for path in memories)]
+        self.publish()
+        return [load.path for loads in folders for load in loads.expire()]
 
     def stream_checkpoint(self) -> str:
         """Where the stream that feeds this table keeps its progress. After a drop it starts afresh."""
@@ -185,6 +223,14 @@ class Table:
     def _scan(self, loads: list[Load], definition: Definition) -> DataFrame:
         return self.spark.read.schema(definition.schema).parquet(*[load.path for load in loads])
 
+    def _surviving(self, older: list[Load], keyed: list[Load], definition: Definition) -> DataFrame:
+        """The rows of ``older`` whose key is in no later one of the ``keyed`` loads."""
+        later = self._scan([load for load in keyed if load.number > older[0].number], definition)
+        changes = later.selectExpr(*map(quoted, definition.key), f"{LOAD_NUMBER} AS _load").alias("changes")
+        stored = self._scan(older, definition).selectExpr("*", f"{LOAD_NUMBER} AS _load").alias("stored")
+        condition = definition.same_key() if len(older) == 1 else definition.superseded()
+        return stored.join(changes, F.expr(condition), "left_anti").drop("_load")
+
     def _resumes(self, run_id: str | None) -> bool:
         """Whether this run has already written. It may have stopped before publishing, so that is repeated."""
         if run_id is None or not self.has_run(run_id):
@@ -192,6 +238,7 @@ class Table:
         self.publish()
         return True
 
+    @_listing_once
     def _add(
         self, kind: str, rows: DataFrame, run_id: str | None, key: Sequence[str] = (), nulls_match: bool = False
     ) -> Table:
@@ -210,28 +257,59 @@ class Table:
     def _keyed_by(self, key: Sequence[str], nulls_match: bool) -> Definition:
         """The definition for a change by ``key``. Pending changes by another key are folded in first."""
         loads, stored = self._state()
-        if not key or not set(key) <= set(stored.schema.names):
-            raise ValueError(f"{list(key)} is not a key of {self.name}, whose columns are {stored.schema.names}")
+        self._require_columns(key, stored.schema.names)
         wanted = dataclasses.replace(stored, key=list(key), nulls_match=nulls_match)
         if wanted != stored and any(load.is_keyed for load in loads):
             self.compact()
         return wanted
 
+    def _require_columns(self, key: Sequence[str], columns: list[str]) -> None:
+        if not key or not set(map(str.lower, key)) <= set(map(str.lower, columns)):
+            raise ValueError(f"{list(key)} is not a key of {self.name}, whose columns are {columns}")
+
     def _rewrite(self, rows: DataFrame, run_id: str | None = None) -> None:
         definition = self.definition()
-        self._write(FULL, cluster(rows, definition.cluster_by) if definition.cluster_by else rows, definition, run_id)
+        self._write(FULL, _clustered(rows, definition), definition, run_id)
 
     def _write(self, kind: str, rows: DataFrame | None, definition: Definition, run_id: str | None = None) -> None:
         if self.entry:
             self.entry.require_not_managed()
         self.loads.write(kind, rows, definition, run_id)
         self.publish()
-        if kind in (APPEND, MERGE, DELETE) and self._compaction_is_due():
-            self.compact()
+        if kind in (APPEND, MERGE, DELETE):
+            if self._compaction_is_due():
+                self.compact()
+            while due := self._due_for_folding():
+                self._fold(due, definition)
 
     def _compaction_is_due(self) -> bool:
         full, *pending = self.loads.current()
         if len(pending) < COMPACT_AFTER_LOADS:
             return False
-        pending_bytes = sum(self.loads.size(load.folder) for load in pending)
-        return len(pending) >= MAX_PENDING_LOADS or pending_bytes >= COMPACT_AFTER_SHARE * self.loads.size(full.folder)
+        return sum(map(self.loads.bytes_in, pending)) >= COMPACT_AFTER_SHARE * self.loads.bytes_in(full)
+
+    def _due_for_folding(self) -> list[Load]:
+        """The last pending loads, if enough of them are of one kind and were folded no more often than the last."""
+
+        def generation(load: Load) -> int:
+            return ((load.number - load.first + 1).bit_length() - 1) // FOLD_BITS
+
+        def is_like_last(load: Load) -> bool:
+            return load.kind == pending[-1].kind and generation(load) <= generation(pending[-1])
+
+        pending = self.loads.current()[1:]
+        alike = list(takewhile(is_like_last, reversed(pending)))[::-1]
+        return alike if len(alike) >= 2**FOLD_BITS else []
+
+    def _fold(self, loads: list[Load], definition: Definition) -> None:
+        *earlier, last = loads
+        if last.kind == MERGE:
+            rows = self._surviving(earlier, loads, definition).union(self._scan([last], definition))
+        else:
+            rows = self._scan(loads, definition)
+        self.loads.write(last.kind, _clustered(rows, definition), definition, last.run_id, loads[0].first)
+        self.publish()
+
+
+def _clustered(rows: DataFrame, definition: Definition) -> DataFrame:
+    return cluster(rows, definition.cluster_by) if definition.cluster_by else rows

@@ -1,4 +1,4 @@
-"""Rebuilding a table without losing the tags on its columns."""
+"""Rebuilding tables and views without losing the tags on their columns."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.quoting import quoted
 from tallyhouse.operators.contracts import conform
-from tallyhouse.operators.tags import Tags, tags_of, with_tags
+from tallyhouse.operators.tags import Tags, tag_comments, tags_of, with_tags
 from tallyhouse.sinks.table import Table
+from tallyhouse.sinks.warehouse import Warehouse
 
 
 def rebuild_tagged(
@@ -39,3 +41,17 @@ def rebuild_tagged(
     rows = with_tags(rows, tags if cataloged is None else cataloged)
     table.create_if_missing(rows.schema, description)
     return table.replace(rows, description=description, cluster_by=cluster_by, already_clustered=already_clustered)
+
+
+def publish_tagged_view(
+    warehouse: Warehouse, name: str, relation: str, columns: Sequence[str], tags: Tags
+) -> DataFrame:
+    """Publish a lasting view of a relation's columns with exactly these tags, in the order of the first column.
+
+    Wrapping each column in ``coalesce`` sheds the tags that it has in the relation. The optimizer
+    removes it again, so filters on the view still reach the files.
+    """
+    values = ", ".join(f"coalesce({column}) AS {column}" for column in map(quoted, columns))
+    order = f"{quoted(columns[0])} NULLS LAST, xxhash64({', '.join(map(quoted, columns))})"
+    query = f"SELECT {values} FROM {relation} ORDER BY {order}"
+    return warehouse.publish_view(name, query, tag_comments(columns, tags))

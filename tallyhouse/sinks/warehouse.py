@@ -45,11 +45,11 @@ class Warehouse:
         candidates = map(self.table, filter(_RELATION_NAME.fullmatch, self.folder.names()))
         return [table for table in candidates if table.exists()]
 
-    def publish_view(self, name: str, query: DataFrame | str) -> DataFrame:
+    def publish_view(self, name: str, query: DataFrame | str, columns: str = "") -> DataFrame:
         """Name a query without storing its rows, and read through that name.
 
         A DataFrame becomes a view of this session. SQL text becomes a lasting view in the
-        database. An earlier view is replaced, but never a table.
+        database, with ``columns`` as its column list. An earlier view is replaced, but never a table.
         """
         table = self.table(name)
         if table.exists() or (table.entry and table.entry.kind() == "EXTERNAL"):
@@ -57,7 +57,7 @@ class Warehouse:
         if isinstance(query, str):
             if not table.entry:
                 raise ValueError("A lasting view needs a warehouse with a database")
-            table.entry.point_at_query(query)
+            table.entry.point_at_query(query, columns=columns)
             return self.spark.table(table.entry.name)
         with _SESSION_VIEWS:
             query.createOrReplaceTempView(table.name)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder
@@ -21,6 +22,8 @@ CATALOG_PREFIX = "catalog:"
 # The tables that a folder may hold as ``<name>.csv`` instead.
 SEEDS = ("transaction_data", "interest_rates")
 
+MAX_BATCH_BYTES = 64 * 2**30
+
 SCHEMAS = {
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
@@ -79,6 +82,22 @@ def read_sources(spark: SparkSession, source: Source, *names: str) -> list[DataF
     return [read_source(spark, source, name) for name in names]
 
 
+def has_source(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether ``read_as_stored`` would find a table of this name."""
+    if isinstance(source, Mapping):
+        return name in source
+    if str(source).startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(relation_name(spark, source, name))
+    return Folder(spark, str(source)).has(f"{name}.parquet")
+
+
+def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Any Parquet or catalog table of a source with all the columns that it has, declared or not."""
+    if isinstance(source, Mapping):
+        return source[name]
+    return spark.sql(f"SELECT * FROM {relation_name(spark, source, name)}")
+
+
 def relation_name(spark: SparkSession, source: Source, name: str) -> str | None:
     """How SQL in any session can name a raw Parquet or catalog table; None for a DataFrame."""
     if isinstance(source, Mapping):
@@ -89,9 +108,14 @@ def relation_name(spark: SparkSession, source: Source, name: str) -> str | None:
     return "parquet." + quoted(Folder(spark, source).path(f"{name}.parquet"))
 
 
-def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_reader(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader of file streams that works through a backlog in batches of bounded size."""
+    return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+
+
+def stream_source(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in or below ``folder``, as a stream of the named table's rows."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
+    return stream_reader(spark, max_batch_bytes).schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
 
 
 def _declared_columns(rows: DataFrame, name: str) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.folders import Scratch
 from tallyhouse.models.customers import ADDRESS_POINTER, KEY, RAW_ADDRESS_KEY, RAW_KEY, as_dimension, with_address
-from tallyhouse.operators.changes import newer_than_stored, newest_per_key, touched_by
-from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.changes import key_ranges, newer_than_stored, newest_per_key, touched_by
+from tallyhouse.operators.skew import hot_keys, sized_join
 from tallyhouse.operators.tags import Tags, mask_tagged, with_tags
 from tallyhouse.plans.governance import PII_TAG
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source
 from tallyhouse.streaming.feeding import feed
-from tallyhouse.streaming.runner import memory_of, run_into
+from tallyhouse.streaming.runner import from_stored_batch, memory_of, run_into
 
 PERSONAL_TAGS = dict.fromkeys(("first_name", "last_name", "email_address"), PII_TAG)
 
@@ -24,9 +25,11 @@ def keep_customers(table: Table, customers: DataFrame, *, every: str | None = No
     """Keep the newest version of each customer. State decides the winner, so the table is never read."""
     newest = as_dimension(newest_per_key(customers, RAW_KEY))
     table.create_if_missing(newest.schema)
-    return run_into(
-        table, newest, lambda batch, run_id: table.merge(batch, [KEY], run_id=run_id), mode="update", every=every
-    )
+
+    def write(batch: DataFrame, run_id: str) -> None:
+        table.merge(batch, [KEY], unique=True, run_id=run_id)
+
+    return run_into(table, newest, write, mode="update", every=every)
 
 
 def keep_customers_with_addresses(
@@ -36,27 +39,31 @@ def keep_customers_with_addresses(
 
     A stream-to-stream join would need a limit on lateness. Instead each side's newest rows are
     kept as the table's memory, and a batch rewrites the customers who changed or whose address did.
+    Only a batch with a changed address scans all known customers, once, to find those who live there.
     """
-    known_customers = memory_of(table, "customers", customers.schema)
-    known_addresses = memory_of(table, "addresses", addresses.schema)
+    known_customers = memory_of(table, "customers", customers.schema, [RAW_KEY])
+    known_addresses = memory_of(table, "addresses", addresses.schema, [RAW_ADDRESS_KEY])
     table.create_if_missing(with_address(known_customers.read(), known_addresses.read(), hot_addresses=[]).schema)
     either = customers.select(F.struct("*").alias("customer")).unionByName(
         addresses.select(F.struct("*").alias("address")), allowMissingColumns=True
     )
 
-    def write(batch: DataFrame, run_id: str) -> None:
+    @from_stored_batch
+    def write(batch: DataFrame, run_id: str, scratch: Scratch) -> None:
         def remember(known: Table, side: str, key: str) -> DataFrame:
-            arrived = batch.select(f"{side}.*")
-            return known.merge(newer_than_stored(arrived, known.read(), key), [key], run_id=run_id).read_run(run_id)
-
-        new_customers = remember(known_customers, "customer", RAW_KEY)
-        new_addresses = remember(known_addresses, "address", RAW_ADDRESS_KEY)
-        crowded = hot_keys(known_customers.read(), ADDRESS_POINTER)
-        pointers = new_customers.select(F.col(ADDRESS_POINTER).alias(RAW_ADDRESS_KEY))
-        changed = with_address(new_customers, touched_by(known_addresses.read(), pointers, RAW_ADDRESS_KEY), crowded)
-        unchanged = known_customers.read().join(new_customers, RAW_KEY, "left_anti")
-        readdressed = with_address(unchanged, new_addresses, crowded, "inner")
-        table.merge(changed.unionByName(readdressed), [KEY], run_id=run_id)
+            arrived = batch.select(f"{side}.*").dropna(subset=key)
+            newer = newer_than_stored(arrived, known.read().where(key_ranges(arrived, key)(key)), key)
+            return known.merge(newer, [key], unique=True, run_id=run_id).read_run(run_id)
+
+        affected = remember(known_customers, "customer", RAW_KEY)
+        changed = remember(known_addresses, "address", RAW_ADDRESS_KEY).select(RAW_ADDRESS_KEY).toDF(ADDRESS_POINTER)
+        if not changed.isEmpty():
+            residents = sized_join(known_customers.read(), changed, ADDRESS_POINTER, "semi")
+            affected = scratch.store(affected.unionByName(residents.join(affected, RAW_KEY, "anti")))
+        pointers = affected.select(ADDRESS_POINTER).toDF(RAW_ADDRESS_KEY)
+        nearby = known_addresses.read().where(key_ranges(pointers, RAW_ADDRESS_KEY)(RAW_ADDRESS_KEY))
+        homes, crowded = touched_by(nearby, pointers, RAW_ADDRESS_KEY), hot_keys(affected, ADDRESS_POINTER)
+        table.merge(with_address(affected, homes, crowded), [KEY], unique=True, run_id=run_id)
 
     return run_into(table, either, write, every=every)
 

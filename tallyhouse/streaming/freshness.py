@@ -8,20 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.changes import LOADED
 from tallyhouse.operators.freshness import FreshnessRule, combine_slots, load_slots, outages
 from tallyhouse.plans.quality import FRESHNESS_RULE
-from tallyhouse.plans.quality_sql import status_sql
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source
 from tallyhouse.streaming.feeding import feed
 from tallyhouse.streaming.runner import memory_of, run_into
 
-STREAM_FRESHNESS_OUTAGES_SQL = f"""
-SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds,
-       {status_sql("gap_start", "gap_end")} AS status
-FROM (SELECT lag(load_dt) OVER (ORDER BY load_dt) AS gap_start, load_dt AS gap_end FROM dim_product)
-WHERE gap_start + INTERVAL 12 HOURS < gap_end
-"""
-
 
 def keep_outages(
     table: Table, loads: DataFrame, *, rule: FreshnessRule = FRESHNESS_RULE, every: str | None = None

@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import day
 from tallyhouse.models import interest, ledger
 from tallyhouse.models.ledger import ACCOUNT, PERIOD_END
-from tallyhouse.plans.interest_sql import account_summary_sql
-from tallyhouse.plans.ledger_sql import COUNTED_SQL
+from tallyhouse.operators.changes import key_ranges
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source
@@ -22,8 +21,6 @@ from tallyhouse.streaming.runner import memory_of, run_into
 
 SUMMARY_COLUMNS = "customer_id bigint, transaction_count bigint, final_balance decimal(28,2), interest_earned double"
 
-STREAM_ACCOUNT_INTEREST_SQL = account_summary_sql(COUNTED_SQL)
-
 
 def keep_account_interest(
     table: Table, transactions: DataFrame, *, rates: DataFrame, period_end: date = PERIOD_END, every: str | None = None
@@ -32,15 +29,17 @@ def keep_account_interest(
 
     A backdated transaction changes every later balance, so a running figure is not enough. Each
     batch adds its sums per account and day to the table's memory, and its accounts are recomputed.
+    The memory is kept in account order, so a batch skips the files that hold none of its accounts.
     """
     table.create_if_missing(StructType.fromDDL(SUMMARY_COLUMNS))
-    history = memory_of(table, "days", ledger.account_days(transactions).schema)
+    history = memory_of(table, "days", ledger.account_days(transactions).schema, [ACCOUNT])
 
     def write(batch: DataFrame, run_id: str) -> None:
         new_days = history.append(ledger.account_days(batch), run_id=run_id).read_run(run_id)
-        days = ledger.of_accounts(history.read(), new_days.select(ACCOUNT).distinct())
+        nearby = history.read().where(key_ranges(new_days, ACCOUNT)(ACCOUNT))
+        days = ledger.of_accounts(nearby, new_days.select(ACCOUNT).distinct())
         accounts = interest.account_summary(ledger.intervals(ledger.combine_days(days), day(period_end)), rates)
-        table.merge(accounts, [ACCOUNT], nulls_match=True, run_id=run_id)
+        table.merge(accounts, [ACCOUNT], nulls_match=True, unique=True, run_id=run_id)
 
     return run_into(table, transactions, write, every=every)
 

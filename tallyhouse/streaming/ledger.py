@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.folders import Scratch
-from tallyhouse.models.ledger import DATE
-from tallyhouse.models.validation import failure_counts
+from tallyhouse.folders import Scratch, store
+from tallyhouse.models.ledger import ACCOUNT, DATE
+from tallyhouse.models.validation import ID, failure_counts
+from tallyhouse.operators.changes import key_ranges, touched_by
+from tallyhouse.operators.ordering import cluster
 from tallyhouse.operators.skew import rebalanced
 from tallyhouse.plans.ledger import ledger_schema
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources import csv_files
-from tallyhouse.sources.tables import Source, read_source
+from tallyhouse.sources.tables import Source, read_source, stream_reader
 from tallyhouse.streaming.feeding import feed, replay_uploads
-from tallyhouse.streaming.runner import run_into
+from tallyhouse.streaming.runner import from_stored_batch, run_into
 
 
 def keep_uploaded_ledger(
@@ -42,16 +44,15 @@ def keep_distinct_ledger(table: Table, transactions: DataFrame, *, every: str |
     """Append each distinct transaction once, however late its repeats come.
 
     The table is its own memory, where stream state would have to be a second copy of the ledger.
-    Ids rise with arrival, so the batch's id range skips older files, and of the rest only the rows
+    Ids rise with arrival, so the batch's id ranges skip older files, and of the rest only the rows
     that share a hash with the batch are compared in full.
     """
-    table.create_if_missing(transactions.schema)
-    transaction_id = F.col("transaction_id")
+    table.create_if_missing(transactions.schema, cluster_by=[ID])
     row_hash = F.xxhash64(*transactions.columns)
 
-    def write(batch: DataFrame, run_id: str) -> None:
-        lowest, highest = batch.agg(F.min(transaction_id), F.max(transaction_id)).first()
-        nearby = table.read().where(transaction_id.between(lowest, highest) | transaction_id.isNull())
+    @from_stored_batch
+    def write(batch: DataFrame, run_id: str, _: Scratch) -> None:
+        nearby = table.read().where(key_ranges(batch, ID)(ID))
         hashes = batch.select(row_hash.alias("new_hash")).distinct()
         suspects = nearby.join(hashes, row_hash == F.col("new_hash"), "left_semi")
         both = suspects.withColumn("seen", F.lit(True)).unionByName(batch.withColumn("seen", F.lit(False)))
@@ -64,11 +65,17 @@ def keep_distinct_ledger(table: Table, transactions: DataFrame, *, every: str |
 def keep_ledger_checks(
     table: Table, transactions: DataFrame, *, customers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep counts of null, value and relationship failures. The table has one row per transaction day."""
-    table.create_if_missing(failure_counts(transactions, customers).schema)
+    """Keep counts of null, value and relationship failures. The table has one row per transaction day.
 
-    def write(batch: DataFrame, run_id: str) -> None:
-        counts = table.read().unionByName(failure_counts(batch, customers))
+    The customers' ids are stored once, in order, and each batch reads only those near its accounts.
+    """
+    known_ids = store(cluster(customers.select("customerid").distinct(), ["customerid"])).toDF(ACCOUNT)
+    table.create_if_missing(failure_counts(transactions, known_ids).schema)
+
+    @from_stored_batch
+    def write(batch: DataFrame, run_id: str, _: Scratch) -> None:
+        found_ids = touched_by(known_ids.where(key_ranges(batch, ACCOUNT)(ACCOUNT)), batch, ACCOUNT)
+        counts = table.read().unionByName(failure_counts(batch, found_ids))
         totals = counts.groupBy(DATE).agg(*[F.sum(name).alias(name) for name in counts.columns if name != DATE])
         table.replace(totals, run_id=run_id)
 
@@ -84,7 +91,7 @@ def stream_ledger_files(
     start = partial(keep_uploaded_ledger, quarantine=warehouse.table("uploaded_ledger_bad_lines"))
     if inbox is None:
         return replay_uploads(read_source(spark, source, "ledger_csv_lines"), ledger_schema(), table, start)
-    start(table, csv_files.scan_uploads(spark.readStream, inbox)).awaitTermination()
+    start(table, csv_files.scan_uploads(stream_reader(spark), inbox)).awaitTermination()
     return table.read()
 
 

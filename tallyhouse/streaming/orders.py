@@ -8,29 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models import orders as model
-from tallyhouse.plans.orders_sql import ORDER_FACTS_SQL
+from tallyhouse.operators.changes import key_ranges, touched_by
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Target, open_target
 from tallyhouse.sources.tables import Source, read_source
 from tallyhouse.streaming.feeding import feed
-from tallyhouse.streaming.runner import run_into
+from tallyhouse.streaming.runner import memory_of, run_into
 
-STREAM_ORDER_FACTS_SQL = ORDER_FACTS_SQL
+KEY = "order_key"
 
 
 def keep_order_facts(
     table: Table, raw_lines: DataFrame, *, raw_orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the fact table: each batch adds its lines to the stored totals of their orders.
+    """Keep the fact table, equal to the last bit to a full build however the lines are batched.
 
-    The table already holds every total, so the stream keeps no state of its own. Prices are
-    doubles, so the batching of an order's lines can change the last bits of its total.
+    Each batch adds its exact sums per order to the table's memory, and its orders are totalled
+    anew. Of the memory and of the orders, it reads only the files near its keys.
     """
-    orders, lines = model.stage_orders(raw_orders), model.stage_lines(raw_lines).select("order_key", "extended_price")
+    orders, lines = model.stage_orders(raw_orders), model.stage_lines(raw_lines).select(KEY, "extended_price")
     table.create_if_missing(model.facts(orders, lines).schema)
+    sums = memory_of(table, "sums", model.price_sums(lines).schema, [KEY])
 
     def write(new_lines: DataFrame, run_id: str) -> None:
-        table.merge(model.facts_with_new_lines(table.read(), orders, new_lines), ["order_key"], run_id=run_id)
+        new_sums = sums.append(model.price_sums(new_lines), run_id=run_id).read_run(run_id)
+        nearby = key_ranges(new_sums, KEY)(KEY)
+        own_orders, own_sums = (touched_by(rows.where(nearby), new_sums, KEY) for rows in (orders, sums.read()))
+        table.merge(own_orders.join(model.totals_of_sums(own_sums), KEY), [KEY], unique=True, run_id=run_id)
 
     return run_into(table, lines, write, every=every)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.folders import Scratch
 from tallyhouse.session import session_defaults
 from tallyhouse.sinks.table import Table
 
@@ -43,12 +44,13 @@ def run_into(
     def write_once(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         run_id = f"{query_id}-{batch_no}"
-        if table.has_run(run_id):
-            # The rows are stored, but Spark only saves the batch's state once they have been read.
-            batch.write.format("noop").mode("append").save()
-            table.publish()
-        else:
-            write(batch, run_id)
+        with table.loads.listed_once():
+            if table.has_run(run_id):
+                # The rows are stored, but Spark only saves the batch's state once they have been read.
+                batch.write.format("noop").mode("append").save()
+                table.publish()
+            else:
+                write(batch, run_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -56,6 +58,16 @@ def run_into(
         return writer.option("checkpointLocation", table.stream_checkpoint()).start()
 
 
-def memory_of(table: Table, name: str, schema: StructType) -> Table:
+def from_stored_batch(write: Callable[[DataFrame, str, Scratch], object]) -> Callable[[DataFrame, str], None]:
+    """For a ``write`` that uses its batch several times: read the source once, into scratch space that it also gets."""
+
+    def store_and_write(batch: DataFrame, run_id: str) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            write(scratch.store(batch), run_id, scratch)
+
+    return store_and_write
+
+
+def memory_of(table: Table, name: str, schema: StructType, cluster_by: Sequence[str] = ()) -> Table:
     """An unpublished table, beside the checkpoint, in which a table's stream remembers what it has seen."""
-    return Table(table.spark, f"{table.stream_checkpoint()}-{name}").create_if_missing(schema)
+    return Table(table.spark, f"{table.stream_checkpoint()}-{name}").create_if_missing(schema, cluster_by=cluster_by)

@@ -63,8 +63,8 @@ FILE_NAMES = ["plain.csv", "001", "", "_hidden.csv", ".dot", "a b+c%20=:*[x]{y}?
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Store every raw table under ``folder``; those not given are empty."""
-    for name in SCHEMAS:
-        pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
+    for name, columns in (SCHEMAS | {"events": "ts timestamp_ntz"}).items():
+        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -129,4 +129,5 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             ["PII_A", "pii_a", "PII_B", "𝐀", "￮"],
         ),
         "dim_product": draw(25, ids, TEXTS, stamps),
+        "events": draw(10, stamps),
     }

@@ -1,5 +1,6 @@
 """The command line and the shared folder."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -25,10 +26,40 @@ def test_help_lists_the_jobs(capsys):
 
 @pytest.mark.parametrize(("as_of", "status"), [("2024-04-01T18:00", 0), ("2024-05-01", 1)])
 def test_only_an_error_verdict_fails_the_command(small_tables, capsys, as_of, status):
-    assert main(["check_freshness", small_tables, "--as-of", as_of]) == status
+    assert main(["source_freshness", small_tables, "--as-of", as_of]) == status
     assert ("error" if status else "warn") in capsys.readouterr().out
 
 
+def test_a_missing_table_fails_the_freshness_command_after_the_others_are_judged(small_tables, capsys):
+    command = ["source_freshness", small_tables, "--as-of", "2024-04-03", "--tables", "dim_product:load_dt:48:72"]
+    assert main(command) == 0
+    assert main([*command, "retired_feed"]) == 1
+    assert re.findall("pass|missing", capsys.readouterr().out) == ["pass", "pass", "missing"]
+
+
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [
+        ("customer_detail_delete", "--customer-ids"),
+        ("customer_daily_load", "--day"),
+        ("customer_daily_backfill", "--first-day, --last-day"),
+        ("customer_address_load", "--window"),
+        ("order_facts_incremental", "--shipped-from"),
+    ],
+)
+def test_jobs_that_change_stored_rows_must_be_told_which(small_tables, tmp_path, capsys, job, option):
+    with pytest.raises(SystemExit):
+        main([job, small_tables, "--target", str(tmp_path)])
+    assert f"required: {option}" in capsys.readouterr().err
+
+
+def test_upkeep_needs_no_source_and_a_rehearsal_no_target(small_tables, tmp_path, capsys):
+    assert main(["stage_drain_only", "--target", str(tmp_path / "drained")]) == 0
+    assert "1900-01-01" in capsys.readouterr().out
+    assert main(["rehearse", small_tables, "--name", "stage_drain_only"]) == 0
+    assert "2024-03" in capsys.readouterr().out
+
+
 def test_jobs_and_reports_are_published_to_the_target(spark, small_tables, tmp_path):
     common = [small_tables, "--target", str(tmp_path / "my warehouse"), "--show", "0"]
     for _ in range(2):

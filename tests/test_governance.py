@@ -17,7 +17,7 @@ from tallyhouse.plans.publishing_sql import CUSTOMER_DETAIL_DELETE_SQL
 from tallyhouse.sinks.tagged import rebuild_tagged
 from tallyhouse.sources.tables import read_source
 from tests.odd_tables import TEXTS
-from tests.support import assert_matches_sql, bag, frame
+from tests.support import assert_matches_sql, bag, frame, plan_of
 
 
 def with_catalog(spark, folder, relation, entries):
@@ -53,6 +53,53 @@ def test_catalog_tags_replace_configured_ones_on_a_view(spark, odd_tables, wareh
     assert warehouse.tables() == []
 
 
+@pytest.mark.parametrize(("entries", "expected"), CATALOGS)
+def test_a_lasting_view_has_its_own_tags_and_follows_its_table(spark, odd_tables, warehouse, entries, expected):
+    details = read_source(spark, odd_tables, "customer_detail")
+    table = rebuild_tagged(warehouse.table("customer_details"), details, {"region": "only_on_the_table"})
+    for _ in range(2):
+        catalog = with_catalog(spark, odd_tables, "CUSTOMER_DETAILS", entries)
+        governance.lasting_tagged_view(spark, catalog, warehouse, view="shared")
+    table.append(details)
+    view = spark.newSession().table(f"{warehouse.database}.shared")
+    assert tags_of(view.schema) == (CONTACT_TAGS if expected is None else expected)
+    assert tags_of(with_tags(view, {}).schema) == {}
+    assert bag(mask_tagged(view)) == bag(mask_tagged(with_tags(details.union(details), tags_of(view.schema))))
+    ids = [row.customerid for row in view.collect()]
+    assert ids == sorted(ids, key=lambda own: (own is None, own or 0))
+    with pytest.raises(ValueError, match="is a table"):
+        governance.lasting_tagged_view(spark, catalog, warehouse, view="customer_details")
+
+
+def test_a_filter_on_the_tagged_view_reaches_the_files_in_any_session(spark, small_tables, warehouse):
+    view = governance.customer_tagged_view(spark, small_tables, warehouse)
+    lasting = spark.newSession().table(f"{warehouse.database}.customer_tagged_view")
+    assert tags_of(lasting.schema) == tags_of(view.schema) != {}
+    assert all("EqualTo(customerid,5)" in plan_of(rows.where("customerid = 5")) for rows in (view, lasting))
+
+
+def test_coverage_finds_a_new_column_in_the_source_or_the_published_table(spark, small_tables, warehouse, tmp_path):
+    def untagged():
+        report = governance.tag_coverage(spark, str(tmp_path), warehouse).where("status = 'untagged'")
+        return {row.column_name for row in report.collect()}
+
+    for name in ("raw_customer", "customer_detail", "tag_references"):
+        added = {"passport": F.lit("P1")} if name == "raw_customer" else {}
+        read_source(spark, small_tables, name).withColumns(added).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert "passport" in untagged()
+    warehouse.table("customers_tagged").replace(spark.range(1).toDF("tax.number"))
+    assert untagged() & {"passport", "tax.number"} == {"tax.number"}
+
+
+def test_masking_without_any_tag_is_an_error(spark, odd_tables, warehouse, caplog):
+    source = with_catalog(spark, odd_tables, "CUSTOMER_DETAILS", [])
+    with pytest.raises(ValueError, match="hides nothing"):
+        governance.customer_details_masked(spark, source, warehouse, strict=True)
+    assert warehouse.tables() == []
+    governance.customer_details_masked(spark, source, warehouse)
+    assert [record.levelname for record in caplog.records if "hides nothing" in record.message] == ["ERROR"]
+
+
 def test_changed_columns_are_refused_until_a_full_refresh_and_tags_outlive_both(spark, odd_tables, warehouse):
     wide, table = read_source(spark, odd_tables, "raw_customer"), warehouse.table("contacts")
     narrow = wide.drop("address")
@@ -87,7 +134,7 @@ def test_numbering_deletes_only_from_its_own_copy_of_the_details(spark, odd_tabl
 def test_deleted_customers_leave_the_files_and_tags_stay(spark, odd_tables, warehouse):
     rebuild_tagged(warehouse.table("customer_details"), read_source(spark, odd_tables, "customer_detail"), EMAIL_TAGS)
     for _ in range(2):
-        table = publishing.customer_detail_delete(spark, odd_tables, warehouse)
+        table = publishing.customer_detail_delete(spark, odd_tables, warehouse, customer_ids=[1, 19])
         assert_matches_sql(spark.read.parquet(*table.inputFiles()), odd_tables, CUSTOMER_DETAIL_DELETE_SQL)
         assert tags_in_files(table) == EMAIL_TAGS
 

@@ -1,23 +1,32 @@
 """Every job whose result is stated in SQL returns exactly that, on ordinary, odd and empty tables."""
 
 import importlib
-import importlib.util
+import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from tallyhouse.jobs import all_jobs
+import tallyhouse
+from tallyhouse import plans, streaming
+from tallyhouse.jobs import all_trials
 from tallyhouse.operators import skew
 from tests.support import assert_matches_sql
 
+STATEMENTS = {
+    name: statement
+    for package in (plans, streaming)
+    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    if found.name.endswith("_sql")
+    for name, statement in vars(importlib.import_module(found.name)).items()
+}
+
 
 def stated_sql(job):
-    beside = f"{job.__module__}_sql"
-    module = importlib.import_module(beside if importlib.util.find_spec(beside) else job.__module__)
-    return getattr(module, f"{job.__name__.upper()}_SQL", None)
+    return STATEMENTS.get(f"{job.__name__.upper()}_SQL")
 
 
-@pytest.mark.parametrize("job", [job for job in all_jobs().values() if stated_sql(job)])
+@pytest.mark.parametrize("job", [job for job in all_trials().values() if stated_sql(job)])
 def test_job_matches_its_sql(spark, small_tables, odd_tables, empty_tables, job):
     def check(folder):
         assert_matches_sql(job(spark, folder), folder, stated_sql(job))
@@ -47,19 +56,23 @@ def test_job_matches_its_sql_when_keys_are_routed_as_hot(spark, odd_tables, monk
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_PROBE_HITS", 2)
     monkeypatch.setattr(skew, "shuffle_partitions", lambda spark: 30)
-    job = all_jobs()[name]
+    job = all_trials()[name]
     assert_matches_sql(job(spark, odd_tables), odd_tables, stated_sql(job))
 
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():
-    assert {name for name, job in all_jobs().items() if not stated_sql(job)} == {
+    assert {name for name, job in all_trials().items() if not stated_sql(job)} == {
         "approx_active_accounts",
         "approx_balance_quantiles",
         "approx_key_cardinality",
-        "check_freshness",
         "customers_numbered",
         "interest_daily_compounding",
         "interest_monthly_posting",
         "order_items_sorted_export",
         "transaction_type_model",
     }
+
+
+def test_no_job_depends_on_a_stated_result():
+    modules = [path for path in Path(tallyhouse.__file__).parent.rglob("*.py") if not path.stem.endswith("_sql")]
+    assert [path.name for path in modules if "_sql import" in path.read_text() or "_SQL" in path.read_text()] == []

@@ -1,6 +1,7 @@
 """Incremental loads over several runs: window edges, replays, failures and restarts."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tests.support import assert_matches_sql, assert_same_rows, bag, crash_once,
 
 START, END = datetime(2024, 3, 10), datetime(2024, 3, 11)
 TICK = timedelta(microseconds=1)
+DAY = date(2024, 3, 31)
+
+backfill_week = partial(customers.customer_daily_backfill, first_day=date(2024, 3, 27), last_day=date(2024, 4, 2))
 
 
 def customer(key, name, address, loaded, updated=None):
@@ -46,7 +50,10 @@ def test_window_edges_for_first_versions_and_updates(spark, select, expected):
     ("job", "expected"),
     [
         (customers.customer_address_load, [("renamed", None), ("moved", "old street")]),
-        (customers.customer_address_affected_load, [("renamed", "same street"), ("moved", "new street")]),
+        (
+            partial(customers.customer_address_affected_load, run_no=2),
+            [("renamed", "same street"), ("moved", "new street")],
+        ),
     ],
 )
 def test_only_the_affected_load_keeps_addresses_right(spark, job, expected):
@@ -62,12 +69,14 @@ def test_only_the_affected_load_keeps_addresses_right(spark, job, expected):
     "job",
     [
         orders.order_facts,
-        orders.order_facts_incremental,
-        customers.customer_daily_backfill,
-        customers.customer_load_since_mark,
-        customers.customer_address_affected_load,
+        partial(orders.order_facts_incremental, shipped_from=date(2001, 7, 1)),
+        partial(customers.customer_daily_load, day=DAY),
+        backfill_week,
+        customers.customer_daily_full_refresh,
+        partial(customers.customer_load_since_mark, first_load_before=date(2024, 3, 25)),
+        partial(customers.customer_address_affected_load, window=customers.WINDOW, run_no=2),
         publishing.customer_details,
-        builds.warehouse_incremental_run,
+        partial(builds.warehouse_incremental_run, day=DAY),
     ],
 )
 def test_running_again_changes_nothing(spark, odd_tables, warehouse, job):
@@ -75,12 +84,12 @@ def test_running_again_changes_nothing(spark, odd_tables, warehouse, job):
 
 
 def test_replaying_a_day_leaves_keyed_rows_unchanged(spark, odd_tables, warehouse):
-    first, second = (customers.customer_daily_load(spark, odd_tables, warehouse) for _ in range(2))
+    first, second = (customers.customer_daily_load(spark, odd_tables, warehouse, day=DAY) for _ in range(2))
     assert bag(first.dropna(subset="customer_sk")) == bag(second.dropna(subset="customer_sk"))
 
 
 def test_a_full_refresh_replaces_what_merges_left(spark, odd_tables, warehouse):
-    customers.customer_address_load(spark, odd_tables, warehouse)
+    customers.customer_address_load(spark, odd_tables, warehouse, window=customers.WINDOW)
     refreshed = customers.customer_address_full_refresh(spark, odd_tables, warehouse)
     assert_matches_sql(refreshed, odd_tables, CUSTOMER_ADDRESS_FULL_REFRESH_SQL)
 
@@ -88,21 +97,49 @@ def test_a_full_refresh_replaces_what_merges_left(spark, odd_tables, warehouse):
 def test_a_backfill_that_crashes_just_after_a_merge_does_not_repeat_it(spark, odd_tables, warehouse, monkeypatch):
     crash_once(monkeypatch, Table, "publish", when=lambda table: table.has_run("2024-03-31"))
     with pytest.raises(RuntimeError, match="made-up crash"):
-        customers.customer_daily_backfill(spark, odd_tables, warehouse)
-    resumed = customers.customer_daily_backfill(spark, odd_tables, warehouse)
+        backfill_week(spark, odd_tables, warehouse)
+    resumed = backfill_week(spark, odd_tables, warehouse)
     assert_matches_sql(resumed, odd_tables, CUSTOMER_DAILY_BACKFILL_SQL)
 
 
-def test_a_backfill_never_merges_a_day_over_a_later_one(spark, odd_tables, warehouse, caplog):
-    table, versions = warehouse.table("dimension"), read_source(spark, odd_tables, "customer_data")
-    before = bag(customers.load_days(table, versions, date(2024, 3, 28), date(2024, 3, 28)).read())
-    assert bag(customers.load_days(table, versions, date(2024, 3, 27), date(2024, 3, 28)).read()) == before
-    assert "2024-03-27" in caplog.text
+@pytest.mark.parametrize("first_sitting_ends", [date(2024, 3, 29), date(2024, 3, 30)])
+def test_a_backfill_fills_the_gap_before_a_merged_day(spark, odd_tables, warehouse, first_sitting_ends):
+    backfill_week(spark, odd_tables, warehouse, last_day=date(2024, 3, 26))
+    nightly = customers.customer_daily_load(spark, odd_tables, warehouse, day=DAY)
+    of_that_day = nightly.where(F.coalesce("customer_update_dt", "customer_load_dt").cast("date") == DAY)
+    assert bag([]) < bag(of_that_day) <= bag(backfill_week(spark, odd_tables, warehouse, last_day=first_sitting_ends))
+    assert_matches_sql(backfill_week(spark, odd_tables, warehouse), odd_tables, CUSTOMER_DAILY_BACKFILL_SQL)
+
+
+def test_a_daily_run_merges_into_the_refreshed_dimension(spark, warehouse):
+    def source(*versions):
+        return {"customer_data": frame(spark, versions, "customer_data")}
+
+    known = [customer(1, "first", 1, START), customer(2, "other", 1, None)]
+    customers.customer_daily_full_refresh(spark, source(*known), warehouse)
+    merged = customers.customer_daily_load(spark, source(customer(1, "second", 1, END)), warehouse, day=END.date())
+    assert bag(merged.select("first_name")) == bag([("second",), ("other",)])
+    assert [table.name for table in warehouse.tables()] == [customers.DIMENSION]
+
+
+def test_successive_deliveries_equal_a_full_build_and_can_be_repeated(spark, small_tables, warehouse):
+    def until(year):
+        lines = read_source(spark, small_tables, "lineitem").where(F.year("l_shipdate") < year)
+        return {"orders": read_source(spark, small_tables, "orders"), "lineitem": lines}
+
+    def deliver(source, year):
+        return orders.order_facts_incremental(spark, source, warehouse, shipped_from=date(year, 1, 1))
+
+    for first_year, end in [(1997, 1998), (1998, 1999), (1998, 2000), (2000, 2100)]:
+        facts = deliver(until(end), first_year)
+        assert bag(facts.drop("last_run")) == bag(orders.order_facts(spark, until(end)))
+    assert {row.last_run for row in facts.collect()} == {1, 2, 3, 4, 5}
+    assert all(bag(deliver(until(2100), year)) == bag(facts) for year in (1997, 2000))
 
 
 def test_a_restarted_run_finishes_only_the_unfinished_tables(spark, odd_tables, warehouse, tmp_path, monkeypatch):
     def run(target, run_id):
-        return bag(builds.warehouse_incremental_run(spark, odd_tables, target, run_id=run_id))
+        return bag(builds.warehouse_incremental_run(spark, odd_tables, target, day=DAY, run_id=run_id))
 
     unbroken = [run(str(tmp_path / "unbroken"), run_id) for run_id in ("first", "second")]
     assert run(warehouse, "first") == unbroken[0] != unbroken[1]
@@ -116,7 +153,7 @@ def test_a_restarted_run_finishes_only_the_unfinished_tables(spark, odd_tables,
 
 def test_a_full_build_starts_over_after_incremental_runs(spark, odd_tables, warehouse):
     for run_id in ("first", "second"):
-        builds.warehouse_incremental_run(spark, odd_tables, warehouse, run_id=run_id)
+        builds.warehouse_incremental_run(spark, odd_tables, warehouse, day=DAY, run_id=run_id)
     report = builds.warehouse_full_build(spark, odd_tables, warehouse, as_of=date(2024, 4, 2))
     assert_matches_sql(report, odd_tables, WAREHOUSE_FULL_BUILD_SQL)
     assert bag(spark.sql(f"SELECT now FROM {warehouse.database}.run_date")) == bag([(date(2024, 4, 2),)])

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models import customers, orders
-from tallyhouse.operators.changes import changed_on
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.bands import join_bands
+from tallyhouse.operators.changes import changed_on, key_ranges, touched_by
+from tallyhouse.operators.skew import hot_keys, lookup_join, salted_join
 from tallyhouse.plans import interest, ledger
+from tallyhouse.plans.order_views import publish_order_views
 from tallyhouse.sources.tables import read_source, read_sources
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, jobs_run_by, plan_of, settings
 
 ROWS = 60_000
 
@@ -80,10 +82,11 @@ def test_a_customer_with_a_third_of_the_versions_in_one_second_is_spread(spark,
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("hot", [[1], [None], [1, 3, 9, None]])
-def test_the_choice_of_hot_keys_never_changes_a_join(spark, hot, how):
+@pytest.mark.parametrize("join", [lookup_join, salted_join])
+def test_the_choice_of_hot_keys_never_changes_a_join(spark, join, hot, how):
     rows = frame(spark, [(key, "row") for key in (1, 1, 2, 2, 3, None, None)], "key bigint, kind string")
     lookup = frame(spark, [(1, "one"), (2, "two"), (4, "four"), (None, "none")], "key bigint, name string")
-    assert bag(lookup_join(rows, lookup, "key", hot, how)) == bag(rows.join(lookup, "key", how))
+    assert bag(join(rows, lookup, "key", hot, how)) == bag(rows.join(lookup, "key", how))
 
 
 def test_reading_a_merged_table_splits_its_null_keys(spark, warehouse, final_plan):
@@ -92,14 +95,53 @@ def test_reading_a_merged_table_splits_its_null_keys(spark, warehouse, final_pla
     assert "skew=true" in final_plan(table.read())
 
 
-def test_a_small_batch_shuffles_neither_the_orders_nor_the_stored_facts(spark, sample_tables, warehouse, capsys):
-    raw_orders, raw_lines = read_sources(spark, sample_tables, "orders", "lineitem")
-    staged_orders, lines = orders.stage_orders(raw_orders), orders.stage_lines(raw_lines)
-    stored = warehouse.table("facts").replace(orders.facts(staged_orders, lines)).read()
-    batch = warehouse.table("batch").replace(lines.limit(10)).read()
+def test_a_small_batch_does_not_shuffle_the_table_that_it_touches(spark, sample_tables, warehouse):
+    staged_orders = orders.stage_orders(read_source(spark, sample_tables, "orders"))
+    batch = warehouse.table("batch").replace(staged_orders.limit(10)).read()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        orders.facts_with_new_lines(stored, staged_orders, batch).explain()
-    assert len(re.findall("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)) == 2
+        assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(touched_by(staged_orders, batch, "order_key")))
+
+
+@pytest.mark.parametrize("keys", [[], [None], [5], [3, *range(50_000, 50_100), None], [-(2**63), 0, 2**63 - 1]])
+def test_key_ranges_pass_a_batch_and_nothing_between_its_clusters(spark, keys):
+    batch = frame(spark, [(key,) for key in keys], "id bigint")
+    stored = spark.range(ROWS).union(frame(spark, [(None,), (-(2**63),), (2**63 - 1,)], "id bigint"))
+    assert bag(stored.where(key_ranges(batch, "id")("id"))) == bag(batch)
+
+
+def test_a_hot_address_costs_no_further_scan(spark, small_tables):
+    people, places = read_sources(spark, small_tables, "customer_data", "customer_address_data")
+    assert [plan_of(customers.with_address(people, places, hot)).count("FileScan") for hot in ([], [1])] == [2, 2]
+
+
+def test_a_balance_shared_by_a_third_of_the_rows_is_spread_over_many_bands(spark):
+    bands = spark.range(1_000).selectExpr("id * 60 AS low", "id * 60 + 59 AS high")
+    balances = spark.range(0, ROWS, numPartitions=8).withColumn("balance", hot_key())
+    with settings(spark, AS_IF_LARGE):
+        joined = join_bands(balances, bands, "balance", "low", "high")
+    assert largest_task_share(spark, joined) < 0.1
+
+
+def test_the_lasting_item_view_spreads_an_order_with_a_third_of_the_lines(spark, empty_tables, warehouse):
+    warehouse.table("orders").replace(generated(spark, empty_tables, "orders", o_orderkey=F.col("id") + 1))
+    warehouse.table("lineitem").replace(generated(spark, empty_tables, "lineitem", l_orderkey=hot_key()))
+    publish_order_views(warehouse, f"catalog:{warehouse.database}")
+    assert largest_task_share(spark, spark.table(f"{warehouse.database}.order_items")) < 0.1
+
+
+def test_publishing_the_order_views_reads_no_row_and_the_summary_sums_first(spark, small_tables, warehouse):
+    source, views = {name: read_source(spark, small_tables, name) for name in ("orders", "lineitem")}, {}
+    assert jobs_run_by(spark, lambda: views.update(publish_order_views(warehouse, source))) == 0
+    with settings(spark, AS_IF_LARGE):
+        steps = re.findall("Exchange|partial_sum|FileScan", plan_of(views["order_item_summary"]))
+    assert steps[0] == "Exchange" and set(steps[1 : steps.index("FileScan")]) == {"partial_sum"}
+
+
+def test_the_probe_for_hot_keys_is_seeded(spark, monkeypatch):
+    plans, kind = [], type(spark.range(0))
+    monkeypatch.setattr(kind, "collect", lambda rows: plans.append(plan_of(rows)) or [])
+    hot_keys(spark.range(10), "id")
+    assert re.search(r"Sample 0.0, 0.001, false, 0\b", plans[0])
 
 
 def test_order_facts_read_two_line_columns_and_join_once(spark, small_tables, final_plan):

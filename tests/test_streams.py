@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +11,21 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.operators.tags import tags_of
 from tallyhouse.plans.ledger import ledger_schema
 from tallyhouse.plans.ledger_sql import UPLOADED_RECORDS_SQL
-from tallyhouse.sinks.loads import LoadFolders
+from tallyhouse.plans.orders import order_facts
 from tallyhouse.sinks.table import Table
 from tallyhouse.sources.tables import read_source, stream_source
-from tallyhouse.streaming import customers, customers_sql, freshness, interest, ledger, ledger_sql, orders
+from tallyhouse.streaming import (
+    customers,
+    customers_sql,
+    freshness,
+    freshness_sql,
+    interest,
+    interest_sql,
+    ledger,
+    ledger_sql,
+    orders,
+    orders_sql,
+)
 from tallyhouse.streaming.feeding import replay, replay_uploads
 from tests.support import assert_matches_sql, bag, crash_once, frame, query
 
@@ -37,10 +50,10 @@ STREAMS = [
         interest.keep_account_interest,
         ["transaction_data"],
         {"rates": "interest_rates"},
-        interest.STREAM_ACCOUNT_INTEREST_SQL,
+        interest_sql.STREAM_ACCOUNT_INTEREST_SQL,
     ),
-    (orders.keep_order_facts, ["lineitem"], {"raw_orders": "orders"}, orders.STREAM_ORDER_FACTS_SQL),
-    (freshness.keep_outages, ["dim_product"], {}, freshness.STREAM_FRESHNESS_OUTAGES_SQL),
+    (orders.keep_order_facts, ["lineitem"], {"raw_orders": "orders"}, orders_sql.STREAM_ORDER_FACTS_SQL),
+    (freshness.keep_outages, ["dim_product"], {}, freshness_sql.STREAM_FRESHNESS_OUTAGES_SQL),
 ]
 
 
@@ -121,20 +134,68 @@ def test_each_file_in_an_inbox_is_loaded_once(spark, warehouse, tmp_path):
     assert bag(loaded.select("file_name")) == bag([("first.csv",), ("second.csv",)])
 
 
-@pytest.mark.parametrize("stream", [STREAMS[2], STREAMS[5], STREAMS[7]], ids=lambda stream: stream[0].__name__)
+@pytest.mark.parametrize("stream", [STREAMS[2], *STREAMS[5:]], ids=lambda stream: stream[0].__name__)
 def test_streams_never_read_a_superseded_folder(spark, odd_tables, table, monkeypatch, stream):
     keep, names, static, sql = stream
     inputs = {parameter: read_source(spark, odd_tables, name) for parameter, name in static.items()}
     monkeypatch.setattr("tallyhouse.sinks.table.COMPACT_AFTER_LOADS", 1)
-    expired, listing = set(), LoadFolders.begun
-    monkeypatch.setattr(LoadFolders, "begun", lambda self: [load for load in listing(self) if load.path not in expired])
+    folder, expired = Path(table.loads.location.removeprefix("file:")), set()
 
     def expire_and_start(*arguments):
-        expired.update(table.superseded_folders())
+        before = set(folder.glob("stream-*/*"))
+        assert table.expire() == []
+        expired.update(path for path in before if not path.exists())
         return keep(*arguments, **inputs)
 
     assert_matches_sql(replay(odd_tables, names, table, expire_and_start), odd_tables, sql)
-    assert any(path.startswith(table.stream_checkpoint()) for path in expired)
+    assert expired
+
+
+@pytest.mark.parametrize("deliveries", [2, 5])
+def test_streamed_totals_equal_a_full_build_to_the_last_bit(spark, small_tables, table, deliveries):
+    raw_orders, lines = (read_source(spark, small_tables, name) for name in ("orders", "lineitem"))
+    source = {"orders": raw_orders, "lineitem": lines.withColumn("l_extendedprice", lines.l_extendedprice / 7)}
+    streamed = replay(source, ["lineitem"], table, partial(orders.keep_order_facts, raw_orders=raw_orders), deliveries)
+    assert bag(streamed) == bag(order_facts(spark, source))
+
+
+def test_a_late_repeat_is_dropped_without_reading_the_ledger_between(spark, table, tmp_path):
+    def deliver(*ids):
+        rows = frame(spark, [(own, 1, None, None, "credit") for own in ids], "transaction_data")
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+        arriving = stream_source(spark, str(tmp_path / "inbox"), "transaction_data")
+        before = set(table.read().inputFiles()) if table.exists() else set()
+        ledger.keep_distinct_ledger(table, arriving).awaitTermination()
+        return set(table.read().inputFiles()) - before
+
+    deliver(*range(1_000))
+    # The middle files are corrupted on purpose, all but their footers: reading their rows would fail.
+    for path in (Path(urlparse(own).path) for own in deliver(*range(1_000, 2_000))):
+        path.write_bytes(b"PAR1" + b"\xff" * 100 + path.read_bytes()[104:])
+        path.with_name(f".{path.name}.crc").unlink()
+    added = deliver(7, *range(2_000, 2_100))
+    assert bag(spark.read.parquet(*added).select("transaction_id")) == bag([own] for own in range(2_000, 2_100))
+
+
+@pytest.mark.parametrize(("keep", "names", "static", "sql"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
+def test_each_stream_reads_its_batch_once(spark, odd_tables, table, keep, names, static, sql):
+    inputs, queries = {parameter: read_source(spark, odd_tables, name) for parameter, name in static.items()}, []
+
+    def start(*arguments):
+        queries.append(keep(*arguments, **inputs))
+        return queries[-1]
+
+    replay(odd_tables, names, table, start, deliveries=1)
+    rows_read = sum(progress.numInputRows for progress in queries[0].recentProgress)
+    assert 0 < rows_read <= sum(read_source(spark, odd_tables, name).count() for name in names)
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, table, tmp_path):
+    loads = frame(spark, [(number, None, datetime(2024, 1, 1)) for number in range(30)], "dim_product")
+    loads.repartition(3).write.parquet(inbox := str(tmp_path / "inbox"))
+    running = freshness.keep_outages(table, stream_source(spark, inbox, "dim_product", max_batch_bytes=1))
+    running.awaitTermination()
+    assert len(running.recentProgress) == 3
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_tables, table):

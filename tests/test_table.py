@@ -1,6 +1,5 @@
 """Tables: replace, append, merge and delete, and what survives a failure or a new session."""
 
-import os
 import random
 
 import pytest
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse import Warehouse
 from tallyhouse.operators.contracts import ContractViolation
 from tallyhouse.operators.tags import tags_of, with_tags
-from tallyhouse.sinks.table import COMPACT_AFTER_LOADS
+from tallyhouse.sinks.loads import LoadFolders
+from tallyhouse.sinks.table import COMPACT_AFTER_LOADS, RepeatedKey
 from tests.support import bag, frame
 
 COLUMNS = "id bigint, value string"
@@ -47,8 +47,9 @@ def test_merge_writes_only_its_batch(spark, table, rows):
     assert bag(spark.read.parquet(*(after - before))) == bag([(5, "new")])
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_any_sequence_of_writes_matches_a_list(table, rows, seed):
+@pytest.mark.parametrize(("seed", "fold_bits"), [(1, 4), (2, 4), (3, 1)])
+def test_any_sequence_of_writes_matches_a_list(table, rows, monkeypatch, seed, fold_bits):
+    monkeypatch.setattr("tallyhouse.sinks.table.FOLD_BITS", fold_bits)
     chance, expected = random.Random(seed), []
     table.create_if_missing(rows().schema)
     for step in range(16):
@@ -71,6 +72,19 @@ def test_any_sequence_of_writes_matches_a_list(table, rows, seed):
         assert_holds(table, expected)
 
 
+def test_folds_of_folds_keep_the_last_row_of_each_key_and_every_run(table, rows, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sinks.table.FOLD_BITS", 1)
+    table.replace(rows(*[(number, "old") for number in range(5)]))
+    for step in range(4):
+        table.merge(rows((step % 2, f"v{step}"), (None, "added")), ["id"], run_id=f"step-{step}")
+    for number in (1, 2):
+        table.delete_keys(rows((number, None)).select("id"))
+    assert table.expire() == []
+    assert [load.kind for load in table.loads.begun()] == ["delete", "merge", "full"]
+    assert table.run_ids() == {f"step-{step}" for step in range(4)}
+    assert_holds(table, [(0, "v2"), (3, "old"), (4, "old"), *[(None, "added")] * 4])
+
+
 def test_a_run_is_applied_once_even_after_compaction(table, rows):
     table.append(rows((1, "a")), run_id="first")
     table.append(rows((2, "b")), run_id="second")
@@ -144,9 +158,35 @@ def test_changes_are_compacted_once_they_pile_up(table, rows):
         table.merge(rows((number, "merged")), ["id"])
     assert_holds(table, [(number, "merged") for number in range(COMPACT_AFTER_LOADS)])
     assert table.entry.kind() == "EXTERNAL"
-    superseded = table.superseded_folders()
-    assert len(superseded) == COMPACT_AFTER_LOADS + 1
-    assert all(os.path.isdir(folder.removeprefix("file:")) for folder in superseded)
+    assert len(table.loads.superseded()) == COMPACT_AFTER_LOADS + 1
+
+
+def test_many_small_appends_never_rewrite_a_large_base(spark, tmp_path):
+    def numbered(first, count):
+        return spark.range(first, first + count, numPartitions=1).selectExpr("id", "md5(string(id)) AS value")
+
+    table = Warehouse(spark, str(tmp_path)).table("things").replace(numbered(0, 50_000))
+    base = set(table.read().inputFiles())
+    for number in range(50_000, 50_250):
+        table.append(numbered(number, 1))
+    assert base < set(table.read().inputFiles()) and len(table.loads.current()) < 32
+    assert bag(table.read()) == bag(numbered(0, 50_250))
+
+
+def test_a_write_lists_the_table_once(table, rows, monkeypatch):
+    table.replace(rows((1, "a")))
+    listings, names = [], LoadFolders.names
+    monkeypatch.setattr(LoadFolders, "names", lambda folders: listings.append(folders) or names(folders))
+    table.merge(rows((1, "b")), ["id"], run_id="next")
+    assert len(listings) == 1
+
+
+@pytest.mark.parametrize(("key", "nulls_match"), [(1, False), (None, True)])
+def test_a_batch_that_repeats_a_key_is_refused(table, rows, key, nulls_match):
+    table.merge(rows((1, "a"), (None, "x"), (None, "y")), ["id"])
+    with pytest.raises(RepeatedKey, match="2 times"):
+        table.merge(rows((key, "b"), (key, "c")), ["id"], nulls_match=nulls_match)
+    assert_holds(table, [(1, "a"), (None, "x"), (None, "y")])
 
 
 def test_drop_forgets_rows_runs_and_stream_progress(table, rows):
