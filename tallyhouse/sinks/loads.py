@@ -52,7 +52,7 @@ class Definition:
         equals = "<=>" if self.nulls_match else "="
         return " AND ".join(f"stored.{name} {equals} changes.{name}" for name in map(quoted, self.key))
 
-    def superseded(self) -> str:
+    def superseded(self, writes_ago: int = 0) -> str:
         """In SQL: ``same_key``, and the change is from a later ``_load``."""
         return f"{self.same_key()} AND stored._load < changes._load"
 
@@ -103,10 +103,10 @@ class LoadFolders(Folder):
             return listing
         return [self._load(match) for match in map(_FOLDER_NAME.fullmatch, reversed(self.names())) if match]
 
-    def current(self) -> list[Load]:
+    def current(self, writes_ago: int = 0) -> list[Load]:
         """The last finished full or empty load and the finished, unfolded ones after it, oldest first."""
         loads = []
-        for load in self.begun():
+        for load in self.begun()[writes_ago:]:
             if (loads and load.number >= loads[0].first) or not self._is_finished(load):
                 continue
             if load.kind != DROP:
@@ -115,9 +115,9 @@ class LoadFolders(Folder):
                 break
         return loads
 
-    def superseded(self) -> list[Load]:
+    def superseded(self, writes_ago: int = 0) -> list[Load]:
         """The loads with files that the table no longer reads. One that may still be running is not among them."""
-        begun, current = self.begun(), set(self.current())
+        begun, current = self.begun()[writes_ago:], set(self.current(writes_ago))
         newest = next((load.number for load in begun if self._is_finished(load)), 0)
         return [load for load in begun if load.number < newest and load.kind != DROP and load not in current]
 
@@ -167,16 +167,17 @@ class LoadFolders(Folder):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.mode("append").parquet(self.path(folder))
 
-    def expire(self) -> list[Load]:
+    def expire(self, writes_ago: int = 0) -> list[Load]:
         """Record the runs of all superseded loads apart, remove those that this process wrote, and return the rest."""
-        superseded, records = self.superseded(), self._expired_runs()
-        for name in {f"run-{run_id}" for run_id in self._runs_of(superseded)}.difference(records.names()):
-            records.create_text(name, "")
+        superseded, records = self.superseded(writes_ago), self._expired_runs()
+        for run_id in self._runs_of(superseded):
+            if not records.has(f"run-{run_id}"):
+                records.create_text(f"run-{run_id}", "")
         for load in superseded:
             if load.path in _OWN_LOADS:
                 OwnFolder(self._spark, load.path).remove()
                 _OWN_LOADS.discard(load.path)
-        return self.superseded()
+        return self.superseded(writes_ago)
 
     def _load(self, match: re.Match) -> Load:
         return Load(match[0], self.path(match[0]), int(match[1]), match[2], int(match[3] or match[1]), match[4])

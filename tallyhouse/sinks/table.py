@@ -189,17 +189,18 @@ class Table:
             self._rewrite(self.read(), loads[-1].run_id)
         return self
 
-    def expire(self) -> list[str]:
+    def expire(self, writes_ago: int = 0) -> list[str]:
         """Free the storage that neither the table nor its stream reads any more, keeping all run ids.
 
         Only folders that this process wrote are removed. Those of earlier processes are returned,
-        and can then be deleted by other means. DataFrames read before the last write become invalid.
+        and can then be deleted by other means. DataFrames that were read more than ``writes_ago``
+        writes ago may become invalid.
         """
         memory_prefix = f"{self.stream_checkpoint()}-"
         memories = [path for path in map(self.loads.path, self.loads.names()) if path.startswith(memory_prefix)]
         folders = [self.loads, *(LoadFolders(self.spark, path) for path in memories)]
         self.publish()
-        return [load.path for loads in folders for load in loads.expire()]
+        return [load.path for loads in folders for load in loads.expire(writes_ago)]
 
     def stream_checkpoint(self) -> str:
         """Where the stream that feeds this table keeps its progress. After a drop it starts afresh."""

@@ -65,7 +65,7 @@ def keep_customers_with_addresses(
         homes, crowded = touched_by(nearby, pointers, RAW_ADDRESS_KEY), hot_keys(affected, ADDRESS_POINTER)
         table.merge(with_address(affected, homes, crowded), [KEY], unique=True, run_id=run_id)
 
-    return run_into(table, either, write, every=every)
+    return run_into(table, either, write, memories=[known_customers, known_addresses], every=every)
 
 
 def keep_masked_changes(

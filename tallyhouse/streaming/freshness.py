@@ -30,7 +30,7 @@ def keep_outages(
         slots = combine_slots(memory.read().unionByName(load_slots(batch, rule)))
         table.replace(outages(memory.replace(slots, run_id=run_id).read(), rule), run_id=run_id)
 
-    return run_into(table, loads.select(LOADED), write, every=every)
+    return run_into(table, loads.select(LOADED), write, memories=[memory], every=every)
 
 
 def stream_freshness_outages(

@@ -41,7 +41,7 @@ def keep_account_interest(
         accounts = interest.account_summary(ledger.intervals(ledger.combine_days(days), day(period_end)), rates)
         table.merge(accounts, [ACCOUNT], nulls_match=True, unique=True, run_id=run_id)
 
-    return run_into(table, transactions, write, every=every)
+    return run_into(table, transactions, write, memories=[history], every=every)
 
 
 def stream_account_interest(

@@ -36,7 +36,7 @@ def keep_order_facts(
         own_orders, own_sums = (touched_by(rows.where(nearby), new_sums, KEY) for rows in (orders, sums.read()))
         table.merge(own_orders.join(model.totals_of_sums(own_sums), KEY), [KEY], unique=True, run_id=run_id)
 
-    return run_into(table, lines, write, every=every)
+    return run_into(table, lines, write, memories=[sums], every=every)
 
 
 def stream_order_facts(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every so many batches, a stream removes those of its folders that were superseded as many writes ago.
+# That leaves readers time to finish, and keeps a batch from listing the stream's whole history.
+EXPIRE_AFTER = 100
+
 # A query copies the session's settings as it starts, so queries in parallel threads take turns.
 _STARTING = threading.Lock()
 
@@ -31,26 +36,31 @@ def run_into(
     stream: DataFrame,
     write: Callable[[DataFrame, str], object],
     *,
+    memories: Sequence[Table] = (),
     mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``write(batch, run_id)`` for each micro-batch, keeping the stream's progress beside ``table``.
 
     After a crash Spark repeats the unfinished batch under the same run id. ``write`` passes that
-    id to each table that it changes, ``table`` last, so that none of them takes the batch twice.
+    id to its ``memories`` and, last, to ``table``, so that none of them takes the batch twice.
     The query takes what is available and ends, or with ``every`` ("1 minute") keeps running.
     """
 
     def write_once(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         run_id = f"{query_id}-{batch_no}"
-        with table.loads.listed_once():
+        with ExitStack() as listings:
+            for own in (table, *memories):
+                listings.enter_context(own.loads.listed_once())
             if table.has_run(run_id):
                 # The rows are stored, but Spark only saves the batch's state once they have been read.
                 batch.write.format("noop").mode("append").save()
                 table.publish()
             else:
                 write(batch, run_id)
+        if (batch_no + 1) % EXPIRE_AFTER == 0:
+            table.expire(writes_ago=EXPIRE_AFTER)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

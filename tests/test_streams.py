@@ -190,12 +190,14 @@ def test_each_stream_reads_its_batch_once(spark, odd_tables, table, keep, names,
     assert 0 < rows_read <= sum(read_source(spark, odd_tables, name).count() for name in names)
 
 
-def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, table, tmp_path):
+def test_a_backlog_is_taken_in_small_batches_whose_folders_do_not_pile_up(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.runner.EXPIRE_AFTER", 2)
     loads = frame(spark, [(number, None, datetime(2024, 1, 1)) for number in range(30)], "dim_product")
-    loads.repartition(3).write.parquet(inbox := str(tmp_path / "inbox"))
+    loads.repartition(6).write.parquet(inbox := str(tmp_path / "inbox"))
     running = freshness.keep_outages(table, stream_source(spark, inbox, "dim_product", max_batch_bytes=1))
     running.awaitTermination()
-    assert len(running.recentProgress) == 3
+    assert len(running.recentProgress) == len(table.run_ids()) == 6
+    assert len(table.loads.begun()) == 3
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_tables, table):
