@@ -75,9 +75,9 @@ def row_salt(rows: DataFrame, salts: int) -> Column:
     return F.pmod(F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "map<" not in kind]), salts)
 
 
-def is_few(stored: DataFrame) -> bool:
+def is_few(stored: DataFrame, max_rows: int | None = None) -> bool:
     """Whether a stored table of short rows has few enough of them to be broadcast."""
-    return stored.count() <= MAX_BROADCAST_ROWS
+    return stored.count() <= (max_rows or MAX_BROADCAST_ROWS)
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
@@ -85,9 +85,11 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_few(stored) else stored
 
 
-def sized_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def sized_join(
+    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", max_rows: int | None = None
+) -> DataFrame:
     """Join to a stored table of short rows: by broadcast if they are few, else with the hot keys salted."""
-    if is_few(stored):
+    if is_few(stored, max_rows):
         return rows.join(F.broadcast(stored), key, how)
     return salted_join(rows, stored, key, hot_keys(rows, key), how)
 
