@@ -26,6 +26,8 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # Sketch values beyond those that a document may lack, so that one chance phrase makes no candidate.
 SPARE_VALUES = 3
+
+# Up to this many hashes, the sketches or the whole items are broadcast; more are joined by shuffle.
 MAX_BROADCAST_SHINGLES = 4_000_000
 
 
@@ -45,8 +47,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: i
         ceiling, n_shingles = items.agg(F.max(F.array_max("sketch")), F.sum(F.size("shingles"))).first()
 
         sketches = texts.select("key", F.explode(_shingles(width)).alias("hash")).where(F.col("hash") <= F.lit(ceiling))
-        shared = sized_join(sketches, index, "hash").groupBy("key", "item", "needed").count()
-        candidates = scratch.store(shared.where("count >= needed").select("key", "item"))
+        shared = sized_join(sketches, index, "hash", max_rows=MAX_BROADCAST_SHINGLES).groupBy("key", "item", "needed")
+        candidates = scratch.store(shared.count().where("count >= needed").select("key", "item"))
 
         suspects = texts.join(broadcast_if_few(candidates), "key", "left_semi").dropDuplicates(["key"])
         suspects = suspects.select("key", _shingles(width).alias("held")).join(broadcast_if_few(candidates), "key")

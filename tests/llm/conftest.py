@@ -1,5 +1,6 @@
 import pytest
 
+from tallyhouse.llm import decontamination
 from tallyhouse.operators import skew
 from tests.support import settings
 
@@ -9,6 +10,7 @@ def either_join(request, spark, monkeypatch):
     """Run a test as usual, and again as if no table were small enough to broadcast and many keys were hot."""
     if request.param == "shuffled":
         monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", -1)
         monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
         monkeypatch.setattr(skew, "MIN_PROBE_HITS", 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
