@@ -21,7 +21,7 @@ NOTICES = {
     "see https://creativecommons.org/licenses/by-nc-nd/4.0/": ["cc-by-nc-nd"],
     "MIT License or Apache License, Version 2.0": ["apache-2.0", "mit"],
     "TOUS DROITS RÉSERVÉS": ["rights-reserved"],
-    "Ein Gnu mit Lizenz; submit licenses to acc by ten, émit license": [],
+    "Ein Gnu mit Lizenz; submit licenses to acc by ten, émit license, MİT License": [],
     "": [],
     None: [],
 }

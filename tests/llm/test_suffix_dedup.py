@@ -95,8 +95,8 @@ def test_a_passage_in_every_document_is_spread_over_even_buckets(spark):
 
 def test_query_matches_brute_force(spark, small_tables):
     rows = sorted(stored_rows(small_tables, "documents"), key=lambda row: row["doc_id"])
-    expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], 100))
-    ]
+    expected = []
+    for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], 100)):
+        size = len(row["text"].encode())
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert bag(queries.suffix_dedup(spark, small_tables)) == bag(expected)
