@@ -8,7 +8,7 @@ bytes, and the language that codes it shortest wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -28,20 +28,33 @@ from tallyhouse.operators.skew import sized_join
 UNDETERMINED = "und"
 ALPHABET = 256
 MAX_ORDER = 6
-BLOCK_BYTES = 2**21
+BLOCK_BYTES = 2**20
 
 # Stands in the contexts that reach back before a text's start. UTF-8 never holds this byte.
 BEFORE_TEXT = b"\xff"
 
 
+class Costs(NamedTuple):
+    """Bits by node, in the order of nodes. A node is a 1 followed by its bytes, as a number."""
+
+    nodes: np.ndarray
+    bits: np.ndarray
+
+    def find(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the nodes are known, and their bits; 0 for the others."""
+        places = np.searchsorted(self.nodes, nodes, "right") - 1
+        known = self.nodes[places] == nodes
+        return known, self.bits[places] * known
+
+
 class ContextTree(NamedTuple):
-    """One language's costs in bits, indexed by node: a 1 followed by the node's bytes, as a number.
+    """What one language pays for a byte seen in a context, and for escaping from a context.
 
     The cost of an escape includes the refund for excluding its context's bytes from the next one.
     """
 
-    byte_bits: pd.Series
-    escape_bits: pd.Series
+    seen: Costs
+    escapes: Costs
 
 
 class LanguageModel(NamedTuple):
@@ -80,25 +93,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def predict(texts: pa.Array) -> pa.Array:
-        return _predictions(texts.to_pylist(), shared.value)
+        return _predictions(texts, shared.value)
 
     return with_fields(docs, predict(or_empty(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))).cast("binary")))
 
 
-def code_lengths(texts: Sequence[bytes], model: LanguageModel) -> np.ndarray:
+def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """The bits that each language (columns) needs for each text (rows)."""
     bits = np.zeros((len(texts), len(model.trees)))
     for block, grams in _gram_blocks(texts, model.order):
-        places, distinct = pd.factorize(grams)
+        places, distinct = pd.factorize(grams, sort=True, size_hint=len(grams) // 16)
         for column, tree in enumerate(model.trees.values()):
             costs = _gram_bits(distinct, tree, model.order)[places]
             np.add.at(bits[:, column], block.rows, np.add.reduceat(costs, offsets(block.n_windows)))
     return bits
 
 
-def _gram_blocks(texts: Sequence[bytes], order: int) -> Iterator[tuple[Block, np.ndarray]]:
+def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[Block, np.ndarray]]:
     """Each byte of the texts together with the ``order`` bytes before it, as a number."""
-    for block in blocks((BEFORE_TEXT * order + text for text in texts), order + 1, BLOCK_BYTES):
+    for block in blocks((BEFORE_TEXT * order + text.as_py() for text in texts), order + 1, BLOCK_BYTES):
         grams = words_at(block.data) >> 8 * (WORD_BYTES - order - 1)
         yield block, grams[ranges(block.starts, block.n_windows)].view(np.int64)
 
@@ -106,17 +119,18 @@ def _gram_blocks(texts: Sequence[bytes], order: int) -> Iterator[tuple[Block, np
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for _, grams in _gram_blocks(texts, order):
                 distinct, counts = pc.value_counts(pa.array(grams)).flatten()
                 yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "gram": distinct, "n": counts})
 
 
 def _count_floors(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Per language, the lowest count whose nodes still fit into its share, from a histogram of counts."""
+    """Per language, the lowest count whose nodes still fit into its share, from a histogram by quarter octaves."""
     share = max_nodes // max(1, nodes.select("lang").distinct().count())
-    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    fitting = nodes.groupBy("lang", "n").count().withColumn("fits", as_frequent <= share).where("fits")
+    histogram = nodes.groupBy("lang", F.floor(4 * F.log2("n"))).agg(F.min("n").alias("n"), F.count("*").alias("nodes"))
+    as_frequent = F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    fitting = histogram.withColumn("fits", as_frequent <= share).where("fits")
     return fitting.groupBy("lang").agg(F.min("n").alias("floor"))
 
 
@@ -129,10 +143,9 @@ def _grow_tree(counts: pd.Series) -> ContextTree:
     # Below the empty context, every byte has the count 1.
     shorter_totals = totals.reindex(_shortened(totals.index.to_numpy()), fill_value=ALPHABET).to_numpy()
     excluded = counts.reindex(_shortened(nodes), fill_value=1).groupby(contexts).sum()
-    return ContextTree(
-        byte_bits=-np.log2(counts / totals.loc[contexts].to_numpy()),
-        escape_bits=-np.log2(escapes / totals * shorter_totals / (shorter_totals - excluded)),
-    )
+    seen = counts / totals.loc[contexts].to_numpy()
+    escaped = escapes / totals * shorter_totals / (shorter_totals - excluded)
+    return ContextTree(*(Costs(own.index.to_numpy(), -np.log2(own.to_numpy())) for own in (seen.sort_index(), escaped)))
 
 
 def _shortened(nodes: np.ndarray) -> np.ndarray:
@@ -146,17 +159,16 @@ def _gram_bits(grams: np.ndarray, tree: ContextTree, order: int) -> np.ndarray:
     bits, uncoded = np.zeros(len(grams)), np.arange(len(grams))
     for size in range(order + 1, 0, -1):
         nodes = grams[uncoded] % ALPHABET**size + ALPHABET**size
-        found = tree.byte_bits.index.get_indexer(nodes)
-        seen = found >= 0
-        bits[uncoded[seen]] += tree.byte_bits.to_numpy()[found[seen]]
-        uncoded = uncoded[~seen]
-        bits[uncoded] += tree.escape_bits.reindex(nodes[~seen] >> 8, fill_value=0.0).to_numpy()
+        is_seen, costs = tree.seen.find(nodes)
+        bits[uncoded] += costs
+        uncoded = uncoded[~is_seen]
+        bits[uncoded] += tree.escapes.find(nodes[~is_seen] >> 8)[1]
     bits[uncoded] += np.log2(ALPHABET)
     return bits
 
 
-def _predictions(texts: list[bytes], model: LanguageModel) -> pa.StructArray:
-    sizes = np.fromiter(map(len, texts), np.int64)
+def _predictions(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+    sizes = pc.binary_length(texts).to_numpy()
     undetermined = (sizes == 0) | (not model.trees)
     bits = code_lengths(texts, model) if model.trees else np.zeros((len(texts), 1))
     shortest = bits.min(axis=1)

@@ -3,10 +3,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import language_id, queries
-from tallyhouse.llm.language_id import code_lengths, identify_languages, train_languages
+from tallyhouse.llm.language_id import identify_languages, train_languages
 from tests.llm.corpus import by_id, documents, prose, stored_rows
 from tests.support import frame
 
@@ -30,6 +31,10 @@ def model(spark):
     return train(spark, TRAINING, order=3)
 
 
+def code_lengths(texts, model):
+    return language_id.code_lengths(pa.array(texts), model)
+
+
 def textbook_bits(training, text, order):
     """PPM with escape method C and exclusion, one byte at a time."""
     followers = defaultdict(Counter)
@@ -83,7 +88,7 @@ def test_a_model_of_nothing_determines_nothing(spark):
 
 def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
     pruned = train(spark, [("a", prose(0, 2_000)), ("b", prose(1, 500).upper())], max_nodes=600)
-    assert all(100 < len(tree.byte_bits) <= 300 for tree in pruned.trees.values())
+    assert all(100 < len(tree.seen.nodes) <= 300 for tree in pruned.trees.values())
     bits = code_lengths([b" th" + bytes([byte]) for byte in range(256)], pruned) - code_lengths([b" th"], pruned)
     assert np.exp2(-bits).sum(axis=0) == pytest.approx(1)
 
