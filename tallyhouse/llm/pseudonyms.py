@@ -11,9 +11,12 @@ whoever reads the job's query plan or event log, which hold digests of the key.
 
 from __future__ import annotations
 
+import operator
+import re
 import string
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,12 +44,16 @@ NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 
 
 class Format(NamedTuple):
-    """A kind of value: how to find it, whether a find is real, and how to permute it."""
+    """A kind of value: how to find it within a line, whether a find is real, and how to permute it.
+
+    Every value holds one of the ``telltales``, so lines without any are not searched.
+    """
 
     kind: str
     pattern: str
     rewrite: Callable[[Column, Feistel], Column]
     is_valid: Callable[[Column], Column] = Column.isNotNull
+    telltales: Sequence[str] = string.digits
 
 
 def pseudonymize(
@@ -68,6 +75,7 @@ def pseudonyms_in(text: Column, key: str, formats: Sequence[Format] | None = Non
     formats = formats or FORMATS
     anything = "|".join(own.pattern for own in formats)
     anything = rf"(?<![A-Za-z0-9])(?:{anything})(?![A-Za-z0-9])"
+    telltales = sorted({telltale for own in formats for telltale in own.telltales})
 
     def replacement(value: Column) -> Column:
         choices = [
@@ -79,11 +87,15 @@ def pseudonyms_in(text: Column, key: str, formats: Sequence[Format] | None = Non
         ]
         return F.coalesce(*choices, _found(value, None))
 
-    def result(found: Column) -> Column:
-        hidden = F.when(F.size(found) > 0, _replace(text, anything, found["value"])).otherwise(text)
-        return F.struct(hidden.alias("text"), F.coalesce(F.array_compact(found["kind"]), F.array()).alias("pii_kinds"))
+    def searched(line: Column) -> Column:
+        found = F.transform(matches(line, anything), replacement)
+        hidden = let(found, lambda own: _result(_replace(line, anything, own["value"]), own["kind"]))
+        return F.when(_holds_any(line, telltales), hidden).otherwise(_result(line, F.array()))
 
-    return let(F.transform(matches(text, anything), replacement), result)
+    def joined(lines: Column) -> Column:
+        return _result(F.array_join(lines["text"], "\n"), F.array_compact(F.flatten(lines["pii_kinds"])))
+
+    return let(F.transform(F.split(text, "\n"), searched), joined)
 
 
 def date_format(layout: str) -> Format:
@@ -106,13 +118,26 @@ def date_format(layout: str) -> Format:
     return Format("date", pattern, rewrite, lambda value: day_number(value).between(0, high * low - 1))
 
 
+def _holds_any(line: Column, telltales: Sequence[str]) -> Column:
+    """Single characters are looked for in one pass, and longer strings in one each."""
+    tests = [line.contains(own) for own in telltales if len(own) != 1]
+    if characters := "".join(own for own in telltales if len(own) == 1):
+        tests.insert(0, line.rlike(f"[{re.escape(characters)}]"))
+    return reduce(operator.or_, tests)
+
+
 def _found(value: Column, kind: str | None) -> Column:
     return F.struct(value.alias("value"), F.lit(kind).cast("string").alias("kind"))
 
 
+def _result(text: Column, kinds: Column) -> Column:
+    return F.struct(text.alias("text"), F.coalesce(kinds, F.array()).alias("pii_kinds"))
+
+
 def _replace(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with the n-th match of a pattern replaced by the n-th replacement."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda a, b: F.concat_ws("", a, b)), "")
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, value: F.concat_ws("", gap, value))
+    return F.array_join(pieces, "")
 
 
 def _scramble(value: Column, cipher: Feistel, alphabets: Sequence[str] = (string.digits,)) -> Column:
@@ -211,8 +236,9 @@ FORMATS = (
         "email",
         r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,128}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}+",
         _scramble_between("", r"\.\p{L}+"),
+        telltales="@",
     ),
-    Format("secret", rf"{SECRET_LABEL}[\w+/-]{{16,}}+", _scramble_between(SECRET_LABEL)),
+    Format("secret", rf"{SECRET_LABEL}[\w+/-]{{16,}}+", _scramble_between(SECRET_LABEL), telltales=":="),
     Format("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _rewrite_iban, _is_iban),
     Format("card", LONG_NUMBER, _rewrite_card, lambda value: _luhn_remainder(value) == 0),
     Format("account", LONG_NUMBER, _rewrite_card),
