@@ -42,6 +42,10 @@ DAY_RADICES = (17, 4297)
 SECRET_LABEL = r"""(?i:token|secret|password|passwd|(?:api|access|private)[_-]?key)["']? ?[:=] ?["']?"""
 NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 
+# How the access keys of common public services begin.
+KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "glpat-", "xoxb-", "sk_live_")
+KEY_PREFIX = f"(?:{'|'.join(KEY_PREFIXES)})"
+
 
 class Format(NamedTuple):
     """A kind of value: how to find it within a line, whether a find is real, and how to permute it.
@@ -239,6 +243,7 @@ FORMATS = (
         telltales="@",
     ),
     Format("secret", rf"{SECRET_LABEL}[\w+/-]{{16,}}+", _scramble_between(SECRET_LABEL), telltales=":="),
+    Format("secret", rf"{KEY_PREFIX}[\w-]{{16,}}+", _scramble_between(KEY_PREFIX), telltales=KEY_PREFIXES),
     Format("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _rewrite_iban, _is_iban),
     Format("card", LONG_NUMBER, _rewrite_card, lambda value: _luhn_remainder(value) == 0),
     Format("account", LONG_NUMBER, _rewrite_card),
