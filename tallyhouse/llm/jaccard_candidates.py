@@ -41,8 +41,20 @@ def candidate_groups(sets: DataFrame, percent: int, scratch: Scratch) -> DataFra
     ranked = sized_join(postings, shared, "signature").groupBy("set_hash").agg(
         commonest_first["group"].alias("groups"), _surely_shared(F.min("n_shingles"), percent).alias("sure")
     )
-    groups = F.sort_array(F.array_distinct(F.slice("groups", F.col("sure"), F.size("groups"))))
-    return ranked.where(F.size("groups") >= F.col("sure")).select("set_hash", groups.alias("groups"))
+    groups = F.array_distinct(F.slice("groups", F.col("sure"), F.size("groups")))
+    members = scratch.store(ranked.where(F.size("groups") >= F.col("sure")).select("set_hash", groups.alias("groups")))
+    return _merge_groups(members)
+
+
+def _merge_groups(members: DataFrame) -> DataFrame:
+    """Merge each group into the first group of the set that it is named after.
+
+    The groups of many near copies hold much the same sets, and so become one. Only this single step
+    is taken, because following such links to their end could join a whole corpus into one group.
+    """
+    homes = members.select(F.col("set_hash").alias("group"), F.array_min("groups").alias("home"))
+    moved = sized_join(members.select("set_hash", F.explode("groups").alias("group")), homes, "group", "left")
+    return moved.groupBy("set_hash").agg(F.sort_array(F.collect_set(F.coalesce("home", "group"))).alias("groups"))
 
 
 def _spare_per_200(percent: int) -> int:

@@ -26,13 +26,15 @@ from tallyhouse.functions.quoting import unused_name
 from tallyhouse.llm.columns import document_key, or_empty
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.jaccard_candidates import candidate_groups, prefix_signatures
-from tallyhouse.llm.jaccard_tiles import linked_sets, partial_overlaps, seat_in_blocks
+from tallyhouse.llm.jaccard_tiles import all_links, connecting_links
 from tallyhouse.llm.shingle_order import order_shingles, segments_of, tokens_of
 from tallyhouse.llm.workers import broadcast
 from tallyhouse.operators.skew import broadcast_if_few, sized_join
 
 
-def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, n_fragments: int = 4) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, width: int = 5, percent: int = 80, n_fragments: int = 4, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles are at least ``percent`` similar.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
@@ -42,6 +44,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, n_fra
     Words end at ASCII white space, and A-Z count as lower case. A shorter text is one shingle; a null
     or wordless one has none and links with nothing. Repeated rows link with each other. A row
     without an id links as usual, and its component is null only if no member has one.
+
+    Counting links means comparing all distinct sets of a group of near copies. Without
+    ``count_links``, sets already known to be connected are not compared, and ``n_links`` is null
+    for every row that has any.
     """
     if not 50 < percent <= 100:
         raise ValueError("The similarity must be above 50 percent, and at most 100")
@@ -58,14 +64,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, n_fra
         nodes = scratch.store(_distinct_sets(sets))
         candidates = scratch.store(nodes.join(candidate_groups(sets, percent, scratch), "set_hash"))
         segments = scratch.store(_segments(texts, candidates, order))
-        links = scratch.store(linked_sets(partial_overlaps(seat_in_blocks(candidates, scratch), segments), percent))
+        links = (all_links if count_links else connecting_links)(candidates, segments, percent, scratch)
         rows = sized_join(sets.drop("signatures"), scratch.store(_components(nodes, links, scratch)), "digest", "left")
         return store(
             rows.select(
                 "doc_id",
                 "n_shingles",
                 F.coalesce("component_id", "doc_id").alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                F.when(F.isnull("n_links"), 0).when(F.lit(count_links), F.col("n_links")).alias("n_links"),
                 "key",
                 F.coalesce("representative", "key").alias("representative"),
             )
@@ -74,7 +80,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, n_fra
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each component, unchanged: that of the smallest id. Wordless documents all stay."""
-    linked = jaccard_components(docs, width, percent).where("n_links > 0")
+    linked = jaccard_components(docs, width, percent, count_links=False).where("n_links IS NULL")
     key = unused_name("key", docs)
     rows = linked.groupBy(F.col("key").alias(key), F.expr("key = representative").alias("stays")).count()
     surplus = broadcast_if_few(store(rows.where("NOT stays OR count > 1")))

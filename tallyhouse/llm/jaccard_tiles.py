@@ -12,30 +12,64 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Scratch
+from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.operators.skew import sized_join
 
-BLOCK_SETS = 256
+BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
 TOKENS_AT_ONCE = 2048
 TILE = ("group", "low", "high")
 
 
-def seat_in_blocks(candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per set and group, with its ``block`` among ``n_blocks``, and the set's ``earlier`` groups."""
-    seats = candidates.select("*", F.posexplode("groups").alias("place", "group"))
-    seats = seats.select("node", "n_shingles", "copies", "group", F.slice("groups", 1, F.col("place")).alias("earlier"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    sizes = seats.groupBy("group").agg(n_blocks.alias("n_blocks"), F.count("*").alias("n_sets"))
-    seats = sized_join(seats, scratch.store(sizes.where("n_sets > 1").drop("n_sets")), "group")
-    return seats.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
+def all_links(candidates: DataFrame, segments: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """From every tile: each linked ``node``, its ``root`` there, and the rows that it has ``n_links`` to."""
+    return _compare(_meet_all(seat_in_blocks(_memberships(candidates), scratch)), segments, percent, scratch)
+
+
+def connecting_links(candidates: DataFrame, segments: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Enough of ``all_links`` to give the same components, so that a group of near copies costs linear work.
+
+    Each block first meets itself and its group's first block. The sets that this puts into the group's
+    largest component are *settled*: they still meet all the others, but never each other.
+    """
+    seats = scratch.store(seat_in_blocks(_memberships(candidates), scratch))
+    first_met = F.filter("others", lambda other: (other == F.col("block")) | (F.least(other, "block") == 0))
+    links = _compare(_meet_all(seats).withColumn("others", first_met), segments, percent, scratch)
+    unfinished = seats.where("n_others > 2")
+    if unfinished.isEmpty():
+        return links
+    rooted = unfinished.join(smallest_reachable(links.select("node", "root"), scratch), "node", "left")
+    rooted = scratch.store(rooted.withColumn("root", F.coalesce("root", "node")))
+    largest = rooted.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", "count").alias("largest"))
+    members = sized_join(rooted, scratch.store(largest), "group").withColumn("settled", F.expr("root = largest"))
+    return links.union(_compare(_meet_all(seat_in_blocks(members, scratch)), segments, percent, scratch))
+
+
+def seat_in_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each member of a group its ``block``, settled ones last. It must meet the first ``n_others`` blocks."""
+
+    def blocks_for(chosen: Column) -> Column:
+        shingles = F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_SETS, shingles / BLOCK_SHINGLES))
+
+    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
+    sizes = members.groupBy("group").agg(
+        blocks_for(~settled).alias("n_open"), blocks_for(settled).alias("n_settled"), F.count("*").alias("n_sets")
+    )
+    seats = sized_join(members, scratch.store(sizes.where("n_sets > 1 AND n_open > 0")), "group")
+    lot = F.xxhash64("node")
+    block = F.when(settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
+    n_others = F.when(settled, n_open).otherwise(n_open + n_settled)
+    seats = seats.withColumns({"block": block, "n_others": n_others})
+    return seats.drop("n_open", "n_settled", "n_sets")
 
 
 def partial_overlaps(seats: DataFrame, segments: DataFrame) -> DataFrame:
-    """Per tile and fragment: its ``sets``, and how many of the fragment's tokens each pair of them shares."""
+    """Per tile and fragment: its ``sets``, and the ``overlaps`` of their pairs there, in as few bytes as they need."""
 
     @F.arrow_udf("binary")
     def count_overlaps(blocks: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -43,10 +77,9 @@ def partial_overlaps(seats: DataFrame, segments: DataFrame) -> DataFrame:
             _overlaps([np.frombuffer(segment, np.uint64) for segment in own.as_py()], sides.values.to_numpy())
             for sides, own in zip(blocks, tokens)
         )
-        return pa.array([own.tobytes() for own in counts], pa.binary())
+        return pa.array([own.astype(np.min_scalar_type(own.max())).tobytes() for own in counts], pa.binary())
 
-    placed = seats.join(segments, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    placed = placed.select(
+    placed = seats.join(segments, "node").withColumn("other", F.explode("others")).select(
         "group",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
@@ -67,6 +100,21 @@ def linked_sets(partials: DataFrame, percent: int) -> DataFrame:
     return tiles.where(both_sides).mapInArrow(partial(_link, percent=percent), "node long, root long, n_links long")
 
 
+def _memberships(candidates: DataFrame) -> DataFrame:
+    """One row per set and group, with the set's ``earlier`` groups."""
+    members = candidates.select("*", F.posexplode("groups").alias("place", "group"))
+    earlier = F.slice("groups", 1, F.col("place")).alias("earlier")
+    return members.select("node", "n_shingles", "copies", "group", earlier, F.lit(False).alias("settled"))
+
+
+def _meet_all(seats: DataFrame) -> DataFrame:
+    return seats.withColumn("others", F.sequence(F.lit(0), F.col("n_others") - 1))
+
+
+def _compare(seats: DataFrame, segments: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    return scratch.store(linked_sets(partial_overlaps(seats, segments), percent))
+
+
 def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tiles = zip(batch["sets"], batch["overlaps"])
@@ -77,7 +125,9 @@ def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
 def _link_tile(sets: pa.StructArray, partials: list[bytes], percent: int) -> tuple[np.ndarray, ...]:
     blocks, nodes, sizes, copies = (sets.field(name).to_numpy() for name in ("block", "node", "n_shingles", "copies"))
     low, high = _sides(blocks)
-    overlap = sum(np.frombuffer(own, np.int32).astype(np.int64) for own in partials).reshape(len(low), len(high))
+    overlap = np.zeros((len(low), len(high)), np.int64)
+    for counts in partials:
+        overlap += np.frombuffer(counts, f"u{len(counts) // overlap.size}").reshape(overlap.shape)
     similar = 100 * overlap >= percent * (sizes[low, None] + sizes[high] - overlap)
     # Two sets can meet in several groups. Only the first of them counts their link.
     first_meeting = _overlaps([own.values.to_numpy() for own in sets.field("earlier")], blocks) == 0

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from tallyhouse.folders import Scratch
-from tallyhouse.llm import jaccard_join, jaccard_tiles, queries
+from tallyhouse.llm import jaccard_tiles, queries
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm.corpus import documents, edited, prose, stored_rows
@@ -38,6 +38,19 @@ def assert_exact(spark, texts, width, percent):
     assert bag(found) == bag(brute_force(dict(enumerate(texts)), width, percent))
 
 
+@pytest.fixture
+def shipped_sets(monkeypatch):
+    """For each round of comparisons, how many times a set was sent to a tile."""
+    counts, original = [], jaccard_tiles.partial_overlaps
+
+    def counting(seats, segments):
+        counts.append(seats.selectExpr("explode(others)").count())
+        return original(seats, segments)
+
+    monkeypatch.setattr(jaccard_tiles, "partial_overlaps", counting)
+    return counts
+
+
 def test_groups_larger_than_a_block_match_brute_force(spark, monkeypatch, either_join):
     monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", 7)
     base, long = prose(0, 150), prose(1, 30_000)
@@ -53,11 +66,32 @@ def test_small_sets_at_the_threshold_match_brute_force(spark, percent):
     assert_exact(spark, texts, 1, percent)
 
 
-def test_shared_boilerplate_makes_no_candidates(spark, monkeypatch):
-    counts, cut = [], jaccard_join.seat_in_blocks
-    monkeypatch.setattr(jaccard_join, "seat_in_blocks", lambda rows, own: counts.append(rows.count()) or cut(rows, own))
+def test_shared_boilerplate_makes_no_candidates(spark, shipped_sets):
     jaccard_components(documents(spark, [f"{prose(0, 100)} {prose(seed, 100)}" for seed in range(1, 200)]))
-    assert counts == [0]
+    assert shipped_sets == [0]
+
+
+def test_connecting_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch, shipped_sets):
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", 20)
+    texts = [f"{prose(0, 100)} page {number}" for number in range(1_000)]
+    assert bag(drop_near_duplicates(documents(spark, texts))) == bag([(0, texts[0])])
+    # Each set goes to two tiles, and the first block to all fifty, where all pairs would take fifty each.
+    assert shipped_sets[0] < 4 * len(texts) and shipped_sets[1:] == [0]
+
+
+def test_pairs_that_lie_in_two_blocks_are_connected(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", 1)
+    texts = [edited(prose(number // 2, 200), number, 1) for number in range(40)]
+    assert bag(drop_near_duplicates(documents(spark, texts))) == bag(list(enumerate(texts))[::2])
+
+
+@pytest.mark.parametrize("block_sets", [2, 9])
+def test_components_are_the_same_when_links_are_not_counted(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", block_sets)
+    texts = [edited(edited(prose(0, 150), seed % 9, 2), seed, 1 + seed % 3) for seed in range(100, 220)]
+    found = jaccard_components(documents(spark, texts), 3, 90, count_links=False).select(*COLUMNS)
+    expected = brute_force(dict(enumerate(texts)), 3, 90)
+    assert bag(found) == bag((*row, None if n_links else 0) for *row, n_links in expected)
 
 
 def test_a_long_shuffled_chain_is_one_component(spark):
