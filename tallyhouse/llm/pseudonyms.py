@@ -244,7 +244,7 @@ FORMATS = (
     ),
     Format("secret", rf"{SECRET_LABEL}[\w+/-]{{16,}}+", _scramble_between(SECRET_LABEL), telltales=":="),
     Format("secret", rf"{KEY_PREFIX}[\w-]{{16,}}+", _scramble_between(KEY_PREFIX), telltales=KEY_PREFIXES),
-    Format("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _rewrite_iban, _is_iban),
+    Format("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?<![A-Z]{3})", _rewrite_iban, _is_iban),
     Format("card", LONG_NUMBER, _rewrite_card, lambda value: _luhn_remainder(value) == 0),
     Format("account", LONG_NUMBER, _rewrite_card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _rewrite_ssn, _is_ssn),
