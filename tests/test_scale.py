@@ -129,6 +129,12 @@ def test_the_lasting_item_view_spreads_an_order_with_a_third_of_the_lines(spark,
     assert largest_task_share(spark, spark.table(f"{warehouse.database}.order_items")) < 0.1
 
 
+def test_both_routes_of_the_item_view_follow_one_probe(spark, sample_tables, warehouse, final_plan, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.skew.MIN_PROBE_HITS", 1)
+    plan = final_plan(publish_order_views(warehouse, sample_tables)["order_items"])
+    assert plan.count("Sample") == 1 and re.search("ReusedExchange .*BroadcastExchange", plan)
+
+
 def test_publishing_the_order_views_reads_no_row_and_the_summary_sums_first(spark, small_tables, warehouse):
     source, views = {name: read_source(spark, small_tables, name) for name in ("orders", "lineitem")}, {}
     assert jobs_run_by(spark, lambda: views.update(publish_order_views(warehouse, source))) == 0
