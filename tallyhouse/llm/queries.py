@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import store
 from tallyhouse.llm import chat
 from tallyhouse.llm.decontamination import mark_contaminated
 from tallyhouse.llm.jaccard_join import jaccard_components
@@ -82,7 +83,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict: by ``URL_RULES``, or else by how much spam its host and that host's kin serve."""
-    judged = judge_urls(read_table(spark, folder, "pages"), looks_like_spam(F.col("html")), URL_RULES)
+    outcomes = read_table(spark, folder, "pages").select("page_id", "url", looks_like_spam(F.col("html")).alias("spam"))
+    judged = judge_urls(store(outcomes), F.col("spam"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 
