@@ -63,7 +63,8 @@ def plan_mix(docs: DataFrame, weight: Column, budgets: Sequence[float], max_epoc
 def apply_mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     """Add the columns of ``mix_sources`` for one of a plan's budgets."""
     key, record = unused_name("key", docs), unused_name("record", docs)
-    own = plan.where(F.col("budget") == budget).select(F.col("source_key").alias(key), F.struct("*").alias(record))
+    figures = F.struct("source_size", "target", "epochs", "threshold", "seed")
+    own = plan.where(F.col("budget") == budget).select(F.col("source_key").alias(key), figures.alias(record))
     share = F.col(record)
     copies = share["epochs"] + (_hash(share["seed"]) < share["threshold"]).cast("long")
     added = F.struct(_size(), *[share[name].alias(name) for name in ("source_size", "target")], copies.alias("copies"))
@@ -82,8 +83,8 @@ def _size() -> Column:
 
 
 def _source_key() -> Column:
-    """The source as a join key that is never null."""
-    return or_empty(F.concat(F.lit("="), F.col("source").cast("string")))
+    """The source as a join key that is never null and never long."""
+    return or_empty(F.md5(F.col("source").cast("string")))
 
 
 def _hash(seed: Column) -> Column:

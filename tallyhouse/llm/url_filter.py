@@ -25,6 +25,9 @@ from tallyhouse.operators.skew import sized_join
 
 LEVELS = ("site", "domain", "suffix", "crawl")
 
+# The longest name that DNS allows. It also bounds the size of a host's row where those are broadcast.
+MAX_HOST_LENGTH = 253
+
 # The weight of a prior, in pages: its limits, and its value where no siblings can be compared.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 100.0, 10.0
 
@@ -58,8 +61,8 @@ def judge_urls(
 
     ``is_bad`` is a page's outcome, or null if it is not labelled. ``bad_rate`` and ``bad_rate_bound``
     are the posterior mean and lower bound of the host. A URL that is null or lacks ``://`` has an
-    empty host and path; no host vouches for it, so it is blocked. Of two equally long rules, the
-    first wins. Repeated rows each count as evidence.
+    empty host and path. An empty or impossibly long host has no reputation, and is blocked unless a
+    rule fits. Of two equally long rules, the first wins. Repeated rows each count as evidence.
     """
     reputation = host_reputation(pages, is_bad, confidence, suffixes)
     key, record = unused_name("key", pages), unused_name("record", pages)
@@ -110,7 +113,8 @@ def url_path() -> Column:
 
 
 def _site(host: Column) -> Column:
-    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
+    site = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
+    return F.when(F.length(site) <= MAX_HOST_LENGTH, site).otherwise("")
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:

@@ -23,6 +23,7 @@ def test_the_longest_fitting_rule_decides(spark):
         ("x://com/de/a://b\nc", "com", "/de/a://b\nc", "com/de/", "block"),
         ("https://example.org?/es/", "example.org", "", None, "allow"),
         ("https://É.example.com:80/de/", "É.example.com:80", "/de/", None, "allow"),
+        (f"https://{'a' * 100_000}.net/", f"{'a' * 100_000}.net", "/", None, "block"),
         ("example.org/es/", "", "", None, "block"),
         ("", "", "", None, "block"),
         (None, "", "", None, "block"),
