@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -19,6 +20,16 @@ def sort_strings(words: np.ndarray, starts: np.ndarray, length: int, groups: np.
     return multikey_quicksort(key_of, len(key_offsets), groups)
 
 
+def sort_texts(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``sort_strings`` for strings of different sizes, the shorter ones first."""
+
+    def key_of(items: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        key_offsets = np.clip((depths - 1) * WORD_BYTES, 0, sizes[items] - WORD_BYTES)
+        return np.where(depths == 0, sizes[items].astype(np.uint64), words[starts[items] + key_offsets])
+
+    return multikey_quicksort(key_of, 1 + math.ceil(sizes.max(initial=0) / WORD_BYTES), groups)
+
+
 def multikey_quicksort(key_of: Callable, n_keys: int, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort items stably by their keys, within ``groups``, which are numbered in rising order.
 

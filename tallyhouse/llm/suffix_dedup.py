@@ -31,7 +31,6 @@ from tallyhouse.llm.suffix_runs import (
     cut_runs,
     lead_size,
     repeated_spans,
-    slices,
     split_off_copies,
     with_buckets,
 )
@@ -77,8 +76,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = 2*
         )
     )
     key = F.struct("id", F.col("variant").cast("int").alias("variant"))
-    removed = spans.groupBy(key.alias("key")).agg(_union_of_spans().alias("removed_spans"))
-    found = with_findings(docs, store(removed)).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    removed = store(spans.groupBy(key.alias("key")).agg(_union_of_spans().alias("removed_spans")))
+    found = with_findings(docs, removed).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     return found.withColumn("kept_bytes", let(or_empty().cast("binary"), partial(_without, F.col("removed_spans"))))
 
 
@@ -147,13 +146,12 @@ def _sort_bucket(parcels: pa.Table, splitters: list[Suffix], length: int) -> pa.
     numbers = np.hstack([np.frombuffer(own, np.int64).reshape(len(NUMBERS), -1) for own in numbers])
     rows = pd.DataFrame(numbers.T, columns=NUMBERS)
     settled = rows["anchor"] == NO_ANCHOR
-    runs = rows[~settled].reset_index(drop=True)
-    runs["text"] = slices(b"".join(texts), offsets(runs["size"].to_numpy()), runs["size"].to_numpy())
+    runs = rows[~settled]
     if bucket := parcels["bucket"][0].as_py():
         before = splitters[bucket - 1]
-        boundary = [before.id, before.variant, before.start, length, -before.from_anchor, before.text]
-        runs = pd.concat([runs, pd.DataFrame([boundary], columns=runs.columns)])
-    spans = pd.concat([rows.loc[settled, SPAN], *repeated_spans(runs, length)])
+        boundary = [before.id, before.variant, before.start, length, -before.from_anchor]
+        runs, texts = pd.concat([runs, pd.DataFrame([boundary], columns=NUMBERS)]), [*texts, before.text]
+    spans = pd.concat([rows.loc[settled, SPAN], *repeated_spans(runs, b"".join(texts), length)])
     return pa.Table.from_pandas(spans, preserve_index=False)
 
 

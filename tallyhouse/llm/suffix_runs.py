@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 
 from tallyhouse.llm.byte_blocks import WORD_BYTES, blocks, offsets, ranges, words_at
-from tallyhouse.llm.multikey_sort import sort_strings
+from tallyhouse.llm.multikey_sort import sort_strings, sort_texts
 
 PLACE = ["id", "variant", "start"]
 SPAN = [*PLACE, "size"]
@@ -82,9 +82,9 @@ def cut_runs(texts: pa.RecordBatch, length: int) -> Iterator[pd.DataFrame]:
 
 def split_off_copies(runs: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The earliest run of each text, in corpus order, and the spans of all later ones, which need no sorting."""
-    runs = runs.sort_values(PLACE).drop_duplicates(PLACE)
+    runs = _in_corpus_order(runs)
     is_copy = runs["text"].duplicated()
-    return runs[~is_copy], merged(runs.loc[is_copy, SPAN])
+    return runs[~is_copy], _merged(runs.loc[is_copy, SPAN])
 
 
 def with_buckets(runs: pd.DataFrame, splitters: list[Suffix], leads: np.ndarray, length: int) -> pd.DataFrame:
@@ -100,33 +100,51 @@ def with_buckets(runs: pd.DataFrame, splitters: list[Suffix], leads: np.ndarray,
     return pd.concat([runs[~tied], pd.DataFrame(pieces)]) if pieces else runs
 
 
-def repeated_spans(runs: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
-    """Sort the suffixes of one bucket, and give the spans of those that equal their predecessor.
+def repeated_spans(runs: pd.DataFrame, texts: bytes, length: int) -> Iterator[pd.DataFrame]:
+    """Sort the suffixes of a bucket, and give the spans of those that equal their predecessor.
 
-    Whole runs are sorted by their leads first. Only runs that share a lead are taken apart.
+    ``texts`` holds the runs' texts end to end. Runs are sorted by their leads, then as wholes, and
+    only those that share a lead with a different run are taken apart into suffixes.
     """
-    runs, copies = split_off_copies(runs)
-    yield copies
-    words, sizes = words_at(b"".join(runs["text"])), runs["size"].to_numpy(np.int64)
-    begins, n_suffixes = offsets(sizes), sizes - length + 1
-    order, differs = sort_strings(words, begins + runs["anchor"].to_numpy(), lead_size(length), np.zeros_like(sizes))
-    groups = np.cumsum(differs)
-    shared = np.bincount(groups)[groups] > 1
-    order, groups = order[shared], groups[shared]
+    runs = _in_corpus_order(runs.assign(begin=offsets(runs["size"].to_numpy())))
+    words, (begins, sizes, anchors) = words_at(texts), runs[["begin", "size", "anchor"]].to_numpy().T
+    by_lead, differs = sort_strings(words, begins + anchors, lead_size(length), np.zeros_like(sizes))
+    order, groups = _not_alone(by_lead, np.cumsum(differs))
+
+    by_text, differs = sort_texts(words, begins[order], sizes[order], groups)
+    yield runs.iloc[order[by_text[~differs]]][SPAN]
+    distinct = np.sort(by_text[differs])
+    order, groups = _not_alone(order[distinct], groups[distinct])
 
-    portions = offsets(n_suffixes[order])[np.searchsorted(groups, groups)] // SORTED_AT_ONCE
+    portions = offsets(sizes[order] - length + 1)[np.searchsorted(groups, groups)] // SORTED_AT_ONCE
     cuts = np.flatnonzero(np.diff(portions)) + 1
     for members, own_groups in zip(np.split(order, cuts), np.split(groups, cuts)):
-        starts = ranges(begins[members], n_suffixes[members])
-        suffix_array, differs = sort_strings(words, starts, length, np.repeat(own_groups, n_suffixes[members]))
-        repeats = np.sort(starts[suffix_array[~differs]])
-        firsts = np.flatnonzero(np.diff(repeats, prepend=-2) != 1)
-        owners = np.searchsorted(begins, repeats[firsts], "right") - 1
-        spans = runs.iloc[owners][PLACE].assign(size=np.diff(firsts, append=len(repeats)) + length - 1)
-        yield spans.assign(start=spans["start"] + repeats[firsts] - begins[owners])
+        yield _repeated_suffixes(runs.iloc[members], own_groups, words, length)
+
+
+def _repeated_suffixes(runs: pd.DataFrame, groups: np.ndarray, words: np.ndarray, length: int) -> pd.DataFrame:
+    """The sort is stable and each group's runs are in corpus order, so the first of equal suffixes is the earliest."""
+    n_suffixes = runs["size"].to_numpy() - length + 1
+    starts = ranges(runs["begin"].to_numpy(), n_suffixes)
+    suffix_array, differs = sort_strings(words, starts, length, np.repeat(groups, n_suffixes))
+    repeats = np.sort(suffix_array[~differs])
+    firsts = np.flatnonzero(np.diff(starts[repeats], prepend=-2) != 1)
+    owners = runs.iloc[np.searchsorted(offsets(n_suffixes), repeats[firsts], "right") - 1]
+    start = owners["start"] - owners["begin"] + starts[repeats[firsts]]
+    return owners.assign(start=start, size=np.diff(firsts, append=len(repeats)) + length - 1)[SPAN]
+
+
+def _in_corpus_order(runs: pd.DataFrame) -> pd.DataFrame:
+    """A repeated row gives the same runs again. They are the same places, not later ones."""
+    return runs.sort_values(PLACE).drop_duplicates(PLACE)
+
+
+def _not_alone(items: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shared = np.bincount(groups)[groups] > 1
+    return items[shared], groups[shared]
 
 
-def merged(spans: pd.DataFrame) -> pd.DataFrame:
+def _merged(spans: pd.DataFrame) -> pd.DataFrame:
     """Join the touching ones among spans in corpus order, none of which lies inside another."""
     ids, variants, starts, sizes = (spans[name].to_numpy() for name in SPAN)
     ends, opens = starts + sizes, np.ones(len(spans), bool)
