@@ -1,15 +1,19 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, pseudonymize and mix.
 
 Each stage takes the session, the documents that the one before kept, and the folder of input tables.
-All but the last return the columns that they were given. What a stage does with nulls, empty texts
-and repeated rows is stated with its operator; an empty table passes through as an empty table.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+texts of any length whole, and passes an empty table on as an empty table.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.folders import Scratch, store
+from tallyhouse import build_session
+from tallyhouse.folders import Scratch
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.mixing import repeat_copies
@@ -19,27 +23,37 @@ from tallyhouse.llm.queries import pseudonym_key, read_table, standard_mix
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do."""
+    """Drop the documents that break a quality rule, as null and empty texts do. Repeated rows share a verdict."""
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, from each group linked by 80 percent of their five-word shingles."""
+    """Keep one row, that of the smallest id, from each group linked by 80 percent of their five-word shingles.
+
+    Repeated rows are such a group, and a null id comes last. Null and empty texts link with nothing and stay.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80 percent of a benchmark item's five-word shingles."""
+    """Drop the documents that hold 80 percent of a benchmark item's five-word shingles.
+
+    Each row is judged by its own text, whatever its id, so null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), width=5, percent=80)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Every row stays, and every text keeps its length."""
+    """Replace personal data by pseudonyms. Every row stays, every text keeps its length, and null stays null."""
     return docs.withColumn("text", pseudonyms_in(docs["text"], pseudonym_key(spark))["text"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the weight of its source asks: never, once or twice, numbered by ``epoch``."""
+    """Take each document as often as the weight of its source asks: never, once or twice, numbered by ``epoch``.
+
+    The null source is a source, and repeated rows are taken together. Columns named ``size``,
+    ``source_size``, ``target``, ``copies`` or ``epoch`` are not passed on.
+    """
     return repeat_copies(standard_mix(docs)).drop("size", "source_size", "target", "copies")
 
 
@@ -53,10 +67,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder and reading it back."""
-    *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return store(last(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder and reading it back.
+
+    A result is removed as soon as the next one is written, and the last when the application ends.
+    """
+    docs, folders = read_table(spark, sf_dir, "documents"), []
+    for _, stage in STAGES:
+        folders.append(Scratch(spark))
+        docs = folders[-1].store(stage(spark, docs, sf_dir))
+        folders[-1].remove_at_exit()
+        if len(folders) > 1:
+            folders.pop(0).remove()
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
