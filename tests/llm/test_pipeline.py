@@ -4,7 +4,7 @@ import corpus_pipeline
 from tallyhouse.folders import store
 from tallyhouse.llm.queries import read_table
 from tests.llm.corpus import edited, prose
-from tests.support import arrow_table, bag
+from tests.support import arrow_table, bag, settings
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 30)
@@ -31,7 +31,7 @@ def write_corpus(folder, ids):
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     folder = write_corpus(tmp_path, [*TEXTS, 1])
-    docs = raw = read_table(spark, folder, "documents")
+    docs = raw = read_table(spark, folder, "documents").selectExpr("*", "0 AS key", "0 AS kept", "0 AS pii_kinds")
     kept = [[1, 1, 2, 4, 5, 7, None], [1, 4, 5, 7, None], [1, 5, 7, None], [1, 5, 7, None]]
     for (_, stage), ids in zip(corpus_pipeline.STAGES, kept):
         docs = store(stage(spark, docs, folder))
@@ -44,5 +44,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(mix) == bag([(7, 0), *((key, epoch) for key in (1, 5, None) for epoch in (0, 1))])
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
+def test_the_command_writes_an_empty_mix_for_an_empty_corpus(spark, tmp_path):
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        corpus_pipeline.main([write_corpus(tmp_path, []), str(tmp_path / "mix")])
+    assert spark.read.parquet(str(tmp_path / "mix")).collect() == []
