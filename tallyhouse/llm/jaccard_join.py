@@ -92,13 +92,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def _describe_sets(batches: Iterator[pa.RecordBatch], order: Broadcast, percent: int) -> Iterator[pa.RecordBatch]:
+    """Only the first copy of a set in a batch carries its signatures, so many copies do not make them hot."""
     for batch in batches:
-        digests, sizes, signatures = [], [], []
+        digests, sizes, signatures, seen = [], [], [], set()
         for text in batch["text"]:
             tokens = tokens_of(text.as_py(), order.value)
             digests.append(xxhash.xxh3_128_hexdigest(tokens))
             sizes.append(len(tokens))
-            signatures.append(prefix_signatures(tokens, percent))
+            signatures.append(None if digests[-1] in seen else prefix_signatures(tokens, percent))
+            seen.add(digests[-1])
         found = {"digest": digests, "n_shingles": sizes, "signatures": pa.array(signatures, pa.list_(pa.int64()))}
         yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["key"], **found})
 
