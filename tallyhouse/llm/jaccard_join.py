@@ -28,7 +28,7 @@ from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.jaccard_candidates import candidate_groups, prefix_signatures
 from tallyhouse.llm.jaccard_tiles import all_links, connecting_links
 from tallyhouse.llm.shingle_order import order_shingles, segments_of, tokens_of
-from tallyhouse.llm.workers import broadcast
+from tallyhouse.llm.workers import broadcast, small_batches
 from tallyhouse.operators.skew import broadcast_if_few, sized_join
 
 
@@ -59,7 +59,7 @@ def jaccard_components(
         partial(_describe_sets, order=order, percent=percent),
         "doc_id long, key struct<id: long, variant: int>, digest string, n_shingles long, signatures array<long>",
     )
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
         sets = scratch.store(sets.withColumn("set_hash", F.xxhash64("digest")))
         nodes = scratch.store(_distinct_sets(sets))
         candidates = scratch.store(nodes.join(candidate_groups(sets, percent, scratch), "set_hash"))

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.columns import or_empty
+from tallyhouse.llm.workers import small_batches
 
 # Shingles are counted by the first bits of their hash, so the order has one size for every corpus.
 CELL_BITS = 20
@@ -35,8 +36,9 @@ def order_shingles(docs: DataFrame, width: int, n_fragments: int) -> ShingleOrde
     texts = docs.select(or_empty().cast("binary").alias("text"))
     parts = texts.mapInArrow(partial(_count_cells, width=width), COUNTS_SCHEMA)
     counts = np.zeros(2**CELL_BITS, np.int64)
-    for part, summed in parts.repartition("part").mapInArrow(_add_counts, COUNTS_SCHEMA).collect():
-        counts.reshape(COUNT_PARTS, -1)[part] = np.frombuffer(summed, np.int64)
+    with small_batches(docs.sparkSession):
+        for part, summed in parts.repartition("part").mapInArrow(_add_counts, COUNTS_SCHEMA).collect():
+            counts.reshape(COUNT_PARTS, -1)[part] = np.frombuffer(summed, np.int64)
     rarest_first = np.argsort(counts, kind="stable")
     pivots = np.searchsorted(np.cumsum(counts[rarest_first]), np.arange(1, n_fragments) * counts.sum() / n_fragments)
     return ShingleOrder(width, np.argsort(rarest_first).astype(np.uint32), pivots.astype(np.uint64) << REST_BITS)

@@ -34,7 +34,7 @@ from tallyhouse.llm.suffix_runs import (
     split_off_copies,
     with_buckets,
 )
-from tallyhouse.llm.workers import broadcast
+from tallyhouse.llm.workers import broadcast, small_batches
 from tallyhouse.session import shuffle_partitions
 
 # The splitters, one per bucket, are broadcast. Beyond this many buckets, the buckets grow instead.
@@ -76,7 +76,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = 2*
         )
     )
     key = F.struct("id", F.col("variant").cast("int").alias("variant"))
-    removed = store(spans.groupBy(key.alias("key")).agg(_union_of_spans().alias("removed_spans")))
+    with small_batches(docs.sparkSession):
+        removed = store(spans.groupBy(key.alias("key")).agg(_union_of_spans().alias("removed_spans")))
     found = with_findings(docs, removed).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     return found.withColumn("kept_bytes", let(or_empty().cast("binary"), partial(_without, F.col("removed_spans"))))
 

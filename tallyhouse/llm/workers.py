@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pickle
 import sys
+from contextlib import AbstractContextManager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import session_defaults
+
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
@@ -16,6 +19,11 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithClasses(value))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For the jobs of a block, hand texts to workers a few megabytes at a time, which bounds their memory."""
+    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 class _WithClasses:
     """Unpickles as the wrapped value. Spark pickles broadcasts plainly, which only names their classes."""
 
