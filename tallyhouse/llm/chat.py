@@ -75,7 +75,7 @@ def format_conversations(
 
     Every row becomes a turn, repeated ones too. Ties are ordered by role and then by content, and
     null turns come last. A null role, text or list of parts is empty, and the rows without an id
-    are one conversation. Other columns are not read.
+    are one conversation. Other columns are not read, and an empty table gives no records.
     """
     record = F.floor(F.col("turn") / turns_per_record) if turns_per_record else F.lit(0).cast("long")
     turns = messages.select("conv_id", record.alias("record"), "turn", "role", "parts")

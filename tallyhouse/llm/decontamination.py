@@ -36,7 +36,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: i
 
     Shingles are runs of ``width`` words, whatever their case and punctuation. A null text, or one
     with fewer words, has none and matches nothing. Repeated rows count once, and several texts
-    under one ``item_id`` are searched one by one, of which the best counts.
+    under one ``item_id`` are searched one by one, of which the best counts. Texts of any length are
+    searched whole, other columns are not read, and an empty table on either side gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("The containment must be above 0 percent, and at most 100")
@@ -63,7 +64,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: i
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` that ``find_leaks`` finds, and their highest ``containment``."""
+    """Add ``contaminated``, the sorted ``item_ids`` that ``find_leaks`` finds, and their highest ``containment``.
+
+    A clean row gets no items and 0, and an item without an id contaminates but is not listed.
+    An empty table stays empty, and columns named like the added ones are replaced.
+    """
     leaks = find_leaks(docs, benchmark, width, percent)
     by_document = leaks.groupBy("key").agg(
         F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("containment").alias("containment")

@@ -39,11 +39,12 @@ def jaccard_components(
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to), ``n_links`` (rows linked directly), the row's ``key``, and the first key in its
-    component, ``representative``. Other columns are not read.
+    component, ``representative``. Other columns are not read, and an empty table gives no rows.
 
-    Words end at ASCII white space, and A-Z count as lower case. A shorter text is one shingle; a null
-    or wordless one has none and links with nothing. Repeated rows link with each other. A row
-    without an id links as usual, and its component is null only if no member has one.
+    Words end at ASCII white space, and A-Z count as lower case. Long texts count whole, one of too
+    few words is a single shingle, and a null or wordless one has none and links with nothing.
+    Repeated rows link with each other. A row without an id links as usual, and its component is null
+    only if no member has one.
 
     Counting links means comparing all distinct sets of a group of near copies. Without
     ``count_links``, sets already known to be connected are not compared, and ``n_links`` is null

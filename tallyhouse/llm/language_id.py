@@ -88,6 +88,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read. One that is null or has no letter gets ``und`` with score 0, as does
     every text if the model knows no language. Of tied languages, the first by name wins.
+    Texts of any length are coded whole, and repeated rows get the same result.
+
+    An empty table stays empty, and columns named like the added ones are replaced.
     """
     shared = broadcast(docs.sparkSession, model)
 

@@ -32,6 +32,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
     A detection has its rule's number, label, evidence and confidence, its ``first_word`` and
     ``last_word`` counted from 0, and whether it is ``suppressed``. Each row is scanned whole and on
     its own, without a shuffle. A text without detections, or a null one, has no labels and score 0.
+
+    Repeated rows get the same result. An empty table stays empty, and columns named like the added
+    ones are replaced.
     """
 
     def scanned(words: Column) -> Column:

@@ -45,6 +45,8 @@ def mix_sources(docs: DataFrame, weight: Column, budget: float, max_epochs: floa
 
     The null source is a source like any other, a null text has size 0, and rows that share an id are
     taken together. The result depends on ``seed`` but not on partitioning.
+
+    An empty table stays empty, and columns named like the added ones are replaced.
     """
     return apply_mix(docs, plan_mix(docs, weight, [budget], max_epochs, seed), budget)
 

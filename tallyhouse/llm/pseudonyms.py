@@ -68,6 +68,9 @@ def pseudonymize(
     Where formats overlap, the leftmost match wins, and then the first format that it is valid in. All
     other text stays as it is, and a null text stays null. Only the text is read, so repeated rows
     get the same result. With ``reverse``, the same key restores the original.
+
+    Texts of any length are searched whole. An empty table stays empty, and a column named ``pii_kinds``
+    is replaced.
     """
     return with_fields(docs, pseudonyms_in(F.col("text"), key, formats, reverse))
 

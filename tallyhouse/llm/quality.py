@@ -65,7 +65,9 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Da
     """Add the measures that the rules use, the names of the ``failed_rules``, and ``kept`` if none failed.
 
     Each row is judged by its own text, without a shuffle, so repeated rows get the same verdict. A
-    null or empty text measures 0 throughout. No text is too long.
+    null or empty text measures 0 throughout. A text of any length is measured whole.
+
+    An empty table stays empty, and columns named like the added ones are replaced.
     """
     return with_fields(docs, assessment(F.col("text"), rules))
 

@@ -57,7 +57,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = 2*
 
     A null, empty or shorter text loses nothing. Rows equal in id and text are one document, and each
     gets its result; different texts under one id are ordered by a hash. ``bucket_suffixes`` sets
-    the work of one task, which needs about 30 bytes of memory for each.
+    the work of one task, which needs about 30 bytes of memory for each; long texts are taken in blocks.
+
+    An empty table stays empty, and columns named like the added ones are replaced.
     """
     if length < WORD_BYTES:
         raise ValueError(f"Repeats must be at least {WORD_BYTES} bytes long")

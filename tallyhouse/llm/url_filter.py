@@ -63,6 +63,8 @@ def judge_urls(
     are the posterior mean and lower bound of the host. A URL that is null or lacks ``://`` has an
     empty host and path. An empty or impossibly long host has no reputation, and is blocked unless a
     rule fits. Of two equally long rules, the first wins. Repeated rows each count as evidence.
+
+    An empty table stays empty, and columns named like the added ones are replaced.
     """
     reputation = host_reputation(pages, is_bad, confidence, suffixes)
     key, record = unused_name("key", pages), unused_name("record", pages)
