@@ -81,7 +81,7 @@ def jaccard_components(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each component, unchanged: that of the smallest id. Wordless documents all stay."""
-    linked = jaccard_components(docs, width, percent, count_links=False).where("n_links IS NULL")
+    linked = jaccard_components(docs, width, percent, count_links=False).where("n_links IS DISTINCT FROM 0")
     key = unused_name("key", docs)
     rows = linked.groupBy(F.col("key").alias(key), F.expr("key = representative").alias("stays")).count()
     surplus = broadcast_if_few(store(rows.where("NOT stays OR count > 1")))

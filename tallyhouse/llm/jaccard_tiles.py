@@ -33,12 +33,13 @@ def all_links(candidates: DataFrame, segments: DataFrame, percent: int, scratch:
 def connecting_links(candidates: DataFrame, segments: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Enough of ``all_links`` to give the same components, so that a group of near copies costs linear work.
 
-    Each block first meets itself and its group's first block. The sets that this puts into the group's
-    largest component are *settled*: they still meet all the others, but never each other.
+    Each block first meets only itself and its neighbours in a binary tree of blocks. The sets that this
+    puts into the group's largest component are *settled*: they still meet all others, but never each other.
     """
     seats = scratch.store(seat_in_blocks(_memberships(candidates), scratch))
-    first_met = F.filter("others", lambda other: (other == F.col("block")) | (F.least(other, "block") == 0))
-    links = _compare(_meet_all(seats).withColumn("others", first_met), segments, percent, scratch)
+    in_tree = F.expr("array(floor((block - 1) / 2), block, 2 * block + 1, 2 * block + 2)")
+    first_met = F.filter(in_tree, lambda other: other.between(0, F.col("n_others") - 1))
+    links = _compare(seats.withColumn("others", first_met), segments, percent, scratch)
     unfinished = seats.where("n_others > 2")
     if unfinished.isEmpty():
         return links

@@ -75,7 +75,7 @@ def test_connecting_a_large_group_of_near_copies_takes_linear_work(spark, monkey
     monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", 20)
     texts = [f"{prose(0, 100)} page {number}" for number in range(1_000)]
     assert bag(drop_near_duplicates(documents(spark, texts))) == bag([(0, texts[0])])
-    # Each set goes to two tiles, and the first block to all fifty, where all pairs would take fifty each.
+    # Comparing all pairs would send each set to fifty tiles.
     assert shipped_sets[0] < 4 * len(texts) and shipped_sets[1:] == [0]
 
 
