@@ -70,6 +70,7 @@ def customer_erasure(
         counts = {"rows_erased": rows_before - rows_left, "rows_left": rows_left, "erased_rows_in_files": in_files}
         reports[table.name] = _report(spark, **counts)
         if in_files:
+            log.error("%s: %d erased rows remain until the folders logged above are deleted", table.name, in_files)
             unfinished.append(table.name)
     report = stack("relation_name", reports)
     if unfinished:
