@@ -24,11 +24,14 @@ def keep_order_facts(
     """Keep the fact table, equal to the last bit to a full build however the lines are batched.
 
     Each batch adds its exact sums per order to the table's memory, and its orders are totalled
-    anew. Of the memory and of the orders, it reads only the files near its keys.
+    anew. Of the memory and of the orders, it reads only the files near its keys. The totals that
+    the table holds when the stream first starts count as its first sums.
     """
     orders, lines = model.stage_orders(raw_orders), model.stage_lines(raw_lines).select(KEY, "extended_price")
     table.create_if_missing(model.facts(orders, lines).schema)
     sums = memory_of(table, "sums", model.price_sums(lines).schema, [KEY])
+    opening_totals = table.read().select(KEY, model.GROSS_SALES).toDF(*lines.columns)
+    sums.append(model.price_sums(opening_totals), run_id="opening")
 
     def write(new_lines: DataFrame, run_id: str) -> None:
         new_sums = sums.append(model.price_sums(new_lines), run_id=run_id).read_run(run_id)

@@ -159,6 +159,17 @@ def test_streamed_totals_equal_a_full_build_to_the_last_bit(spark, small_tables,
     assert bag(streamed) == bag(order_facts(spark, source))
 
 
+def test_an_order_stream_carries_on_from_a_built_table(spark, small_tables, warehouse, tmp_path):
+    raw_orders, lines = (read_source(spark, small_tables, name) for name in ("orders", "lineitem"))
+    order_facts(spark, {"orders": raw_orders, "lineitem": lines.where("l_linenumber < 3")}, warehouse)
+    table, inbox = warehouse.table("order_facts"), str(tmp_path / "inbox")
+    for condition in ("l_linenumber = 3", "l_linenumber > 3"):
+        lines.where(condition).write.mode("append").parquet(inbox)
+        arriving = stream_source(spark, inbox, "lineitem")
+        orders.keep_order_facts(table, arriving, raw_orders=raw_orders).awaitTermination()
+    assert_matches_sql(table.read(), small_tables, orders_sql.STREAM_ORDER_FACTS_SQL)
+
+
 def test_a_late_repeat_is_dropped_without_reading_the_ledger_between(spark, table, tmp_path):
     def deliver(*ids):
         rows = frame(spark, [(own, 1, None, None, "credit") for own in ids], "transaction_data")
