@@ -6,8 +6,10 @@ these rules:
 - A null text counts as an empty one, and every text is processed whole.
 - An empty table gives an empty result with the usual columns.
 - An operator that adds columns keeps all the others. One with the name of an added column is replaced.
-- Rows that share an id but not a text are different documents, and a null id sorts last.
-- Intermediate results go to ``spark.checkpoint.dir``, so they outlive a lost executor.
+- Where texts are compared, rows that share an id but not a text are different documents, and a null
+  id sorts last.
+- Intermediate results go to ``spark.checkpoint.dir``, so they outlive a lost executor. The input
+  should be a stored table: it may be read several times, and a retried task must see it as before.
 
 ``queries`` applies each operator, with its production settings, to a folder of tables.
 """
