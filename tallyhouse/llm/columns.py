@@ -44,9 +44,9 @@ def constant_table(rows: Iterable[Mapping], fields: str) -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart and orders them: the id, and a hash of the text for ids that repeat."""
+    """What tells documents apart and orders them: the id, and a 64-bit hash of the text for ids that repeat."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    return F.struct(doc_id.alias("id"), F.hash(or_empty()).alias("variant"))
+    return F.struct(doc_id.alias("id"), F.xxhash64(or_empty()).alias("variant"))
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

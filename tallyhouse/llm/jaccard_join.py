@@ -58,7 +58,7 @@ def jaccard_components(
     )
     sets = texts.mapInArrow(
         partial(_describe_sets, order=order, percent=percent),
-        "doc_id long, key struct<id: long, variant: int>, digest string, n_shingles long, signatures array<long>",
+        "doc_id long, key struct<id: long, variant: long>, digest string, n_shingles long, signatures array<long>",
     )
     with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
         sets = scratch.store(sets.withColumn("set_hash", F.xxhash64("digest")))

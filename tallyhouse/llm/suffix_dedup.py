@@ -77,7 +77,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = 2*
             lambda own: _sort_bucket(own, splitters.value, length), "id long, variant long, start long, size long"
         )
     )
-    key = F.struct("id", F.col("variant").cast("int").alias("variant"))
+    key = F.struct("id", "variant")
     with small_batches(docs.sparkSession):
         removed = store(spans.groupBy(key.alias("key")).agg(_union_of_spans().alias("removed_spans")))
     found = with_findings(docs, removed).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
@@ -98,7 +98,7 @@ def choose_splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> lis
     sample = sample.withColumn("text", F.substring("text", F.col("start").cast("int") + 1, length))
     sample = sample.mapInArrow(
         partial(_as_suffixes, length=length),
-        "lead binary, from_anchor long, text binary, id long, variant int, start long",
+        "lead binary, from_anchor long, text binary, id long, variant long, start long",
     )
     with Scratch(texts.sparkSession) as scratch:
         ordered = scratch.store(sample).orderBy(*Suffix._fields).withColumn("rank", F.monotonically_increasing_id())

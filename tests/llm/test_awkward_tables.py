@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat, queries
+from tallyhouse.llm.columns import document_key
 from tallyhouse.llm.decontamination import drop_contaminated, mark_contaminated
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.language_id import identify_languages, train_languages
@@ -62,6 +63,12 @@ def test_extra_columns_change_nothing_and_no_rows_give_no_rows(spark, name):
     assert empty.collect() == [] and empty.dtypes == plain.dtypes
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_million_texts_under_one_id_are_all_told_apart(spark, doc_id):
+    docs = spark.range(1_000_000).select(F.lit(doc_id).alias("doc_id"), F.expr("md5(string(id)) AS text"))
+    assert docs.select(document_key()).distinct().count() == 1_000_000
+
+
 @pytest.mark.parametrize("name", ["quality", "licenses", "pseudonyms"])
 def test_row_by_row_operators_need_neither_a_shuffle_nor_python(spark, small_tables, capsys, name):
     NATIVE[name](queries.read_table(spark, small_tables, "documents")).explain()
