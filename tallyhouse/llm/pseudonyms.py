@@ -80,7 +80,7 @@ def pseudonyms_in(text: Column, key: str, formats: Sequence[Format] | None = Non
     if not key:
         raise ValueError("The key must not be empty")
     formats = formats or FORMATS
-    anything = "|".join(own.pattern for own in formats)
+    anything = "|".join(dict.fromkeys(own.pattern for own in formats))
     anything = rf"(?<![A-Za-z0-9])(?:{anything})(?![A-Za-z0-9])"
     telltales = sorted({telltale for own in formats for telltale in own.telltales})
 
@@ -194,17 +194,24 @@ def _iban_check_digits(country: Column, account: Column) -> Column:
     def fold(remainder: Column, char: Column) -> Column:
         return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
 
-    remainder = F.aggregate(matches(F.concat(account, country, F.lit("00")), r"\w"), F.lit(0), fold)
-    return F.lpad((98 - remainder).cast("string"), 2, "0")
+    return 98 - F.aggregate(matches(F.concat(account, country, F.lit("00")), r"\w"), F.lit(0), fold)
 
 
-def _is_iban(value: Column) -> Column:
-    return _iban_check_digits(F.substring(value, 1, 2), F.substr(value, F.lit(5))) == F.substring(value, 3, 2)
+def _iban_error(value: Column) -> Column:
+    """By how much the check digits are off."""
+    right = _iban_check_digits(F.substring(value, 1, 2), F.substr(value, F.lit(5)))
+    return F.substring(value, 3, 2).cast("int") - right
 
 
 def _rewrite_iban(value: Column, cipher: Feistel) -> Column:
-    country, account = F.substring(value, 1, 2), _scramble(F.substr(value, F.lit(5)), cipher)
-    return let(account, lambda own: F.concat(country, _iban_check_digits(country, own), own))
+    """Keep the country, and choose the check digits so that they are as right or wrong as they were."""
+    country = F.substring(value, 1, 2)
+
+    def completed(account: Column) -> Column:
+        check = F.pmod(_iban_check_digits(country, account) + _iban_error(value), 100)
+        return F.format_string("%s%02d%s", country, check, account)
+
+    return let(_scramble(F.substr(value, F.lit(5)), cipher), completed)
 
 
 def _is_ssn(value: Column) -> Column:
@@ -236,8 +243,10 @@ def _rewrite_ipv4(value: Column, cipher: Feistel) -> Column:
 
 
 LONG_NUMBER = r"(?<!\d[.,])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})"
+IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?<![A-Z]{3})"
 
 # A long number that fails the card checksum is as likely a mistyped card or an account, so it is hidden too.
+# So is one inside what only looks like an IBAN.
 FORMATS = (
     Format(
         "email",
@@ -247,7 +256,8 @@ FORMATS = (
     ),
     Format("secret", rf"{SECRET_LABEL}[\w+/-]{{16,}}+", _scramble_between(SECRET_LABEL), telltales=":="),
     Format("secret", rf"{KEY_PREFIX}[\w-]{{16,}}+", _scramble_between(KEY_PREFIX), telltales=KEY_PREFIXES),
-    Format("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?<![A-Z]{3})", _rewrite_iban, _is_iban),
+    Format("iban", IBAN, _rewrite_iban, lambda value: _iban_error(value) == 0),
+    Format("account", IBAN, _rewrite_iban, lambda value: value.rlike(rf" {LONG_NUMBER}\b")),
     Format("card", LONG_NUMBER, _rewrite_card, lambda value: _luhn_remainder(value) == 0),
     Format("account", LONG_NUMBER, _rewrite_card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _rewrite_ssn, _is_ssn),
