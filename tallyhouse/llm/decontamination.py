@@ -5,16 +5,19 @@ share of the *item's* shingles the document holds:
 
 1. Items are partitioned by size, in powers of two. A partition's upper bound sets the length of its
    bottom-k MinHash sketches: longer than the number of shingles that a containing document may lack.
+   Stock phrases, which many items share, rank after all other shingles, so a question template does
+   not pair each document that quotes it with all of its items.
 2. A document's sketch is all its hashes up to the largest that any item keeps, so it grows with the
    document. The values that two sketches share estimate the containment and pick the candidates.
-3. Candidates are verified on their whole shingle sets.
+3. Candidates are verified on their whole shingle sets, shingle by shingle, so a document that holds
+   a whole benchmark costs linear work and is spread over all tasks.
 
 By the choice in step 1, no document that reaches the threshold can be missed in step 2.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Scratch, store
@@ -27,6 +30,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # Sketch values beyond those that a document may lack, so that one chance phrase makes no candidate.
 SPARE_VALUES = 3
 
+# A shingle is a stock phrase if more items than this have it.
+STOCK_PHRASE_ITEMS = 8
+
 # Up to this many hashes, the sketches or the whole items are broadcast; more are joined by shuffle.
 MAX_BROADCAST_SHINGLES = 4_000_000
 
@@ -41,26 +47,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: i
     """
     if not 0 < percent <= 100:
         raise ValueError("The containment must be above 0 percent, and at most 100")
-    texts = docs.select(document_key().alias("key"), "text")
+    texts, hashes = docs.select(document_key().alias("key"), "text"), F.explode(_shingles(width)).alias("hash")
     with Scratch(docs.sparkSession) as scratch:
-        items = scratch.store(sketch_items(benchmark, width, percent))
-        index = scratch.store(items.select("item", "needed", F.explode("sketch").alias("hash")))
-        ceiling, n_shingles = items.agg(F.max(F.array_max("sketch")), F.sum(F.size("shingles"))).first()
+        items = scratch.store(item_shingles(benchmark, width))
+        index = scratch.store(sketch_items(items, percent, scratch))
+        ceiling = index.agg(F.max("hash")).first()[0]
 
-        sketches = texts.select("key", F.explode(_shingles(width)).alias("hash")).where(F.col("hash") <= F.lit(ceiling))
+        sketches = texts.select("key", hashes).where(F.col("hash") <= F.lit(ceiling))
         shared = sized_join(sketches, index, "hash", max_rows=MAX_BROADCAST_SHINGLES).groupBy("key", "item", "needed")
         candidates = scratch.store(shared.count().where("count >= needed").select("key", "item"))
 
-        suspects = texts.join(broadcast_if_few(candidates), "key", "left_semi").dropDuplicates(["key"])
-        suspects = suspects.select("key", _shingles(width).alias("held")).join(broadcast_if_few(candidates), "key")
-        fits = (n_shingles or 0) <= MAX_BROADCAST_SHINGLES
-        pairs = suspects.join(F.broadcast(items) if fits else items, "item").select(
-            "key", "item_id", F.size("shingles").alias("size"), F.size(F.array_intersect("held", "shingles")).alias("n")
-        )
-        verdicts = pairs.groupBy("key", "item_id").agg(
-            F.max(F.when(100 * F.col("n") >= percent * F.col("size"), F.col("n") / F.col("size"))).alias("containment")
-        )
-        return store(verdicts.where("containment IS NOT NULL"))
+        held = texts.join(broadcast_if_few(candidates), "key", "left_semi").select("key", hashes).distinct()
+        wanted = sized_join(candidates, items, "item", max_rows=MAX_BROADCAST_SHINGLES)
+        found = wanted.join(held, ["key", "hash"], "left_semi").groupBy("key", "item", "item_id", "size").count()
+        leaks = found.where(100 * F.col("count") >= percent * F.col("size")).groupBy("key", "item_id")
+        return store(leaks.agg(F.max(F.col("count") / F.col("size")).alias("containment")))
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -90,15 +91,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, per
     return docs.withColumn(key, document_key()).join(leaks, key, "left_anti").drop(key)
 
 
-def sketch_items(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
-    """Number the items, and give each its ``sketch`` and how many of its values a document has ``needed``."""
-    items = benchmark.select("item_id", F.sort_array(_shingles(width)).alias("shingles")).distinct()
-    size = F.size("shingles")
-    partition_bound = F.pow(2, F.ceil(F.log2(size)))
-    sketch = F.slice("shingles", 1, _may_lack(partition_bound, percent) + SPARE_VALUES)
-    return items.where(size > 0).withColumns(
-        {"item": F.monotonically_increasing_id(), "sketch": sketch, "needed": F.size(sketch) - _may_lack(size, percent)}
+def item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
+    """One row per numbered ``item`` and ``hash`` of a shingle, with the item's id and ``size``."""
+    items = benchmark.select("item_id", _shingles(width).alias("shingles")).distinct()
+    items = items.withColumns({"item": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")})
+    return items.select("item", "item_id", "size", F.explode("shingles").alias("hash"))
+
+
+def sketch_items(items: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """One row per ``item`` and ``hash`` of its sketch, with how many of those a document has ``needed``.
+
+    A sketch takes stock phrases, the rarest first, only as far as a document may lack all its other values.
+    """
+    stock = scratch.store(items.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS))
+    in_item, size, place = Window.partitionBy("item"), F.col("size"), F.col("place")
+    ranked = sized_join(items, stock, "hash", "left").withColumn(
+        "place", F.row_number().over(in_item.orderBy(F.asc_nulls_first("count"), "hash"))
     )
+    partition_bound = F.pow(2, F.ceil(F.log2(size)))
+    longest, shortest = _may_lack(partition_bound, percent) + SPARE_VALUES, _may_lack(size, percent) + 1
+    sketches = ranked.where(place <= F.when(F.isnull("count"), longest).otherwise(shortest))
+    return sketches.select("item", "hash", (F.count("*").over(in_item) - _may_lack(size, percent)).alias("needed"))
 
 
 def _may_lack(size: Column, percent: int) -> Column:

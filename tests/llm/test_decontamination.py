@@ -2,8 +2,9 @@ import re
 
 import pytest
 
+from tallyhouse.folders import Scratch
 from tallyhouse.llm import queries
-from tallyhouse.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
+from tallyhouse.llm.decontamination import drop_contaminated, find_leaks, item_shingles, mark_contaminated, sketch_items
 from tests.llm.corpus import documents, edited, prose, stored_rows
 from tests.support import bag, frame
 
@@ -40,6 +41,29 @@ def test_items_of_all_sizes_whole_edited_and_cut_match_brute_force(spark, either
     assert bag(found.select("key.id", "item_id", "containment")) == bag(expected)
 
 
+def test_items_that_share_a_template_match_brute_force(spark, either_join):
+    template = prose("template", 40)
+    items = [(n, f"{template} {prose(n, n)}") for n in range(30)]
+    texts = [template, prose("clean", 60), *(edited(text, n, n % 3) for n, text in items)]
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert bag(found.select("key.id", "item_id", "containment")) == bag(brute_force(enumerate(texts), items))
+
+
+def test_quoting_a_template_meets_none_of_its_items(spark):
+    template = prose("template", 40)
+    items = benchmark(spark, [(n, f"{template} {prose(n, 12)}") for n in range(200)])
+    with Scratch(spark) as scratch:
+        sketches = sketch_items(scratch.store(item_shingles(items, 5)), 80, scratch)
+        assert sketches.select("item").distinct().count() == 200
+        assert sketches.join(item_shingles(benchmark(spark, [(0, template)]), 5), "hash").isEmpty()
+
+
+def test_a_document_that_holds_a_whole_benchmark_is_found_with_every_item(spark):
+    items = [(n, prose(n, 20)) for n in range(10_000)]
+    dump = documents(spark, ["\n".join(text for _, text in items)])
+    assert mark_contaminated(dump, benchmark(spark, items)).first().item_ids == list(range(10_000))
+
+
 def test_rows_are_judged_by_their_own_text_whatever_their_id(spark):
     item, other, clean = prose(0, 20), prose(1, 20), prose(2, 50)
     items = benchmark(spark, [(1, item), (1, item), (None, other), (3, None), (4, "")])
