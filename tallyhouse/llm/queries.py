@@ -17,7 +17,7 @@ from tallyhouse.llm.mixing import mix_sources, weights_in_turn
 from tallyhouse.llm.pseudonyms import pseudonymize
 from tallyhouse.llm.quality import assess_quality
 from tallyhouse.llm.suffix_dedup import remove_repeats
-from tallyhouse.llm.url_filter import UrlRule, judge_urls, looks_like_spam
+from tallyhouse.llm.url_filter import UrlRule, has_banned_word, judge_urls, looks_like_spam
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +82,12 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict: by ``URL_RULES``, or else by how much spam its host and that host's kin serve."""
-    outcomes = read_table(spark, folder, "pages").select("page_id", "url", looks_like_spam(F.col("html")).alias("spam"))
+    """Every page's verdict: by ``URL_RULES``, or else by how much spam its host and that host's kin serve.
+
+    The pages carry no labels, so one counts as spam if its URL has a banned word or its text looks like it.
+    """
+    is_spam = has_banned_word(F.col("url")) | looks_like_spam(F.col("html"))
+    outcomes = read_table(spark, folder, "pages").select("page_id", "url", is_spam.alias("spam"))
     judged = judge_urls(store(outcomes), F.col("spam"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 

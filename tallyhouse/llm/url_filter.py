@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import Scratch, store
 from tallyhouse.functions.quoting import unused_name
-from tallyhouse.llm.columns import constant_table, let, or_empty, unpack
+from tallyhouse.llm.columns import constant_table, let, matches, or_empty, unpack, with_fields
 from tallyhouse.llm.quality import DEFAULT_RULES, assessment
 from tallyhouse.operators.skew import sized_join
 
@@ -40,6 +40,14 @@ TWO_LABEL_SUFFIXES = """
 
 SPAM_RULES = tuple(rule for rule in DEFAULT_RULES if rule.name in ("symbols", "repeated_lines"))
 
+# Words by which a URL advertises gambling, pornography, drugs or pirated software.
+BANNED_WORDS = """
+    casino casinos poker roulette jackpot bets betting gambling
+    porn porno xxx hentai escorts
+    viagra cialis pills
+    warez keygen
+""".split()
+
 
 class UrlRule(NamedTuple):
     """Fits its host and all subdomains, where the path starts with its own."""
@@ -63,6 +71,7 @@ def judge_urls(
     are the posterior mean and lower bound of the host. A URL that is null or lacks ``://`` has an
     empty host and path. An empty or impossibly long host has no reputation, and is blocked unless a
     rule fits. Of two equally long rules, the first wins. Repeated rows each count as evidence.
+    Every URL is tried against every rule, so rules suit hand-written exceptions, not whole block lists.
 
     An empty table stays empty, and columns named like the added ones are replaced.
     """
@@ -71,11 +80,13 @@ def judge_urls(
     reputation = reputation.select(F.col("site").alias(key), F.struct("bad_rate", "bad_rate_bound").alias(record))
     located = pages.withColumns({"host": url_host(), "path": url_path()}).withColumn(key, _site(F.col("host")))
     rated = unpack(sized_join(located, reputation, key, "left").drop(key), record)
-    rule = _longest_rule(rules)
     by_reputation = F.when(F.col("bad_rate_bound") <= max_bad_rate, "allow").otherwise("block")
-    return rated.withColumns(
-        {"rule": F.concat(rule["host"], rule["path"]), "verdict": F.coalesce(rule["verdict"], by_reputation)}
-    )
+
+    def judged(rule: Column) -> Column:
+        verdict = F.coalesce(rule["verdict"], by_reputation)
+        return F.struct(F.concat(rule["host"], rule["path"]).alias("rule"), verdict.alias("verdict"))
+
+    return with_fields(rated, let(_longest_rule(rules), judged))
 
 
 def host_reputation(
@@ -105,6 +116,11 @@ def looks_like_spam(html: Column) -> Column:
     return let(measured, lambda own: F.when(own["n_words"] > 0, ~own["kept"]))
 
 
+def has_banned_word(url: Column, words: Sequence[str] = BANNED_WORDS) -> Column:
+    """An outcome for pages that nobody labelled: a whole run of letters in the URL is one of the words."""
+    return F.exists(matches(F.lower(or_empty(url)), r"\p{L}+"), lambda word: word.isin(*words))
+
+
 def url_host() -> Column:
     host = F.regexp_extract(or_empty("url"), "://([^/?#]*)", 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, queries_sql
-from tallyhouse.llm.url_filter import host_reputation, judge_urls, looks_like_spam
+from tallyhouse.llm.url_filter import has_banned_word, host_reputation, judge_urls, looks_like_spam
 from tests.support import assert_matches_sql, bag, frame
 
 
@@ -73,6 +73,15 @@ def test_only_the_visible_text_makes_a_page_spam(spark):
     assert bag(html.select("html", looks_like_spam(F.col("html")))) == bag(cases)
 
 
+def test_banned_words_block_a_host_that_abounds_in_them_but_not_one_that_mentions_them(spark):
+    urls = [f"http://lucky.test/Online-CASINO/{n}" for n in range(40)] + ["http://lucky.test/about"]
+    urls += [f"http://news.test/{n}" for n in range(40)] + ["http://news.test/casino-closes"]
+    urls += [f"http://alphabets.test/specialist/{n}" for n in range(40)]
+    judged = judge_urls(pages(spark, [(url, None) for url in urls]), has_banned_word(F.col("url")))
+    expected = {("lucky.test", "block"): 41, ("news.test", "allow"): 41, ("alphabets.test", "allow"): 40}
+    assert bag(judged.select("host", "verdict")) == expected
+
+
 def test_query_applies_the_rules_like_sql(spark, sample_tables):
     judged = queries.url_verdicts(spark, sample_tables)
     ruled = judged.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict) AS verdict")
