@@ -57,11 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: i
         shared = sized_join(sketches, index, "hash", max_rows=MAX_BROADCAST_SHINGLES).groupBy("key", "item", "needed")
         candidates = scratch.store(shared.count().where("count >= needed").select("key", "item"))
 
-        held = texts.join(broadcast_if_few(candidates), "key", "left_semi").select("key", hashes).distinct()
-        wanted = sized_join(candidates, items, "item", max_rows=MAX_BROADCAST_SHINGLES)
-        found = wanted.join(held, ["key", "hash"], "left_semi").groupBy("key", "item", "item_id", "size").count()
-        leaks = found.where(100 * F.col("count") >= percent * F.col("size")).groupBy("key", "item_id")
-        return store(leaks.agg(F.max(F.col("count") / F.col("size")).alias("containment")))
+        held = texts.join(broadcast_if_few(candidates), "key", "left_semi").select("key", hashes)
+        leaks = _count_held(candidates, held, items).where(100 * F.col("count") >= percent * F.col("size"))
+        return store(leaks.groupBy("key", "item_id").agg(F.max(F.col("count") / F.col("size")).alias("containment")))
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -114,6 +112,17 @@ def sketch_items(items: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     return sketches.select("item", "hash", (F.count("*").over(in_item) - _may_lack(size, percent)).alias("needed"))
 
 
+def _count_held(candidates: DataFrame, held: DataFrame, items: DataFrame) -> DataFrame:
+    """Per candidate, the ``count`` of its item's shingles that its document has ``held``.
+
+    Where the items can be broadcast, the shingles that none of them has are dropped before the shuffle.
+    """
+    if is_few(items, MAX_BROADCAST_SHINGLES):
+        held = held.join(F.broadcast(items.select("hash")), "hash", "left_semi")
+    wanted = sized_join(candidates, items, "item", max_rows=MAX_BROADCAST_SHINGLES)
+    return wanted.join(held.distinct(), ["key", "hash"], "left_semi").groupBy("key", "item", "item_id", "size").count()
+
+
 def _may_lack(size: Column, percent: int) -> Column:
     return F.floor(size.cast("long") * (100 - percent) / 100).cast("int")
 
