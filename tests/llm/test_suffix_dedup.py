@@ -84,7 +84,7 @@ def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
 def test_a_passage_in_every_document_is_spread_over_even_buckets(spark):
     passage = prose(6, 30).encode()[:100]
     rows = [{"id": n, "variant": 0, "start": 0, "text": passage + bytes([n % 251])} for n in range(2_000)]
-    texts = spark.createDataFrame(pa.Table.from_pylist(rows), "id long, variant int, start int, text binary")
+    texts = spark.createDataFrame(pa.Table.from_pylist(rows), "id long, variant long, start int, text binary")
     splitters = choose_splitters(texts, 100, 200)
     runs = pd.concat(cut_runs(pa.RecordBatch.from_pylist(rows), 100))
     load = Counter()
