@@ -39,6 +39,18 @@ ALPHABETS = (string.digits, *SMALL_LETTERS, *map(str.upper, SMALL_LETTERS))
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
 
+# Every notation fits over a fifth of all days, so a walk finds none in this many steps once in 10**21 times.
+MAX_WALK = 200
+
+YEAR = r"(?:19|20)\d\d"
+DATE = (
+    rf"{YEAR}(?:-\d\d?-\d\d?(?:T\d\d)?|/\d\d?/\d\d?)"
+    rf"|\d\d?(?:-\d\d?-|/\d\d?/){YEAR}"
+    rf"|(?<!\d\.)\d\d?\.\d\d?\.{YEAR}(?!\.\d)"
+)
+# A year, month or day, but not the hour of a timestamp.
+DATE_FIELD = r"(?<![T\d])\d+"
+
 SECRET_LABEL = r"""(?i:token|secret|password|passwd|(?:api|access|private)[_-]?key)["']? ?[:=] ?["']?"""
 NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 
@@ -105,24 +117,53 @@ def pseudonyms_in(text: Column, key: str, formats: Sequence[Format] | None = Non
     return let(F.transform(F.split(text, "\n"), searched), joined)
 
 
-def date_format(layout: str) -> Format:
-    """Calendar dates written in a layout of ``yyyy``, ``mm`` and ``dd``, such as ``dd/mm/yyyy``."""
-    parts = ("yyyy", "mm", "dd")
-    pattern, from_iso = layout.replace(".", r"\."), layout
-    for number, part in enumerate(parts, 1):
-        pattern, from_iso = pattern.replace(part, rf"[0-9]{{{len(part)}}}"), from_iso.replace(part, f"${number}")
+def date_format(day_first: bool = False) -> Format:
+    """Calendar dates in digits, with or without leading zeros, such as 1984-12-25, 25.12.1984 or 3/7/1984.
+
+    Where either number can be the month, the day comes first if the date has dots or ``day_first`` is set.
+    All notations share one permutation of the days. Where it gives a day that would need more digits, or
+    be read in another order, it is applied again (cycle walking), so only such dates lose their link
+    to the same day in other notations.
+    """
     high, low = DAY_RADICES
 
+    def order(value: Column) -> Column:
+        first, second = (matches(value, DATE_FIELD)[place].cast("int") for place in (0, 1))
+        in_doubt = F.when(value.contains(".") | F.lit(day_first), "dmy").otherwise("mdy")
+        return F.when(first > 99, "ymd").when(first > 12, "dmy").when(second > 12, "mdy").otherwise(in_doubt)
+
     def day_number(value: Column) -> Column:
-        iso = F.concat_ws("-", *[F.substring(value, layout.index(part) + 1, len(part)) for part in parts])
+        fields = F.map_from_arrays(matches(order(value), "."), matches(value, DATE_FIELD))
+        iso = let(fields, lambda own: F.concat_ws("-", *[own[name] for name in "ymd"]))
         return F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY))
 
     def rewrite(value: Column, cipher: Feistel) -> Column:
-        moved = cipher.permute(F.array(F.floor(day_number(value) / low), day_number(value) % low), F.lit([high, low]))
-        day = let(moved, lambda digits: F.date_add(F.lit(FIRST_DAY), (digits[0] * low + digits[1]).cast("int")))
-        return F.regexp_replace(day.cast("string"), "(....)-(..)-(..)", from_iso)
+        def fitting(text: Column) -> Column:
+            return F.when((F.length(text) == F.length(value)) & (order(text) == order(value)), text)
+
+        def arrived(digits: Column) -> Column:
+            day = F.date_add(F.lit(FIRST_DAY), (digits[0] * low + digits[1]).cast("int"))
+            return F.struct(digits.alias("digits"), let(_write_date(day, value, order(value)), fitting).alias("text"))
+
+        def step(walk: Column, _: Column) -> Column:
+            moved = cipher.permute(walk["digits"], F.lit([high, low]))
+            return F.when(walk["text"].isNull(), let(moved, arrived)).otherwise(walk)
 
-    return Format("date", pattern, rewrite, lambda value: day_number(value).between(0, high * low - 1))
+        digits = let(day_number(value), lambda number: F.array(F.floor(number / low), number % low))
+        start = F.struct(digits.alias("digits"), F.lit(None).cast("string").alias("text"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_WALK)), start, step)["text"]
+
+    return Format("date", DATE, rewrite, lambda value: day_number(value).between(0, high * low - 1))
+
+
+def _write_date(day: Column, model: Column, order: Column) -> Column:
+    """A day with its fields in the given order, and with the separators and padding of the ``model`` date."""
+
+    def field(name: Column, old: Column) -> Column:
+        number = F.when(name == "y", F.year(day)).when(name == "m", F.month(day)).otherwise(F.dayofmonth(day))
+        return F.when(F.length(old) == 2, F.format_string("%02d", number)).otherwise(number.cast("string"))
+
+    return _replace(model, DATE_FIELD, F.zip_with(matches(order, "."), matches(model, DATE_FIELD), field))
 
 
 def _holds_any(line: Column, telltales: Sequence[str]) -> Column:
@@ -245,6 +286,13 @@ def _rewrite_ipv4(value: Column, cipher: Feistel) -> Column:
 LONG_NUMBER = r"(?<!\d[.,])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?<![A-Z]{3})"
 
+# Link-local, global and private addresses, whole or shortened. The first group tells only which, so it stays.
+HEX_GROUP = r"\p{XDigit}{1,4}"
+IPV6 = (
+    r"(?=(?i:fe80:|(?:[23]\w|f[cd])\w\w:\w))"
+    rf"{HEX_GROUP}(?:(?::{HEX_GROUP}){{7}}|(?::{HEX_GROUP}){{0,5}}:(?::{HEX_GROUP}){{1,6}})(?!\.\d)"
+)
+
 # A long number that fails the card checksum is as likely a mistyped card or an account, so it is hidden too.
 # So is one inside what only looks like an IBAN.
 FORMATS = (
@@ -262,9 +310,8 @@ FORMATS = (
     Format("account", LONG_NUMBER, _rewrite_card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _rewrite_ssn, _is_ssn),
     Format("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _rewrite_ipv4, _is_ipv4),
-    date_format("yyyy-mm-dd"),
-    date_format("dd.mm.yyyy"),
-    date_format("mm/dd/yyyy"),
+    Format("ipv6", IPV6, _scramble_between(HEX_GROUP), telltales=":"),
+    date_format(),
     Format(
         "phone",
         rf"(?:\+1[ .-]?)?{NATIONAL_PHONE}|\+[1-9](?:[ .()-]{{0,2}}\d){{7,14}}",
