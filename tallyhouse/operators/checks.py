@@ -12,9 +12,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.quoting import unused_name
+from tallyhouse.operators.skew import hot_keys, sized_partitions
+
 log = logging.getLogger(__name__)
 
 PASS, WARN, ERROR, MISSING = "pass", "warn", "error", "missing"
@@ -39,13 +42,19 @@ class Rule(NamedTuple):
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Keys held more than once, with their number of rows and of different rows."""
-    copies = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return (
-        copies.groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("distinct_rows"))
-        .where(F.col("occurrences") > 1)
-    )
+    """Keys held more than once, with their number of rows and of different rows.
+
+    Grouping whole rows hardly reduces them, so they are first dealt into partitions of bounded size,
+    however large the table is. The call itself reads ``rows`` twice, to measure them and to probe
+    for hot keys, so this suits plain scans.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    partitions = sized_partitions(keyed)
+    is_hot = F.col(key).isin(hot_keys(keyed, key, partitions))
+    ordinary = _copies_dealt_by_key(keyed.where(~is_hot), key, partitions)
+    hot = _copies_dealt_by_row(keyed.where(is_hot), partitions)
+    # Summed before the union, so that the ordinary keys need no second shuffle.
+    return _repeated_keys(ordinary, key).unionByName(_repeated_keys(hot, key))
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -156,6 +165,28 @@ def require_pass(verdicts: DataFrame) -> None:
         raise ChecksFailed(failed, verdicts)
 
 
+def _copies_dealt_by_key(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    # Only the rows that share their key are compared whole.
+    sharers = unused_name("sharers", rows)
+    counted = rows.repartition(partitions, key).withColumn(sharers, F.count("*").over(Window.partitionBy(key)))
+    return counted.where(F.col(sharers) > 1).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+
+def _copies_dealt_by_row(rows: DataFrame, partitions: int) -> DataFrame:
+    # Counted per input partition first, so that not even the copies of one row all meet in one task.
+    marked = rows.withColumn(unused_name("origin", rows), F.spark_partition_id())
+    parts = marked.repartition(partitions, *marked.columns).groupBy(*marked.columns).agg(F.count("*").alias("_copies"))
+    return parts.repartition(partitions, *rows.columns).groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
+
+
+def _repeated_keys(copies: DataFrame, key: str) -> DataFrame:
+    return (
+        copies.groupBy(F.col(key).alias("key_value"))
+        .agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("distinct_rows"))
+        .where(F.col("occurrences") > 1)
+    )
+
+
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("occurrences"))
 

@@ -1,4 +1,4 @@
-"""Keeping tasks even: joins in which no task receives a whole hot key, and writes of sparse rows."""
+"""Keeping tasks even: sized shuffles, joins in which no task receives a whole hot key, and writes of sparse rows."""
 
 from __future__ import annotations
 
@@ -14,15 +14,34 @@ PROBE_FRACTION = 0.001
 MIN_PROBE_HITS = 10
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 200_000
+PARTITION_BYTES = 32 * 2**20
+MAX_PARTITION_BYTES = 128 * 2**20
+# By default Spark streams a shuffle up to this width to disk. A wider one is buffered by each task that writes it.
+MAX_STREAMED_PARTITIONS = 200
+FIELD_BYTES = 8
+VARIABLE_WIDTH_TYPES = ("string", "binary", "array", "map", "struct")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def sized_partitions(rows: DataFrame) -> int:
+    """A shuffle width at which the average partition holds up to ``PARTITION_BYTES`` of uncompressed rows.
+
+    Partitions grow to ``MAX_PARTITION_BYTES`` before the shuffle gets too wide to be streamed. The
+    rows are measured in one pass, because the size of compressed files says little about theirs.
+    """
+    varying = [F.col(quoted(name)) for name, kind in rows.dtypes if kind.startswith(VARIABLE_WIDTH_TYPES)]
+    count, *lengths = rows.agg(F.count("*"), *[F.sum(F.octet_length(item.cast("string"))) for item in varying]).first()
+    size = count * FIELD_BYTES * (len(rows.columns) + 1) + sum(length or 0 for length in lengths)
+    return max(min(size // PARTITION_BYTES + 1, MAX_STREAMED_PARTITIONS), size // MAX_PARTITION_BYTES + 1)
+
+
+def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> list:
     """The keys, null included, that would each more than fill an average shuffle partition.
 
     They are estimated from a thin probe of one column. The estimate only picks the route that
-    rows take through a join, so a wrong one costs time and never rows.
+    rows take through a join or grouping, so a wrong one costs time and never rows. The shuffle has
+    the session's width unless ``partitions`` is given.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     probe = rows.select(key).sample(fraction=PROBE_FRACTION, seed=0)
     counts = probe.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
     frequent = counts.where(F.col("hits") >= MIN_PROBE_HITS).orderBy(F.desc("is_total"), F.desc("hits"))

@@ -36,6 +36,15 @@ def test_each_kind_of_test_counts_its_own_failures(spark):
     assert bag(checks.report(verdicts)) == bag((name, 8, *verdict) for name, verdict in expected.items())
 
 
+@pytest.mark.parametrize("hot", [[], [1], [2, 4, 9], [1, 2, 3, 4]])
+def test_repeated_keys_are_counted_exactly_whichever_are_taken_as_hot(spark, monkeypatch, hot):
+    texts = {1: [None, None, None], 2: ["a", "a", "A", "a ", "", None], 3: ["a", "b"], 4: ["a"], None: ["a", "a"]}
+    rows = frame(spark, [(key, text) for key in texts for text in texts[key]], "key bigint, origin string")
+    monkeypatch.setattr(checks, "hot_keys", lambda *_: hot)
+    monkeypatch.setattr("tallyhouse.operators.skew.PARTITION_BYTES", 64)
+    assert bag(checks.duplicate_keys(rows, "key")) == bag([(1, 3, 1), (2, 6, 5), (3, 2, 2)])
+
+
 def test_a_warning_is_logged_but_does_not_raise(spark, small_tables, warehouse, caplog):
     facts = orders.order_facts(spark, small_tables, warehouse)
     warehouse.table("order_facts").append(facts.limit(1).withColumn("order_key", F.lit(-1)))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.models import customers, orders
 from tallyhouse.operators.bands import join_bands
 from tallyhouse.operators.changes import changed_on, key_ranges, touched_by
-from tallyhouse.operators.skew import hot_keys, lookup_join, salted_join
+from tallyhouse.operators.checks import duplicate_keys
+from tallyhouse.operators.skew import hot_keys, lookup_join, salted_join, sized_partitions
 from tallyhouse.plans import interest, ledger
 from tallyhouse.plans.order_views import publish_order_views
 from tallyhouse.sources.tables import read_source, read_sources
@@ -150,6 +151,41 @@ def test_the_probe_for_hot_keys_is_seeded(spark, monkeypatch):
     assert re.search(r"Sample 0.0, 0.001, false, 0\b", plans[0])
 
 
+@pytest.mark.parametrize(("count", "width"), [(ROWS, 2_000), (ROWS // 10, 30_000)])
+def test_a_task_checks_a_bounded_number_of_bytes_for_repeated_keys(spark, count, width):
+    rows = spark.range(0, count, numPartitions=8).selectExpr("id DIV 2 AS key", f"lpad(id, {width}, '0') AS text")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        tasks = duplicate_keys(rows, "key").groupBy(F.spark_partition_id()).sum("distinct_rows").collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == count
+    assert max(sizes) * width < 40 * 2**20
+
+
+@pytest.mark.parametrize(("count", "partitions"), [(0, 1), (25, 3), (5_000, 200), (39_999, 1_000)])
+def test_a_sized_shuffle_stays_narrow_only_until_its_partitions_are_full(spark, monkeypatch, count, partitions):
+    monkeypatch.setattr("tallyhouse.operators.skew.PARTITION_BYTES", 160)
+    monkeypatch.setattr("tallyhouse.operators.skew.MAX_PARTITION_BYTES", 640)
+    assert sized_partitions(spark.range(count)) == partitions
+
+
+def test_unique_keys_are_checked_in_one_shuffle_with_no_grouping_before_it(spark, final_plan):
+    rows = spark.range(0, ROWS, numPartitions=8).selectExpr("id * 3 AS key", "id % 7 AS amount")
+    steps = re.findall("Exchange|Aggregate", final_plan(duplicate_keys(rows, "key")))
+    assert steps.count("Exchange") == 1 and steps[-1] == "Exchange"
+
+
+@pytest.mark.parametrize("variants", [1, ROWS // 3])
+def test_a_key_repeated_in_a_third_of_the_rows_is_spread(spark, monkeypatch, variants):
+    amount = F.expr(f"id DIV 3 % {variants}")
+    rows = spark.range(0, ROWS, numPartitions=32).select(hot_key().alias("key"), amount.alias("amount"))
+    shuffled, repartition = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda *args: shuffled.append(repartition(*args)) or shuffled[-1])
+    monkeypatch.setattr("tallyhouse.operators.skew.PARTITION_BYTES", 2**15)
+    assert bag(duplicate_keys(rows, "key")) == bag([(1, ROWS // 3 + 1, variants)])
+    sizes = [size for dealt in shuffled for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) / ROWS < 0.1
+
+
 def test_order_facts_read_two_line_columns_and_join_once(spark, small_tables, final_plan):
     raw_orders, raw_lines = read_sources(spark, small_tables, "orders", "lineitem")
     plan = final_plan(orders.facts(orders.stage_orders(raw_orders), orders.stage_lines(raw_lines)))
