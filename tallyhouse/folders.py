@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import session_defaults
@@ -15,6 +18,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once a result is stored, nothing can need the shuffle files behind it again.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark reads this setting when a result is persisted. Threads share their session's settings, so they take turns.
+RESIZE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_PERSISTING = threading.Lock()
+
 
 class Folder:
     """A folder on any file system that Spark can reach: local, HDFS or an object store."""
@@ -86,6 +93,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return fixed
 
 
+@contextmanager
+def computed_once(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[None]:
+    """For the length of a block, all queries that contain the plan of ``rows`` share one result.
+
+    It lies on the executors' disks, so it need not fit in memory, and a lost part is computed again.
+    Small partitions are merged as in any query, unless ``keep_partitioning`` is set to spare later
+    joins on the same key their shuffle.
+    """
+    with _PERSISTING, session_defaults(rows.sparkSession, {RESIZE_SETTING: str(not keep_partitioning).lower()}):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 class Scratch(OwnFolder):
     """A new folder inside the shared one, for intermediate results that outlive a lost executor.
 

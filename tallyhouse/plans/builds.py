@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import computed_once
 from tallyhouse.functions.dates import run_date
+from tallyhouse.models.customers import RAW_KEY
 from tallyhouse.models.ledger import PERIOD_END
+from tallyhouse.models.orders import line_totals, stage_lines
+from tallyhouse.operators.changes import merge_batch
+from tallyhouse.operators.ordering import cluster
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans import customers, governance, interest, orders, publishing
 from tallyhouse.plans.customers import DIMENSION, DIMENSION_WITH_ADDRESSES, ChangeWindow
@@ -35,22 +41,22 @@ def warehouse_full_build(
 
     The three incremental tables are rebuilt like the rest or, given a ``day``, run for that day.
     Models that do not depend on each other are submitted together, so that the last tasks of one
-    do not leave the cluster idle.
+    do not leave the cluster idle. What two models have in common is computed once for both.
     """
     warehouse = open_target(spark, target)
     branches = [
-        lambda: orders.build_order_mart(warehouse, source),
-        lambda: _build_interest(warehouse, source, period_end),
-        lambda: _build_contacts(warehouse, source),
-        lambda: _build_customers(warehouse, source, day),
-        lambda: _build_run_date(warehouse, as_of),
+        lambda: _build_and_count_orders(warehouse, source),
+        lambda: _row_counts(_build_interest(warehouse, source, period_end)),
+        lambda: _row_counts(_build_contacts(warehouse, source)),
+        lambda: _row_counts(_build_customers(warehouse, source, day)),
+        lambda: _row_counts(_build_run_date(warehouse, as_of)),
     ]
     with ThreadPoolExecutor(len(branches)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
-    built = {name: rows for branch in running for name, rows in branch.result().items()}
+    counts = reduce(DataFrame.unionByName, [branch.result() for branch in running])
     is_table = F.col("relation_name").isin([table.name for table in warehouse.tables()])
     kind = F.when(is_table, "table").otherwise("view")
-    return _row_counts(built).select("relation_name", kind.alias("kind"), "row_count")
+    return counts.select("relation_name", kind.alias("kind"), "row_count")
 
 
 def warehouse_incremental_run(
@@ -92,6 +98,14 @@ def _row_counts(relations: Relations) -> DataFrame:
     return stack("relation_name", {name: rows.agg(F.count("*").alias("row_count")) for name, rows in relations.items()})
 
 
+def _build_and_count_orders(warehouse: Warehouse, source: Source) -> DataFrame:
+    """The fact table and the summary view share the totals per order, so the counts are taken while those are kept."""
+    spark = warehouse.spark
+    with computed_once(line_totals(stage_lines(read_source(spark, source, "lineitem"))), keep_partitioning=True):
+        counts = _row_counts(orders.build_order_mart(warehouse, source))
+        return spark.createDataFrame(counts.toArrow(), counts.schema)
+
+
 def _build_interest(warehouse: Warehouse, source: Source, period_end: date) -> Relations:
     spark = warehouse.spark
     inputs = {
@@ -104,11 +118,13 @@ def _build_interest(warehouse: Warehouse, source: Source, period_end: date) -> R
 
 
 def _build_contacts(warehouse: Warehouse, source: Source) -> Relations:
-    return {
-        "customers_numbered": publishing.customers_numbered(warehouse.spark, source, warehouse),
-        "customers_tagged": governance.customers_tagged(warehouse.spark, source, warehouse),
-        "customers_clustered": publishing.customers_clustered(warehouse.spark, source, warehouse),
-    }
+    # The numbered and the clustered table hold the contacts in the same order.
+    with computed_once(cluster(read_source(warehouse.spark, source, "raw_customer"), [publishing.ID])):
+        return {
+            "customers_numbered": publishing.customers_numbered(warehouse.spark, source, warehouse),
+            "customers_tagged": governance.customers_tagged(warehouse.spark, source, warehouse),
+            "customers_clustered": publishing.customers_clustered(warehouse.spark, source, warehouse),
+        }
 
 
 def _build_customers(warehouse: Warehouse, source: Source, day: date | None) -> Relations:
@@ -116,12 +132,14 @@ def _build_customers(warehouse: Warehouse, source: Source, day: date | None) ->
     details = publishing.customer_details(spark, source, warehouse)
     if day:
         return {"customer_details": details} | _run_incremental(warehouse, source, day)
-    return {
-        "customer_details": details,
-        RUN_LOG: warehouse.table(RUN_LOG).replace(publishing.run_log_rows(details, incremental=False)).read(),
-        DIMENSION: customers.customer_daily_full_refresh(spark, source, warehouse),
-        DIMENSION_WITH_ADDRESSES: customers.customer_address_full_refresh(spark, source, warehouse),
-    }
+    # Both dimensions start from each customer's newest version.
+    with computed_once(merge_batch(read_source(spark, source, "customer_data"), RAW_KEY)):
+        return {
+            "customer_details": details,
+            RUN_LOG: warehouse.table(RUN_LOG).replace(publishing.run_log_rows(details, incremental=False)).read(),
+            DIMENSION: customers.customer_daily_full_refresh(spark, source, warehouse),
+            DIMENSION_WITH_ADDRESSES: customers.customer_address_full_refresh(spark, source, warehouse),
+        }
 
 
 def _build_run_date(warehouse: Warehouse, as_of: date | None) -> Relations:

@@ -98,6 +98,18 @@ def jobs_run_by(spark, action):
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+def with_read_counter(rows):
+    """The same rows, and an accumulator that grows by one whenever one of them is read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), read
+
+
 def plan_of(rows):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
