Read the ledger fewer times in ledger_validated_publish

Symptom: ledger_validated_publish made ten passes over the ledger to write one clean table and one quarantine.
Evidence: Of 40.4 million rows read, 8 million were hot-key probes and 8 million a second join route for the hot account, although both lists of offenders were broadcast and nothing could skew.
Fix: Count each list of offenders and broadcast it if it is short, with no probe or second route; a long list keeps both, and the joined rows are then stored so the two tables do not each repeat the joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 829 -> 603 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.17 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3649 -> 2583 s, shuffle 6.92 -> 6.91 GB, spill 3.57 -> 3.81 GB, read 21.06 -> 21.45 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 820 -> 731 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.11 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.folders import Scratch
 from tallyhouse.models.ledger import ACCOUNT, DATE, TRANSACTION_TYPES
 from tallyhouse.operators.checks import any_null, missing_parents
-from tallyhouse.operators.skew import hot_keys, lookup_join
+from tallyhouse.operators.skew import hot_keys, is_few, lookup_join
 
 ID = "transaction_id"
 
@@ -17,13 +17,20 @@ def judge_transactions(ledger: DataFrame, customers: DataFrame, scratch: Scratch
     """Each distinct transaction with its ``copies`` and, as ``outcome``, the first test that it fails.
 
     The ledger is joined only to the offending ids and accounts. These are normally few enough to
-    broadcast, in which case its whole rows are shuffled just once, to count their copies.
+    broadcast, in which case its whole rows are shuffled just once, to count their copies, and a hot
+    key needs neither a probe nor a route of its own. Otherwise the result is stored, so that
+    reading it again does not repeat the shuffles of the joins.
     """
     rows = scratch.store(ledger.groupBy(*ledger.columns).agg(F.count("*").alias("copies")))
     unknown = missing_parents(rows, ACCOUNT, customers, "customerid").toDF(ACCOUNT, "orphans")
     shared = rows.groupBy(ID).agg(F.count("*").alias("rivals")).where(F.col("rivals") > 1)
-    flagged = lookup_join(rows, scratch.store(unknown), ACCOUNT, hot_keys(rows, ACCOUNT), "left")
-    flagged = lookup_join(flagged, scratch.store(shared), ID, hot_keys(rows, ID), "left")
+    flagged, all_broadcast = rows, True
+    for key, offenders in ((ACCOUNT, scratch.store(unknown)), (ID, scratch.store(shared))):
+        if is_few(offenders):
+            offenders, hot = F.broadcast(offenders), []
+        else:
+            all_broadcast, hot = False, hot_keys(rows, key)
+        flagged = lookup_join(flagged, offenders, key, hot, "left")
     outcome = (
         F.when(any_null(ledger.columns), "missing_value")
         .when(_has_bad_type(), "bad_type")
@@ -31,7 +38,8 @@ def judge_transactions(ledger: DataFrame, customers: DataFrame, scratch: Scratch
         .when(F.col("rivals").isNotNull(), "conflicting_id")
         .otherwise("accepted")
     )
-    return flagged.select(*rows.columns, outcome.alias("outcome"))
+    judged = flagged.select(*rows.columns, outcome.alias("outcome"))
+    return judged if all_broadcast else scratch.store(judged)
 
 
 def failure_counts(transactions: DataFrame, customer_ids: DataFrame) -> DataFrame:

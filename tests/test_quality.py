@@ -1,6 +1,7 @@
 """Data tests fail when they should, and tell the caller."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,30 @@ def test_the_validated_ledger_has_unique_ids_and_a_second_run_replaces_it(spark,
     assert reasons == {"missing_value", "bad_type", "unknown_customer", "conflicting_id"}
 
 
+@pytest.mark.parametrize("max_broadcast", [1, 2, 100])
+def test_null_keys_and_repeated_ids_are_judged_alike_by_every_kind_of_join(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr("tallyhouse.operators.skew.MAX_BROADCAST_ROWS", max_broadcast)
+    monkeypatch.setattr("tallyhouse.operators.skew.PROBE_FRACTION", 1.0)
+    monkeypatch.setattr("tallyhouse.operators.skew.MIN_PROBE_HITS", 2)
+    verdicts = [
+        (1, 1, "credit", 3, "accepted"),
+        (2, 1, "credit", 2, "conflicting_id"),
+        (2, 1, "Credit", 1, "bad_type"),
+        (3, 1, "debit", 1, "conflicting_id"),
+        (3, None, "debit", 1, "missing_value"),
+        (4, 8, "debit", 1, "unknown_customer"),
+        (5, 9, "debit", 2, "unknown_customer"),
+        (None, 1, "debit", 2, "missing_value"),
+        (None, None, None, 1, "missing_value"),
+    ]
+    expected = [(key, account, date(2024, 3, 1), Decimal(5), *rest) for key, account, *rest in verdicts]
+    source = {
+        "transaction_data": frame(spark, [row[:5] for row in expected for _ in range(row[5])], "transaction_data"),
+        "raw_customer": frame(spark, [(key, *[None] * 5) for key in (1, 1, None)], "raw_customer"),
+    }
+    assert bag(quality.ledger_validated_publish(spark, source)) == bag(expected)
+
+
 def test_surrogate_keys_tell_the_place_of_a_null(spark):
     rows = frame(spark, [(1, 1), (1, None), (None, 1)], "a bigint, b int").select(surrogate_key(["a", "b"])).collect()
     assert rows[0][0] == "ea66c06c1e1c05fa9f1aa39d98dc5bc1"

@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Scratch
 from tallyhouse.models import customers, orders
+from tallyhouse.models.validation import judge_transactions
 from tallyhouse.operators.bands import join_bands
 from tallyhouse.operators.changes import changed_on, key_ranges, touched_by
 from tallyhouse.operators.checks import duplicate_keys
@@ -186,6 +188,17 @@ def test_a_key_repeated_in_a_third_of_the_rows_is_spread(spark, monkeypatch, var
     assert max(sizes) / ROWS < 0.1
 
 
+@pytest.mark.parametrize(("max_broadcast", "scans"), [(ROWS, 3), (1, 1)])
+def test_reading_the_judged_ledger_takes_one_pass_and_no_shuffle(spark, monkeypatch, max_broadcast, scans):
+    monkeypatch.setattr("tallyhouse.operators.skew.MAX_BROADCAST_ROWS", max_broadcast)
+    transactions = spark.range(0, ROWS, numPartitions=8).select(
+        F.expr("id DIV 2 AS transaction_id"), hot_key().alias("customer_id"), F.lit("debit").alias("transaction_type")
+    )
+    with settings(spark, AS_IF_LARGE), Scratch(spark) as scratch:
+        plan = plan_of(judge_transactions(transactions, spark.range(10).toDF("customerid"), scratch))
+    assert plan.count("FileScan") == scans and "hashpartitioning" not in plan
+
+
 def test_order_facts_read_two_line_columns_and_join_once(spark, small_tables, final_plan):
     raw_orders, raw_lines = read_sources(spark, small_tables, "orders", "lineitem")
     plan = final_plan(orders.facts(orders.stage_orders(raw_orders), orders.stage_lines(raw_lines)))
