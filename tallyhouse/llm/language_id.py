@@ -8,7 +8,7 @@ bytes, and the language that codes it shortest wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +29,10 @@ UNDETERMINED = "und"
 ALPHABET = 256
 MAX_ORDER = 6
 BLOCK_BYTES = 2**20
+# A model holds at most this many costs of common grams, for all its languages together.
+MAX_COMMON_COSTS = 2**19
+# The counts of successive blocks are added up and handed over once there are this many.
+MAX_PENDING_COUNTS = 2**19
 
 # Stands in the contexts that reach back before a text's start. UTF-8 never holds this byte.
 BEFORE_TEXT = b"\xff"
@@ -57,9 +61,20 @@ class ContextTree(NamedTuple):
     escapes: Costs
 
 
+class CommonGrams(NamedTuple):
+    """The most frequent grams, and the bits that each tree (rows) gives for each of them (columns).
+
+    They make up most of any text, and so are coded once instead of again in every block.
+    """
+
+    grams: pd.Index
+    bits: np.ndarray
+
+
 class LanguageModel(NamedTuple):
     order: int
     trees: dict[str, ContextTree]
+    common: CommonGrams
 
 
 def train_languages(labelled: DataFrame, order: int = 4, max_nodes: int = 2_000_000) -> LanguageModel:
@@ -80,7 +95,8 @@ def train_languages(labelled: DataFrame, order: int = 4, max_nodes: int = 2_000_
         nodes = scratch.store(nodes.groupBy("lang", "node").agg(F.sum("n").alias("n")))
         floors = scratch.store(_count_floors(nodes, max_nodes))
         kept = sized_join(nodes, floors, "lang").where("n >= floor").drop("floor").toArrow().to_pandas()
-    return LanguageModel(order, {lang: _grow_tree(own.set_index("node")["n"]) for lang, own in kept.groupby("lang")})
+    trees = {lang: _grow_tree(own.set_index("node")["n"]) for lang, own in kept.groupby("lang")}
+    return LanguageModel(order, trees, _common_grams(kept, trees, order))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,27 +121,50 @@ def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """The bits that each language (columns) needs for each text (rows)."""
     bits = np.zeros((len(texts), len(model.trees)))
     for block, grams in _gram_blocks(texts, model.order):
-        places, distinct = pd.factorize(grams, sort=True, size_hint=len(grams) // 16)
-        for column, tree in enumerate(model.trees.values()):
-            costs = _gram_bits(distinct, tree, model.order)[places]
-            np.add.at(bits[:, column], block.rows, np.add.reduceat(costs, offsets(block.n_windows)))
+        for column, piece_bits in enumerate(_piece_bits(grams, offsets(block.n_windows), model)):
+            np.add.at(bits[:, column], block.rows, piece_bits)
     return bits
 
 
+def _piece_bits(grams: np.ndarray, starts: np.ndarray, model: LanguageModel) -> Iterator[np.ndarray]:
+    """For each language in turn, the bits of the stretches of grams that begin at ``starts``."""
+    places = model.common.grams.get_indexer(grams)
+    is_rare = places < 0
+    rare_places, rare = pd.factorize(grams[is_rare], sort=True)
+    places[is_rare] = len(model.common.grams) + rare_places
+    for tree, common_bits in zip(model.trees.values(), model.common.bits):
+        costs = np.concatenate([common_bits, _gram_bits(rare, tree, model.order)])
+        yield np.add.reduceat(costs.take(places), starts)
+
+
 def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[Block, np.ndarray]]:
     """Each byte of the texts together with the ``order`` bytes before it, as a number."""
     for block in blocks((BEFORE_TEXT * order + text.as_py() for text in texts), order + 1, BLOCK_BYTES):
         grams = words_at(block.data) >> 8 * (WORD_BYTES - order - 1)
-        yield block, grams[ranges(block.starts, block.n_windows)].view(np.int64)
+        grams = grams.take(ranges(block.starts, block.n_windows))
+        yield block, grams.view(np.int64)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for _, grams in _gram_blocks(texts, order):
-                distinct, counts = pc.value_counts(pa.array(grams)).flatten()
-                yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "gram": distinct, "n": counts})
+            for counts in _block_counts(grams for _, grams in _gram_blocks(texts, order)):
+                totals = counts.group_by("gram", use_threads=False).aggregate([("n", "sum")])
+                columns = {"lang": pa.repeat(lang, len(totals)), "gram": totals["gram"], "n": totals["n_sum"]}
+                yield from pa.table(columns).to_batches()
+
+
+def _block_counts(gram_blocks: Iterable[np.ndarray]) -> Iterator[pa.Table]:
+    """The counts of each block's grams, several blocks to a table, because most grams recur in the next block."""
+    pending = []
+    for grams in gram_blocks:
+        pending.append(pa.table(list(np.unique(grams, return_counts=True)), ["gram", "n"]))
+        if sum(map(len, pending)) >= MAX_PENDING_COUNTS:
+            yield pa.concat_tables(pending)
+            pending = []
+    if pending:
+        yield pa.concat_tables(pending)
 
 
 def _count_floors(nodes: DataFrame, max_nodes: int) -> DataFrame:
@@ -151,6 +190,13 @@ def _grow_tree(counts: pd.Series) -> ContextTree:
     return ContextTree(*(Costs(own.index.to_numpy(), -np.log2(own.to_numpy())) for own in (seen.sort_index(), escaped)))
 
 
+def _common_grams(nodes: pd.DataFrame, trees: dict[str, ContextTree], order: int) -> CommonGrams:
+    mark = ALPHABET ** (order + 1)
+    counts = nodes.loc[nodes["node"] >= mark, ["node", "n"]].groupby("node")["n"].sum()
+    grams = counts.nlargest(MAX_COMMON_COSTS // max(1, len(trees))).index - mark
+    return CommonGrams(grams, np.array([_gram_bits(grams.to_numpy(), tree, order) for tree in trees.values()]))
+
+
 def _shortened(nodes: np.ndarray) -> np.ndarray:
     """The nodes without their oldest byte; 0 for the empty context."""
     marks = ALPHABET ** np.arange(WORD_BYTES)

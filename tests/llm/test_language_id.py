@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.llm import language_id, queries
 from tallyhouse.llm.language_id import identify_languages, train_languages
 from tests.llm.corpus import by_id, documents, prose, stored_rows
-from tests.support import frame
+from tests.support import bag, frame
 
 TRAINING = [
     ("de", "der hund und die katze schlafen über dem dach"),
@@ -70,6 +70,33 @@ def test_the_probabilities_of_the_next_byte_sum_to_one(model, context):
     assert np.exp2(-bits).sum(axis=0) == pytest.approx(1)
 
 
+def test_only_rare_grams_are_looked_up_in_the_trees(model, monkeypatch):
+    looked_up, gram_bits = [], language_id._gram_bits
+    monkeypatch.setattr(language_id, "_gram_bits", lambda *args: looked_up.append(len(args[0])) or gram_bits(*args))
+    code_lengths([b"then the cat ate", b"then the cat ate?"], model)
+    assert looked_up == [1, 1]
+
+
+@pytest.mark.parametrize("max_costs", [0, 21])
+def test_the_bound_on_common_grams_changes_no_result(spark, model, monkeypatch, max_costs):
+    monkeypatch.setattr(language_id, "MAX_COMMON_COSTS", max_costs)
+    bounded = train(spark, TRAINING, order=3)
+    assert bounded.common.bits.size <= max_costs < model.common.bits.size
+    docs = documents(spark, ["the cat", None, "", "12 ?!", "die katze über", "日本語 zzz", prose(0, 300)])
+    docs = docs.union(docs)
+    assert bag(identify_languages(docs, bounded)) == bag(identify_languages(docs, model))
+
+
+@pytest.mark.parametrize(("max_pending", "rows"), [(1, 40), (8, 10), (100, 2)])
+def test_the_counts_of_blocks_are_added_up_before_they_reach_spark(monkeypatch, max_pending, rows):
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 4)
+    monkeypatch.setattr(language_id, "MAX_PENDING_COUNTS", max_pending)
+    texts = pa.record_batch({"lang": ["en"] * 20 + ["xx"], "text": [b"abbb"] * 20 + [b""]})
+    counts = pa.Table.from_batches(language_id._count_grams([texts], order=0)).to_pandas()
+    assert len(counts) == rows
+    assert counts.groupby(["lang", "gram"])["n"].sum().to_dict() == {("en", ord("a")): 20, ("en", ord("b")): 60}
+
+
 def test_texts_without_letters_are_undetermined_and_long_ones_are_read_whole(spark, model):
     texts = ["the cat", "der hund", None, "", "12 ?!", "the cat " * 2_000 + "die katze und der hund " * 200_000]
     found = identify_languages(documents(spark, texts), model).drop("text")
